@@ -65,7 +65,7 @@ class TelemetryWorkflow:
                     written.update(_run_with_retries(tracker, run_date, name, job))
         return written
 
-    def backfill(self, start: date | str, end: date | str, grain: str = "day") -> list[date]:
+    def backfill(self, start: date | str, end: date | str | None, grain: str = "day") -> list[date]:
         """Store the extracts of all unfinished daily or monthly runs, and return their run dates.
 
         The activity of all of them is extracted in one Spark job. Monthly runs also get their

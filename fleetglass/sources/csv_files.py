@@ -23,6 +23,7 @@ from fleetglass.sources.writers import write_parquet
 
 log = logging.getLogger(__name__)
 
+FIELDS = "_fields"
 WELL_FORMED = "_well_formed"
 
 _INTEGER = r"[+-]?[0-9]++"
@@ -101,29 +102,31 @@ def infer_schema(spark: SparkSession, path: str, unnamed: str = "row_id") -> Str
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each line its typed fields, and whether it is well formed.
+    """Add to each line a struct of its typed fields, ``FIELDS``, and the flag ``WELL_FORMED``.
 
     A well-formed line has one comma-separated field per column. A field may be in double quotes, and
     is either empty, which gives null, or an unpadded finite number that fits the column's type.
     """
     split, texts = _with_texts(lines, schema)
     typed = [text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)]
-    parsed = compute_once(split, "_values", F.struct(*typed))
-    values = [F.col("_values")[name].alias(name) for name in schema.names]
-    fitting = [text.isNull() | is_finite(value).eqNullSafe(True) for text, value in zip(texts, values)]
-    well_formed = F.least(F.col("_texts").isNotNull(), *fitting)
-    return parsed.select(*lines.columns, *values, well_formed.alias(WELL_FORMED))
+    fitting = [
+        text.isNull() | is_finite(F.col(FIELDS)[name]).eqNullSafe(True)
+        for text, name in zip(texts, schema.names)
+    ]
+    well_formed = F.least(F.col("_texts").isNotNull(), *fitting).alias(WELL_FORMED)
+    return compute_once(split, FIELDS, F.struct(*typed)).select(*lines.columns, FIELDS, well_formed)
 
 
 def well_formed_rows(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """The typed fields of the well-formed lines, after any columns of ``lines`` named in ``keep``."""
-    return parse_lines(lines, schema).where(WELL_FORMED).select(*keep, *schema.names)
+    return parse_lines(lines, schema).where(WELL_FORMED).select(*keep, f"{FIELDS}.*")
 
 
 def is_header(line: Column, schema: StructType) -> Column:
-    """True for a header line, whether or not it names the first column."""
-    named, unnamed = ",".join(schema.names), ",".join(["", *schema.names[1:]])
-    return F.replace(line, F.lit('"'), F.lit("")).isin(named, unnamed)
+    """True for a line that :func:`read_header` would read as the columns of ``schema``."""
+    first, *others = (re.escape(name).replace("_", "[^,]") for name in schema.names)
+    header = ",".join(f'[" ]*+{name}[" ]*+' for name in (f"(?:{first})?", *others))
+    return line.rlike(rf"\A{header}\z")
 
 
 @dataclass(frozen=True)
@@ -150,9 +153,8 @@ def ingest_csv(
     ``output`` with ``_quarantine`` appended.
     """
     lines = scan_lines(spark, csv_path)
-    parsed = parse_lines(lines, schema)
-    typed = parsed.where(WELL_FORMED).select(*schema.names)
-    damaged = parsed.where(~F.col(WELL_FORMED) & ~is_header(F.col("line"), schema))
+    typed = well_formed_rows(lines, schema)
+    damaged = parse_lines(lines, schema).where(~F.col(WELL_FORMED) & ~is_header(F.col("line"), schema))
     quarantine = quarantine or f"{output.rstrip('/')}_quarantine"
     writes = [
         (with_tag(typed, tag) if tag else typed, output),

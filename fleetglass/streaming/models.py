@@ -10,7 +10,7 @@ from fleetglass.operators.least_squares import Summary
 from fleetglass.operators.regression import LinearModel
 from fleetglass.schemas import LABEL
 from fleetglass.sources import files
-from fleetglass.sources.csv_files import WELL_FORMED, is_header, parse_lines, well_formed_rows
+from fleetglass.sources.csv_files import FIELDS, WELL_FORMED, is_header, parse_lines, well_formed_rows
 from fleetglass.sources.models import RegisteredModel
 from fleetglass.sources.readers import scan_table
 from fleetglass.streaming.micro_batches import for_each_batch, start_writer
@@ -30,12 +30,15 @@ class LineScorer:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query that scores and the one that sets lines aside."""
-        scored = regression.predict_linear(self._model.load(), parse_lines(lines, self._schema))
+        origin = F.struct(*lines.columns).alias("_origin")
+        parsed = parse_lines(lines, self._schema).select(origin, WELL_FORMED, f"{FIELDS}.*")
+        scored = regression.predict_linear(self._model.load(), parsed)
+        scored = scored.select("_origin.*", WELL_FORMED, "prediction")
         scorable = F.col(WELL_FORMED) & F.col("prediction").isNotNull()
-        rejected = scored.where(~scorable & ~is_header(F.col("line"), self._schema))
+        unscored = scored.where(~scorable & ~is_header(F.col("line"), self._schema))
         return [
-            self._append(scored.where(scorable).select(*lines.drop("line").columns, "prediction"), "predictions", interval),
-            self._append(rejected.select(*lines.columns), "unscored", interval),
+            self._append(scored.where(scorable).drop("line", WELL_FORMED), "predictions", interval),
+            self._append(unscored.select(*lines.columns), "unscored", interval),
         ]
 
     def read(self) -> DataFrame:
