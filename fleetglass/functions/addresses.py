@@ -13,12 +13,14 @@ MISSING = -1
 WRONG_SHAPE = -2
 BAD_NUMBER = -3
 
-_ANY = r"[^.]*+"
-_INTEGER = r"\s*+[+-]?[0-9]++\s*+"
+_ANY = r"[^.]*"
+_INTEGER = r"\s*[+-]?\d+\s*"
+# Nearly all addresses look like this, and it is several times quicker to match.
+_PLAIN = r"\d+\.\d+\.\d+\.\d+"
 
 
 def _has_parts(ip: Column, first_three: str, last: str) -> Column:
-    return ip.rlike(rf"\A(?:{first_three}\.){{3}}{last}\z")
+    return ip.rlike(rf"\A(?:{_PLAIN}|(?:{first_three}\.){{3}}{last})\z")
 
 
 def _part(ip: Column, position: int) -> Column:

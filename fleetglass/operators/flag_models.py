@@ -78,7 +78,7 @@ def fit_with_group_constants(
     shared = LinearModel.from_summary(flags, summaries[0]) if summaries else None
     partly = predict_linear(shared, examples, "_shared")
     constants = partly.groupBy(group).agg(F.avg(F.col(label) - F.col("_shared")).alias("_own"))
-    joined = lookup_join(partly, constants, [group], hot=HotKeys.of(examples, [group], size))
+    joined = lookup_join(partly, constants, [group], hot=HotKeys(examples, [group], size))
     return joined.select(*df.columns, (F.col("_shared") + F.col("_own")).alias("prediction"))
 
 

@@ -40,7 +40,7 @@ def _contract(edges: DataFrame, size: int, tasks: int, attempt: int) -> DataFram
     """
     arcs = _both_ways(edges)
     kind = edges.schema["a"].dataType
-    spread = HotKeys.of(arcs, ["a"], size).split(arcs).repartition(tasks, "a", PIECE)
+    spread = HotKeys(arcs, ["a"], size).split(arcs).repartition(tasks, "a", PIECE)
     ranks = {f"rank_{end}": F.xxhash64(F.lit(attempt), end) for end in ("a", "b")}
     roots = spread.drop(PIECE).withColumns(ranks)
     roots = roots.mapInArrow(merge_locally, columns(node=kind, root=kind, at_home=BOOLEAN))
@@ -63,7 +63,7 @@ def _components(edges: DataFrame, size: int) -> DataFrame:
 
     labels = levels.pop()[0].toDF("node", "component")
     for parents, nodes in reversed(levels):
-        hot = HotKeys.of(parents, ["parent"], nodes)
+        hot = HotKeys(parents, ["parent"], nodes)
         joined = lookup_join(parents, labels.toDF("parent", "component"), ["parent"], "left", hot)
         labels = joined.select("node", F.coalesce("component", "parent").alias("component"))
     return materialize(labels, "components") if levels else labels
@@ -80,7 +80,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _levels(edges: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
     """Breadth-first search as joins: the ``node`` and ``source`` of each further non-empty level."""
     arcs = _both_ways(edges)
-    hot = HotKeys.of(arcs, ["a"])
+    hot = HotKeys(arcs, ["a"])
     # In an undirected graph a step can lead back only to the last two levels.
     recent = frontier
     while True:
@@ -117,7 +117,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
         edges, size = materialize_and_count(edges.select("a", "b"), "edges")
         work = edges.unionByName(frontier.toDF("a", "source"), allowMissingColumns=True)
         labels = _components(edges, size).toDF("a", "component")
-        work = lookup_join(work, labels, ["a"], hot=HotKeys.of(edges, ["a"], size))
+        work = lookup_join(work, labels, ["a"], hot=HotKeys(edges, ["a"], size))
         large_rows = 0
         if size > limit:
             seeded = work.groupBy("component").agg(F.count("b").alias("n"), F.count("source").alias("k"))

@@ -17,10 +17,14 @@ Order = Sequence[Column | str]
 _PLACE_MASK = 2**33 - 1
 
 
-def sort_in_ranges(df: DataFrame, order: Order) -> DataFrame:
-    """Sort a table so that its partitions are in order and even, however many rows are equal."""
-    spread = df.withColumn("_spread", row_spread(df))
-    return spread.repartitionByRange(*order, "_spread").drop("_spread").sortWithinPartitions(*order)
+def sort_in_ranges(df: DataFrame, order: Order, n: int | None = None) -> DataFrame:
+    """Sort a table so that its partitions are in order and even, however many rows are equal.
+
+    Spark chooses their number from the size of the data, unless ``n`` is given.
+    """
+    bounds = [*order, "_spread"] if n is None else [n, *order, "_spread"]
+    ranges = df.withColumn("_spread", row_spread(df)).repartitionByRange(*bounds)
+    return ranges.drop("_spread").sortWithinPartitions(*order)
 
 
 def number_rows(df: DataFrame, order: Order, name: str = "rn") -> DataFrame:
@@ -47,7 +51,7 @@ def number_rows_per_key(
     Ordinary keys go through a window. Hot keys are numbered across many tasks by
     :func:`number_rows` and then shifted so that each starts at 1.
     """
-    hot = HotKeys.of(df, keys)
+    hot = HotKeys(df, keys)
     in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     if not hot:
         return df.withColumn(name, in_window)

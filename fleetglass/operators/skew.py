@@ -7,14 +7,15 @@ is the usual case here. So these operators measure the skew first and salt only
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetglass.session import HOT_KEY_MIN_ROWS, setting, shuffle_partitions
+from fleetglass.session import HOT_KEY_MIN_ROWS, setting, shuffle_partitions, will_be_broadcast
 
 PIECE = "_piece"
 _SLOTS = 16384
@@ -22,49 +23,47 @@ _MAX_HOT_SLOTS = 1024
 
 
 def row_spread(df: DataFrame) -> Column:
-    """A number that differs between the rows of one key, even between copies of one row.
+    """A number that tells the rows of one key apart, and copies of one row by their partition.
 
-    It depends on a row's values and partition but not on row order, so a task that is run again
-    sends every row where it went the first time.
+    It depends neither on row order nor on floating-point values, whose last bits may, so a task that
+    is run again sends every row where it went the first time.
     """
-    return F.xxhash64(F.spark_partition_id(), *df.columns)
+    stable = [name for name, kind in df.dtypes if not re.search("double|float|map<", kind)]
+    return F.xxhash64(F.spark_partition_id(), *stable)
 
 
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
-
-
-@dataclass(frozen=True)
 class HotKeys:
-    """Into how many pieces the rows of each hot key are split. False if no key is hot.
+    """The keys of a table that are too large for one task. False if there are none.
 
-    Keys are counted in a fixed number of hash slots, so the measurement has a fixed size however
-    many keys there are. The few keys that share a slot with a hot key are split along with it.
+    The table is measured on first use, in one pass over its key columns, unless ``max_rows`` already
+    shows that no key can be large. Keys are counted in a fixed number of hash slots, so the result
+    is small however many keys there are. Keys that share a slot with a hot one are split with it.
     """
 
-    keys: Sequence[str]
-    pieces: Mapping[int, int]
+    def __init__(self, df: DataFrame, keys: Sequence[str], max_rows: float = math.inf):
+        self._df = df
+        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
+        self._max_rows = max_rows
 
-    @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], rows: int | None = None) -> "HotKeys":
-        """Measure ``df`` in one pass over its key columns, unless ``rows`` shows it to be small."""
-        spark = df.sparkSession
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """Into how many pieces each hot slot is split."""
+        spark = self._df.sparkSession
         floor = setting(spark, HOT_KEY_MIN_ROWS)
-        if rows is not None and rows <= floor:
-            return cls(keys, {})
-        sizes = dict(df.groupBy(_slot(keys)).count().where(F.col("count") > floor).collect())
+        if self._max_rows <= floor:
+            return {}
+        sizes = dict(self._df.groupBy(self._slot).count().where(F.col("count") > floor).collect())
         total = sum(sizes.values())
         piece_rows = max(floor, total / (2 * shuffle_partitions(spark)))
         threshold = max(piece_rows, total / _MAX_HOT_SLOTS)
-        hot = {slot: math.ceil(n / piece_rows) for slot, n in sizes.items() if n > threshold}
-        return cls(keys, hot)
+        return {slot: math.ceil(n / piece_rows) for slot, n in sizes.items() if n > threshold}
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
         """True for the rows that are split."""
-        return _slot(self.keys).isin(list(self.pieces))
+        return self._slot.isin(list(self.pieces))
 
     def split(self, df: DataFrame, name: str = PIECE) -> DataFrame:
         """Assign each row to one piece of its key."""
@@ -75,13 +74,11 @@ class HotKeys:
 
     def replicate(self, df: DataFrame, name: str = PIECE) -> DataFrame:
         """Repeat each row for every piece of its key."""
-        if not self:
-            return df.withColumn(name, F.lit(0))
         last = F.when(self.is_hot(), self._piece_count() - 1).otherwise(0)
         return df.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
 
     def _piece_count(self) -> Column:
-        return F.create_map(*map(F.lit, chain(*self.pieces.items())))[_slot(self.keys)]
+        return F.create_map(*map(F.lit, chain(*self.pieces.items())))[self._slot]
 
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -101,18 +98,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join a table that may have hot keys to one that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` to reuse a
-    measurement, or to take it from a table that is cheaper to read than ``left``; it affects only
-    how the work is spread. Spark still broadcasts ``right`` if it finds it small enough.
+    If ``right`` is small enough for Spark to broadcast, skew is harmless and is not measured.
+    Otherwise the hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``. Pass ``hot`` to reuse a measurement, or to take it from a table that is cheaper
+    to read than ``left``; it affects only how the work is spread.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how!r} join")
     _require_same_key_types(left, right, keys)
-    hot = HotKeys.of(left, keys) if hot is None else hot
-    if hot:
-        joined = hot.split(left).join(hot.replicate(right), [*keys, PIECE], how).drop(PIECE)
-    else:
+    hot = HotKeys(left, keys) if hot is None else hot
+    if will_be_broadcast(right) or not hot:
         joined = left.join(right, list(keys), how)
+    else:
+        joined = hot.split(left).join(hot.replicate(right), [*keys, PIECE], how).drop(PIECE)
     added = [name for name in joined.columns if name not in left.columns]
     return joined.select(*left.columns, *added)
 
@@ -131,8 +129,8 @@ def many_to_many_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt both sides of a {how!r} join")
-    hot_left, hot_right = hot or (HotKeys.of(left, keys), HotKeys.of(right, keys))
-    if not hot_right:
+    hot_left, hot_right = hot or (HotKeys(left, keys), HotKeys(right, keys))
+    if will_be_broadcast(right) or not hot_right:
         return lookup_join(left, right, keys, how, hot_left)
     column = "_right_piece"
     matched = lookup_join(

@@ -64,7 +64,7 @@ def account_score_summary(snapshot: DataFrame, device_map: DataFrame, scores: Da
     (clone, clone_size), (_, next_size) = [*largest, (None, 0), (None, 0)][:2]
     is_clone = F.col("device_id").eqNullSafe(clone)
 
-    hot_members = HotKeys.of(listed, ["device_id"])
+    hot_members = HotKeys(listed, ["device_id"])
     members = lookup_join(listed.distinct(), device_risk(scores), ["device_id"], "left", hot_members)
     accounts = members.groupBy("account_id").agg(
         F.count("*").alias("devices"),
@@ -77,7 +77,7 @@ def account_score_summary(snapshot: DataFrame, device_map: DataFrame, scores: Da
     others = mapped.where(~is_clone).select("device_id", "instance_id")
     of_clone = links.where(is_clone).select("instance_id", F.lit(True).alias("of_clone"))
     marked = lookup_join(others, of_clone, ["instance_id"], "left")
-    hot = hot_members, HotKeys.of(others, ["device_id"], next_size)
+    hot = hot_members, HotKeys(others, ["device_id"], next_size)
     beyond = F.col("of_clone").isNull()
     installations = (
         many_to_many_join(members, marked, ["device_id"], hot=hot)

@@ -64,7 +64,7 @@ def fit_device_score_model(
 
 def _account_examples(monthly_extract: DataFrame, scores: DataFrame) -> DataFrame:
     pairs = _flag_features(monthly_extract, "account_id", "device_id")
-    hot = HotKeys.of(monthly_extract, ["device_id"])
+    hot = HotKeys(monthly_extract, ["device_id"])
     return lookup_join(pairs, _targets(scores), ["device_id"], hot=hot)
 
 

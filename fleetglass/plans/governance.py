@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetglass.functions.dates import as_time, from_instant, time_literal
 from fleetglass.operators.columns import filter_not_null
-from fleetglass.operators.skew import HotKeys, lookup_join
+from fleetglass.operators.skew import lookup_join
 from fleetglass.schemas import BIGINT, STRING, UTC_TIME, columns
 from fleetglass.session import map_concurrently, small_table
 from fleetglass.sources import files
 from fleetglass.sources.journal import Journal
-from fleetglass.sources.stored_table import FOLDER, StoredTable, find_tables
+from fleetglass.sources.stored_table import StoredTable, find_tables
 from fleetglass.sources.tags import DEVICE_DATA, Tag, tag_of
 from fleetglass.sources.writers import write_parquet
 
@@ -38,11 +38,7 @@ def _requested(requests: DataFrame, request_column: str, subject: str) -> DataFr
 
 
 def erase_subjects(
-    df: DataFrame,
-    requests: DataFrame,
-    subject: str | None = None,
-    request_column: str = "device_id",
-    hot: HotKeys | None = None,
+    df: DataFrame, requests: DataFrame, subject: str | None = None, request_column: str = "device_id"
 ) -> DataFrame:
     """The rows whose subject is not named in ``requests``. Null names nobody.
 
@@ -50,7 +46,7 @@ def erase_subjects(
     """
     subject = subject or _subject_of(tag_of(df.schema))
     requested = _requested(requests, request_column, subject)
-    return lookup_join(df, requested, [subject], "left_anti", hot)
+    return lookup_join(df, requested, [subject], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -60,7 +56,6 @@ class Matches:
     rows: int
     matching_rows: int
     matching_subjects: int
-    largest_subject: int
     folders: list[str]
 
 
@@ -68,24 +63,19 @@ def find_matches(table: StoredTable, requests: DataFrame, request_column: str) -
     """Look for requested subjects in a stored table, reading only its subject column."""
     subject = _subject_of(table.tag)
     requested = _requested(requests, request_column, subject).withColumn("_hit", F.lit(True))
-    counts = table.read_with_folder().groupBy(FOLDER, subject).count()
-    by_folder = (
+    counts = table.read().groupBy(*dict.fromkeys([*table.partition_by, subject])).agg(F.count("*").alias("_rows"))
+    hit = F.col("_hit")
+    rows, matching_rows, subjects, partitions = (
         counts.join(requested, subject, "left")
-        .rollup(FOLDER)
         .agg(
-            F.sum("count").alias("rows"),
-            F.sum(F.when(F.col("_hit"), F.col("count")).otherwise(0)).alias("hits"),
-            F.count_distinct(F.when(F.col("_hit"), F.col(subject))).alias("subjects"),
-            F.max("count").alias("largest"),
+            F.sum("_rows"),
+            F.sum(F.when(hit, F.col("_rows"))),
+            F.count_distinct(F.when(hit, F.col(subject))),
+            F.collect_set(F.when(hit, table.partition())),
         )
+        .first()
     )
-    found = {row[FOLDER]: row for row in by_folder.collect()}
-    if not found:
-        return Matches(0, 0, 0, 0, [])
-    total = found.pop(None)
-    largest = sum(row.largest for row in found.values())
-    folders = table.folder_names(folder for folder, row in found.items() if row.hits)
-    return Matches(total.rows, total.hits, total.subjects, largest, folders)
+    return Matches(rows or 0, matching_rows or 0, subjects, table.folders_of(partitions))
 
 
 def erase_from_table(
@@ -97,10 +87,8 @@ def erase_from_table(
     """Rewrite those folders of a tagged table that hold requested subjects, without their rows."""
     matches = matches or find_matches(table, requests, request_column)
     if matches.folders:
-        subject = _subject_of(table.tag)
-        rows = table.read(matches.folders)
-        hot = HotKeys.of(rows, [subject], matches.largest_subject)
-        table.rewrite(matches.folders, erase_subjects(rows, requests, subject, request_column, hot))
+        remaining = erase_subjects(table.read(matches.folders), requests, request_column=request_column)
+        table.rewrite(matches.folders, remaining)
     return matches
 
 
@@ -159,11 +147,11 @@ def expire_stored_rows(
     table: StoredTable, written_at: str, as_of: datetime | str, days: int = 7
 ) -> int:
     """Rewrite the folders of a table that hold expired rows. Returns the number of rows removed."""
-    expired = table.read_with_folder().where(_expired(written_at, as_of, days))
-    counts = dict(expired.groupBy(FOLDER).count().collect())
-    if folders := table.folder_names(counts):
+    expired = table.read().where(_expired(written_at, as_of, days))
+    counts = expired.groupBy(table.partition()).count().collect()
+    if folders := table.folders_of(partition for partition, _ in counts):
         table.rewrite(folders, apply_retention(table.read(folders), written_at, as_of, days))
-    return sum(counts.values())
+    return sum(rows for _, rows in counts)
 
 
 def expired_outputs(spark: SparkSession, root: str, as_of: datetime | str) -> DataFrame:
@@ -174,8 +162,9 @@ def expired_outputs(spark: SparkSession, root: str, as_of: datetime | str) -> Da
 
     def overdue(name: str, table: StoredTable) -> DataFrame:
         modified = from_instant(F.col("_metadata.file_modification_time")).alias("written_at")
-        rows = table.read_with_folder().select(FOLDER, modified)
-        folders = rows.groupBy(FOLDER).agg(F.max("written_at").alias("written_at"), F.count("*"))
+        stored = table.read().groupBy("_metadata.file_path", modified).count()
+        folder = F.regexp_replace("file_path", "/[^/]*$", "")
+        folders = stored.groupBy(folder).agg(F.max("written_at").alias("written_at"), F.sum("count"))
         due = folders.where(_expired("written_at", as_of, table.tag.expiry_days))
         return due.select(F.lit(name), "*")
 

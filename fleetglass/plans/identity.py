@@ -36,7 +36,7 @@ def _edges(device_map: DataFrame) -> DataFrame:
     usable = device_map.where((F.col("device_id") != "") & (F.col("instance_id") != ""))
     links = usable.select("device_id", "instance_id").distinct()
     shared = links.groupBy("instance_id").count().where(F.col("count") > 1).drop("count")
-    hot = HotKeys.of(usable, ["instance_id"])
+    hot = HotKeys(usable, ["instance_id"])
     return lookup_join(links, shared, ["instance_id"], hot=hot).select(
         _node(_DEVICE, "device_id").alias("a"), _node(_INSTALLATION, "instance_id").alias("b")
     )

@@ -92,11 +92,11 @@ def propagate_scores(activity: DataFrame, scores: DataFrame, iterations: int = 5
         raise ValueError(f"at least one iteration is needed, got {iterations}")
     visits = device_subnet_events(activity).select("device_id", "ip_anchor").distinct()
     given = device_risk(scores).select("device_id", "score")
-    pairs = lookup_join(visits, given, ["device_id"], "left", HotKeys.of(activity, ["device_id"]))
+    pairs = lookup_join(visits, given, ["device_id"], "left", HotKeys(activity, ["device_id"]))
     pairs, size = materialize_and_count(pairs, "device-subnets", F.col("score").isNull())
 
     unscored = pairs.where(F.col("score").isNull()).drop("score")
-    hot_subnets, hot_devices = (HotKeys.of(unscored, [key], size) for key in ("ip_anchor", "device_id"))
+    hot_subnets, hot_devices = (HotKeys(unscored, [key], size) for key in ("ip_anchor", "device_id"))
     scored = filter_not_null(pairs, "score")
     fixed = scored.groupBy("ip_anchor").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
     votes = fixed

@@ -53,18 +53,24 @@ def arrival_delay(activity: DataFrame, percents: Sequence[int] = (50, 95, 99)) -
 def view_gap_report(view: DataFrame, start: date, end: date) -> DataFrame:
     """For each version, run mode and day: its rows and devices, and the latest day that has any."""
     pair = ["version", "run_mode"]
-    day = F.col("snapshot_date")
-    reported = day.between(start, end)
-    present = view.groupBy(*pair, "snapshot_date").agg(
+    stored, day = F.col("stored_date"), F.col("snapshot_date")
+    present = view.groupBy(*pair, day.alias("stored_date")).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(F.when(reported, F.col("device_id"))).alias("device_count"),
+        F.count_distinct(F.when(day.between(start, end), F.col("device_id"))).alias("device_count"),
+    )
+    # A stored day answers for the gap after it, and the first one also for all days before it.
+    in_order = Window.partitionBy(*pair).orderBy(stored)
+    first = F.greatest(F.when(F.row_number().over(in_order) > 1, stored), F.lit(start))
+    last = F.least(F.date_sub(F.lead(stored).over(in_order), 1), F.lit(end))
+    spans = present.withColumns({"first": first, "last": last})
+    days = spans.withColumn("snapshot_date", F.explode(days_between(F.col("first"), F.col("last"))))
+    return days.select(
+        *pair,
+        day,
+        F.when(day == stored, F.col("row_count")).otherwise(0).alias("row_count"),
+        F.when(day == stored, F.col("device_count")).otherwise(0).alias("device_count"),
+        F.when(day >= stored, stored).alias("latest_date"),
     )
-    pairs = view.select(*pair).distinct()
-    calendar = pairs.withColumn("snapshot_date", F.explode(days_between(start, end)))
-    days = calendar.join(present, [*pair, "snapshot_date"], "full").fillna(0)
-    so_far = Window.partitionBy(*pair).orderBy("snapshot_date")
-    latest = F.max(F.when(F.col("row_count") > 0, day)).over(so_far)
-    return days.withColumn("latest_date", latest).where(reported)
 
 
 def reconcile_monthly_active(snapshots: DataFrame, activity: DataFrame) -> DataFrame:
@@ -94,7 +100,10 @@ def compare_run_modes(view: DataFrame, version: str) -> DataFrame:
     """For each day that pre-production has: how its rows differ from production's, repeats counted."""
     is_prod, is_ppe = (F.col("run_mode") == RUN_MODES[mode] for mode in ("prod", "ppe"))
     both = view.where((F.col("version") == version) & (is_prod | is_ppe))
-    copies = both.groupBy("snapshot_date", *_COMPARED_COLUMNS).agg(
+    # One row per calendar day at most. Production's other days are dropped before the shuffle.
+    redone = F.broadcast(both.where(is_ppe).select("snapshot_date").distinct())
+    compared = both.join(redone, "snapshot_date", "left_semi")
+    copies = compared.groupBy("snapshot_date", *_COMPARED_COLUMNS).agg(
         F.count_if(is_prod).alias("prod"), F.count_if(is_ppe).alias("ppe")
     )
     prod, ppe = F.col("prod"), F.col("ppe")

@@ -56,7 +56,7 @@ def roll_up_to_installations(mapping: DataFrame, scores: DataFrame) -> DataFrame
     best = scores.groupBy("device_id").agg(F.max(finite_or_null(F.col("score"))).alias("score"))
     links = filter_not_null(mapping, "instance_id").distinct()
     return (
-        lookup_join(links, best, ["device_id"], "left", HotKeys.of(mapping, ["device_id"]))
+        lookup_join(links, best, ["device_id"], "left", HotKeys(mapping, ["device_id"]))
         .groupBy("instance_id")
         .agg(F.count("device_id").alias("device_count"), F.max("score").alias("max_score"))
     )

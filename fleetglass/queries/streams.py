@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a whole table in three deliveries with a restart after each."""
+"""The streaming jobs, run over a whole table that arrives in three deliveries."""
 
 from datetime import date
 from functools import partial
@@ -23,8 +23,9 @@ from fleetglass.streaming.replay import replay, split_at_times, split_evenly
 DELIVERY_CUTS = ("2020-03-01", "2020-04-01")
 
 
-def _activity_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return split_at_times(load_table(spark, data_dir, "device_activity"), "received_at", DELIVERY_CUTS)
+def _activity_feed(spark: SparkSession, data_dir: str, *needed: str) -> list[DataFrame]:
+    rows = load_table(spark, data_dir, "device_activity")
+    return [part.select(*needed) for part in split_at_times(rows, "received_at", DELIVERY_CUTS)]
 
 
 def _line_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -34,21 +35,21 @@ def _line_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def stream_extract_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add arriving activity to the extract of its day, exactly once."""
     job = activity.ContinuousExtract(spark, new_store(spark))
-    replay(job.start, _activity_feed(spark, data_dir))
+    replay(job.start, _activity_feed(spark, data_dir, "*"))
     return job.read()
 
 
 def stream_recent_device_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each device's ten latest addresses current as activity arrives."""
     job = activity.RecentNetworks(spark, new_folder(spark, "recent-networks"))
-    replay(job.start, _activity_feed(spark, data_dir))
+    replay(job.start, _activity_feed(spark, data_dir, "device_id", "client_ip", "client_time"))
     return job.read()
 
 
 def stream_subnet_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving events per subnet and hour, setting late rows and wrong clocks aside."""
     job = activity.SubnetHourlyCounts(spark, new_folder(spark, "hourly-counts"))
-    replay(job.start, _activity_feed(spark, data_dir))
+    replay(job.start, _activity_feed(spark, data_dir, "*"))
     return job.read()
 
 
@@ -56,7 +57,7 @@ def stream_flagged_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a daily list of the flagged devices seen in arriving activity."""
     scores = load_table(spark, data_dir, "device_scores")
     job = activity.FlaggedSightings(spark, new_folder(spark, "sightings"), scores)
-    replay(job.start, _activity_feed(spark, data_dir))
+    replay(job.start, _activity_feed(spark, data_dir, "device_id", "event_date", "client_time"))
     return job.read()
 
 
@@ -65,7 +66,7 @@ def stream_erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load_table(spark, data_dir, "erasure_requests")
     job = ErasingStore(spark, new_folder(spark, "erasing-store"))
     request_feed = split_at_times(requests, "requested_at", DELIVERY_CUTS)
-    replay(job.start, _activity_feed(spark, data_dir), request_feed)
+    replay(job.start, _activity_feed(spark, data_dir, "*"), request_feed)
     return count_and_last_seen(job.read(), ["device_id"], "client_time")
 
 
@@ -73,7 +74,7 @@ def stream_private_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a noisy count of each day's active devices, once, when the day has closed."""
     days = date(2020, 1, 25), date(2020, 5, 2)
     job = DailyPrivateCounts(spark, new_folder(spark, "private-counts"), *days)
-    replay(job.start, _activity_feed(spark, data_dir))
+    replay(job.start, _activity_feed(spark, data_dir, "device_id", "event_date", "received_at"))
     job.finish()
     return job.read()
 

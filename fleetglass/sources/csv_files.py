@@ -7,11 +7,12 @@ text intact. All files of one delivery must have the same columns in the same or
 
 import logging
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from fleetglass.functions.numbers import is_finite
 from fleetglass.operators.columns import compute_once
@@ -26,8 +27,11 @@ log = logging.getLogger(__name__)
 FIELDS = "_fields"
 WELL_FORMED = "_well_formed"
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+# For each column type: its numbers, and the usual ones, which are too short to overflow it.
+_NUMBERS = {INT: _INTEGER, BIGINT: _INTEGER, DOUBLE: _DECIMAL}
+_USUAL_NUMBERS = {INT: r"\d{1,9}", BIGINT: r"\d{1,18}", DOUBLE: r"-?\d{1,99}(?:\.\d+)?"}
 
 
 def scan_csv(
@@ -72,17 +76,20 @@ def read_header(spark: SparkSession, path: str, unnamed: str = "row_id") -> list
     return names
 
 
-def _number_pattern(field: StructField) -> str:
-    if not isinstance(field.dataType, IntegralType | FractionalType):
-        raise TypeError(f"column {field.name!r} is {field.dataType.simpleString()}, not a number")
-    return _INTEGER if isinstance(field.dataType, IntegralType) else _DECIMAL
+def _fits(schema: StructType, patterns: Mapping[DataType, str]) -> Column:
+    """Whether a line has one field per column, each matching the pattern for the column's type."""
+    for field in schema:
+        if field.dataType not in patterns:
+            raise TypeError(f"column {field.name!r} must be an int, a bigint or a double")
+    return F.col("line").rlike(rf"\A{','.join(patterns[field.dataType] for field in schema)}\z")
 
 
 def _with_texts(lines: DataFrame, schema: StructType) -> tuple[DataFrame, list[Column]]:
     """Split the lines that fit the grammar. Gives each field's text, which is null if empty."""
-    grammar = ",".join(f'(?:{number}|"(?:{number})?")?' for number in map(_number_pattern, schema))
+    grammar = {kind: f'(?:{number}|"(?:{number})?")?' for kind, number in _NUMBERS.items()}
+    fitting = _fits(schema, _USUAL_NUMBERS) | _fits(schema, grammar)
     fields = F.split(F.replace("line", F.lit('"'), F.lit("")), ",")
-    split = compute_once(lines, "_texts", F.when(F.col("line").rlike(rf"\A{grammar}\z"), fields))
+    split = compute_once(lines, "_texts", F.when(fitting, fields))
     return split, [F.nullif(F.get("_texts", place), F.lit("")) for place in range(len(schema))]
 
 
@@ -122,11 +129,17 @@ def well_formed_rows(lines: DataFrame, schema: StructType, *keep: str) -> DataFr
     return parse_lines(lines, schema).where(WELL_FORMED).select(*keep, f"{FIELDS}.*")
 
 
-def is_header(line: Column, schema: StructType) -> Column:
-    """True for a line that :func:`read_header` would read as the columns of ``schema``."""
+def unusual_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The few lines that may be damaged or incomplete: all but headers and plain rows of numbers."""
     first, *others = (re.escape(name).replace("_", "[^,]") for name in schema.names)
-    header = ",".join(f'[" ]*+{name}[" ]*+' for name in (f"(?:{first})?", *others))
-    return line.rlike(rf"\A{header}\z")
+    header = ",".join(f'[" ]*{name}[" ]*' for name in (f"(?:{first})?", *others))
+    return lines.where(~_fits(schema, _USUAL_NUMBERS) & ~F.col("line").rlike(rf"\A{header}\z"))
+
+
+def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines that are neither well formed nor headers."""
+    parsed = parse_lines(unusual_lines(lines, schema), schema)
+    return parsed.where(~F.col(WELL_FORMED)).select(*lines.columns)
 
 
 @dataclass(frozen=True)
@@ -154,11 +167,10 @@ def ingest_csv(
     """
     lines = scan_lines(spark, csv_path)
     typed = well_formed_rows(lines, schema)
-    damaged = parse_lines(lines, schema).where(~F.col(WELL_FORMED) & ~is_header(F.col("line"), schema))
     quarantine = quarantine or f"{output.rstrip('/')}_quarantine"
     writes = [
         (with_tag(typed, tag) if tag else typed, output),
-        (damaged.select(*lines.columns), quarantine),
+        (malformed_lines(lines, schema), quarantine),
     ]
 
     def write_and_count(write):

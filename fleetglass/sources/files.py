@@ -71,16 +71,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    system, location = locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
     system, location = locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    _, draft = locate(spark, join(location.getParent().toString(), f".{uuid.uuid4().hex}"))
-    stream = system.create(draft, False)
+    draft = join(location.getParent().toString(), f".{uuid.uuid4().hex}")
+    stream = system.create(locate(spark, draft)[1], False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    move(spark, draft, path)

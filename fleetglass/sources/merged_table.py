@@ -49,21 +49,23 @@ class MergedTable:
             return False
         current = self._journal[-1]["folders"] if self else []
         spare = self._spare_folder(current)
-        if len(current) >= self._rewrite_every:
-            rows, current = rows.union(self._stored().select(*rows.columns)), []
-        rows = self._combine(rows)
+        if combined := len(current) + 1 >= self._rewrite_every:
+            rows = self._combine(rows.union(self._stored().select(*rows.columns)) if self else rows)
+        else:
+            in_table = self._combine(rows).schema
+            rows = rows.to(StructType([in_table[name] for name in rows.columns]).toNullable())
         rows = with_tag(rows, self._tag) if self._tag else rows
         write_parquet(rows, files.join(self._path, spare))
-        self._journal.add(delivery, {"folders": [*current, spare], "schema": rows.schema.jsonValue()})
+        folders = [spare] if combined else [*current, spare]
+        record = {"folders": folders, "combined": combined, "schema": rows.schema.jsonValue()}
+        self._journal.add(delivery, record)
         return True
 
     def read(self) -> DataFrame:
-        """The current table. The result stays readable while the next two deliveries are merged."""
+        """The current table. The result stays readable while two more deliveries are merged."""
         if not self:
             raise FileNotFoundError(f"nothing has been merged into {self._path} yet")
-        if len(self._journal[-1]["folders"]) == 1:
-            return self._stored()
-        return self._combine(self._stored())
+        return self._stored() if self._journal[-1]["combined"] else self._combine(self._stored())
 
     def _stored(self) -> DataFrame:
         record = self._journal[-1]

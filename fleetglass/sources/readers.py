@@ -21,11 +21,16 @@ from fleetglass.sources import files
 from fleetglass.sources.runs import run_folder
 
 
+def _in_declared_order(df: DataFrame, schema: StructType) -> DataFrame:
+    """Spark moves partition columns to the end, wherever the schema has them."""
+    return df if df.columns == schema.names else df.select(*schema.names)
+
+
 def scan_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A stored table under its own schema, or under a declared one whose absent columns are null."""
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return _in_declared_order(spark.read.schema(schema).parquet(path), schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,15 +50,16 @@ def scan_folders(
     if not folders:
         return small_table(spark, [], schema)
     reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*(files.join(path, name) for name in folders)).select(*schema.names)
+    return _in_declared_order(reader.parquet(*(files.join(path, name) for name in folders)), schema)
 
 
 def _dated_folders(
     spark: SparkSession, path: str, date_column: str, start: date, end: date
 ) -> list[str] | None:
     """The folders of the days that exist in a range, or ``None`` if the table is flat."""
-    dated = [name for name in files.list_names(spark, path) if name.startswith(f"{date_column}=")]
-    if not dated:
+    names = [name for name in files.list_names(spark, path) if not files.is_hidden(name)]
+    dated = [name for name in names if name.startswith(f"{date_column}=")]
+    if not dated and (names or not files.is_folder(spark, path)):
         return None
     return [name for name in dated if f"{date_column}={start}" <= name <= f"{date_column}={end}"]
 
@@ -99,6 +105,8 @@ def scan_previous_day(
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Impose a schema by column name: absent columns and values that don't convert become null."""
+    if df.schema == schema:
+        return df
     present = {name.lower(): name for name in df.columns}
 
     def column(field):

@@ -5,22 +5,23 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetglass.schemas import STRING
+from fleetglass.schemas import STRING, columns
 from fleetglass.session import map_concurrently
 from fleetglass.sources import files
 from fleetglass.sources.journal import Journal, Record
 from fleetglass.sources.readers import scan_folders, scan_table
 from fleetglass.sources.scratch import staging_folder
 from fleetglass.sources.tags import Tag, tag_of
-from fleetglass.sources.writers import replace_partitions, write_clustered, write_parquet
+from fleetglass.sources.writers import replace_partitions, write_parquet
 
 log = logging.getLogger(__name__)
 
-FOLDER = "_folder"
+# Spark's folder name for a null partition value.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _route_to_data(spark: SparkSession, path: str) -> list[str] | None:
@@ -41,8 +42,9 @@ def _rewrites(spark: SparkSession, path: str) -> Journal:
     return Journal(spark, f"{parent}{slash}.{name}.rewrites")
 
 
-def _unfinished(journal: Journal) -> Record | None:
-    return journal[-1] if len(journal) and "staged" in journal[-1] else None
+def _partition_values(folder: str) -> tuple[str | None, ...]:
+    texts = (name.partition("=")[2] for name in folder.split("/") if name)
+    return tuple(None if text == _NULL_VALUE else unquote(text) for text in texts)
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class StoredTable:
     def find(cls, spark: SparkSession, path: str) -> "StoredTable | None":
         """The table at ``path``, if there is one. A rewrite that was stopped is finished first."""
         journal = _rewrites(spark, path)
-        if plan := _unfinished(journal):
+        if len(journal) and (plan := journal[-1]):
             table = cls(spark, path, StructType.fromJson(plan["schema"]), plan["partition_by"])
             table._publish(plan, journal)
             log.warning("Finished a stopped rewrite of %s; %s can be removed", path, plan["staged"])
@@ -69,11 +71,9 @@ class StoredTable:
         route = _route_to_data(spark, path)
         if route is None:
             return None
-        partition_by = [name.partition("=")[0] for name in route[:-1]]
-        schema = scan_table(spark, files.join(path, *route)).schema
-        for name in partition_by:
-            schema = StructType([*schema]).add(name, STRING)
-        return cls(spark, path, schema, partition_by)
+        in_files = scan_table(spark, files.join(path, *route)).schema
+        in_folders = columns(**{name.partition("=")[0]: STRING for name in route[:-1]})
+        return cls(spark, path, StructType([*in_files, *in_folders]), in_folders.names)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -92,22 +92,31 @@ class StoredTable:
         """The rows of the table, or of some of its partition folders."""
         return scan_folders(self.spark, self.path, folders, self.schema)
 
-    def read_with_folder(self) -> DataFrame:
-        """All rows, each with the location of its folder, for :meth:`folder_names`."""
-        path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        return self.read().withColumn(FOLDER, F.replace(path, F.concat(F.lit("/"), name)))
-
-    def folder_names(self, locations: Iterable[str]) -> list[str]:
-        """Folder locations as names relative to the table."""
-        steps = (location.split("/") for location in locations)
-        depth = len(self.partition_by)
-        return sorted(unquote("/".join(step[len(step) - depth :])) for step in steps)
+    def partition(self) -> Column:
+        """A row's partition values as an array, which is empty if the table has no partitions."""
+        return F.array(*self.partition_by).cast("array<string>")
+
+    def folders_of(self, partitions: Iterable[Sequence[str | None]]) -> list[str]:
+        """The folders, relative to the table, of some values of :meth:`partition`."""
+        wanted = set(map(tuple, partitions))
+        folders = [""] if wanted else []
+        for depth, column in enumerate(self.partition_by, start=1):
+            leading = {values[:depth] for values in wanted}
+            below = (
+                f"{folder}/{name}".lstrip("/")
+                for folder in folders
+                for name in files.list_names(self.spark, files.join(self.path, folder))
+                if name.startswith(f"{column}=")
+            )
+            folders = [folder for folder in below if _partition_values(folder) in leading]
+        return folders
 
     def rewrite(self, folders: Sequence[str], remaining: DataFrame) -> None:
         """Replace some folders by the rows that remain of them. Other folders are not touched.
 
         The rows are first staged in the shared folder and the plan is recorded beside the table, so
-        at every moment a complete copy exists from which :meth:`find` can finish the work.
+        at every moment a complete copy exists from which :meth:`find` can finish the work. The new
+        files keep the tag and are sorted by its subject.
         """
         journal = _rewrites(self.spark, self.path)
         with staging_folder(self.spark, "rewrite") as staged:
@@ -126,25 +135,35 @@ class StoredTable:
         subject = [self.tag.subject] if self.tag and self.tag.subject else []
         if self.partition_by:
             replace_partitions(rows, self.path, self.partition_by, plan["folders"], subject)
-        elif subject:
-            write_clustered(rows, self.path, subject)
         else:
-            write_parquet(rows, self.path)
+            write_parquet(rows.sortWithinPartitions(*subject) if subject else rows, self.path)
         journal.add("published", {})
 
 
 def find_tables(spark: SparkSession, root: str) -> dict[str, StoredTable]:
     """The tables at any depth below ``root``, by their paths relative to it."""
+    if not files.is_folder(spark, root):
+        raise FileNotFoundError(f"there is no folder at {root}")
     found, level = {}, [""]
     while level:
         below = [
             f"{folder}/{name}".lstrip("/")
             for folder in level
-            for name in files.list_names(spark, files.join(root, folder))
-            if not files.is_hidden(name) and files.is_folder(spark, files.join(root, folder, name))
+            for name in _possible_tables(spark, files.join(root, folder))
         ]
         paths = [files.join(root, name) for name in below]
         tables = map_concurrently(spark, lambda path: StoredTable.find(spark, path), paths)
         found.update({name: table for name, table in zip(below, tables) if table})
         level = [name for name in below if name not in found]
     return found
+
+
+def _possible_tables(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders of ``path``, and any table of which a stop has left only the rewrite plan."""
+    names = set()
+    for name in files.list_names(spark, path):
+        if name.startswith(".") and name.endswith(".rewrites"):
+            names.add(name[1:].removesuffix(".rewrites"))
+        elif not files.is_hidden(name) and not name.endswith(".json"):
+            names.add(name)
+    return sorted(names)

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetglass.operators.ranking import sort_in_ranges
 from fleetglass.operators.skew import PIECE, HotKeys
-from fleetglass.session import map_concurrently, small_table
+from fleetglass.session import map_concurrently, shuffle_partitions, small_table
 from fleetglass.sources import files
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import RunStore
@@ -59,11 +60,25 @@ def write_hash_clustered(
 
     Only hot keys are spread over several files. Spark chooses the number of files, or at most ``n``.
     """
-    pieces = HotKeys.of(df, keys).split(df)
+    pieces = HotKeys(df, keys).split(df)
     spread = pieces.repartition(*keys, PIECE) if n is None else pieces.repartition(n, *keys, PIECE)
     return write_parquet(spread.drop(PIECE).sortWithinPartitions(*keys, *sort_by), path)
 
 
+def write_bucketed_table(
+    df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store a hash-clustered table and register it in the catalog, which records the clustering.
+
+    Joins and aggregations on ``keys`` then need no shuffle. Each bucket is read by one task, so this
+    suits tables without hot keys, such as the consolidation's output.
+    """
+    _require_replaceable(df.sparkSession, path)
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys, *sort_by)
+    writer.saveAsTable(name, "parquet", "overwrite", path=path)
+    return df.sparkSession.table(name)
+
+
 def write_dated_partition(
     df: DataFrame,
     store: RunStore,
@@ -80,8 +95,9 @@ def write_dated_partition(
 def write_partitioned(
     df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> None:
-    """Store a whole table in partition folders, each with as few sorted files as its size allows."""
-    _overwrite(sort_in_ranges(df, [*partition_by, *sort_by]), path, partition_by, "static")
+    """Store a whole table in partition folders, sharing large and small ones evenly among tasks."""
+    ranges = sort_in_ranges(df, [*partition_by, *sort_by], shuffle_partitions(df.sparkSession))
+    _overwrite(ranges, path, partition_by, "static")
     if all(map(files.is_hidden, files.list_names(df.sparkSession, path))):
         # Without rows there are no folders, and the schema and its tag would be lost.
         write_parquet(_no_rows(df), path)
@@ -91,7 +107,11 @@ def overwrite_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> None:
     """Replace, in one job, the partition folders that ``df`` has rows for."""
-    _overwrite(sort_in_ranges(df, [*partition_by, *sort_by]), path, partition_by, "dynamic")
+    if sort_by:
+        arranged = sort_in_ranges(df, [*partition_by, *sort_by])
+    else:
+        arranged = df.hint("rebalance", *partition_by)
+    _overwrite(arranged, path, partition_by, "dynamic")
 
 
 def replace_partitions(
@@ -108,7 +128,7 @@ def replace_partitions(
     """
     spark = df.sparkSession
     targets = [files.join(path, folder) for folder in folders]
-    before = {target: files.list_names(spark, target) for target in targets}
+    before = dict(zip(targets, map_concurrently(spark, partial(files.list_names, spark), targets)))
     overwrite_partitions(df, path, partition_by, sort_by)
 
     def finish(target):

@@ -15,7 +15,7 @@ from fleetglass.operators.columns import with_subnet
 from fleetglass.operators.counting import add_up_counts, count_and_last_seen
 from fleetglass.plans import telemetry
 from fleetglass.plans.scores import device_risk
-from fleetglass.plans.telemetry import ADDRESS_KEYS
+from fleetglass.plans.telemetry import ADDRESS_KEYS, RECENT_ADDRESSES
 from fleetglass.plans.workflow import read_daily_extracts
 from fleetglass.sources import files
 from fleetglass.sources.merged_table import MergedTable
@@ -54,7 +54,7 @@ class ContinuousExtract:
         # Plain folders rather than Spark's file sink, whose file log would rule out erasure later.
         rows = with_tag(batch, DEVICE_DATA).withColumn("batch", F.lit(batch_id))
         folder = self._store.folder(STREAMED_ACTIVITY)
-        overwrite_partitions(rows, folder, ["event_date", "batch"], ["device_id"])
+        overwrite_partitions(rows, folder, ["event_date", "batch"])
 
 
 class RecentNetworks:
@@ -63,9 +63,13 @@ class RecentNetworks:
     Streaming state holds the totals of every device and address, keyed by both, so a hot device is
     spread over all state partitions. Last-seen times only grow, so an address can enter a list only
     in a batch that changes it: ranking the changed totals against the stored lists is enough.
+
+    With frequent small batches, raise ``rewrite_every``; see :class:`MergedTable`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n: int = telemetry.RECENT_ADDRESSES):
+    def __init__(
+        self, spark: SparkSession, path: str, n: int = RECENT_ADDRESSES, rewrite_every: int = 1
+    ):
         def rank(totals):
             newest = totals.groupBy(*ADDRESS_KEYS).agg(
                 F.max("cnt").alias("cnt"), F.max("client_time").alias("client_time")
@@ -73,7 +77,7 @@ class RecentNetworks:
             return telemetry.describe_networks(telemetry.latest_addresses(newest, n))
 
         self._path = path
-        self._table = MergedTable(spark, files.join(path, "networks"), rank, DEVICE_DATA)
+        self._table = MergedTable(spark, files.join(path, "networks"), rank, DEVICE_DATA, rewrite_every)
 
     def start(self, activity: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""

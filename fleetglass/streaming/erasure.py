@@ -1,7 +1,8 @@
 """An activity store that applies erasure requests as they arrive."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetglass.operators.columns import filter_not_null
@@ -15,41 +16,46 @@ from fleetglass.streaming.micro_batches import for_each_batch
 
 # The list of erased devices has to outlive their erasure, so it is not tagged as device data.
 _BARRED = Tag("suppression list")
-_IS_REQUEST = "_is_request"
 
 
 class ErasingStore:
     """Stores arriving activity. A request removes its device's rows and bars its later ones.
 
-    One query reads both streams, so adding rows and erasing them can never race.
+    The two streams' batches take turns, so each row is either stored before its device is barred,
+    and then erased, or arrives after that and is kept out.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
         self._rows = files.join(path, "activity")
-        self._barred = MergedTable(spark, files.join(path, "barred"), DataFrame.distinct, _BARRED)
+        self._barred = MergedTable(spark, files.join(path, "barred"), lambda ids: ids.distinct(), _BARRED)
+        self._turn = Lock()
 
     def start(
         self, activity: DataFrame, requests: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
-        """Start or resume the job."""
+    ) -> list[StreamingQuery]:
+        """Start or resume the query that erases and the one that stores."""
         requested = filter_not_null(requests, "device_id").select("device_id")
-        both = activity.withColumn(_IS_REQUEST, F.lit(False)).unionByName(
-            requested.withColumn(_IS_REQUEST, F.lit(True)), allowMissingColumns=True
-        )
-        return for_each_batch(both, self._apply, files.join(self._path, "_checkpoint"), interval)
+        checkpoint = files.join(self._path, "_checkpoint")
+        return [
+            for_each_batch(requested, self._erase, files.join(checkpoint, "requests"), interval),
+            for_each_batch(activity, self._store, files.join(checkpoint, "activity"), interval),
+        ]
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return StoredTable.open(self._spark, self._rows).read().drop("batch")
+        with self._turn:
+            return StoredTable.open(self._spark, self._rows).read().drop("batch")
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        requested = batch.where(_IS_REQUEST).select("device_id")
-        if not requested.isEmpty():
+    def _erase(self, requested: DataFrame, batch_id: int) -> None:
+        with self._turn:
             self._barred.merge(f"batch-{batch_id}", requested)
             if stored := StoredTable.find(self._spark, self._rows):
-                erase_from_table(stored, self._barred.read())
-        arrived = with_tag(batch.where(~F.col(_IS_REQUEST)).drop(_IS_REQUEST), DEVICE_DATA)
-        admitted = erase_subjects(arrived, self._barred.read()) if self._barred else arrived
-        write_parquet(admitted, files.join(self._rows, f"batch={batch_id}"))
+                erase_from_table(stored, requested)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = with_tag(batch, DEVICE_DATA)
+        with self._turn:
+            admitted = erase_subjects(arrived, self._barred.read()) if self._barred else arrived
+            write_parquet(admitted, files.join(self._rows, f"batch={batch_id}"))

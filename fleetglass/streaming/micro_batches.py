@@ -18,6 +18,7 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -25,9 +26,9 @@ _STREAM_SETTINGS = {
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, at most ``max_files`` per batch."""
+    """The Parquet files that arrive in or below a folder, at most ``max_files`` per batch."""
     options = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
 def read_arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetglass.operators import regression
+from fleetglass.operators.columns import filter_not_null
 from fleetglass.operators.least_squares import Summary
 from fleetglass.operators.regression import LinearModel
 from fleetglass.schemas import LABEL
-from fleetglass.sources import files
-from fleetglass.sources.csv_files import FIELDS, WELL_FORMED, is_header, parse_lines, well_formed_rows
+from fleetglass.sources import csv_files, files
+from fleetglass.sources.csv_files import FIELDS, WELL_FORMED
 from fleetglass.sources.models import RegisteredModel
 from fleetglass.sources.readers import scan_table
 from fleetglass.streaming.micro_batches import for_each_batch, start_writer
@@ -30,15 +31,13 @@ class LineScorer:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query that scores and the one that sets lines aside."""
-        origin = F.struct(*lines.columns).alias("_origin")
-        parsed = parse_lines(lines, self._schema).select(origin, WELL_FORMED, f"{FIELDS}.*")
-        scored = regression.predict_linear(self._model.load(), parsed)
-        scored = scored.select("_origin.*", WELL_FORMED, "prediction")
-        scorable = F.col(WELL_FORMED) & F.col("prediction").isNotNull()
-        unscored = scored.where(~scorable & ~is_header(F.col("line"), self._schema))
+        model = self._model.load()
+        predictions = filter_not_null(self._score(lines, model), "prediction").drop("line")
+        doubtful = self._score(csv_files.unusual_lines(lines, self._schema), model)
+        unscored = doubtful.where(F.col("prediction").isNull()).drop("prediction")
         return [
-            self._append(scored.where(scorable).drop("line", WELL_FORMED), "predictions", interval),
-            self._append(unscored.select(*lines.columns), "unscored", interval),
+            self._append(predictions, "predictions", interval),
+            self._append(unscored, "unscored", interval),
         ]
 
     def read(self) -> DataFrame:
@@ -49,6 +48,12 @@ class LineScorer:
         """The lines that are malformed or lack a feature."""
         return scan_table(self._spark, files.join(self._path, "unscored"))
 
+    def _score(self, lines: DataFrame, model: LinearModel) -> DataFrame:
+        parsed = csv_files.parse_lines(lines, self._schema)
+        fields = parsed.select(F.struct(*lines.columns).alias("_line"), WELL_FORMED, f"{FIELDS}.*")
+        prediction = F.when(F.col(WELL_FORMED), F.col("_prediction")).alias("prediction")
+        return regression.predict_linear(model, fields, "_prediction").select("_line.*", prediction)
+
     def _append(self, rows: DataFrame, name: str, interval: str | None) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", files.join(self._path, name))
         return start_writer(self._spark, writer, files.join(self._path, "_checkpoint", name), interval)
@@ -67,9 +72,9 @@ def start_refit(
     Each version is saved with the summary of its lines and the number of its batch. The next batch
     is merged into that summary, so earlier files are never read again and none counts twice.
     """
-    if model.latest_version and "summary" not in model.notes():
-        raise ValueError("the newest version of the model was not saved by this job")
-    examples = well_formed_rows(lines, schema)
+    if model.latest_version and model.notes().get("checkpoint") != checkpoint:
+        raise ValueError(f"the model's newest version was not saved by the job at {checkpoint}")
+    examples = csv_files.well_formed_rows(lines, schema)
     features = regression.feature_columns(examples, label)
 
     def refit(batch: DataFrame, batch_id: int) -> None:
@@ -79,6 +84,6 @@ def start_refit(
         if parts := list(regression.summarize_usable(batch, features, label).values()):
             summary = Summary.merge([Summary.from_record(notes["summary"]), *parts] if notes else parts)
             fitted = LinearModel.from_summary(features, summary)
-            model.save(fitted, batch_id=batch_id, summary=summary.to_record())
+            model.save(fitted, checkpoint=checkpoint, batch_id=batch_id, summary=summary.to_record())
 
     return for_each_batch(examples, refit, checkpoint, interval)

@@ -71,7 +71,7 @@ class DailyPrivateCounts:
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         delay = seconds_into_day(F.col("received_at"), F.col("event_date"))
         in_time = filter_not_null(batch, "device_id").where(delay < self._open_for.total_seconds())
-        self._devices.merge(f"batch-{batch_id}", in_time.drop("received_at"))
+        self._devices.merge(f"batch-{batch_id}", self._still_open(in_time.drop("received_at")))
         if clock := batch.agg(F.max("received_at")).first()[0]:
             self._publish_through(min((clock - self._open_for).date(), self._last_day))
 

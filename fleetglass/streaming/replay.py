@@ -1,4 +1,4 @@
-"""Running a streaming job over stored history, for instance to build up its state before going live."""
+"""Running a streaming job over stored history, for instance to try it out before it goes live."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetglass.functions.dates import as_time, time_literal
+from fleetglass.session import map_concurrently
+from fleetglass.sources import files
 from fleetglass.sources.scratch import new_folder
 from fleetglass.streaming.micro_batches import read_arrivals
 
@@ -34,21 +36,29 @@ def split_evenly(df: DataFrame, keys: Sequence[str], n: int) -> list[DataFrame]:
 def replay(
     start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *feeds: Sequence[DataFrame]
 ) -> None:
-    """Deliver each feed's tables one by one, running the job from its checkpoint after each.
+    """Hand a running job the deliveries of each feed, one batch each, and then stop it.
 
-    ``start`` gets one stream per feed, and starts queries that end when they have caught up.
+    ``start`` is called with one stream per feed and an ``interval``.
     """
     spark = feeds[0][0].sparkSession
-    inboxes = [new_folder(spark, "inbox") for _ in feeds]
-    streams = [read_arrivals(spark, inbox, feed[0].schema) for inbox, feed in zip(inboxes, feeds)]
-    for deliveries in zip(*feeds, strict=True):
-        for inbox, delivery in zip(inboxes, deliveries):
-            delivery.write.mode("append").parquet(inbox)
-        started = start(*streams)
-        queries = [started] if isinstance(started, StreamingQuery) else started
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
+    waiting, inboxes = new_folder(spark, "deliveries"), [new_folder(spark, "inbox") for _ in feeds]
+    steps = [
+        [(f"{feed}-{step}", rows) for feed, rows in enumerate(deliveries)]
+        for step, deliveries in enumerate(zip(*feeds, strict=True))
+    ]
+    staged = dict(delivery for step in steps for delivery in step)
+    map_concurrently(spark, lambda name: staged[name].write.parquet(files.join(waiting, name)), staged)
+
+    streams = (read_arrivals(spark, inbox, feed[0].schema) for inbox, feed in zip(inboxes, feeds))
+    started = start(*streams, interval="0 seconds")
+    queries = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        for step in steps:
+            # A delivery arrives by a rename, so that the job sees all of its files at once.
+            for inbox, (name, _) in zip(inboxes, step):
+                files.move(spark, files.join(waiting, name), files.join(inbox, name))
             for query in queries:
-                query.stop()
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()

@@ -79,14 +79,14 @@ def test_a_stopped_erasure_continues_without_loss(spark, tagged, requests, tmp_p
     for name in ("finished", "stopped"):
         writers.write_parquet(tagged, f"{root}/{name}")
 
-    def stop_with_the_old_files_gone(df, path, keys):
+    def stop_with_the_old_files_gone(df, path):
         if path.endswith("stopped"):
             writers.write_parquet(df.limit(1), path)
             raise OSError("stopped")
-        return writers.write_clustered(df, path, keys)
+        return writers.write_parquet(df, path)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(stored_table, "write_clustered", stop_with_the_old_files_gone)
+        patch.setattr(stored_table, "write_parquet", stop_with_the_old_files_gone)
         governance.erase_everywhere(spark, root, requests, audit)
     finished = data_files(f"{root}/finished")
     report = governance.erase_everywhere(spark, root, requests, audit)
@@ -95,6 +95,15 @@ def test_a_stopped_erasure_continues_without_loss(spark, tagged, requests, tmp_p
     assert data_files(f"{root}/finished") == finished
 
 
+def test_a_table_that_a_stop_left_without_a_folder_is_restored(spark, tagged, tmp_path, monkeypatch):
+    table = StoredTable(spark, f"{tmp_path}/t", tagged.schema, [])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_publish", lambda *_: 1 / 0)
+        table.rewrite([""], tagged)
+    assert not (tmp_path / "t").exists()
+    assert rows_of(stored_table.find_tables(spark, str(tmp_path))["t"].read()) == rows_of(ROWS)
+
+
 def test_an_erasure_that_left_rows_is_not_reported_as_done(spark, tagged, requests, tmp_path, monkeypatch):
     writers.write_parquet(tagged, f"{tmp_path}/root/t")
     monkeypatch.setattr(StoredTable, "rewrite", lambda *_: None)

@@ -44,7 +44,9 @@ def test_the_consolidation_cuts_each_device_before_its_second_shuffle(spark, tab
 
 def test_a_line_is_matched_and_split_once(spark, tables):
     plan = plan_of(well_formed_rows(load_table(spark, tables, "census_lines"), CENSUS_PEOPLE).dropna())
-    assert (plan.count("RLIKE"), plan.count("split(")) == (1, 1)
+    usual, general = re.findall(r"RLIKE\(line#\d+, (\S+)", plan)
+    assert usual != general
+    assert plan.count("split(") == 1
 
 
 SHUFFLES = {

@@ -25,8 +25,8 @@ def largest_share(df):
 
 
 def test_an_even_table_has_no_hot_keys(spark):
-    assert not HotKeys.of(skewed(spark, 30000, "a", hot=()), ["key"])
-    assert len(HotKeys.of(skewed(spark, 30000, "a"), ["key"]).pieces) == 1
+    assert not HotKeys(skewed(spark, 30000, "a", hot=()), ["key"])
+    assert len(HotKeys(skewed(spark, 30000, "a"), ["key"]).pieces) == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

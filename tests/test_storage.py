@@ -16,7 +16,7 @@ from fleetglass.sources.journal import Journal
 from fleetglass.sources.merged_table import MergedTable
 from fleetglass.sources.runs import RunStore
 from fleetglass.sources.tags import DEVICE_OUTPUT, PRIVATE_RELEASE, tag_of, with_tag
-from tests.support import assert_same_rows, data_files, rows_of
+from tests.support import assert_same_rows, data_files, plan_of, rows_of
 
 
 @pytest.fixture
@@ -85,6 +85,13 @@ def test_hash_clustering_splits_only_hot_keys(spark, tmp_path):
     assert {device for device in homes if homes.count(device) > 1} == {"hot"}
 
 
+def test_a_bucketed_table_is_grouped_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id % 10 AS key", "id")
+    table = writers.write_bucketed_table(rows, "bucketed", str(tmp_path), ["key"], buckets=4)
+    assert_same_rows(table, rows)
+    assert "Exchange" not in plan_of(table.groupBy("key").count())
+
+
 def test_partition_files_are_sorted(activity, tmp_path):
     rows = activity.withColumn("batch", F.lit(0))
     writers.overwrite_partitions(rows, str(tmp_path), ["view_version", "batch"], ["device_id"])

@@ -20,10 +20,10 @@ from fleetglass.sources.stored_table import find_tables
 from fleetglass.sources.tags import DEVICE_DATA
 from fleetglass.streaming import activity
 from fleetglass.streaming.erasure import ErasingStore
-from fleetglass.streaming.micro_batches import read_arriving_lines
+from fleetglass.streaming.micro_batches import read_arrivals, read_arriving_lines
 from fleetglass.streaming.models import LineScorer, start_refit
 from fleetglass.streaming.private_counts import DailyPrivateCounts
-from fleetglass.streaming.replay import replay, split_at_times, split_evenly
+from fleetglass.streaming.replay import split_at_times, split_evenly
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -44,8 +44,22 @@ def shuffled(spark, tables):
 
 
 @pytest.fixture
-def replay_with_a_stop(monkeypatch):
-    """Like ``replay``, but every query fails once after storing its second batch, and is restarted."""
+def deliver(spark, tmp_path_factory):
+    """Gives the streams of some feeds again and again, each time with one more delivery in them."""
+
+    def streams_after_each_delivery(*feeds):
+        inboxes = [str(tmp_path_factory.mktemp("inbox")) for _ in feeds]
+        for deliveries in zip(*feeds):
+            for inbox, rows in zip(inboxes, deliveries):
+                rows.write.mode("append").parquet(inbox)
+            yield [read_arrivals(spark, at, rows.schema) for at, rows in zip(inboxes, deliveries)]
+
+    return streams_after_each_delivery
+
+
+@pytest.fixture
+def replay_with_a_stop(deliver, monkeypatch):
+    """Restarts a job after each delivery. Each query also fails once, after its second batch."""
     stopped, register = set(), DataStreamWriter.foreachBatch
 
     def register_failing(writer, handle):
@@ -57,17 +71,19 @@ def replay_with_a_stop(monkeypatch):
 
         return register(writer, handle_then_fail)
 
+    def catches_up(started):
+        errors = []
+        for query in started if isinstance(started, list) else [started]:
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as error:
+                errors.append(str(error))
+        assert all("stopped on purpose" in error for error in errors)
+        return not errors
+
     def run(start, *feeds):
-        def start_twice(*streams):
-            started = start(*streams)
-            for query in started if isinstance(started, list) else [started]:
-                try:
-                    query.awaitTermination()
-                except StreamingQueryException as error:
-                    assert "stopped on purpose" in str(error)
-            return start(*streams)
-
-        replay(start_twice, *feeds)
+        for streams in deliver(*feeds):
+            assert catches_up(start(*streams)) or catches_up(start(*streams))
         assert stopped
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_failing)
@@ -134,20 +150,18 @@ def test_daily_counts_are_exact_but_for_the_noise(spark, tables, in_order, repla
     assert job().read().count() == 153
 
 
-def test_a_day_is_published_when_it_closes_and_never_again(spark, tmp_path):
+def test_a_day_is_published_when_it_closes_and_never_again(spark, deliver, tmp_path):
     def job():
         return DailyPrivateCounts(spark, str(tmp_path), date(2020, 3, 1), date(2020, 3, 9), epsilon=1e-6)
 
     def received(time):
         return small_table(spark, [("d", None, None, None, time, 6, time.date())], DEVICE_ACTIVITY)
 
-    def start_and_look(stream):
-        job().start(stream).awaitTermination()
-        published.append(rows_of(job().read()))
-        return []
-
     published = []
-    replay(start_and_look, [received(datetime(2020, 3, 4, 23, 59, 59)), received(datetime(2020, 3, 5))])
+    times = [datetime(2020, 3, 4, 23, 59, 59), datetime(2020, 3, 5)]
+    for streams in deliver(map(received, times)):
+        job().start(*streams).awaitTermination()
+        published.append(rows_of(job().read()))
     for _ in "12":
         job().finish()
         published.append(rows_of(job().read()))
@@ -163,6 +177,8 @@ def test_a_refit_weighs_each_line_once(spark, tables, replay_with_a_stop, tmp_pa
     saved, whole = RegisteredModel(spark, str(tmp_path), "m"), regression.fit_linear(well_formed_rows(lines, TRAINING_EXAMPLES), FEATURES)
     assert (saved.latest_version, saved.load().n) == (3, whole.n)
     assert saved.load().coefficients == pytest.approx(whole.coefficients)
+    with pytest.raises(ValueError, match="not saved by the job"):
+        start_refit(lines, TRAINING_EXAMPLES, saved, f"{tmp_path}/another")
 
 
 def test_text_files_are_scored_as_they_arrive(spark, tmp_path):
