@@ -13,6 +13,7 @@ from fleetglass.operators.privacy import Budget
 from fleetglass.plans import census, governance, releases, telemetry, training, workflow
 from fleetglass.schemas import DEVICE_ACTIVITY, LABEL, RUN_TRACKER
 from fleetglass.session import get_session
+from fleetglass.sources import files
 from fleetglass.sources.models import RegisteredModel
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import DEFAULT_VERSION, RUN_MODES, RunStore
@@ -48,7 +49,11 @@ _OPTIONS = {
     "as-of": {**_TIME, "help": "now if not given", "default": None},
     "days": {"type": int, "help": "the days to keep rows", "default": 7},
     "written-at": {"help": "the column that says when a row was written", "default": "written_at"},
-    "infer-schema": {"action": "store_true", "help": "take columns from the files", "default": False},
+    "infer-schema": {
+        "action": "store_true",
+        "help": "take columns from the files",
+        "default": False,
+    },
     "keys": {"nargs": "+", "help": "the columns to group by"},
     "epsilon": {"type": float, "help": "the privacy budget", "default": Budget.epsilon},
     "delta": {"type": float, "help": "the chance of revealing a person", "default": Budget.delta},
@@ -122,14 +127,16 @@ def erase(spark: SparkSession, args: Namespace) -> None:
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Remove the expired rows from a stored table."""
     table = StoredTable.open(spark, args.table)
-    removed = governance.expire_stored_rows(table, args.written_at, args.as_of or utc_now(), args.days)
+    removed = governance.expire_stored_rows(
+        table, args.written_at, args.as_of or utc_now(), args.days
+    )
     log.info("Removed %d expired rows", removed)
 
 
 def list_expired(spark: SparkSession, args: Namespace) -> None:
     """List the outputs in a store whose tagged expiry has passed."""
     for output in governance.expired_outputs(spark, args.store, args.as_of or utc_now()).collect():
-        print(output.folder)
+        print(files.join(args.store, output.table_name, output.folder))
 
 
 def ingest_census(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +164,9 @@ def preprocess(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit, evaluate and register a linear model of some training files."""
     options = {"label": args.label, "name": args.name, "seed": args.seed}
-    report = training.train_and_evaluate(spark, args.csv, args.output, args.train_fraction, **options)
+    report = training.train_and_evaluate(
+        spark, args.csv, args.output, args.train_fraction, **options
+    )
     report.show(truncate=False, vertical=True)
 
 

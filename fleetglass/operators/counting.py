@@ -1,11 +1,12 @@
-"""Exact counts per group. Rows are combined in each task first, so hot groups cost nothing extra."""
+"""Exact counts per group. Each task combines its rows first, so hot groups cost nothing extra."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetglass.operators.ranking import number_rows
+from fleetglass.session import small_table
 
 
 def count_and_last_seen(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -28,6 +29,12 @@ def count_subjects(df: DataFrame, keys: Sequence[str], person: str) -> DataFrame
     return df.groupBy(*keys).agg(F.count(person).alias("cnt"))
 
 
+def for_every(counts: DataFrame, key: str, values: Iterable) -> DataFrame:
+    """Exactly one row for each listed value of ``key``, with zeros where ``counts`` has none."""
+    listed = small_table(counts.sparkSession, zip(values), counts.select(key).schema)
+    return listed.join(counts, key, "left").fillna(0)
+
+
 def singleton_cells(counts: DataFrame, count: str = "cnt") -> DataFrame:
     """The groups of one row, whose person anyone who knows the attributes can pick out."""
     return counts.where(F.col(count) == 1)

@@ -42,7 +42,7 @@ def _cells(examples: DataFrame, group: str, flags: Sequence[str], label: str) ->
 
 
 def fit_linear_per_group(df: DataFrame, group: str, flags: Sequence[str], label: str) -> DataFrame:
-    """A least-squares fit for each group: ``n``, ``mse``, ``r2``, ``intercept``, ``coefficients``."""
+    """Least squares for each group: ``n``, ``mse``, ``r2``, ``intercept`` and ``coefficients``."""
     cells = _cells(_as_zero_or_one(df.where(all_finite([label])), flags), group, flags, label)
     listed = cells.groupBy(group).agg(
         F.sum("n").alias("n"),

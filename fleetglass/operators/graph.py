@@ -31,6 +31,10 @@ def _tasks_for(df: DataFrame, edges: int) -> int:
     return max(1, math.ceil(edges / setting(df.sparkSession, EDGES_PER_TASK)))
 
 
+def _all_cores_for(df: DataFrame, edges: int) -> int:
+    return max(_tasks_for(df, edges), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _contract(edges: DataFrame, size: int, tasks: int, attempt: int) -> DataFrame:
     """One pass: each node's ``root`` in every task that saw it, and the one chosen as ``parent``.
 
@@ -50,7 +54,9 @@ def _contract(edges: DataFrame, size: int, tasks: int, attempt: int) -> DataFram
 
 
 def _components(edges: DataFrame, size: int) -> DataFrame:
-    tasks = max(_tasks_for(edges, 2 * size), edges.sparkSession.sparkContext.defaultParallelism)
+    """Contract the graph until no edge is left, then hand the last labels back down the passes."""
+    # The first pass is by far the largest. Later ones use few tasks, so that each merges more.
+    tasks = _all_cores_for(edges, 2 * size)
     unsettled = F.col("root") != F.col("parent")
     levels = []
     while size or not levels:
@@ -78,7 +84,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _levels(edges: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
-    """Breadth-first search as joins: the ``node`` and ``source`` of each further non-empty level."""
+    """Breadth-first search as joins: the ``node`` and ``source`` rows of each further level."""
     arcs = _both_ways(edges)
     hot = HotKeys(arcs, ["a"])
     # In an undirected graph a step can lead back only to the last two levels.
@@ -100,6 +106,35 @@ def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
+def _by_component(edges: DataFrame, size: int, frontier: DataFrame) -> DataFrame:
+    """The edges and, as rows with a ``source`` and no ``b``, the frontier, with their component."""
+    rows = edges.unionByName(frontier.toDF("a", "source"), allowMissingColumns=True)
+    labels = _components(edges, size).toDF("a", "component")
+    return lookup_join(rows, labels, ["a"], hot=HotKeys(edges, ["a"], size))
+
+
+def _split_by_size(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The components that fit a task, and any larger ones that the frontier is in."""
+    limit = setting(rows.sparkSession, EDGES_PER_TASK)
+    if size <= limit:
+        return rows, None
+    components = rows.groupBy("component").agg(
+        (F.count("b") > limit).alias("is_large"), (F.count("source") > 0).alias("is_reached")
+    )
+    reached = components.where("is_reached").drop("is_reached")
+    is_large = F.col("is_large")
+    rows, large = materialize_and_count(
+        lookup_join(rows, reached, ["component"]), "search", is_large
+    )
+    return rows.where(~is_large), (rows.where(is_large) if large else None)
+
+
+def _search_in_tasks(rows: DataFrame, size: int) -> DataFrame:
+    kind = rows.schema["a"].dataType
+    shares = rows.repartition(_all_cores_for(rows, size), "component").select("a", "b", "source")
+    return shares.mapInArrow(search_locally, columns(node=kind, source=kind, steps=INT))
+
+
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``, the nearest ``source``, and its ``steps``.
 
@@ -107,38 +142,21 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Larger ones advance some levels by joins; what is left of them then falls apart into smaller
     components, and is treated the same way.
     """
-    spark = edges.sparkSession
-    limit = setting(spark, EDGES_PER_TASK)
-    kind = edges.schema["a"].dataType
     frontier = sources.select("node").distinct().withColumn("source", F.col("node"))
     found = [frontier.withColumn("steps", F.lit(0))]
     depth, stride = 0, _FIRST_STRIDE
     while True:
         edges, size = materialize_and_count(edges.select("a", "b"), "edges")
-        work = edges.unionByName(frontier.toDF("a", "source"), allowMissingColumns=True)
-        labels = _components(edges, size).toDF("a", "component")
-        work = lookup_join(work, labels, ["a"], hot=HotKeys(edges, ["a"], size))
-        large_rows = 0
-        if size > limit:
-            seeded = work.groupBy("component").agg(F.count("b").alias("n"), F.count("source").alias("k"))
-            sized = seeded.where(F.col("k") > 0).select("component", (F.col("n") > limit).alias("large"))
-            marked = lookup_join(work, sized, ["component"])
-            marked, large_rows = materialize_and_count(marked, "search", F.col("large"))
-            work, large = marked.where(~F.col("large")), marked.where("large")
-
-        tasks = max(_tasks_for(edges, size - large_rows), spark.sparkContext.defaultParallelism)
-        searched = work.repartition(tasks, "component").select("a", "b", "source")
-        searched = searched.mapInArrow(search_locally, columns(node=kind, source=kind, steps=INT))
-        found.append(searched.withColumn("steps", F.col("steps") + depth))
-        if not large_rows:
+        small, large = _split_by_size(_by_component(edges, size, frontier), size)
+        found.append(_search_in_tasks(small, size).withColumn("steps", F.col("steps") + depth))
+        if large is None:
             break
-
         edges = large.where(F.col("b").isNotNull()).select("a", "b")
-        seeds = large.where(F.col("b").isNull()).select(F.col("a").alias("node"), "source")
-        levels = list(islice(_levels(edges, seeds), stride))
+        frontier = large.where(F.col("b").isNull()).select(F.col("a").alias("node"), "source")
+        levels = list(islice(_levels(edges, frontier), stride))
         found += [level.withColumn("steps", F.lit(n)) for n, level in enumerate(levels, depth + 1)]
         if len(levels) < stride:
             break
-        edges = _without_nodes(edges, reduce(DataFrame.union, levels[:-1], seeds))
+        edges = _without_nodes(edges, reduce(DataFrame.union, levels[:-1], frontier))
         frontier, depth, stride = levels[-1], depth + stride, 2 * stride
     return reduce(DataFrame.union, found)

@@ -44,7 +44,7 @@ def merge_locally(batches: Batches) -> Batches:
 
 
 def search_locally(batches: Batches) -> Batches:
-    """Breadth-first search through whole components, given as edges and as rows with a ``source``."""
+    """Breadth-first search of whole components, given as edges and as nodes with a ``source``."""
     if not (held := list(batches)):
         return
     rows = pa.Table.from_batches(held)
@@ -67,5 +67,9 @@ def search_locally(batches: Batches) -> Batches:
         steps[reached[new]] = steps[frontier[0]] + 1
         frontier = np.unique(reached[new])
     found = np.flatnonzero(steps > 0)
-    result = {"node": nodes.take(found), "source": sources.take(nearest[found]), "steps": steps[found]}
+    result = {
+        "node": nodes.take(found),
+        "source": sources.take(nearest[found]),
+        "steps": steps[found],
+    }
     yield from pa.table(result).to_batches()

@@ -67,7 +67,7 @@ class Summary:
         return float(np.square(self.factor[:, -1]).sum() / self.n)
 
     def solve(self) -> tuple[float, np.ndarray]:
-        """The best intercept and coefficients; the smallest, once scaled, if several are as good."""
+        """The best intercept and coefficients. Of equally good ones, the smallest after scaling."""
         features, label = self.factor[:, :-1], self.factor[:, -1]
         scale = np.abs(features).max(axis=0)
         scale[scale == 0] = 1

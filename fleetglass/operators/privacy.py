@@ -193,7 +193,9 @@ def reidentification_risk(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``counts`` holds the cells of all the keys together. Coarser cells are sums of those, so the
     people themselves are read once and not once per subset.
     """
-    subsets = counts.withColumn("_subset", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(keys) - 1))))
+    subsets = counts.withColumn(
+        "_subset", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(keys) - 1)))
+    )
     known = {name: F.getbit("_subset", F.lit(bit)) == 1 for bit, name in enumerate(keys)}
     cells = subsets.groupBy(
         "_subset", *(F.when(known[name], F.col(name)).alias(name) for name in keys)

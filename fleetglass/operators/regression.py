@@ -47,7 +47,9 @@ class LinearModel:
         """The model's value, or probability, for a row; null if a feature is not finite."""
         terms = [F.col(name) * weight for name, weight in zip(self.features, self.coefficients)]
         value = _total([F.lit(self.intercept), *terms])
-        return F.when(all_finite(self.features), 1 / (1 + F.exp(-value)) if self.logistic else value)
+        return F.when(
+            all_finite(self.features), 1 / (1 + F.exp(-value)) if self.logistic else value
+        )
 
     def evaluate(self, summary: Summary) -> tuple[float, float]:
         """The mean squared error and R² on the summarised rows, as in :func:`r_squared`."""

@@ -12,7 +12,7 @@ from fleetglass.session import small_table
 
 # 2**14 registers give a standard error of about 0.8%, and small sets are counted almost exactly.
 _REGISTER_BITS = 14
-_POINTS_PER_SKETCH = 2000
+_POINTS_PER_SKETCH = 1000
 # Sketches are merged in this many lanes, so that no task has to merge one from every other task.
 _LANES = 256
 
@@ -36,8 +36,8 @@ def weighted_percentiles(
     by_bit = df.where(F.col(weight) > 0).select(value, weight, F.explode(weight_bits).alias("bit"))
     entered = by_bit.where((F.getbit(weight, "bit") == 1) & F.col(value).isNotNull())
     midpoints = ((place + 0.5) / _POINTS_PER_SKETCH for place in range(_POINTS_PER_SKETCH))
-    shares = F.split(F.lit(",".join(map(str, midpoints))), ",").cast("array<double>")
-    sketches = entered.groupBy("bit").agg(F.count("*"), F.percentile_approx(value, shares)).collect()
+    sketch = F.percentile_approx(value, F.expr(f"array({', '.join(f'{at}D' for at in midpoints)})"))
+    sketches = entered.groupBy("bit").agg(F.count("*"), sketch.alias("points")).collect()
 
     rows = []
     if sketches:
@@ -52,7 +52,7 @@ def weighted_percentiles(
 
 
 def heavy_values(df: DataFrame, names: Sequence[str], share: float = 0.002) -> DataFrame:
-    """The non-null values, as text, that hold at least ``share`` of the rows in any of some columns.
+    """For each named column, the non-null values, as text, that hold ``share`` of the rows or more.
 
     None is missed, none with less than half that share is reported, and ``approx_cnt`` is off by
     less than a quarter of it. Only sketches of a fixed size are shuffled.

@@ -25,8 +25,8 @@ _MAX_HOT_SLOTS = 1024
 def row_spread(df: DataFrame) -> Column:
     """A number that tells the rows of one key apart, and copies of one row by their partition.
 
-    It depends neither on row order nor on floating-point values, whose last bits may, so a task that
-    is run again sends every row where it went the first time.
+    It depends neither on row order nor on floating-point values, whose last bits may, so a task
+    that is run again sends every row where it went the first time.
     """
     stable = [name for name, kind in df.dtypes if not re.search("double|float|map<", kind)]
     return F.xxhash64(F.spark_partition_id(), *stable)
@@ -35,9 +35,9 @@ def row_spread(df: DataFrame) -> Column:
 class HotKeys:
     """The keys of a table that are too large for one task. False if there are none.
 
-    The table is measured on first use, in one pass over its key columns, unless ``max_rows`` already
-    shows that no key can be large. Keys are counted in a fixed number of hash slots, so the result
-    is small however many keys there are. Keys that share a slot with a hot one are split with it.
+    The table is measured on first use, in one pass over its key columns, unless ``max_rows`` shows
+    that no key can be large. Keys are counted in a fixed number of hash slots, so the result is
+    small however many keys there are. Keys that share a slot with a hot one are split with it.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], max_rows: float = math.inf):

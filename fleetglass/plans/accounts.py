@@ -1,17 +1,17 @@
 """Accounts and their devices' flags over time, from the monthly snapshots."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetglass.functions.dates import month_label
 from fleetglass.operators.columns import filter_not_null
 from fleetglass.operators.skew import HotKeys, lookup_join, many_to_many_join
 from fleetglass.plans.scores import device_risk
-from fleetglass.schemas import DEVICE_FLAGS
+from fleetglass.schemas import DEVICE_FLAGS, DEVICE_MAP
 
 
 def any_flags(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per device and ``keys``. A flag is true if any row says so, and null if none knows."""
+    """One row per device and ``keys``. A flag is true if any row says so; null if none knows."""
     devices = filter_not_null(rows, "device_id").groupBy(*keys, "device_id")
     return devices.agg(*(F.max(flag).alias(flag) for flag in DEVICE_FLAGS))
 
@@ -31,7 +31,8 @@ def device_flag_changes(snapshots: DataFrame) -> DataFrame:
     """For each month and flag, how many devices gained or lost it since it was last known."""
     states = any_flags(snapshots.withColumn("month", F.trunc("snapshot_date", "month")), "month")
     # At most one row per month, however often a device is listed.
-    earlier = Window.partitionBy("device_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("device_id").orderBy("month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def change(flag):
         before = F.last(flag, ignorenulls=True).over(earlier)
@@ -39,7 +40,8 @@ def device_flag_changes(snapshots: DataFrame) -> DataFrame:
 
     changes = states.select("month", *map(change, DEVICE_FLAGS))
     return (
-        filter_not_null(changes.unpivot("month", list(DEVICE_FLAGS), "flag_name", "change"), "change")
+        changes.unpivot("month", list(DEVICE_FLAGS), "flag_name", "change")
+        .where(F.col("change").isNotNull())
         .groupBy("month", "flag_name")
         .agg(
             F.count("*").alias("compared"),
@@ -50,57 +52,58 @@ def device_flag_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def account_score_summary(snapshot: DataFrame, device_map: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each account's devices and installations in a snapshot, how many are flagged, and its mean score.
+def _installations(members: DataFrame, hot_members: HotKeys, device_map: DataFrame) -> DataFrame:
+    """The distinct installations of each account's devices, and of its flagged devices.
 
     A cloned image is one device id with a great many installations, listed under a great many
-    accounts. So the device with the most installations is never joined to them: its accounts get its
-    number of installations, plus those of their other devices that it does not have as well.
+    accounts. So the device with the most installations is never joined to them: its accounts get
+    its number of installations, plus those of their other devices that it does not have as well.
     """
-    listed = filter_not_null(snapshot, "account_id", "device_id").select("account_id", "device_id")
-    mapped = filter_not_null(device_map, "device_id", "instance_id")
-    links = mapped.select("device_id", "instance_id").distinct()
-    largest = links.groupBy("device_id").count().orderBy(F.desc("count")).take(2)
-    (clone, clone_size), (_, next_size) = [*largest, (None, 0), (None, 0)][:2]
+    mapped = filter_not_null(device_map.select(*DEVICE_MAP.names), *DEVICE_MAP.names)
+    sizes = mapped.distinct().groupBy("device_id").count()
+    clone, clone_size = sizes.orderBy(F.desc("count")).first() or (None, 0)
     is_clone = F.col("device_id").eqNullSafe(clone)
 
-    hot_members = HotKeys(listed, ["device_id"])
-    members = lookup_join(listed.distinct(), device_risk(scores), ["device_id"], "left", hot_members)
-    accounts = members.groupBy("account_id").agg(
-        F.count("*").alias("devices"),
-        F.count_if("is_flagged").alias("flagged_devices"),
-        F.avg("score").alias("mean_score"),
-        F.max(is_clone).alias("has_clone"),
-        F.max(is_clone & F.col("is_flagged")).alias("has_flagged_clone"),
-    )
-
-    others = mapped.where(~is_clone).select("device_id", "instance_id")
-    of_clone = links.where(is_clone).select("instance_id", F.lit(True).alias("of_clone"))
+    of_clone = mapped.where(is_clone).select(
+        "instance_id", F.lit(True).alias("of_clone")
+    ).distinct()
+    others = mapped.where(~is_clone)
     marked = lookup_join(others, of_clone, ["instance_id"], "left")
-    hot = hot_members, HotKeys(others, ["device_id"], next_size)
-    beyond = F.col("of_clone").isNull()
-    installations = (
+    hot = hot_members, HotKeys(others, ["device_id"])
+    singly = (
         many_to_many_join(members, marked, ["device_id"], hot=hot)
         .groupBy("account_id", "instance_id")
         .agg(F.max("is_flagged").alias("is_flagged"), F.max("of_clone").alias("of_clone"))
+    )
+    in_bulk = members.where(is_clone).select("account_id", "is_flagged", F.lit(True).alias("bulk"))
+
+    def count(included: Column) -> Column:
+        single = included & F.col("bulk").isNull()
+        with_clone = clone_size + F.count_if(single & F.col("of_clone").isNull())
+        return F.when(F.max(included & F.col("bulk")), with_clone).otherwise(F.count_if(single))
+
+    return (
+        singly.unionByName(in_bulk, allowMissingColumns=True)
         .groupBy("account_id")
         .agg(
-            F.count("*").alias("all"),
-            F.count_if(beyond).alias("all_beyond"),
-            F.count_if("is_flagged").alias("flagged"),
-            F.count_if(beyond & F.col("is_flagged")).alias("flagged_beyond"),
+            count(F.lit(True)).alias("instances"),
+            count(F.col("is_flagged")).alias("flagged_instances"),
         )
     )
 
-    def total(has_clone, kind):
-        return F.when(F.col(has_clone), F.col(f"{kind}_beyond") + clone_size).otherwise(F.col(kind))
-
-    joined = accounts.join(installations, "account_id", "left").fillna(0, installations.columns[1:])
-    return joined.select(
-        "account_id",
-        "devices",
-        "flagged_devices",
-        total("has_clone", "all").alias("instances"),
-        total("has_flagged_clone", "flagged").alias("flagged_instances"),
-        "mean_score",
+
+def account_score_summary(
+    snapshot: DataFrame, device_map: DataFrame, scores: DataFrame
+) -> DataFrame:
+    """Each account's devices and installations, how many are flagged, and its mean score."""
+    listed = filter_not_null(snapshot, "account_id", "device_id").select("account_id", "device_id")
+    hot = HotKeys(listed, ["device_id"])
+    members = lookup_join(listed.distinct(), device_risk(scores), ["device_id"], "left", hot)
+    accounts = members.groupBy("account_id").agg(
+        F.count("*").alias("devices"),
+        F.count_if("is_flagged").alias("flagged_devices"),
+        F.avg("score").alias("mean_score"),
     )
+    counts = ["devices", "flagged_devices", "instances", "flagged_instances"]
+    joined = accounts.join(_installations(members, hot, device_map), "account_id", "left")
+    return joined.fillna(0, counts).select("account_id", *counts, "mean_score")

@@ -34,7 +34,10 @@ def ingest_census(
 
 
 def private_count_report(
-    people: DataFrame, keys: Sequence[str] = CELL_KEYS, epsilon: float = 1.0, seed: int | None = None
+    people: DataFrame,
+    keys: Sequence[str] = CELL_KEYS,
+    epsilon: float = 1.0,
+    seed: int | None = None,
 ) -> DataFrame:
     """Each cell's exact and noisy number of complete rows. This is for audits and not for release.
 
@@ -53,7 +56,7 @@ def run_private_count_report(
     schema: StructType = CENSUS_PEOPLE,
     keys: Sequence[str] = CELL_KEYS,
 ) -> DataFrame:
-    """Store the report on some census files, tagged as an audit table, unless it is stored already."""
+    """Store the report on some census files as an audit table, or return the one already stored."""
     people = csv_files.well_formed_rows(csv_files.scan_lines(spark, csv_path), schema)
     report = private_count_report(people, keys, epsilon, seed)
     return ReleaseStore(spark, output, AUDIT_ONLY).publish_once(report, epsilon)

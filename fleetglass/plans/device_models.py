@@ -28,7 +28,9 @@ def _targets(scores: DataFrame) -> DataFrame:
     return filter_not_null(best, LABEL)
 
 
-def device_features(monthly_extract: DataFrame, activity: DataFrame, scores: DataFrame) -> DataFrame:
+def device_features(
+    monthly_extract: DataFrame, activity: DataFrame, scores: DataFrame
+) -> DataFrame:
     """One numeric row per device in the monthly extract: its flags, its activity and its score."""
     devices = (
         filter_not_null(monthly_extract, "device_id")
@@ -55,7 +57,7 @@ def store_device_features(
 def fit_device_score_model(
     monthly_extract: DataFrame, scores: DataFrame, registered: RegisteredModel
 ) -> LinearModel | None:
-    """Fit and save how each flag moves a device's score. There is no model without scored devices."""
+    """Fit and save how each flag moves a device's score. No scored devices give no model."""
     examples = _flag_features(monthly_extract, "device_id").join(_targets(scores), "device_id")
     if model := fit_linear(examples, DEVICE_FLAGS):
         registered.save(model)

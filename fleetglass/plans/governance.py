@@ -1,6 +1,6 @@
 """Erasing data subjects and expiring old rows, in DataFrames and in stored tables."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -11,13 +11,17 @@ from fleetglass.functions.dates import as_time, from_instant, time_literal
 from fleetglass.operators.columns import filter_not_null
 from fleetglass.operators.skew import lookup_join
 from fleetglass.schemas import BIGINT, STRING, UTC_TIME, columns
-from fleetglass.session import map_concurrently, small_table
+from fleetglass.session import map_concurrently, small_table, will_be_broadcast
 from fleetglass.sources import files
 from fleetglass.sources.journal import Journal
 from fleetglass.sources.stored_table import StoredTable, find_tables
 from fleetglass.sources.tags import DEVICE_DATA, Tag, tag_of
 from fleetglass.sources.writers import write_parquet
 
+# The ids to erase from a table are broadcast while, with some overhead each, they fit this size.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ID = 32
+
 _AUDIT = columns(
     table_name=STRING,
     rows_before=BIGINT,
@@ -25,6 +29,7 @@ _AUDIT = columns(
     rows_after=BIGINT,
     devices_erased=BIGINT,
 )
+_EXPIRED = columns(table_name=STRING, folder=STRING, written_at=UTC_TIME, row_count=BIGINT)
 
 
 def _subject_of(tag: Tag | None) -> str:
@@ -38,67 +43,91 @@ def _requested(requests: DataFrame, request_column: str, subject: str) -> DataFr
 
 
 def erase_subjects(
-    df: DataFrame, requests: DataFrame, subject: str | None = None, request_column: str = "device_id"
+    df: DataFrame,
+    requests: DataFrame,
+    subject: str | None = None,
+    request_column: str = "device_id",
 ) -> DataFrame:
     """The rows whose subject is not named in ``requests``. Null names nobody.
 
     The subject column is taken from the table's tag unless it is given.
     """
     subject = subject or _subject_of(tag_of(df.schema))
-    requested = _requested(requests, request_column, subject)
-    return lookup_join(df, requested, [subject], "left_anti")
+    return lookup_join(df, _requested(requests, request_column, subject), [subject], "left_anti")
 
 
 @dataclass(frozen=True)
-class Matches:
-    """How much of a stored table belongs to requested subjects, and in which folders it lies."""
-
-    rows: int
-    matching_rows: int
-    matching_subjects: int
+class Erasure:
+    """What some requests would remove from a stored table, and from which of its folders."""
+
+    table: StoredTable
+    requested: DataFrame
+    rows_before: int
+    rows_erased: int
+    subjects_erased: int
+    longest_id: int
     folders: list[str]
 
-
-def find_matches(table: StoredTable, requests: DataFrame, request_column: str) -> Matches:
-    """Look for requested subjects in a stored table, reading only its subject column."""
-    subject = _subject_of(table.tag)
-    requested = _requested(requests, request_column, subject).withColumn("_hit", F.lit(True))
-    counts = table.read().groupBy(*dict.fromkeys([*table.partition_by, subject])).agg(F.count("*").alias("_rows"))
-    hit = F.col("_hit")
-    rows, matching_rows, subjects, partitions = (
-        counts.join(requested, subject, "left")
-        .agg(
+    @classmethod
+    def plan(
+        cls, table: StoredTable, requests: DataFrame, request_column: str = "device_id"
+    ) -> "Erasure":
+        """Look for the requested subjects, reading only the column that the table's tag names."""
+        subject = _subject_of(table.tag)
+        requested = _requested(requests, request_column, subject)
+        keys = dict.fromkeys([*table.partition_by, subject])
+        counts = table.read().groupBy(*keys).agg(F.count("*").alias("_rows"))
+        marked = counts.join(requested.withColumn("_id", F.col(subject)), subject, "left")
+        erased = F.col("_id").isNotNull()
+        *totals, partitions = marked.agg(
             F.sum("_rows"),
-            F.sum(F.when(hit, F.col("_rows"))),
-            F.count_distinct(F.when(hit, F.col(subject))),
-            F.collect_set(F.when(hit, table.partition())),
-        )
-        .first()
-    )
-    return Matches(rows or 0, matching_rows or 0, subjects, table.folders_of(partitions))
+            F.sum(F.when(erased, F.col("_rows"))),
+            F.count_distinct("_id"),
+            F.max(F.octet_length(F.col("_id").cast("string"))),
+            F.collect_set(F.when(erased, table.partition())),
+        ).first()
+        return cls(table, requested, *(n or 0 for n in totals), table.folders_of(partitions))
+
+    @property
+    def rows_after(self) -> int:
+        """The number of rows that remain."""
+        return self.rows_before - self.rows_erased
+
+    def carry_out(self) -> None:
+        """Rewrite the folders that hold requested subjects, without their rows."""
+        if self.folders:
+            self.table.rewrite(self.folders, self._remaining(self.table.read(self.folders)))
+
+    def verify(self) -> None:
+        """Fail unless the table now has no requested subject and as many rows as should remain."""
+        after = Erasure.plan(self.table, self.requested, *self.requested.columns)
+        if after.rows_erased or after.rows_before != self.rows_after:
+            raise RuntimeError(
+                f"after erasure {self.table.path} has {after.rows_before} rows instead of "
+                f"{self.rows_after}, {after.rows_erased} of them of requested subjects"
+            )
+
+    def _remaining(self, rows: DataFrame) -> DataFrame:
+        subject = self.requested.columns
+        if will_be_broadcast(self.requested):
+            return lookup_join(rows, self.requested, subject, "left_anti")
+        if self.subjects_erased * (self.longest_id + _BYTES_PER_ID) <= MAX_BROADCAST_BYTES:
+            # A long list of requests mostly names subjects that are unknown or already erased.
+            present = rows.select(subject).distinct().join(self.requested, subject, "left_semi")
+            return rows.join(F.broadcast(present), subject, "left_anti")
+        remaining = lookup_join(rows, self.requested, subject, "left_anti")
+        if len(self.folders) == 1:
+            return remaining
+        return remaining.hint("rebalance", *self.table.partition_by)
 
 
 def erase_from_table(
-    table: StoredTable,
-    requests: DataFrame,
-    request_column: str = "device_id",
-    matches: Matches | None = None,
-) -> Matches:
-    """Rewrite those folders of a tagged table that hold requested subjects, without their rows."""
-    matches = matches or find_matches(table, requests, request_column)
-    if matches.folders:
-        remaining = erase_subjects(table.read(matches.folders), requests, request_column=request_column)
-        table.rewrite(matches.folders, remaining)
-    return matches
-
-
-def _verify_erased(table: StoredTable, requests: DataFrame, expected_rows: int) -> None:
-    after = find_matches(table, requests, "device_id")
-    if after.matching_rows or after.rows != expected_rows:
-        raise RuntimeError(
-            f"after erasure {table.path} has {after.rows} rows instead of {expected_rows}, "
-            f"{after.matching_rows} of them of requested devices"
-        )
+    table: StoredTable, requests: DataFrame, request_column: str = "device_id"
+) -> Erasure:
+    """Remove the requested subjects' rows from a tagged table, and say what was removed."""
+    erasure = Erasure.plan(table, requests, request_column)
+    erasure.carry_out()
+    return erasure
 
 
 def erase_everywhere(spark: SparkSession, root: str, requests: DataFrame, audit: str) -> DataFrame:
@@ -108,29 +137,44 @@ def erase_everywhere(spark: SparkSession, root: str, requests: DataFrame, audit:
     ``<audit>/report``. ``audit`` belongs to one set of requests: calling again with the same folder
     continues with the unfinished tables and reports what they held before the first call.
     """
-
-    def erase(name: str) -> tuple:
-        table, progress = tables[name], Journal(spark, files.join(audit, "progress", name))
-        if "verified" not in progress:
-            matches = find_matches(table, requests, "device_id")
-            if "counted" not in progress:
-                progress.add("counted", {**asdict(matches), "folders": []})
-            erase_from_table(table, requests, matches=matches)
-            _verify_erased(table, requests, matches.rows - matches.matching_rows)
-            progress.add("verified", {})
-        first = Matches(**progress[0])
-        remaining = first.rows - first.matching_rows
-        return name, first.rows, first.matching_rows, remaining, first.matching_subjects
-
     tables = {
         name: table
         for name, table in find_tables(spark, root).items()
         if table.tag and table.tag.category == DEVICE_DATA.category
     }
+    _claim_audit_folder(spark, audit, requests)
+
+    def erase(name: str) -> list:
+        progress = Journal(spark, files.join(audit, "progress", name))
+        if "verified" not in progress:
+            erasure = Erasure.plan(tables[name], requests)
+            if "counted" not in progress:
+                rows = [erasure.rows_before, erasure.rows_erased, erasure.rows_after]
+                progress.add(
+                    "counted", dict(zip(_AUDIT.names, [name, *rows, erasure.subjects_erased]))
+                )
+            erasure.carry_out()
+            erasure.verify()
+            progress.add("verified", {})
+        return list(progress[0].values())
+
     report = small_table(spark, map_concurrently(spark, erase, tables), _AUDIT)
     return write_parquet(report, files.join(audit, "report"))
 
 
+def _claim_audit_folder(spark: SparkSession, audit: str, requests: DataFrame) -> None:
+    """Refuse to take tables as finished that were finished for other requests."""
+    requested = _requested(requests, "device_id", "device_id")
+    fingerprint = str(requested.agg(F.bit_xor(F.xxhash64("device_id"))).first()[0])
+    claims = Journal(spark, files.join(audit, "requests"))
+    if not len(claims):
+        claims.add(fingerprint, {})
+    elif fingerprint not in claims:
+        raise ValueError(
+            f"{audit} is the audit of other requests; give these a folder of their own"
+        )
+
+
 def _expired(written_at: str, as_of: datetime | str, days: int) -> Column:
     if days < 0:
         raise ValueError(f"the days to keep must not be negative, got {days}")
@@ -138,7 +182,9 @@ def _expired(written_at: str, as_of: datetime | str, days: int) -> Column:
     return F.col(written_at).isNotNull() & (F.col(written_at) <= cutoff)
 
 
-def apply_retention(df: DataFrame, written_at: str, as_of: datetime | str, days: int = 7) -> DataFrame:
+def apply_retention(
+    df: DataFrame, written_at: str, as_of: datetime | str, days: int = 7
+) -> DataFrame:
     """Drop the rows written ``days`` days or more before ``as_of``. Rows of unknown age stay."""
     return df.where(~_expired(written_at, as_of, days))
 
@@ -155,23 +201,22 @@ def expire_stored_rows(
 
 
 def expired_outputs(spark: SparkSession, root: str, as_of: datetime | str) -> DataFrame:
-    """The folders below ``root`` that still hold rows although their tag's expiry has passed.
+    """The folders below ``root`` that hold rows and were last written before their tag's expiry.
 
     This only reports. Removing whole outputs is left to the storage's own lifecycle rules.
     """
 
     def overdue(name: str, table: StoredTable) -> DataFrame:
-        modified = from_instant(F.col("_metadata.file_modification_time")).alias("written_at")
-        stored = table.read().groupBy("_metadata.file_path", modified).count()
-        folder = F.regexp_replace("file_path", "/[^/]*$", "")
-        folders = stored.groupBy(folder).agg(F.max("written_at").alias("written_at"), F.sum("count"))
-        due = folders.where(_expired("written_at", as_of, table.tag.expiry_days))
-        return due.select(F.lit(name), "*")
-
-    schema = columns(table_name=STRING, folder=STRING, written_at=UTC_TIME, row_count=BIGINT)
+        rows = table.read().withColumn("_modified", F.col("_metadata.file_modification_time"))
+        written_at = from_instant(F.max("_modified")).alias("_written_at")
+        folders = rows.groupBy(*table.partition_by).agg(written_at, F.count("*").alias("_rows"))
+        steps = (F.concat_ws("=", F.lit(column), column) for column in table.partition_by)
+        due = folders.where(_expired("_written_at", as_of, table.tag.expiry_days))
+        return due.select(F.lit(name), F.concat_ws("/", *steps), "_written_at", "_rows")
+
     reports = (
         overdue(name, table)
         for name, table in find_tables(spark, root).items()
         if table.tag and table.tag.expiry_days is not None
     )
-    return reduce(DataFrame.union, reports, small_table(spark, [], schema))
+    return reduce(DataFrame.union, reports, small_table(spark, [], _EXPIRED))

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetglass.functions.dates import days_between, recurrence, time_literal, utc_now
 from fleetglass.operators.columns import filter_not_null, with_subnet
-from fleetglass.operators.counting import count_and_last_seen
+from fleetglass.operators.counting import count_and_last_seen, for_every
 from fleetglass.operators.ranking import latest_n_per_key, top_n_per_key
 from fleetglass.operators.sketches import distinct_sketch
 from fleetglass.operators.skew import HotKeys, lookup_join
 from fleetglass.plans import telemetry
 from fleetglass.plans.scores import device_risk
-from fleetglass.schemas import DATE, columns
-from fleetglass.session import small_table
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.scratch import materialize_and_count
 
@@ -50,7 +48,8 @@ def subnet_risk_profile(activity: DataFrame, scores: DataFrame) -> DataFrame:
 
 def new_device_subnets(activity: DataFrame, quiet_days: int = TRAILING_DAYS) -> DataFrame:
     """The days on which a device is in a subnet that it has not used for over ``quiet_days``."""
-    visits = device_subnet_events(activity).select("device_id", "ip_anchor", "event_date").distinct()
+    events = device_subnet_events(activity)
+    visits = events.select("device_id", "ip_anchor", "event_date").distinct()
     # At most one row per calendar day, however busy the device.
     in_order = Window.partitionBy("device_id", "ip_anchor").orderBy("event_date")
     dated = visits.withColumn("previous_date", F.lag("event_date").over(in_order))
@@ -96,7 +95,8 @@ def propagate_scores(activity: DataFrame, scores: DataFrame, iterations: int = 5
     pairs, size = materialize_and_count(pairs, "device-subnets", F.col("score").isNull())
 
     unscored = pairs.where(F.col("score").isNull()).drop("score")
-    hot_subnets, hot_devices = (HotKeys(unscored, [key], size) for key in ("ip_anchor", "device_id"))
+    hot_subnets = HotKeys(unscored, ["ip_anchor"], size)
+    hot_devices = HotKeys(unscored, ["device_id"], size)
     scored = filter_not_null(pairs, "score")
     fixed = scored.groupBy("ip_anchor").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
     votes = fixed
@@ -132,7 +132,8 @@ def store_daily_summaries(activity: DataFrame, path: str) -> None:
         distinct_sketch("device_id").alias("devices"),
         distinct_sketch("client_ip").alias("addresses"),
     )
-    summaries.withColumn("summarized_at", time_literal(utc_now())).write.mode("append").parquet(path)
+    dated = summaries.withColumn("summarized_at", time_literal(utc_now()))
+    dated.write.mode("append").parquet(path)
 
 
 def trailing_active_devices(
@@ -153,5 +154,4 @@ def trailing_active_devices(
             F.hll_sketch_estimate(F.hll_union_agg("addresses")).alias("approx_addresses"),
         )
     )
-    calendar = small_table(spark, zip(recurrence(first_run, last_run, "day")), columns(run_date=DATE))
-    return calendar.join(windows, "run_date", "left").fillna(0)
+    return for_every(windows, "run_date", recurrence(first_run, last_run, "day"))

@@ -17,7 +17,7 @@ _DELAY_ACCURACY = 4000
 
 
 def activity_quality_report(activity: DataFrame) -> DataFrame:
-    """For each day of raw activity: its rows, repeats, missing values, late rows and bad addresses."""
+    """For each day of raw activity: rows, repeats, missing values, late rows and bad addresses."""
     distinct = activity.groupBy(*DEVICE_ACTIVITY.names).agg(F.count("*").alias("copies"))
     problem = addresses.ip_problem(F.col("client_ip"))
     faults = {
@@ -35,13 +35,16 @@ def activity_quality_report(activity: DataFrame) -> DataFrame:
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(copies - 1).alias("repeated_rows"),
-            *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
+            *(
+                F.sum(F.when(fault, copies).otherwise(0)).alias(name)
+                for name, fault in faults.items()
+            ),
         )
     )
 
 
 def arrival_delay(activity: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """For each day, the seconds from its start by which some percentages of its rows had arrived."""
+    """For each day, the seconds from its start by which given percentages of its rows had come."""
     delay = seconds_into_day(F.col("received_at"), F.col("event_date"))
     estimates = F.percentile_approx(delay, [percent / 100 for percent in percents], _DELAY_ACCURACY)
     received = activity.where(F.col("received_at").isNotNull())
@@ -91,13 +94,16 @@ def reconcile_monthly_active(snapshots: DataFrame, activity: DataFrame) -> DataF
             F.coalesce("state", F.lit("absent")).alias("snapshot_state"),
             F.col("events").isNotNull().alias("has_activity"),
         )
-        .agg(F.count("*").alias("devices"), F.coalesce(F.sum("events"), F.lit(0)).alias("event_count"))
+        .agg(
+            F.count("*").alias("devices"),
+            F.coalesce(F.sum("events"), F.lit(0)).alias("event_count"),
+        )
         .withColumn("month", month_label(F.col("month")))
     )
 
 
 def compare_run_modes(view: DataFrame, version: str) -> DataFrame:
-    """For each day that pre-production has: how its rows differ from production's, repeats counted."""
+    """How each pre-production day's rows differ from production's. Repeated rows count."""
     is_prod, is_ppe = (F.col("run_mode") == RUN_MODES[mode] for mode in ("prod", "ppe"))
     both = view.where((F.col("version") == version) & (is_prod | is_ppe))
     # One row per calendar day at most. Production's other days are dropped before the shuffle.

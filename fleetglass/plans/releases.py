@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from fleetglass.functions.dates import add_months, as_date
 from fleetglass.operators import privacy
 from fleetglass.operators.columns import drop_incomplete
-from fleetglass.operators.counting import count_and_last_seen
+from fleetglass.operators.counting import count_and_last_seen, for_every
 from fleetglass.operators.privacy import NOISY, Budget
 from fleetglass.operators.ranking import latest_n_per_key
 from fleetglass.plans.accounts import count_flagged
 from fleetglass.plans.census import PERSON
 from fleetglass.plans.networks import device_subnet_events
 from fleetglass.plans.telemetry import MONTHS
-from fleetglass.schemas import DEVICE_FLAGS, STRING, columns
-from fleetglass.session import small_table
+from fleetglass.schemas import DEVICE_FLAGS
 from fleetglass.sources.releases import ReleaseStore
 
 
@@ -43,7 +42,9 @@ def release_subnets(
     """Publish the number of devices per subnet, counting each device only in its latest subnets."""
     keys = ["device_id", "ip_anchor"]
     visits = count_and_last_seen(device_subnet_events(activity), keys, "client_time")
-    latest = latest_n_per_key(visits, ["device_id"], "client_time", ["ip_anchor"], budget.max_groups)
+    latest = latest_n_per_key(
+        visits, ["device_id"], "client_time", ["ip_anchor"], budget.max_groups
+    )
     counts = privacy.release_bounded(latest, ["ip_anchor"], "device_id", budget, seed)
     counts = counts.withColumnRenamed(NOISY, "priv_devices")
     store = ReleaseStore(activity.sparkSession, output)
@@ -69,8 +70,8 @@ def release_monthly_usage(
     store = ReleaseStore(spark, output)
     if pending := [month for month in wanted if month not in store]:
         observed = count_flagged(monthly_extract.where(F.col("month").isin(pending)), "month")
-        listed = small_table(spark, zip(pending), columns(month=STRING)).join(observed, "month", "left")
-        counts = listed.fillna(0).unpivot("month", list(DEVICE_FLAGS), "flag_name", "cnt")
+        listed = for_every(observed, "month", pending)
+        counts = listed.unpivot("month", list(DEVICE_FLAGS), "flag_name", "cnt")
         noisy = privacy.add_noise(counts, ["month", "flag_name"], epsilon, len(DEVICE_FLAGS), seed)
         shown = privacy.round_counts(noisy).drop("cnt").withColumnRenamed(NOISY, "priv_devices")
         store.publish(shown, pending, epsilon)

@@ -21,7 +21,9 @@ ROLL_UP_OUTPUT = columns(instance_id=STRING, device_count=BIGINT, max_score=DOUB
 
 def _join_scores(mapping: DataFrame, scores: DataFrame, null_safe: bool) -> DataFrame:
     if not null_safe:
-        return many_to_many_join(mapping, filter_not_null(scores, "device_id"), ["device_id"], "left")
+        return many_to_many_join(
+            mapping, filter_not_null(scores, "device_id"), ["device_id"], "left"
+        )
     keys = {"_id": F.coalesce("device_id", F.lit("")), "_missing": F.col("device_id").isNull()}
     scores = scores.withColumns(keys).drop("device_id")
     return many_to_many_join(mapping.withColumns(keys), scores, list(keys), "left")
@@ -33,7 +35,9 @@ def attach_scores(mapping: DataFrame, scores: DataFrame, null_safe: bool = False
     A null device id matches nothing, or, if ``null_safe``, the score rows without a device id.
     """
     join = partial(_join_scores, null_safe=null_safe)
-    return apply_table_function(join, (mapping, scores), (DEVICE_MAP, DEVICE_SCORES), SCORED_INSTALLATIONS)
+    return apply_table_function(
+        join, (mapping, scores), (DEVICE_MAP, DEVICE_SCORES), SCORED_INSTALLATIONS
+    )
 
 
 def device_risk(scores: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The two telemetry extracts and the consolidation of each device's recent networks.
 
-The ``run_*`` functions read a source, store an output in a :class:`RunStore` and return it as stored.
+The ``run_*`` functions read a source, store an output in a :class:`RunStore` and read it back.
 Outputs keep each device's rows together, sorted, and are tagged as device data that expires after
 seven days. A rerun replaces its own output and no other.
 """
@@ -40,7 +40,8 @@ ADDRESS_KEYS = ("device_id", "client_ip")
 
 def extract_activity(activity: DataFrame, *keep: str) -> DataFrame:
     """Device, address and time of the current view version's rows, and the columns in ``keep``."""
-    return activity.where(F.col("view_version") == VIEW_VERSION).select(*EXTRACT_SCHEMA.names, *keep)
+    current = activity.where(F.col("view_version") == VIEW_VERSION)
+    return current.select(*EXTRACT_SCHEMA.names, *keep)
 
 
 def extract_monthly(snapshots: DataFrame) -> DataFrame:
@@ -82,14 +83,18 @@ def run_activity_extract(
     days = scan_trailing_days(spark, source, DEVICE_ACTIVITY, "event_date", run_date, lookback)
     extract = with_tag(extract_activity(days), DEVICE_OUTPUT)
     write = partial(write_clustered, keys=["device_id"])
-    return write_dated_partition(extract, store, ACTIVITY, {"event_date": run_date - ONE_DAY}, write)
+    return write_dated_partition(
+        extract, store, ACTIVITY, {"event_date": run_date - ONE_DAY}, write
+    )
 
 
 def read_monthly_extract(
     spark: SparkSession, source: str, end_date: date | str, months: int = MONTHS
 ) -> DataFrame:
     """The monthly extract of the ``months`` month-ends before ``end_date``, without storing it."""
-    snapshots = scan_month_lookback(spark, source, MONTHLY_SNAPSHOTS, "snapshot_date", end_date, months)
+    snapshots = scan_month_lookback(
+        spark, source, MONTHLY_SNAPSHOTS, "snapshot_date", end_date, months
+    )
     return extract_monthly(snapshots)
 
 

@@ -40,7 +40,9 @@ def preprocess_csv(
     spark: SparkSession, csv_path: str, output: str, schema: StructType | None = None
 ) -> csv_files.Ingested:
     """Store delivered files as a typed table; by default, one double per column of their header."""
-    return csv_files.ingest_csv(spark, csv_path, schema or _doubles_in_header(spark, csv_path), output)
+    return csv_files.ingest_csv(
+        spark, csv_path, schema or _doubles_in_header(spark, csv_path), output
+    )
 
 
 def train_and_evaluate(
@@ -68,7 +70,9 @@ def train_and_evaluate(
     # name changes from run to run and only breaks ties, which keeps a seeded split repeatable.
     place = {"_row": F.col("_metadata.row_index"), "_file": F.col("_metadata.file_name")}
     usable = loaded.table.withColumns(place).where(all_finite(schema.names))
-    split = split_train_test(usable, ["_row", *schema.names], train_fraction, seed, tiebreak=["_file"])
+    split = split_train_test(
+        usable, ["_row", *schema.names], train_fraction, seed, tiebreak=["_file"]
+    )
     sides = regression.summarize_usable(split, features, label, F.col("split") == TEST)
     incomplete = loaded.rows - sum(int(side.n) for side in sides.values())
     log.info("Unusable lines: %d malformed, %d incomplete", loaded.malformed_lines, incomplete)
@@ -80,7 +84,9 @@ def train_and_evaluate(
     (train_mse, _), (mse, r2) = model.evaluate(train), model.evaluate(test)
     log.info("Coefficients: %s", dict(zip(features, model.coefficients)))
     log.info("Intercept: %s; mean squared error: %.2f; R2: %.2f", model.intercept, mse, r2)
-    version = registered.save(model, mse=mse, r2=r2, unusable_lines=loaded.malformed_lines + incomplete)
+    version = registered.save(
+        model, mse=mse, r2=r2, unusable_lines=loaded.malformed_lines + incomplete
+    )
     log.info("Registered version %d of the model %s", version, name)
     report = (model.n, int(test.n), model.intercept, model.coefficients, train_mse, mse, r2)
     return small_table(spark, [report], _REPORT)
@@ -108,6 +114,6 @@ def score_with_saved_model(
     keep: Sequence[str] | None = None,
     version: int | None = None,
 ) -> DataFrame:
-    """Store a saved model's predictions for a table, with the columns in ``keep`` or all of them."""
+    """Store a saved model's predictions for a table, beside the columns in ``keep`` or all."""
     scored = regression.predict_linear(registered.load(version), df)
     return write_parquet(scored if keep is None else scored.select(*keep, "prediction"), output)

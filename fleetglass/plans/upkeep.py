@@ -18,9 +18,9 @@ _ENRICHMENT_AGE = ("snapshot_date", "written_at")
 class DeviceAddresses(MergedTable):
     """The number of events and the last-seen time of every device and address."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 1):
         combine = partial(add_up_counts, keys=ADDRESS_KEYS, time="client_time")
-        super().__init__(spark, path, combine, DEVICE_DATA)
+        super().__init__(spark, path, combine, DEVICE_DATA, rewrite_every)
 
     def merge_activity(self, delivery: str, activity: DataFrame) -> bool:
         """Count a named delivery of activity rows, unless it has been counted before."""
@@ -29,7 +29,7 @@ class DeviceAddresses(MergedTable):
 
 
 def latest_enrichment(rows: DataFrame) -> DataFrame:
-    """Each device's newest row. Ties go to the greatest values, so the order of loads is no matter."""
+    """Each device's newest row. Ties go to the greatest values, whatever the order of loads."""
     newest = F.max(F.struct(*_ENRICHMENT_AGE, *_ENRICHMENT_VALUES)).alias("newest")
     winners = rows.groupBy("device_id").agg(newest).select("device_id", "newest.*")
     return winners.select("device_id", *_ENRICHMENT_VALUES, *_ENRICHMENT_AGE)
@@ -38,8 +38,8 @@ def latest_enrichment(rows: DataFrame) -> DataFrame:
 class CurrentEnrichment(MergedTable):
     """One current enrichment row per device."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, latest_enrichment, DEVICE_DATA)
+    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 1):
+        super().__init__(spark, path, latest_enrichment, DEVICE_DATA, rewrite_every)
 
     def upsert(self, load: str, enrichment: DataFrame) -> bool:
         """Upsert a named load, whose days may be older than those already stored."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetglass.functions.dates import ONE_DAY, as_date, recurrence, time_literal
+from fleetglass.operators.ranking import sort_in_ranges
 from fleetglass.plans import telemetry
 from fleetglass.plans.telemetry import ACTIVITY, MONTHLY, NETWORKS
 from fleetglass.schemas import BIGINT, DATE, DEVICE_ACTIVITY, STRING, columns
@@ -88,7 +89,9 @@ class TelemetryWorkflow:
         return pending
 
     def _activity_extract(self, run_date: date) -> DataFrame:
-        return telemetry.run_activity_extract(self.spark, self.activity_source, self.store, run_date)
+        return telemetry.run_activity_extract(
+            self.spark, self.activity_source, self.store, run_date
+        )
 
     def _monthly_extract(self, run_date: date) -> DataFrame:
         return telemetry.run_monthly_extract(self.spark, self.snapshot_source, self.store, run_date)
@@ -135,7 +138,8 @@ def _store_days(activity: DataFrame, store: RunStore, days: Sequence[date]) -> N
     wanted = activity.where(F.col("event_date").isin(list(days)))
     extract = with_tag(telemetry.extract_activity(wanted, "event_date"), DEVICE_OUTPUT)
     folders = [f"event_date={day}" for day in days]
-    replace_partitions(extract, store.folder(ACTIVITY), ["event_date"], folders, ["device_id"])
+    ordered = sort_in_ranges(extract, ["event_date", "device_id"])
+    replace_partitions(ordered, store.folder(ACTIVITY), ["event_date"], folders)
 
 
 def read_daily_extracts(spark: SparkSession, store: RunStore, output: str = ACTIVITY) -> DataFrame:

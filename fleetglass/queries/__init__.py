@@ -1,6 +1,6 @@
-"""Every job as a function of a session and a data folder, with the parameters of one worked example.
+"""Every job as a function of a session and a data folder, with the parameters of a worked example.
 
-The data folder holds the tables of :mod:`fleetglass.schemas`, each as ``<name>.parquet``. A job that
-stores something does so in a new scratch folder and returns what it stored. Beside each module,
-``<module>_sql`` states the expected results in DuckDB's SQL wherever they can be stated exactly.
+The data folder holds the tables of :mod:`fleetglass.schemas`, each as ``<name>.parquet``. A job
+that stores something does so in a new scratch folder and returns what it stored. Beside each
+module, ``<module>_sql`` states in DuckDB's SQL those results that can be stated exactly.
 """

@@ -12,7 +12,15 @@ from fleetglass.sources.readers import load_table, table_path
 from fleetglass.sources.scratch import new_folder
 
 # What an outsider is supposed to know about the one person whom they are looking for.
-KNOWN_ATTRIBUTES = {"sex": 1, "age": 84, "educ": 5, "flag_a": 1, "flag_b": 0, "flag_c": 0, "married": 1}
+KNOWN_ATTRIBUTES = {
+    "sex": 1,
+    "age": 84,
+    "educ": 5,
+    "flag_a": 1,
+    "flag_b": 0,
+    "flag_c": 0,
+    "married": 1,
+}
 
 
 def ingest_census_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ RAREST_CELLS = f"""
 SELECT *, row_number() OVER (ORDER BY cnt, {CELL})::INT AS rn FROM ({CELL_COUNTS}) QUALIFY rn <= 20
 """
 
-CELLS_BY_SIZE = f"SELECT *, row_number() OVER (ORDER BY cnt DESC, {CELL}) AS rn FROM ({CELL_COUNTS})"
+CELLS_BY_SIZE = f"""
+SELECT *, row_number() OVER (ORDER BY cnt DESC, {CELL}) AS rn FROM ({CELL_COUNTS})
+"""
 
 RISK_PER_ATTRIBUTE_SET = f"""
 SELECT attributes, count(*) AS cells, count(*) FILTER (n = 1) AS singleton_cells,

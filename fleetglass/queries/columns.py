@@ -80,5 +80,7 @@ def apply_scalar_udf(spark: SparkSession, data_dir: str) -> DataFrame:
         return BAD_NUMBER
 
     addresses = _addresses(spark, data_dir)
-    hosts = user_functions.apply_scalar_udf(addresses, ["client_ip"], host_part, "smallint", "ip_host")
+    hosts = user_functions.apply_scalar_udf(
+        addresses, ["client_ip"], host_part, "smallint", "ip_host"
+    )
     return count_and_last_seen(hosts, ["ip_host"], "client_time")

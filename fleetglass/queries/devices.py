@@ -42,7 +42,9 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subnet_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many devices each subnet has lately had, and how risky they are."""
-    return networks.subnet_risk_profile(*_tables(spark, data_dir, "device_activity", "device_scores"))
+    return networks.subnet_risk_profile(
+        *_tables(spark, data_dir, "device_activity", "device_scores")
+    )
 
 
 def new_device_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def approx_devices_per_subnet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trailing_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day, and estimate every run's 31-day devices and addresses from them."""
+    """Store a sketch of each day, and from those estimate each run's devices and addresses."""
     summaries = new_folder(spark, "daily-summaries")
     networks.store_daily_summaries(load_table(spark, data_dir, "device_activity"), summaries)
     return networks.trailing_active_devices(spark, summaries, date(2020, 2, 1), LAST_RUN_DATE)
@@ -79,7 +81,9 @@ def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_device_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each device's nearest flagged device along shared installations."""
-    return identity.flagged_device_distance(*_tables(spark, data_dir, "device_map", "device_scores"))
+    return identity.flagged_device_distance(
+        *_tables(spark, data_dir, "device_map", "device_scores")
+    )
 
 
 def account_monthly_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,9 @@ def account_monthly_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each account's devices, installations and risk at the end of February."""
-    snapshots, *others = _tables(spark, data_dir, "monthly_snapshots", "device_map", "device_scores")
+    snapshots, *others = _tables(
+        spark, data_dir, "monthly_snapshots", "device_map", "device_scores"
+    )
     snapshot = snapshots.where(F.col("snapshot_date") == date(2020, 2, 29))
     return accounts.account_score_summary(snapshot, *others)
 

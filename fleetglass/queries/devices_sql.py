@@ -46,13 +46,17 @@ GROUP BY ALL
 """
 
 NEW_SUBNET_DAYS = f"""
-SELECT *, lag(event_date) OVER (PARTITION BY device_id, ip_anchor ORDER BY event_date) AS previous_date
-FROM (SELECT DISTINCT device_id, ip_anchor, event_date FROM {SUBNET_EVENTS} WHERE device_id IS NOT NULL)
+SELECT device_id, ip_anchor, event_date,
+       lag(event_date) OVER (PARTITION BY device_id, ip_anchor ORDER BY event_date) AS previous_date
+FROM (SELECT DISTINCT device_id, ip_anchor, event_date FROM {SUBNET_EVENTS})
+WHERE device_id IS NOT NULL
 QUALIFY previous_date IS NULL OR event_date - previous_date > 31
 """
 
 DEVICE_PAIRS = f"""
-WITH homes AS (SELECT * FROM {_RECENT_ADDRESSES} QUALIFY count(*) OVER (PARTITION BY client_ip) <= 20)
+WITH homes AS (
+    SELECT * FROM {_RECENT_ADDRESSES} QUALIFY count(*) OVER (PARTITION BY client_ip) <= 20
+)
 SELECT a.device_id AS device_a, b.device_id AS device_b, count(*)::INT AS shared_addresses,
        count(DISTINCT a.ip_anchor)::INT AS shared_subnets
 FROM homes a JOIN homes b ON a.client_ip = b.client_ip AND a.device_id < b.device_id
@@ -64,7 +68,7 @@ _PROPAGATION_STEPS = "".join(
         SELECT ip_anchor, avg(score) AS mean FROM pairs JOIN devices_{step - 1} USING (device_id)
         GROUP BY ALL
     ), devices_{step} AS MATERIALIZED (
-        SELECT device_id, coalesce(max(given), avg(mean)) AS score, max(given) IS NOT NULL AS is_known
+        SELECT device_id, coalesce(max(given), avg(mean)) AS score, count(given) > 0 AS is_known
         FROM pairs JOIN subnets_{step} USING (ip_anchor) GROUP BY ALL
     )"""
     for step in range(1, 6)
@@ -134,7 +138,8 @@ WITH states AS (
     FROM (UNPIVOT monthly_snapshots ON {FLAGS} INTO NAME flag_name VALUE flag)
     WHERE device_id IS NOT NULL AND flag IS NOT NULL GROUP BY ALL
 ), steps AS (
-    SELECT *, lag(state) OVER (PARTITION BY device_id, flag_name ORDER BY month) AS earlier FROM states
+    SELECT *, lag(state) OVER (PARTITION BY device_id, flag_name ORDER BY month) AS earlier
+    FROM states
 )
 SELECT month, flag_name, count(*) AS compared,
        count(*) FILTER (state AND NOT earlier) AS turned_on,

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetglass.plans import telemetry
+from fleetglass.plans.workflow import TelemetryWorkflow
 from fleetglass.schemas import DEVICE_ACTIVITY
 from fleetglass.sources.readers import scan_trailing_days, table_path
 from fleetglass.sources.runs import RunStore
@@ -21,6 +22,14 @@ def new_store(spark: SparkSession) -> RunStore:
     return RunStore(new_folder(spark, "store"), RUN_MODE, VERSION)
 
 
+def new_workflow(
+    spark: SparkSession, data_dir: str, history: DataFrame | None = None
+) -> TelemetryWorkflow:
+    """The workflow over a data folder's sources, with an empty store."""
+    sources = (table_path(data_dir, name) for name in ("device_activity", "monthly_snapshots"))
+    return TelemetryWorkflow(spark, *sources, new_store(spark), history)
+
+
 def trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity of all view versions in the 31 days before the run."""
     source = table_path(data_dir, "device_activity")
@@ -29,4 +38,6 @@ def trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's six-month extract."""
-    return telemetry.read_monthly_extract(spark, table_path(data_dir, "monthly_snapshots"), RUN_DATE)
+    return telemetry.read_monthly_extract(
+        spark, table_path(data_dir, "monthly_snapshots"), RUN_DATE
+    )

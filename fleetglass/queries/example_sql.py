@@ -27,7 +27,9 @@ def with_ip_parts(rows: str) -> str:
         END::SMALLINT AS ip_host
     FROM (
         SELECT *, [
-            try_cast(regexp_extract(part, '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS SMALLINT)::BIGINT
+            try_cast(
+                regexp_extract(part, '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1) AS SMALLINT
+            )::BIGINT
             FOR part IN string_split(client_ip, '.')
         ] AS ip_numbers
         FROM {rows}
@@ -58,7 +60,7 @@ def parsed_lines(table: str, types: dict[str, str], number: str) -> str:
     places = list(enumerate(types.items(), start=1))
     typed = ", ".join(f"try_cast(fields[{at}] AS {kind}) AS {name}" for at, (name, kind) in places)
     fitting = " AND ".join(
-        f"(fields[{at}] = '' OR regexp_full_match(fields[{at}], '{number}') AND isfinite({name}::DOUBLE))"
+        f"(fields[{at}] = '' OR fields[{at}] SIMILAR TO '{number}' AND isfinite({name}::DOUBLE))"
         for at, (name, _) in places
     )
     return rf"""(
@@ -66,7 +68,9 @@ def parsed_lines(table: str, types: dict[str, str], number: str) -> str:
     FROM (
         SELECT *, {typed}
         FROM (
-            SELECT *, [regexp_replace(part, '^"(.*)"$', '\1') FOR part IN string_split(line, ',')] AS fields
+            SELECT *, [
+                regexp_replace(part, '^"(.*)"$', '\1') FOR part IN string_split(line, ',')
+            ] AS fields
             FROM {table}
         )
     )
@@ -78,7 +82,8 @@ MONTHLY_EXTRACT = f"""(
     FROM monthly_snapshots WHERE {SIX_MONTH_ENDS} AND account_id IS NOT NULL)"""
 
 DEVICE_RISK = """(
-    SELECT device_id, max(score) FILTER (isfinite(score)) AS score, bool_or(is_flagged) AS is_flagged
+    SELECT device_id, max(score) FILTER (isfinite(score)) AS score,
+           bool_or(is_flagged) AS is_flagged
     FROM device_scores WHERE device_id IS NOT NULL GROUP BY ALL)"""
 
 SUBNET_EVENTS = f"(SELECT * FROM {with_ip_parts('device_activity')} WHERE ip_anchor >= 0)"

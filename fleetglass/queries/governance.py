@@ -1,8 +1,10 @@
-"""Erasure and retention. The data folder is never changed: each job works on its own stored copy."""
+"""Erasure and retention. The data folder is never changed: each job works on its own copy."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetglass.functions.dates import ONE_DAY, utc_now
 from fleetglass.plans import governance
+from fleetglass.queries.example import RUN_DATE, new_workflow
 from fleetglass.session import map_concurrently
 from fleetglass.sources import files
 from fleetglass.sources.readers import load_table
@@ -48,3 +50,11 @@ def erase_subjects_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
     map_concurrently(spark, lambda name: _store_tagged(spark, data_dir, name, root), DEVICE_TABLES)
     requests = load_table(spark, data_dir, "erasure_requests")
     return governance.erase_everywhere(spark, root, requests, new_folder(spark, "audit"))
+
+
+def expired_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the telemetry workflow, and list what it stored that will be overdue in eight days."""
+    flow = new_workflow(spark, data_dir)
+    flow.run(RUN_DATE)
+    overdue = governance.expired_outputs(spark, flow.store.root, utc_now() + 8 * ONE_DAY)
+    return overdue.drop("written_at")

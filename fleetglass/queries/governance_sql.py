@@ -1,17 +1,31 @@
 """What erasure and retention leave and report, in DuckDB's SQL."""
 
 from fleetglass.queries.governance import DEVICE_TABLES
+from fleetglass.queries.telemetry_sql import DAILY_EXTRACT, DAILY_NETWORKS, SIX_MONTH_EXTRACT
 
 UNEXPIRED_ENRICHMENT = "SELECT * FROM device_enrichment WHERE written_at > TIMESTAMP '2020-04-27'"
 
-ACTIVITY_AFTER_ERASURE = "SELECT * FROM device_activity ANTI JOIN erasure_requests USING (device_id)"
+ACTIVITY_AFTER_ERASURE = """
+SELECT * FROM device_activity ANTI JOIN erasure_requests USING (device_id)
+"""
 
 ERASURE_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS rows_before, count(r.device_id) AS rows_erased,
-           count(*) - count(r.device_id) AS rows_after, count(DISTINCT r.device_id) AS devices_erased
+           count(*) - count(r.device_id) AS rows_after,
+           count(DISTINCT r.device_id) AS devices_erased
     FROM {table} t
     LEFT JOIN (SELECT DISTINCT device_id FROM erasure_requests) r ON t.device_id = r.device_id
     """
     for table in DEVICE_TABLES
 )
+
+ROWS_PER_WORKFLOW_OUTPUT = f"""
+SELECT table_name, 'version=V1/run_mode=Prod/' || period AS folder, count(*) AS row_count
+FROM (
+    SELECT 'activity' AS table_name, 'event_date=2020-02-29' AS period FROM ({DAILY_EXTRACT})
+    UNION ALL SELECT 'monthly', 'first_month=2019-09/last_month=2020-02' FROM ({SIX_MONTH_EXTRACT})
+    UNION ALL SELECT 'networks', 'run_date=2020-03-01' FROM ({DAILY_NETWORKS})
+)
+GROUP BY ALL
+"""

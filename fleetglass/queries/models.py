@@ -12,6 +12,9 @@ from fleetglass.sources.models import RegisteredModel
 from fleetglass.sources.readers import load_table, table_path
 from fleetglass.sources.scratch import new_folder
 
+# Makes the example's training and test sets the same on every run.
+SPLIT_SEED = 2020
+
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "training_rows")
@@ -36,7 +39,9 @@ def preprocess_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on three quarters of the delivered lines, evaluate on the rest, and save the model."""
     lines, output = table_path(data_dir, "training_lines"), new_folder(spark, "training")
-    return training.train_and_evaluate(spark, lines, output, 0.75, schema=TRAINING_EXAMPLES)
+    return training.train_and_evaluate(
+        spark, lines, output, 0.75, schema=TRAINING_EXAMPLES, seed=SPLIT_SEED
+    )
 
 
 def features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,8 @@ def features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign exactly 80% of the training rows, at random, to training and the rest to testing."""
-    return splitting.split_train_test(_rows(spark, data_dir).select("row_id"), "row_id", 0.8)
+    ids = _rows(spark, data_dir).select("row_id")
+    return splitting.split_train_test(ids, "row_id", 0.8, SPLIT_SEED)
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,7 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a held-out fifth of the usable rows with a model fitted on the others."""
-    predicted = training.predict_held_out(_rows(spark, data_dir), "row_id", train_fraction=0.8)
+    predicted = training.predict_held_out(_rows(spark, data_dir), "row_id", LABEL, 0.8, SPLIT_SEED)
     return predicted.select("row_id", "split", LABEL, "prediction")
 
 
@@ -69,20 +75,26 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return regression.predict_linear(None, rows.select("row_id"))
     registered = new_model(spark, training.DEFAULT_MODEL_NAME)
     registered.save(model)
-    return training.score_with_saved_model(rows, registered, new_folder(spark, "scored"), ["row_id"])
+    return training.score_with_saved_model(
+        rows, registered, new_folder(spark, "scored"), ["row_id"]
+    )
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the model of the training rows on each delivered file."""
     model = regression.fit_linear(_rows(spark, data_dir), FEATURES)
     lines = load_table(spark, data_dir, "training_lines")
-    scored = regression.predict_linear(model, well_formed_rows(lines, TRAINING_EXAMPLES, "file_name"))
+    scored = regression.predict_linear(
+        model, well_formed_rows(lines, TRAINING_EXAMPLES, "file_name")
+    )
     return regression.regression_metrics(scored, by=["file_name"])
 
 
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the linear model on each of five held-out folds."""
-    return regression.cross_validate_linear(_rows(spark, data_dir), FEATURES, LABEL, "row_id", folds=5)
+    return regression.cross_validate_linear(
+        _rows(spark, data_dir), FEATURES, LABEL, "row_id", folds=5
+    )
 
 
 def device_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,9 @@ from fleetglass.queries.example_sql import (
 from fleetglass.schemas import FEATURES, TRAINING_EXAMPLES
 
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TYPES = dict.fromkeys(TRAINING_EXAMPLES.names, "DOUBLE")
 
-PARSED_TRAINING_LINES = f"""
-SELECT * FROM {parsed_lines("training_lines", dict.fromkeys(TRAINING_EXAMPLES.names, "DOUBLE"), _DECIMAL)}
-"""
+PARSED_TRAINING_LINES = f"SELECT * FROM {parsed_lines('training_lines', _TYPES, _DECIMAL)}"
 
 WELL_FORMED_TRAINING_LINES = f"SELECT * EXCLUDE (file_name, line_no) FROM ({PARSED_TRAINING_LINES})"
 

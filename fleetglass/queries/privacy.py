@@ -17,7 +17,9 @@ DELTA = 0.00001
 
 
 def _noisy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return privacy.dp_count(load_table(spark, data_dir, "census_people"), CELL_KEYS, PERSON, EPSILON)
+    return privacy.dp_count(
+        load_table(spark, data_dir, "census_people"), CELL_KEYS, PERSON, EPSILON
+    )
 
 
 def dp_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +33,10 @@ def dp_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dp_censor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count with noise, and hide the cells that are so rare that listing them would reveal someone."""
-    return privacy.round_counts(privacy.dp_censor_groups(_noisy_cells(spark, data_dir), EPSILON, DELTA))
+    """Count with noise, and hide the cells so rare that listing them would reveal someone."""
+    return privacy.round_counts(
+        privacy.dp_censor_groups(_noisy_cells(spark, data_dir), EPSILON, DELTA)
+    )
 
 
 def dp_clamp_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def private_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dp_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare exact and noisy counts in total, by marital status, by sex and groups, and for one."""
+    """Compare exact and noisy counts overall, in two breakdowns, and for one-person cells."""
     people = load_table(spark, data_dir, "census_people")
     return census.compare_private_counts(census.private_count_report(people, epsilon=EPSILON))
 

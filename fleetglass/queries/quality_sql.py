@@ -4,8 +4,9 @@ from fleetglass.queries.example_sql import with_ip_parts
 
 DAILY_ACTIVITY_FAULTS = f"""
 SELECT event_date, count(*) AS row_count,
-       count(*) - count(DISTINCT (device_id, client_ip, client_time, app_name, received_at, view_version))
-           AS repeated_rows,
+       count(*) - count(DISTINCT (
+           device_id, client_ip, client_time, app_name, received_at, view_version
+       )) AS repeated_rows,
        count(*) FILTER (coalesce(device_id, '') = '') AS missing_device,
        count(*) FILTER (client_time IS NULL) AS missing_time,
        count(*) FILTER (received_at::DATE > event_date) AS late_rows,

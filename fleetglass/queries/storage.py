@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetglass.queries import example
 from fleetglass.queries.example import RUN_DATE, RUN_MODE, VERSION
-from fleetglass.schemas import DEVICE_ACTIVITY, DEVICE_ENRICHMENT, MONTHLY_SNAPSHOTS, STRING, columns
+from fleetglass.schemas import (
+    DEVICE_ACTIVITY,
+    DEVICE_ENRICHMENT,
+    MONTHLY_SNAPSHOTS,
+    STRING,
+    columns,
+)
 from fleetglass.sources import readers, writers
 from fleetglass.sources.readers import load_table, table_path
 from fleetglass.sources.scratch import new_folder
@@ -48,7 +54,9 @@ def scan_versioned_view(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = new_folder(spark, "enrichment")
     enrichment = load_table(spark, data_dir, "device_enrichment")
     writers.write_partitioned(enrichment, dataset, ["version", "run_mode", "snapshot_date"])
-    return readers.scan_versioned_view(spark, dataset, ENRICHMENT_VIEW, VERSION, RUN_MODE, *FEBRUARY)
+    return readers.scan_versioned_view(
+        spark, dataset, ENRICHMENT_VIEW, VERSION, RUN_MODE, *FEBRUARY
+    )
 
 
 def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +68,15 @@ def write_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the activity in even files, sorted by device and time."""
     activity = load_table(spark, data_dir, "device_activity")
-    return writers.write_clustered(activity, new_folder(spark, "activity"), ["device_id"], ["client_time"])
+    return writers.write_clustered(
+        activity, new_folder(spark, "activity"), ["device_id"], ["client_time"]
+    )
 
 
 def write_hash_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshots in files chosen by a hash of the device, sorted by device and date."""
-    snapshots, output = load_table(spark, data_dir, "monthly_snapshots"), new_folder(spark, "snapshots")
+    snapshots = load_table(spark, data_dir, "monthly_snapshots")
+    output = new_folder(spark, "snapshots")
     return writers.write_hash_clustered(snapshots, output, ["device_id"], ["snapshot_date"])
 
 

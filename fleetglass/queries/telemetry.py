@@ -9,19 +9,19 @@ from fleetglass.operators import counting, ranking
 from fleetglass.operators.columns import filter_equals
 from fleetglass.plans import telemetry, workflow
 from fleetglass.plans.upkeep import CurrentEnrichment
-from fleetglass.plans.workflow import TelemetryWorkflow
-from fleetglass.queries.example import LAST_RUN_DATE, RUN_DATE, RUN_MODE, VERSION, new_store
+from fleetglass.queries.example import (
+    LAST_RUN_DATE,
+    RUN_DATE,
+    RUN_MODE,
+    VERSION,
+    new_store,
+    new_workflow,
+)
 from fleetglass.sources.readers import load_table, table_path
 from fleetglass.sources.runs import stored_run_mode
 from fleetglass.sources.scratch import materialize, new_folder
 
 
-def new_workflow(spark: SparkSession, data_dir: str, history: DataFrame | None) -> TelemetryWorkflow:
-    """The workflow over a data folder's sources, with an empty store."""
-    sources = (table_path(data_dir, name) for name in ("device_activity", "monthly_snapshots"))
-    return TelemetryWorkflow(spark, *sources, new_store(spark), history)
-
-
 def extract_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the device, address and time rows of the day before the run."""
     source = table_path(data_dir, "device_activity")
@@ -41,15 +41,15 @@ def extract_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_device_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the 31-day extract, and from it each device's ten latest addresses and their subnets."""
+    """Store the 31-day extract, and from it each device's ten latest addresses and subnets."""
     source, store = table_path(data_dir, "device_activity"), new_store(spark)
     telemetry.run_activity_extract(spark, source, store, RUN_DATE, trailing=True)
     return telemetry.run_consolidation(spark, store, RUN_DATE)
 
 
 def telemetry_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both extracts and the consolidation, with retries and tracking; give the last's output."""
-    networks = new_workflow(spark, data_dir, None).run(RUN_DATE)[RUN_DATE, telemetry.NETWORKS]
+    """Run both extracts and the consolidation, with retries and tracking; give the networks."""
+    networks = new_workflow(spark, data_dir).run(RUN_DATE)[RUN_DATE, telemetry.NETWORKS]
     return networks.select(F.lit(RUN_DATE).alias("run_date"), "*")
 
 
@@ -83,7 +83,11 @@ def upsert_latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     run = {"version": VERSION, "run_mode": stored_run_mode(RUN_MODE)}
     view = filter_equals(load_table(spark, data_dir, "device_enrichment"), run)
     day, first, last = F.col("snapshot_date"), date(2020, 3, 1), date(2020, 3, 31)
-    loads = {"before-march": day < first, "after-march": day > last, "march": day.between(first, last)}
+    loads = {
+        "before-march": day < first,
+        "after-march": day > last,
+        "march": day.between(first, last),
+    }
     table = CurrentEnrichment(spark, new_folder(spark, "current-enrichment"))
     for name, days in loads.items():
         table.upsert(name, view.where(days))

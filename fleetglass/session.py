@@ -22,7 +22,9 @@ _DEFAULTS = {HOT_KEY_MIN_ROWS: 50_000, EDGES_PER_TASK: 500_000}
 _CONCURRENT_JOBS = 8
 
 
-def get_session(name: str = "fleetglass", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    name: str = "fleetglass", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one in UTC. Master and sizing are left to ``spark-submit``."""
     chosen = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

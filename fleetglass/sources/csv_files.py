@@ -1,8 +1,8 @@
 """Headed CSV files of numbers.
 
-Spark's CSV reader pads short lines and takes ``NaN`` or ``1d`` for numbers. Deliveries are therefore
-read as lines and checked against a strict grammar, so that a damaged line can be set aside with its
-text intact. All files of one delivery must have the same columns in the same order.
+Spark's CSV reader pads short lines and takes ``NaN`` or ``1d`` for numbers. So deliveries are read
+as lines and checked against a strict grammar, and a damaged line is set aside with its text intact.
+All files of one delivery must have the same columns in the same order.
 """
 
 import logging
@@ -111,8 +111,8 @@ def infer_schema(spark: SparkSession, path: str, unnamed: str = "row_id") -> Str
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add to each line a struct of its typed fields, ``FIELDS``, and the flag ``WELL_FORMED``.
 
-    A well-formed line has one comma-separated field per column. A field may be in double quotes, and
-    is either empty, which gives null, or an unpadded finite number that fits the column's type.
+    A well-formed line has one comma-separated field per column. A field may be in double quotes,
+    and is either empty, which gives null, or an unpadded finite number that fits the column's type.
     """
     split, texts = _with_texts(lines, schema)
     typed = [text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)]
@@ -125,12 +125,12 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def well_formed_rows(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
-    """The typed fields of the well-formed lines, after any columns of ``lines`` named in ``keep``."""
+    """The typed fields of the well-formed lines, after the columns of ``lines`` in ``keep``."""
     return parse_lines(lines, schema).where(WELL_FORMED).select(*keep, f"{FIELDS}.*")
 
 
 def unusual_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The few lines that may be damaged or incomplete: all but headers and plain rows of numbers."""
+    """The few lines that may be damaged or incomplete: neither headers nor plain numbers."""
     first, *others = (re.escape(name).replace("_", "[^,]") for name in schema.names)
     header = ",".join(f'[" ]*{name}[" ]*' for name in (f"(?:{first})?", *others))
     return lines.where(~_fits(schema, _USUAL_NUMBERS) & ~F.col("line").rlike(rf"\A{header}\z"))
@@ -179,5 +179,7 @@ def ingest_csv(
         return write_parquet(rows.observe(seen, F.count("*").alias("n")), path), seen.get["n"]
 
     (table, rows), (set_aside, malformed) = map_concurrently(spark, write_and_count, writes)
-    log.info("Loaded %d rows of %s; %d malformed lines are in %s", rows, csv_path, malformed, quarantine)
+    log.info(
+        "Loaded %d rows of %s; %d malformed lines are in %s", rows, csv_path, malformed, quarantine
+    )
     return Ingested(table, rows, set_aside, malformed)

@@ -22,7 +22,7 @@ class MergedTable:
     the previous table readable. The folders take turns, which bounds the space used.
 
     Rewriting a large table for every small delivery is wasteful. With ``rewrite_every`` above 1,
-    deliveries are stored beside the table, and combined with it on reading, until that many are due.
+    deliveries are stored beside the table, and combined on reading, until there are that many.
     """
 
     def __init__(
@@ -44,7 +44,7 @@ class MergedTable:
         return len(self._journal) > 0
 
     def merge(self, delivery: str, rows: DataFrame) -> bool:
-        """Merge a delivery in. Returns false, and does nothing, if its name has been seen before."""
+        """Merge a delivery in. Returns false, and does nothing, if its name is already known."""
         if delivery in self._journal:
             return False
         current = self._journal[-1]["folders"] if self else []

@@ -27,7 +27,7 @@ def _in_declared_order(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A stored table under its own schema, or under a declared one whose absent columns are null."""
+    """A stored table under its own schema, or a declared one whose absent columns are null."""
     if schema is None:
         return spark.read.parquet(path)
     return _in_declared_order(spark.read.schema(schema).parquet(path), schema)
@@ -140,7 +140,9 @@ def scan_conformed(
     for folder, layout in zip(folders, map_concurrently(spark, layout_of, folders)):
         by_layout[layout].append(folder)
     scans = [
-        conform(scan_folders(spark, path, alike, StructType([*layout]).add(date_column, DATE)), schema)
+        conform(
+            scan_folders(spark, path, alike, StructType([*layout]).add(date_column, DATE)), schema
+        )
         for layout, alike in by_layout.items()
     ]
     return reduce(DataFrame.union, scans) if scans else small_table(spark, [], schema)

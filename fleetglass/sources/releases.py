@@ -47,7 +47,7 @@ class ReleaseStore:
         self._periods.update(periods)
 
     def publish_once(self, counts: DataFrame, epsilon: float, delta: float = 0.0) -> DataFrame:
-        """The stored form of a release without periods. ``counts`` is drawn only if there is none."""
+        """A release without periods, as stored. ``counts`` is drawn only if there is none yet."""
         if _WHOLE not in self:
             self.publish(counts, [_WHOLE], epsilon, delta)
         return self.read()

@@ -132,11 +132,12 @@ class StoredTable:
 
     def _publish(self, plan: Record, journal: Journal) -> None:
         rows = scan_table(self.spark, plan["staged"], self.schema)
-        subject = [self.tag.subject] if self.tag and self.tag.subject else []
+        if self.tag and self.tag.subject:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.tag.subject)
         if self.partition_by:
-            replace_partitions(rows, self.path, self.partition_by, plan["folders"], subject)
+            replace_partitions(rows, self.path, self.partition_by, plan["folders"])
         else:
-            write_parquet(rows.sortWithinPartitions(*subject) if subject else rows, self.path)
+            write_parquet(rows, self.path)
         journal.add("published", {})
 
 

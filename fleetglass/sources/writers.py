@@ -58,7 +58,7 @@ def write_hash_clustered(
 ) -> DataFrame:
     """Store a table with each key's rows in one sorted file, chosen by hash.
 
-    Only hot keys are spread over several files. Spark chooses the number of files, or at most ``n``.
+    Only hot keys are spread over several files. There are ``n`` files, or as many as Spark chooses.
     """
     pieces = HotKeys(df, keys).split(df)
     spread = pieces.repartition(*keys, PIECE) if n is None else pieces.repartition(n, *keys, PIECE)
@@ -66,12 +66,17 @@ def write_hash_clustered(
 
 
 def write_bucketed_table(
-    df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int, sort_by: Sequence[str] = ()
+    df: DataFrame,
+    name: str,
+    path: str,
+    keys: Sequence[str],
+    buckets: int,
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Store a hash-clustered table and register it in the catalog, which records the clustering.
 
-    Joins and aggregations on ``keys`` then need no shuffle. Each bucket is read by one task, so this
-    suits tables without hot keys, such as the consolidation's output.
+    Joins and aggregations on ``keys`` then need no shuffle. Each bucket is written and read by one
+    task, so this suits tables without hot keys, such as the consolidation's output.
     """
     _require_replaceable(df.sparkSession, path)
     writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys, *sort_by)
@@ -103,23 +108,16 @@ def write_partitioned(
         write_parquet(_no_rows(df), path)
 
 
-def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
-) -> None:
-    """Replace, in one job, the partition folders that ``df`` has rows for."""
-    if sort_by:
-        arranged = sort_in_ranges(df, [*partition_by, *sort_by])
-    else:
-        arranged = df.hint("rebalance", *partition_by)
-    _overwrite(arranged, path, partition_by, "dynamic")
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace, in one job, the partition folders that ``df`` has rows for.
+
+    Each task writes one file for every folder that it has rows for, so arrange ``df`` by folder.
+    """
+    _overwrite(df, path, partition_by, "dynamic")
 
 
 def replace_partitions(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    folders: Sequence[str],
-    sort_by: Sequence[str] = (),
+    df: DataFrame, path: str, partition_by: Sequence[str], folders: Sequence[str]
 ) -> None:
     """Replace the named partition folders, including those that ``df`` has no rows for.
 
@@ -129,7 +127,7 @@ def replace_partitions(
     spark = df.sparkSession
     targets = [files.join(path, folder) for folder in folders]
     before = dict(zip(targets, map_concurrently(spark, partial(files.list_names, spark), targets)))
-    overwrite_partitions(df, path, partition_by, sort_by)
+    overwrite_partitions(df, path, partition_by)
 
     def finish(target):
         # File names are unique to a job, so an unchanged listing means that no row went there.

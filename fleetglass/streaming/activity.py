@@ -4,8 +4,6 @@ Each job keeps its outputs and checkpoints under the ``path`` that it is given.
 under its number, so a batch that is offered again after a stop changes nothing.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +26,16 @@ from fleetglass.streaming.micro_batches import drain, for_each_batch
 STREAMED_ACTIVITY = "streamed_activity"
 
 
-def _merge_totals(table: MergedTable, totals: DataFrame, batch_id: int) -> None:
-    if not table.merge(f"batch-{batch_id}", totals):
-        drain(totals)
+def _follow_totals(
+    totals: DataFrame, table: MergedTable, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Merge into ``table`` the rows of a streaming aggregation that each batch changes."""
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        if not table.merge(f"batch-{batch_id}", changed):
+            drain(changed)
+
+    return for_each_batch(totals, merge, checkpoint, interval, "update")
 
 
 class ContinuousExtract:
@@ -54,7 +59,7 @@ class ContinuousExtract:
         # Plain folders rather than Spark's file sink, whose file log would rule out erasure later.
         rows = with_tag(batch, DEVICE_DATA).withColumn("batch", F.lit(batch_id))
         folder = self._store.folder(STREAMED_ACTIVITY)
-        overwrite_partitions(rows, folder, ["event_date", "batch"])
+        overwrite_partitions(rows.hint("rebalance", "event_date"), folder, ["event_date", "batch"])
 
 
 class RecentNetworks:
@@ -77,13 +82,14 @@ class RecentNetworks:
             return telemetry.describe_networks(telemetry.latest_addresses(newest, n))
 
         self._path = path
-        self._table = MergedTable(spark, files.join(path, "networks"), rank, DEVICE_DATA, rewrite_every)
+        self._table = MergedTable(
+            spark, files.join(path, "networks"), rank, DEVICE_DATA, rewrite_every
+        )
 
     def start(self, activity: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
         totals = count_and_last_seen(activity, ADDRESS_KEYS, "client_time")
-        checkpoint = files.join(self._path, "_checkpoint")
-        return for_each_batch(totals, partial(_merge_totals, self._table), checkpoint, interval, "update")
+        return _follow_totals(totals, self._table, files.join(self._path, "_checkpoint"), interval)
 
     def read(self) -> DataFrame:
         """The current lists, with the columns of the batch consolidation."""
@@ -120,10 +126,11 @@ class SubnetHourlyCounts:
             .agg(F.count("*").alias("cnt"))
             .select(from_instant(F.col("window.start")).alias("hour_start"), "ip_anchor", "cnt")
         )
-        counted, aside = (files.join(self._path, "_checkpoint", name) for name in ("counts", "untimely"))
+        untimely = activity.where(~self._is_timely())
+        checkpoint = files.join(self._path, "_checkpoint")
         return [
-            for_each_batch(totals, partial(_merge_totals, self._table), counted, interval, "update"),
-            for_each_batch(activity.where(~self._is_timely()), self._set_aside, aside, interval),
+            _follow_totals(totals, self._table, files.join(checkpoint, "counts"), interval),
+            for_each_batch(untimely, self._set_aside, files.join(checkpoint, "untimely"), interval),
         ]
 
     def read(self) -> DataFrame:

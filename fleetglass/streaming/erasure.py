@@ -29,7 +29,9 @@ class ErasingStore:
         self._spark = spark
         self._path = path
         self._rows = files.join(path, "activity")
-        self._barred = MergedTable(spark, files.join(path, "barred"), lambda ids: ids.distinct(), _BARRED)
+        self._barred = MergedTable(
+            spark, files.join(path, "barred"), lambda ids: ids.distinct(), _BARRED
+        )
         self._turn = Lock()
 
     def start(

@@ -27,8 +27,10 @@ def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in or below a folder, at most ``max_files`` per batch."""
-    options = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(inbox)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(inbox)
 
 
 def read_arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
@@ -64,7 +66,7 @@ def for_each_batch(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that calls ``handle`` for each batch, and again for one that a stop cut short."""
+    """Start a query that calls ``handle`` for each batch, and again for one cut short by a stop."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return start_writer(stream.sparkSession, writer, checkpoint, interval)
 

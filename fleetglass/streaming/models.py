@@ -56,7 +56,9 @@ class LineScorer:
 
     def _append(self, rows: DataFrame, name: str, interval: str | None) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", files.join(self._path, name))
-        return start_writer(self._spark, writer, files.join(self._path, "_checkpoint", name), interval)
+        return start_writer(
+            self._spark, writer, files.join(self._path, "_checkpoint", name), interval
+        )
 
 
 def start_refit(
@@ -82,8 +84,12 @@ def start_refit(
         if notes and notes["batch_id"] >= batch_id:
             return
         if parts := list(regression.summarize_usable(batch, features, label).values()):
-            summary = Summary.merge([Summary.from_record(notes["summary"]), *parts] if notes else parts)
+            summary = Summary.merge(
+                [Summary.from_record(notes["summary"]), *parts] if notes else parts
+            )
             fitted = LinearModel.from_summary(features, summary)
-            model.save(fitted, checkpoint=checkpoint, batch_id=batch_id, summary=summary.to_record())
+            model.save(
+                fitted, checkpoint=checkpoint, batch_id=batch_id, summary=summary.to_record()
+            )
 
     return for_each_batch(examples, refit, checkpoint, interval)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetglass.functions.dates import ONE_DAY, recurrence, seconds_into_day
 from fleetglass.operators import privacy
 from fleetglass.operators.columns import filter_not_null
-from fleetglass.operators.counting import cell_counts
+from fleetglass.operators.counting import cell_counts, for_every
+from fleetglass.operators.privacy import NOISY
 from fleetglass.schemas import DATE, columns
 from fleetglass.session import small_table
 from fleetglass.sources import files
@@ -18,6 +19,8 @@ from fleetglass.sources.releases import ReleaseStore
 from fleetglass.sources.tags import DEVICE_DATA
 from fleetglass.streaming.micro_batches import for_each_batch
 
+_NO_DAYS = columns(event_date=DATE)
+
 
 class DailyPrivateCounts:
     """Publishes each calendar day from ``first_day`` to ``last_day``, with or without rows.
@@ -66,7 +69,8 @@ class DailyPrivateCounts:
         return self._release.read()
 
     def _still_open(self, devices: DataFrame) -> DataFrame:
-        return devices.where(F.col("event_date").between(self._first_open, self._last_day)).distinct()
+        is_open = F.col("event_date").between(self._first_open, self._last_day)
+        return devices.where(is_open).distinct()
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         delay = seconds_into_day(F.col("received_at"), F.col("event_date"))
@@ -78,13 +82,10 @@ class DailyPrivateCounts:
     def _publish_through(self, last: date) -> None:
         if not (days := recurrence(self._first_open, last, "day")):
             return
-        counts = small_table(self._spark, zip(days), columns(event_date=DATE))
-        if self._devices:
-            closed = self._devices.read().where(F.col("event_date") <= last)
-            counts = counts.join(cell_counts(closed, ["event_date"]), "event_date", "left").fillna(0)
-        else:
-            counts = counts.withColumn("cnt", F.lit(0))
+        devices = self._devices.read() if self._devices else small_table(self._spark, [], _NO_DAYS)
+        closed = cell_counts(devices.where(F.col("event_date") <= last), ["event_date"])
+        counts = for_every(closed, "event_date", days)
         noisy = privacy.add_noise(counts, ["event_date"], self._epsilon, seed=self._seed)
-        shown = privacy.round_counts(noisy).select("event_date", F.col(privacy.NOISY).alias("priv_devices"))
+        shown = privacy.round_counts(noisy).drop("cnt").withColumnRenamed(NOISY, "priv_devices")
         self._release.publish(shown, [day.isoformat() for day in days], self._epsilon)
         self._first_open = last + ONE_DAY

@@ -47,7 +47,9 @@ def replay(
         for step, deliveries in enumerate(zip(*feeds, strict=True))
     ]
     staged = dict(delivery for step in steps for delivery in step)
-    map_concurrently(spark, lambda name: staged[name].write.parquet(files.join(waiting, name)), staged)
+    map_concurrently(
+        spark, lambda name: staged[name].write.parquet(files.join(waiting, name)), staged
+    )
 
     streams = (read_arrivals(spark, inbox, feed[0].schema) for inbox, feed in zip(inboxes, feeds))
     started = start(*streams, interval="0 seconds")

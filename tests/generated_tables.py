@@ -27,14 +27,45 @@ ODD_NUMBERS = [
     *("０.５", "\x001", "9" * 200, "9" * 400),
 ]
 ODD_FIELDS = [
-    *("", '""', '"7"', '"7', '7"', '"1,2"', " 7", "7 ", "+7", "-0", "007", "7.", ".5", "7.0", "1e2"),
-    *("1e999", "NaN", "7d", "0x7", "７", "?", "-", "2147483648", "-2147483648", "9" * 19, "7\r", "7\n"),
+    *(
+        "",
+        '""',
+        '"7"',
+        '"7',
+        '7"',
+        '"1,2"',
+        " 7",
+        "7 ",
+        "+7",
+        "-0",
+        "007",
+        "7.",
+        ".5",
+        "7.0",
+        "1e2",
+    ),
+    *(
+        "1e999",
+        "NaN",
+        "7d",
+        "0x7",
+        "７",
+        "?",
+        "-",
+        "2147483648",
+        "-2147483648",
+        "9" * 19,
+        "7\r",
+        "7\n",
+    ),
 ]
 
 
 def _device(draw):
     roll = draw.random()
-    return "hot" if roll < 0.33 else draw.choice(ODD_IDS) if roll < 0.42 else f"d{draw.randrange(90)}"
+    if roll < 0.33:
+        return "hot"
+    return draw.choice(ODD_IDS) if roll < 0.42 else f"d{draw.randrange(90)}"
 
 
 def _sometimes_null(draw, value, chance=0.06):
@@ -49,20 +80,39 @@ def _activity(draw):
     tick, day = timedelta(microseconds=1), timedelta(days=1)
     rows = []
     for _ in range(3000):
-        event_date = date(2020, 1, 20) + day * draw.choice([draw.randrange(110), draw.randrange(38, 50)])
+        event_date = date(2020, 1, 20) + day * draw.choice(
+            [draw.randrange(110), draw.randrange(38, 50)]
+        )
         start = datetime.combine(event_date, time())
-        delays = [day * draw.random(), day * draw.uniform(-5, 15), day, 3 * day, 3 * day - tick, -tick]
+        delays = [
+            day * draw.random(),
+            day * draw.uniform(-5, 15),
+            day,
+            3 * day,
+            3 * day - tick,
+            -tick,
+        ]
         received = start + draw.choice(delays)
         clocks = [start, received, received - day, received + day, received - day - tick]
-        clocks += [received + day * draw.uniform(-1.2, 1.2), datetime(1970, 1, 1), datetime(2037, 1, 1)]
+        clocks += [
+            received + day * draw.uniform(-1.2, 1.2),
+            datetime(1970, 1, 1),
+            datetime(2037, 1, 1),
+        ]
         ordinary = f"10.0.{draw.randrange(12)}.{draw.randrange(15)}"
         address = draw.choice([ordinary, ordinary, "100.64.0.1", draw.choice(ODD_ADDRESSES)])
         app = draw.choice([None, "", "mail", "maps", "notes", "x" * 3000])
-        clock, received = (_sometimes_null(draw, value) for value in (draw.choice(clocks), received))
-        rows.append((_device(draw), address, clock, app, received, draw.choice([5, 6, 6, 6]), event_date))
+        clock, received = (
+            _sometimes_null(draw, value) for value in (draw.choice(clocks), received)
+        )
+        rows.append(
+            (_device(draw), address, clock, app, received, draw.choice([5, 6, 6, 6]), event_date)
+        )
     # Half past two on this day does not exist in North American time zones.
     skipped = datetime(2020, 3, 8, 2, 30)
-    return _with_copies(draw, [*rows, ("d1", "10.0.1.1", skipped, "mail", skipped, 6, skipped.date())])
+    return _with_copies(
+        draw, [*rows, ("d1", "10.0.1.1", skipped, "mail", skipped, 6, skipped.date())]
+    )
 
 
 def _snapshots(draw):
@@ -73,7 +123,9 @@ def _snapshots(draw):
         account = draw.choice([None, 1, 1, -(2**62), draw.randrange(60), draw.randrange(60)])
         labels = [draw.choice([None, "", "Île", "retail "]) for _ in range(5)]
         flags = [_sometimes_null(draw, draw.random() < 0.2, 0.3) for _ in range(7)]
-        rows.append((_device(draw), account, *labels, *flags, date.fromisoformat(draw.choice(days))))
+        rows.append(
+            (_device(draw), account, *labels, *flags, date.fromisoformat(draw.choice(days)))
+        )
     return _with_copies(draw, rows)
 
 
@@ -82,14 +134,22 @@ def _device_map(draw):
     rows = [(_device(draw), draw.choice(instances)) for _ in range(400)]
     crowd = [(f"crowd{number}", "zero") for number in range(120)]
     chain = [(f"chain{number + step}", f"link{number}") for number in range(30) for step in (0, 1)]
-    apart = [("alone", None), ("pair1", "shared"), ("pair2", "shared"), (None, "shared"), ("", "shared")]
+    apart = [
+        ("alone", None),
+        ("pair1", "shared"),
+        ("pair2", "shared"),
+        (None, "shared"),
+        ("", "shared"),
+    ]
     return _with_copies(draw, [*rows, *crowd, *chain, ("chain0", "zero"), *apart])
 
 
 def _scores(draw):
     rows = []
     for _ in range(130):
-        score = draw.choice([*(draw.random() for _ in range(6)), 0.1, None, math.nan, math.inf, -math.inf])
+        score = draw.choice(
+            [*(draw.random() for _ in range(6)), 0.1, None, math.nan, math.inf, -math.inf]
+        )
         flag = _sometimes_null(draw, draw.random() < 0.25, 0.2)
         rows.append((_device(draw), score, _sometimes_null(draw, draw.randrange(100)), flag))
     return _with_copies(draw, [*rows, (None, 0.5, 50, True), ("", 0.25, 25, True)])
@@ -98,13 +158,19 @@ def _scores(draw):
 def _enrichment(draw):
     rows = []
     for _ in range(1500):
-        day = date(2020, 1, 20) + timedelta(days=draw.choice([0, 12, 40, 41, 71, 72, draw.randrange(110)]))
-        written = datetime(2020, 4, 27) + timedelta(microseconds=draw.choice([-(10**12), 0, 1, 10**12]))
+        day = date(2020, 1, 20) + timedelta(
+            days=draw.choice([0, 12, 40, 41, 71, 72, draw.randrange(110)])
+        )
+        written = datetime(2020, 4, 27) + timedelta(
+            microseconds=draw.choice([-(10**12), 0, 1, 10**12])
+        )
         texts = [draw.choice([draw.choice(ODD_NUMBERS), "0.5", None]) for _ in range(2)]
         run = draw.choice(["V1", "V1", "V2"]), draw.choice(["Prod", "Prod", "PPE", "test", "Test"])
         rows.append((_device(draw), draw.choice([None, "4.1"]), *texts, *run, day, written))
     outside = [("d1", "4.1", "1", "1", "V3", "a/b=c %", day, written) for day in [date(2020, 5, 9)]]
-    return _with_copies(draw, [*rows, *outside, (*rows[0][:4], "V0", "Prod", date(2019, 1, 1), written)])
+    return _with_copies(
+        draw, [*rows, *outside, (*rows[0][:4], "V0", "Prod", date(2019, 1, 1), written)]
+    )
 
 
 def _requests(draw):
@@ -114,8 +180,17 @@ def _requests(draw):
 
 
 def _tracker(draw):
-    choices = [["day", "month"], ["extract", "consolidate"], ["V1", "V1", "V2"], ["Prod", "Prod", "prod"]]
-    choices += [[1, 2], ["succeeded", "succeeded", "failed", "running"], [None, datetime(2020, 5, 5)]]
+    choices = [
+        ["day", "month"],
+        ["extract", "consolidate"],
+        ["V1", "V1", "V2"],
+        ["Prod", "Prod", "prod"],
+    ]
+    choices += [
+        [1, 2],
+        ["succeeded", "succeeded", "failed", "running"],
+        [None, datetime(2020, 5, 5)],
+    ]
     days = (date(2020, 2, 27) + timedelta(days=draw.randrange(70)) for _ in range(300))
     rows = [(day, *map(draw.choice, choices)) for day in days]
     out_of_order = (date(2020, 5, 1), "month", "consolidate", "V1", "Prod", 1, "succeeded", None)
@@ -134,7 +209,8 @@ def _person(draw):
 def _example(draw):
     x = [draw.gauss(0, 1) for _ in range(3)] + [draw.randrange(2), draw.randrange(1950, 2020)]
     x += [22 * x[2] + draw.gauss(0, 0.01), draw.uniform(1e4, 5e5), draw.uniform(0, 0.009)]
-    label = 3 * x[0] - x[1] + x[3] + 0.1 * x[4] + 0.2 * x[5] + x[6] / 1e5 - 400 * x[7] + draw.gauss(0, 1)
+    weights = (3, -1, 0, 1, 0.1, 0.2, 1e-5, -400)
+    label = sum(weight * value for weight, value in zip(weights, x)) + draw.gauss(0, 1)
     return [*map(float, x), label]
 
 

@@ -80,5 +80,5 @@ def plan_of(df):
 
 
 def data_files(folder):
-    """The Parquet files below a folder, in order. Their names change whenever they are rewritten."""
+    """The Parquet files below a folder, in order. Their names change with every rewrite."""
     return sorted(Path(folder).rglob("part-*.parquet"))

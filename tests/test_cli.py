@@ -25,10 +25,13 @@ def test_single_telemetry_jobs_and_their_upkeep(spark, run, data_dirs, tmp_path,
     run(f"extract-monthly {SNAPSHOTS} {STORE} --end-date 2020-03-01 --months 2 --version V2")
     run(f"consolidate {STORE} --run-date 2020-03-01")
     networks = f"{tmp_path}/store/networks/version=V1/run_mode=PPE/run_date=2020-03-01"
-    assert_matches_sql(spark.read.parquet(networks), data_dirs["awkward"], telemetry_sql.TRAILING_NETWORKS)
+    assert_matches_sql(
+        spark.read.parquet(networks), data_dirs["awkward"], telemetry_sql.TRAILING_NETWORKS
+    )
 
     run("list-expired --store {out}/store --as-of 2999-01-01")
-    assert "version=V2/run_mode=PPE/first_month=2020-01/last_month=2020-02" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert "version=V2/run_mode=PPE/first_month=2020-01/last_month=2020-02" in listed
     run("erase --store {out}/store --requests {data}/erasure_requests.parquet --audit {out}/audit")
     run("expire --table {out}/store/networks --written-at client_time --as-of 2020-03-01 --days 1")
     left = spark.read.parquet(networks)
@@ -39,7 +42,10 @@ def test_single_telemetry_jobs_and_their_upkeep(spark, run, data_dirs, tmp_path,
 def test_scheduled_jobs(run, tmp_path):
     run(f"run {ACTIVITY} {SNAPSHOTS} {STORE} --run-date 2020-03-01")
     run(f"resume {ACTIVITY} {SNAPSHOTS} {STORE} --start 2020-03-01 --end 2020-04-02")
-    run(f"backfill {ACTIVITY} {SNAPSHOTS} {STORE} --start 2020-03-02 --end 2020-03-02 --history {{data}}/run_tracker.parquet")
+    run(
+        f"backfill {ACTIVITY} {SNAPSHOTS} {STORE} --start 2020-03-02 --end 2020-03-02"
+        " --history {data}/run_tracker.parquet"
+    )
     days = {file.parent.name for file in data_files(tmp_path / "store/activity")}
     assert days == {f"event_date=2020-{day}" for day in ("02-29", "03-01", "03-31")}
     run(f"refresh {ACTIVITY} {STORE} --since 2020-02-01 --as-of 2020-02-02")
@@ -51,7 +57,9 @@ def test_census_jobs(spark, run, tmp_path):
     run("private-report --csv {data}/census_lines.parquet --output {out}/report --epsilon 0.5")
     run("release-census --table {out}/people --output {out}/release --keys sex married")
     assert spark.read.parquet(f"{tmp_path}/report/counts-1").columns[-2:] == ["cnt", "priv_cnt"]
-    assert spark.read.parquet(f"{tmp_path}/release/counts-1").where("sex = 1 AND married = 1").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/release/counts-1").where(
+        "sex = 1 AND married = 1"
+    ).count() == 1
 
 
 def test_training_jobs(spark, run, tmp_path):
@@ -63,7 +71,9 @@ def test_training_jobs(spark, run, tmp_path):
     assert scored.columns[-1] == "prediction"
 
 
-@pytest.mark.parametrize("wrong", ["--store s", "--store s --run-mode live", f"{STORE} --run-date soon"])
+@pytest.mark.parametrize(
+    "wrong", ["--store s", "--store s --run-mode live", f"{STORE} --run-date soon"]
+)
 def test_wrong_arguments_are_refused(run, wrong):
     with pytest.raises(SystemExit):
         run(f"consolidate {wrong}")

@@ -9,14 +9,26 @@ from fleetglass.sources.tags import CENSUS_DATA, tag_of
 from tests.support import rows_of
 
 SCHEMA = columns(person_id=BIGINT, age=INT, income=INT)
-DAMAGED = ["", "4,40", "5,40,1,7", "6;40;1", "7, 40,1", '8,40,"1,200"', "9,?,1", "10,41.5,1", "11,40,3000000000"]
+DAMAGED = [
+    "",
+    "4,40",
+    "5,40,1,7",
+    "6;40;1",
+    "7, 40,1",
+    '8,40,"1,200"',
+    "9,?,1",
+    "10,41.5,1",
+    "11,40,3000000000",
+]
 
 
 @pytest.fixture
 def delivery(tmp_path):
     folder = tmp_path / "delivery"
     folder.mkdir()
-    (folder / "a.csv").write_text("\n".join([",age,income", "1,30,100", *DAMAGED, ",age,income", "1,30,100"]))
+    (folder / "a.csv").write_text(
+        "\n".join([",age,income", "1,30,100", *DAMAGED, ",age,income", "1,30,100"])
+    )
     (folder / "b.csv").write_bytes(b'\xef\xbb\xbf"","age","income"\r\n"2",,-5\r\n3,+7,""\r\n')
     return str(folder)
 
@@ -41,7 +53,9 @@ def test_a_wide_delivery_replaces_an_earlier_one(spark, delivery, tmp_path):
     training.preprocess_csv(spark, delivery, f"{tmp_path}/out")
     training.preprocess_csv(spark, f"{tmp_path}/wide.csv", f"{tmp_path}/out")
     stored = spark.read.parquet(f"{tmp_path}/out")
-    assert (stored.schema, rows_of(stored)) == (columns(**dict.fromkeys(names, DOUBLE)), [tuple(range(300))])
+    assert (stored.schema, rows_of(stored)) == (
+        columns(**dict.fromkeys(names, DOUBLE)), [tuple(range(300))]
+    )
     assert spark.read.parquet(f"{tmp_path}/out_quarantine").isEmpty()
 
 

@@ -58,6 +58,7 @@ EXPECTED = {
     governance.apply_retention: governance_sql.UNEXPIRED_ENRICHMENT,
     governance.erase_subjects: governance_sql.ACTIVITY_AFTER_ERASURE,
     governance.erase_subjects_everywhere: governance_sql.ERASURE_AUDIT,
+    governance.expired_outputs: governance_sql.ROWS_PER_WORKFLOW_OUTPUT,
     devices.attach_scores: devices_sql.SCORED_INSTALLATIONS,
     devices.attach_scores_null_safe: devices_sql.SCORED_INSTALLATIONS_NULL_SAFE,
     devices.apply_table_function: devices_sql.INSTALLATION_SCORES,

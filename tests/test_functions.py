@@ -43,7 +43,9 @@ JUNK = [None, "", "abc", "1d", "NaN", "Infinity", "1e999", ",5", "5%", "1.2,3"]
 
 def evaluate(spark, values, kind, *expressions):
     table = small_table(spark, zip(values), columns(value=kind))
-    return [tuple(row) for row in table.select(*(make(table.value) for make in expressions)).collect()]
+    return [
+        tuple(row) for row in table.select(*(make(table.value) for make in expressions)).collect()
+    ]
 
 
 def plain_ip_parts(address):
@@ -80,7 +82,9 @@ def test_addresses_agree_with_plain_python(spark, texts):
 
 
 def test_negative_parts_are_not_a_problem(spark):
-    found = evaluate(spark, ["0.0.-3.-3", "1.2.3.x", "x.2.3.4", "1", ""], STRING, addresses.ip_problem)
+    found = evaluate(
+        spark, ["0.0.-3.-3", "1.2.3.x", "x.2.3.4", "1", ""], STRING, addresses.ip_problem
+    )
     assert found == [(None,), (-3,), (-3,), (-2,), (-1,)]
 
 
@@ -102,7 +106,9 @@ def test_only_ordinary_numbers_are_finite(spark):
     ],
 )
 def test_month_window(end, months, first, last):
-    assert dates.month_window(dates.as_date(end), months) == tuple(map(dates.as_date, (first, last)))
+    assert dates.month_window(dates.as_date(end), months) == tuple(
+        map(dates.as_date, (first, last))
+    )
 
 
 def test_trailing_window_has_31_days():

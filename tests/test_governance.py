@@ -13,7 +13,14 @@ from fleetglass.sources.stored_table import StoredTable
 from fleetglass.sources.tags import DEVICE_DATA, DEVICE_OUTPUT, Tag, with_tag
 from tests.support import data_files, rows_of
 
-ROWS = [("a", 1, "007"), ("b", 2, "007"), ("a", 3, "x/y %"), ("a", 4, None), (None, 5, None), ("A", 6, "z")]
+ROWS = [
+    ("a", 1, "007"),
+    ("b", 2, "007"),
+    ("a", 3, "x/y %"),
+    ("a", 4, None),
+    (None, 5, None),
+    ("A", 6, "z"),
+]
 REMAINING = [row for row in ROWS if row[0] != "a"]
 
 
@@ -37,17 +44,26 @@ def values_on_disk(folder, column):
     return {value for table in tables for value in table[column].to_pylist()}
 
 
+@pytest.fixture(params=["requests broadcast", "matches broadcast", "shuffled"])
+def each_kind_of_join(request, monkeypatch):
+    if request.param != "requests broadcast":
+        request.getfixturevalue("as_if_large")
+    if request.param == "shuffled":
+        monkeypatch.setattr(governance, "MAX_BROADCAST_BYTES", 0)
+
+
+@pytest.mark.usefixtures("each_kind_of_join")
 def test_only_folders_with_requested_subjects_are_rewritten(spark, tagged, requests, tmp_path):
     writers.write_partitioned(tagged, f"{tmp_path}/t", ["p"])
     untouched, before = data_files(tmp_path / "t/p=z"), StoredTable.open(spark, f"{tmp_path}/t")
-    matches = governance.erase_from_table(before, requests)
-    assert (matches.rows, matches.matching_rows, matches.matching_subjects) == (6, 3, 1)
+    erasure = governance.erase_from_table(before, requests)
+    assert (erasure.rows_before, erasure.rows_erased, erasure.subjects_erased) == (6, 3, 1)
     after = StoredTable.open(spark, f"{tmp_path}/t")
     assert (rows_of(after.read()), after.tag) == (rows_of(REMAINING), before.tag)
     assert data_files(tmp_path / "t/p=z") == untouched
     assert "a" not in values_on_disk(tmp_path, "machine")
     stored = data_files(tmp_path)
-    assert governance.erase_from_table(after, requests).matching_rows == 0
+    assert governance.erase_from_table(after, requests).rows_erased == 0
     assert data_files(tmp_path) == stored
 
 
@@ -58,7 +74,9 @@ def test_an_untagged_table_is_refused(spark, rows, requests, tmp_path):
     assert rows_of(governance.erase_subjects(rows, requests, "machine")) == rows_of(REMAINING)
 
 
-def test_tables_are_found_by_their_tags_old_copies_included(spark, rows, tagged, requests, tmp_path):
+def test_tables_are_found_by_their_tags_old_copies_included(
+    spark, rows, tagged, requests, tmp_path
+):
     root = tmp_path / "root"
     writers.write_parquet(tagged, f"{root}/deep/down")
     writers.write_parquet(rows, f"{root}/untagged")
@@ -71,7 +89,9 @@ def test_tables_are_found_by_their_tags_old_copies_included(spark, rows, tagged,
     assert rows_of(audit) == [(name, 6, 3, 3, 1) for name in names]
     assert values_on_disk(root / "addresses", "device_id") == {"b", "A", None}
     assert DeviceAddresses(spark, f"{root}/addresses").read().count() == 3
-    assert "a" in values_on_disk(root / "untagged", "machine") & values_on_disk(root / "other", "machine")
+    assert "a" in values_on_disk(root / "untagged", "machine") & values_on_disk(
+        root / "other", "machine"
+    )
 
 
 def test_a_stopped_erasure_continues_without_loss(spark, tagged, requests, tmp_path, monkeypatch):
@@ -93,9 +113,13 @@ def test_a_stopped_erasure_continues_without_loss(spark, tagged, requests, tmp_p
     assert rows_of(report) == [("finished", 6, 3, 3, 1), ("stopped", 6, 3, 3, 1)]
     assert rows_of(spark.read.parquet(f"{root}/stopped")) == rows_of(REMAINING)
     assert data_files(f"{root}/finished") == finished
+    with pytest.raises(ValueError, match="other requests"):
+        governance.erase_everywhere(spark, root, spark.sql("SELECT 'b' AS device_id"), audit)
 
 
-def test_a_table_that_a_stop_left_without_a_folder_is_restored(spark, tagged, tmp_path, monkeypatch):
+def test_a_table_that_a_stop_left_without_a_folder_is_restored(
+    spark, tagged, tmp_path, monkeypatch
+):
     table = StoredTable(spark, f"{tmp_path}/t", tagged.schema, [])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(StoredTable, "_publish", lambda *_: 1 / 0)
@@ -104,10 +128,12 @@ def test_a_table_that_a_stop_left_without_a_folder_is_restored(spark, tagged, tm
     assert rows_of(stored_table.find_tables(spark, str(tmp_path))["t"].read()) == rows_of(ROWS)
 
 
-def test_an_erasure_that_left_rows_is_not_reported_as_done(spark, tagged, requests, tmp_path, monkeypatch):
+def test_an_erasure_that_left_rows_is_not_reported_as_done(
+    spark, tagged, requests, tmp_path, monkeypatch
+):
     writers.write_parquet(tagged, f"{tmp_path}/root/t")
     monkeypatch.setattr(StoredTable, "rewrite", lambda *_: None)
-    with pytest.raises(RuntimeError, match="3 of them of requested devices"):
+    with pytest.raises(RuntimeError, match="3 of them of requested subjects"):
         governance.erase_everywhere(spark, f"{tmp_path}/root", requests, f"{tmp_path}/audit")
 
 
@@ -124,6 +150,11 @@ def test_retention_ends_after_exactly_seven_days(spark, tmp_path):
 def test_outputs_past_their_tagged_expiry_are_listed(spark, requests, tmp_path):
     writers.write_parquet(with_tag(requests, DEVICE_OUTPUT), f"{tmp_path}/expiring/day=1")
     writers.write_parquet(with_tag(requests, DEVICE_DATA), f"{tmp_path}/lasting")
-    soon, later = (governance.expired_outputs(spark, str(tmp_path), utc_now() + timedelta(days)) for days in (6, 8))
+    soon, later = (
+        governance.expired_outputs(spark, str(tmp_path), utc_now() + timedelta(days))
+        for days in (6, 8)
+    )
     assert soon.isEmpty()
-    assert [(row.table_name, row.folder[-5:], row.row_count) for row in later.collect()] == [("expiring", "day=1", 4)]
+    assert [(row.table_name, row.folder, row.row_count) for row in later.collect()] == [
+        ("expiring", "day=1", 4)
+    ]

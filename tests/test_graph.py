@@ -60,7 +60,9 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     passes, contract = [], graph._contract
     monkeypatch.setattr(graph, "_contract", lambda *args: passes.append(1) or contract(*args))
     chain = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
-    assert [len(members) for members in groups_of(graph.connected_components(chain)).values()] == [1001]
+    assert [
+        len(members) for members in groups_of(graph.connected_components(chain)).values()
+    ] == [1001]
     assert len(passes) <= 10
 
 

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that matter only on large tables, and so no result would show."""
+"""Properties of the physical plans that matter on large tables, and that no result would show."""
 
 import re
 
@@ -24,7 +24,8 @@ def operators(df):
 
 def test_the_extract_pushes_its_filters_down_and_prunes_columns(spark, tables):
     plan = plan_of(telemetry.extract_activity(example.trailing_activity(spark, tables)))
-    assert "GreaterThanOrEqual(event_date,2020-01-30), LessThanOrEqual(event_date,2020-02-29)" in plan
+    assert "GreaterThanOrEqual(event_date,2020-01-30)" in plan
+    assert "LessThanOrEqual(event_date,2020-02-29)" in plan
     assert "EqualTo(view_version,6)" in plan
     assert "app_name" not in plan
 
@@ -37,13 +38,17 @@ def test_the_monthly_extract_pushes_its_filters_through_the_conversion(spark, ta
 
 
 def test_the_consolidation_cuts_each_device_before_its_second_shuffle(spark, tables):
-    steps = operators(telemetry.recent_device_networks(load_table(spark, tables, "device_activity")))
+    steps = operators(
+        telemetry.recent_device_networks(load_table(spark, tables, "device_activity"))
+    )
     shuffles_and_cuts = [step for step in steps if step in ("Exchange", "WindowGroupLimit")]
     assert shuffles_and_cuts == ["Exchange", "WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
 def test_a_line_is_matched_and_split_once(spark, tables):
-    plan = plan_of(well_formed_rows(load_table(spark, tables, "census_lines"), CENSUS_PEOPLE).dropna())
+    plan = plan_of(
+        well_formed_rows(load_table(spark, tables, "census_lines"), CENSUS_PEOPLE).dropna()
+    )
     usual, general = re.findall(r"RLIKE\(line#\d+, (\S+)", plan)
     assert usual != general
     assert plan.count("split(") == 1

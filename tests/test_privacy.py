@@ -1,6 +1,6 @@
 """Private counts have the right rows and the right noise, and are drawn only once.
 
-The jobs draw fresh noise, so the bounds are wide enough to fail by chance less than once in a million.
+The jobs draw fresh noise, so the bounds are wide enough that they all but never fail by chance.
 """
 
 import math
@@ -77,13 +77,16 @@ def test_noise_is_fresh_for_each_release_but_the_same_on_each_attempt(counts):
 
     release = draw(counts, None)
     assert rows_of(release) == rows_of(release) != rows_of(draw(counts, None))
-    assert rows_of(draw(counts, 1)) == rows_of(draw(counts.repartition(3), 1)) != rows_of(draw(counts, 2))
+    seeded = rows_of(draw(counts, 1))
+    assert rows_of(draw(counts.repartition(3), 1)) == seeded != rows_of(draw(counts, 2))
 
 
 def test_groups_that_look_alike_get_different_noise(spark):
     keys = [(None, "1"), ("1", None), ("", "1"), ("1", ""), ("null", "1"), (None, None)]
     groups = spark.createDataFrame(keys, "a string, b string").withColumn("cnt", F.lit(0))
-    assert len({row.priv_cnt for row in privacy.add_noise(groups, ["a", "b"]).collect()}) == len(keys)
+    assert len(
+        {row.priv_cnt for row in privacy.add_noise(groups, ["a", "b"]).collect()}
+    ) == len(keys)
 
 
 def test_the_secret_is_not_in_the_plan(counts):
@@ -140,7 +143,9 @@ def test_exact_and_noisy_counts_side_by_side(spark, data_dir, query, people):
 
 
 def test_contributions_are_sampled_evenly(spark, data_dir):
-    pairs = "SELECT device_id, app_name, count(*) FROM device_activity WHERE device_id NOTNULL GROUP BY ALL"
+    pairs = """
+    SELECT device_id, app_name, count(*) FROM device_activity
+    WHERE device_id NOTNULL GROUP BY ALL"""
     apps, kept = defaultdict(Counter), defaultdict(list)
     for device, app, events in rows_of(run_sql(data_dir, pairs)):
         apps[device][app] = events
@@ -161,7 +166,8 @@ def test_comparisons_share_one_draw(spark, data_dir):
     WITH cells AS ({census_sql.CELL_COUNTS}), views AS (
         SELECT 'total' AS comparison, cnt FROM cells
         UNION ALL BY NAME SELECT 'married' AS comparison, married, cnt FROM cells
-        UNION ALL BY NAME SELECT 'sex_flags' AS comparison, sex, flag_a, flag_b, flag_c, cnt FROM cells
+        UNION ALL BY NAME
+            SELECT 'sex_flags' AS comparison, sex, flag_a, flag_b, flag_c, cnt FROM cells
         UNION ALL BY NAME SELECT 'singletons' AS comparison, cnt FROM cells WHERE cnt = 1)
     SELECT * EXCLUDE (cnt), count(*), sum(cnt)::BIGINT FROM views GROUP BY ALL"""
     rows = queries.dp_compare(spark, data_dir).collect()
@@ -192,8 +198,12 @@ def test_the_census_release_counts_each_person_once(spark, data_dir):
     FROM (SELECT *, count(*) OVER (PARTITION BY person_id) AS homes
           FROM (SELECT DISTINCT area, sex, married, person_id FROM ({census_sql.COMPLETE_ROWS})))
     GROUP BY ALL"""
-    true, noisy = by_key(run_sql(data_dir, bounds)), by_key(queries.dp_census_release(spark, data_dir))
-    assert all(max(12, true[key][0] - 25) <= count <= true[key][1] + 25 for key, count in noisy.items())
+    true, noisy = by_key(run_sql(data_dir, bounds)), by_key(
+        queries.dp_census_release(spark, data_dir)
+    )
+    assert all(
+        max(12, true[key][0] - 25) <= count <= true[key][1] + 25 for key, count in noisy.items()
+    )
     assert all(key in noisy for key, (low, _) in true.items() if low >= 37)
 
 
@@ -238,7 +248,9 @@ def test_a_month_spends_its_budget_once(spark, data_dirs, tmp_path):
     assert first.items() < second.items()
     assert by_key(releases.release_monthly_usage(extract, path, "2020-03-01")) == second
     ledger = ReleaseStore(spark, path).ledger()
-    assert rows_of(ledger.select("period", "epsilon")) == sorted({(month, 1.0) for month, _ in second})
+    assert rows_of(ledger.select("period", "epsilon")) == sorted(
+        {(month, 1.0) for month, _ in second}
+    )
     with pytest.raises(ValueError, match="already been spent"):
         ReleaseStore(spark, path).publish(extract, ["2020-02"], 1.0)
 
@@ -251,7 +263,9 @@ def test_stored_reports_and_releases_are_tagged_and_never_redrawn(spark, data_di
         lambda: releases.release_census(people, f"{tmp_path}/release"),
     ):
         assert rows_of(job()) == rows_of(job())
-    stored = {name.split("/")[0]: table for name, table in find_tables(spark, str(tmp_path)).items()}
+    stored = {
+        name.split("/")[0]: table for name, table in find_tables(spark, str(tmp_path)).items()
+    }
     assert (stored["report"].tag, stored["release"].tag) == (AUDIT_ONLY, PRIVATE_RELEASE)
     assert stored["release"].schema.names == ["area", "sex", "married", "priv_cnt"]
     with pytest.raises(ValueError, match="epsilon"):

@@ -58,7 +58,9 @@ def plain_fit(table, features=FEATURES):
 def plain_metrics(table, terms, features=FEATURES):
     mse = float(np.mean((table.target - design(table, features) @ terms) ** 2))
     mse = mse if mse >= 1e-12 else 0.0
-    return mse, float(mse == 0) if table.target.nunique() == 1 else 1 - mse / float(np.var(table.target))
+    if table.target.nunique() == 1:
+        return mse, float(mse == 0)
+    return mse, 1 - mse / float(np.var(table.target))
 
 
 def plain_terms(table, features=FEATURES):
@@ -109,7 +111,9 @@ def test_cross_validation(spark, data_dir):
     rows, expected = finite(training_rows(data_dir)), []
     for fold, held_out in rows.groupby(rows.row_id % 5):
         others = rows.drop(held_out.index)
-        expected.append((fold, len(others), len(held_out), *plain_metrics(held_out, plain_fit(others))))
+        expected.append(
+            (fold, len(others), len(held_out), *plain_metrics(held_out, plain_fit(others)))
+        )
     assert_same_rows(models.cross_validate_linear(spark, data_dir), expected, TOLERANCE)
 
 
@@ -124,23 +128,28 @@ def test_held_out_rows_are_predicted_from_the_others(spark, data_dir):
 
 
 def test_the_training_report_adds_up(spark, data_dir):
-    lines, reports = finite(training_lines(data_dir)), models.train_and_evaluate(spark, data_dir).collect()
+    lines = finite(training_lines(data_dir))
+    reports = models.train_and_evaluate(spark, data_dir).collect()
     assert len(reports) == (len(lines) > 1)
     for report in reports:
         assert (report.n_train, report.n_train + report.n_test) == (len(lines) * 3 // 4, len(lines))
         mse, _ = plain_metrics(lines, [report.intercept, *report.coefficients])
         total = report.n_train * report.train_mse + report.n_test * report.mse
         assert total == pytest.approx(len(lines) * mse, rel=TOLERANCE)
-        assert report.n_train * report.train_mse <= len(lines) * plain_metrics(lines, plain_fit(lines))[0]
+        least, _ = plain_metrics(lines, plain_fit(lines))
+        assert report.n_train * report.train_mse <= len(lines) * least
 
 
 def test_device_score_model(spark, data_dir):
-    expected = plain_terms(device_examples(data_dir, "device_id").dropna(subset="target"), DEVICE_FLAGS)
+    expected = plain_terms(
+        device_examples(data_dir, "device_id").dropna(subset="target"), DEVICE_FLAGS
+    )
     assert_same_rows(models.fit_device_score_model(spark, data_dir), expected, TOLERANCE)
 
 
 def test_a_model_per_account(spark, data_dir):
-    accounts = device_examples(data_dir, "account_id, device_id").dropna(subset="target").groupby("account_id")
+    scored = device_examples(data_dir, "account_id, device_id").dropna(subset="target")
+    accounts = scored.groupby("account_id")
     fits = sorted(models.fit_linear_per_account(spark, data_dir).collect())
     for fit, (account, examples) in zip(fits, accounts, strict=True):
         best = plain_metrics(examples, plain_fit(examples, DEVICE_FLAGS), DEVICE_FLAGS)
@@ -152,7 +161,9 @@ def test_a_model_per_account(spark, data_dir):
 
 def test_account_constants_equal_one_indicator_per_account(spark, data_dir):
     examples = device_examples(data_dir, "account_id, device_id").dropna(subset="target")
-    x = np.column_stack([pd.get_dummies(examples.account_id, dtype=float), examples[list(DEVICE_FLAGS)]])
+    x = np.column_stack(
+        [pd.get_dummies(examples.account_id, dtype=float), examples[list(DEVICE_FLAGS)]]
+    )
     fitted = x @ np.linalg.lstsq(x, examples.target)[0]
     expected = zip(examples.account_id, examples.device_id, examples.target, fitted.tolist())
     assert_same_rows(models.fit_linear_wide(spark, data_dir), expected, TOLERANCE)
@@ -160,9 +171,13 @@ def test_account_constants_equal_one_indicator_per_account(spark, data_dir):
 
 def test_flag_probabilities_minimize_the_penalized_loss(spark, data_dir):
     examples = device_examples(data_dir, "device_id")
-    found = {row.device_id: row for row in models.classify_flagged_devices(spark, data_dir).collect()}
+    found = {
+        row.device_id: row for row in models.classify_flagged_devices(spark, data_dir).collect()
+    }
     labels = [None if math.isnan(label) else bool(label) for label in examples.label]
-    assert {device: row.label for device, row in found.items()} == dict(zip(examples.device_id, labels))
+    assert {device: row.label for device, row in found.items()} == dict(
+        zip(examples.device_id, labels)
+    )
     chance = np.array([found[device].probability for device in examples.device_id])
     x, odds = design(examples, DEVICE_FLAGS), np.log(chance / (1 - chance))
     weights = np.linalg.lstsq(x, odds)[0]
@@ -173,15 +188,21 @@ def test_flag_probabilities_minimize_the_penalized_loss(spark, data_dir):
 
 def test_fits_agree_with_mllib(spark, data_dirs):
     def for_mllib(table, label):
-        return regression.features_and_label(table, label).withColumn("features", array_to_vector("features"))
+        return regression.features_and_label(table, label).withColumn(
+            "features", array_to_vector("features")
+        )
 
     rows = load_table(spark, data_dirs["sample"], "training_rows").drop("row_id")
-    flags = load_table(spark, data_dirs["sample"], "monthly_snapshots").select(*DEVICE_FLAGS).dropna()
+    snapshots = load_table(spark, data_dirs["sample"], "monthly_snapshots")
+    flags = snapshots.select(*DEVICE_FLAGS).dropna()
     numeric = flags.select(*(F.col(flag).cast("int") for flag in DEVICE_FLAGS))
     logistic = LogisticRegression(regParam=1 / flags.count(), standardization=False, tol=1e-12)
     pairs = [
         (regression.fit_linear(rows, FEATURES), LinearRegression().fit(for_mllib(rows, "target"))),
-        (flag_models.fit_logistic(flags, DEVICE_FLAGS[1:], "is_active"), logistic.fit(for_mllib(numeric, "is_active"))),
+        (
+            flag_models.fit_logistic(flags, DEVICE_FLAGS[1:], "is_active"),
+            logistic.fit(for_mllib(numeric, "is_active")),
+        ),
     ]
     for ours, theirs in pairs:
         expected = pytest.approx([theirs.intercept, *theirs.coefficients], rel=1e-6, abs=1e-5)
@@ -215,12 +236,14 @@ def test_the_split_is_exact_and_unrelated_to_the_ids(spark, data_dir):
     assert [row_id for row_id, _ in rows] == sorted(training_rows(data_dir).row_id)
     assert sum(split == "train" for _, split in rows) == len(rows) * 4 // 5
     for some in (rows[: len(rows) // 2], rows[::5]):
-        assert abs(sum(split == "train" for _, split in some) - 0.8 * len(some)) <= 1 + 3 * len(some) ** 0.5
+        trained = sum(split == "train" for _, split in some)
+        assert abs(trained - 0.8 * len(some)) <= 1 + 3 * len(some) ** 0.5
 
 
 @pytest.mark.parametrize(("n", "fraction", "train"), [(1, 0.8, 0), (10, 0.75, 7), (100, 0.29, 29)])
 def test_split_sizes(spark, n, fraction, train):
-    assert splitting.split_train_test(spark.range(n), "id", fraction).where("split = 'train'").count() == train
+    split = splitting.split_train_test(spark.range(n), "id", fraction)
+    assert split.where("split = 'train'").count() == train
 
 
 def test_a_seed_fixes_the_split_under_any_layout(spark, monkeypatch):
@@ -249,10 +272,14 @@ def csv_file(tmp_path):
 
 def test_training_from_files_registers_a_model_that_scores(spark, csv_file, tmp_path, caplog):
     caplog.set_level("INFO", "fleetglass")
-    first, second = (training.train_and_evaluate(spark, csv_file, f"{tmp_path}/out", seed=3).first() for _ in "12")
+    first, second = (
+        training.train_and_evaluate(spark, csv_file, f"{tmp_path}/out", seed=3).first()
+        for _ in "12"
+    )
     assert first == second
     assert (first.n_train, first.n_test) == (80, 20)
-    assert [first.intercept, *first.coefficients, first.r2] == pytest.approx([1, 2, -1, 1], abs=0.05)
+    terms_and_r2 = [first.intercept, *first.coefficients, first.r2]
+    assert terms_and_r2 == pytest.approx([1, 2, -1, 1], abs=0.05)
     assert "1 malformed, 1 incomplete" in caplog.text
 
     registered = RegisteredModel(spark, f"{tmp_path}/out/models", "linear")

@@ -1,4 +1,4 @@
-"""Results don't change when tasks fail halfway and see their rows in another order the next time."""
+"""Results don't change when tasks fail halfway and then see their rows in another order."""
 
 import pyarrow as pa
 import pytest

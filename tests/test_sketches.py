@@ -28,8 +28,10 @@ def assert_distinct_counts(estimated, exact):
 
 
 def test_devices_per_subnet(spark, data_dir):
-    exact = f"SELECT ip_anchor, count(*), count(DISTINCT device_id) FROM {SUBNET_EVENTS} GROUP BY ALL"
-    assert_distinct_counts(devices.approx_devices_per_subnet(spark, data_dir), run_sql(data_dir, exact))
+    exact = f"SELECT ip_anchor, count(*), count(DISTINCT device_id) FROM {SUBNET_EVENTS} GROUP BY 1"
+    assert_distinct_counts(
+        devices.approx_devices_per_subnet(spark, data_dir), run_sql(data_dir, exact)
+    )
 
 
 def test_trailing_devices_and_addresses(spark, data_dir):
@@ -43,10 +45,14 @@ def test_trailing_devices_and_addresses(spark, data_dir):
 
 
 def test_a_new_summary_of_a_day_supersedes_the_old_one(spark, data_dirs, tmp_path):
-    day = load_table(spark, data_dirs["sample"], "device_activity").where("event_date = '2020-02-29'")
+    day = load_table(spark, data_dirs["sample"], "device_activity").where(
+        "event_date = '2020-02-29'"
+    )
     networks.store_daily_summaries(day.where("received_at < '2020-02-29 12:00'"), str(tmp_path))
     networks.store_daily_summaries(day, str(tmp_path))
-    windows = networks.trailing_active_devices(spark, str(tmp_path), date(2020, 3, 1), date(2020, 3, 1))
+    windows = networks.trailing_active_devices(
+        spark, str(tmp_path), date(2020, 3, 1), date(2020, 3, 1)
+    )
     assert windows.first().cnt == day.where("view_version = 6").count()
 
 
@@ -56,17 +62,21 @@ def test_empty_text_is_a_distinct_value_and_null_is_not(spark):
 
 
 def test_score_percentiles(spark, data_dir):
-    joined = "SELECT score FROM device_map JOIN device_scores USING (device_id) WHERE isfinite(score)"
+    joined = "FROM device_map JOIN device_scores USING (device_id) WHERE isfinite(score)"
     scores = sorted(run_sql(data_dir, joined)["score"].to_pylist())
     rows = rows_of(devices.approx_score_percentiles(spark, data_dir))
-    assert [(pct, n) for pct, _, n in rows] == [(pct, len(scores)) for pct in range(1, 100) if scores]
+    assert [(pct, n) for pct, _, n in rows] == [
+        (pct, len(scores)) for pct in range(1, 100) if scores
+    ]
     assert [row[1] for row in rows] == sorted(row[1] for row in rows)
     for pct, score, _ in rows:
         assert_near_percentile(score, scores, pct)
 
 
 def test_huge_weights_are_not_expanded(spark):
-    weighted = spark.range(1, 50001).select(F.col("id").cast("double"), (F.col("id") * 10**6).alias("w"))
+    weighted = spark.range(1, 50001).select(
+        F.col("id").cast("double"), (F.col("id") * 10**6).alias("w")
+    )
     for pct, value, n in sketches.weighted_percentiles(weighted, "id", "w").collect():
         assert n == 50000 * 50001 // 2 * 10**6
         assert (value / 50000) ** 2 == pytest.approx(pct / 100, abs=0.001)
@@ -84,7 +94,9 @@ def test_arrival_delays(spark, data_dir):
 
 
 def test_heavy_keys(spark, data_dir):
-    values = "SELECT name, value, count(*) FROM (UNPIVOT device_activity ON device_id, client_ip) GROUP BY ALL"
+    values = """
+    SELECT name, value, count(*) FROM (UNPIVOT device_activity ON device_id, client_ip)
+    GROUP BY ALL"""
     true = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, values))}
     n = load_table(spark, data_dir, "device_activity").count()
     found = {row[:2]: row[2] for row in rows_of(quality.approx_heavy_keys(spark, data_dir))}
@@ -96,6 +108,8 @@ def test_heavy_keys(spark, data_dir):
 def test_heavy_values_among_more_values_than_a_sketch_tracks(spark):
     place = F.col("id") % 1000
     value = F.when(place < 2, "heavy").when((place == 2) & (F.col("id") > 2), "light")
-    rows = spark.range(0, 600000, 1, 3).select(value.otherwise(F.col("id").cast("string")).alias("v"))
+    rows = spark.range(0, 600000, 1, 3).select(
+        value.otherwise(F.col("id").cast("string")).alias("v")
+    )
     ((_, found, count),) = sketches.heavy_values(rows, ["v"], share=0.002).collect()
     assert (found, count) == ("heavy", pytest.approx(1200, abs=300))

@@ -78,6 +78,8 @@ def test_top_n_per_key_equals_a_window(spark, n):
 
 def test_ties_go_to_the_smaller_address_and_nulls_come_last(spark):
     addresses = [None, *(f"10.0.0.{host}" for host in range(11))]
-    table = spark.createDataFrame([("d", ip, 1) for ip in addresses], "id string, ip string, time int")
+    table = spark.createDataFrame(
+        [("d", ip, 1) for ip in addresses], "id string, ip string, time int"
+    )
     kept = ranking.latest_n_per_key(table, ["id"], "time", ["ip"]).orderBy("rn").collect()
     assert [row.ip for row in kept] == sorted(addresses[1:])[:10]

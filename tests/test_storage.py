@@ -33,7 +33,9 @@ def test_only_the_wanted_folders_are_read(spark, activity, tmp_path):
     writers.write_partitioned(activity, str(tmp_path), ["event_date"])
     # A made-up damaged file, just outside the window.
     (tmp_path / "event_date=2020-03-01" / "part-damaged.parquet").write_text("not Parquet")
-    days = readers.scan_trailing_days(spark, str(tmp_path), DEVICE_ACTIVITY, "event_date", "2020-03-01")
+    days = readers.scan_trailing_days(
+        spark, str(tmp_path), DEVICE_ACTIVITY, "event_date", "2020-03-01"
+    )
     assert len({Path(file).parent for file in days.inputFiles()}) == 31
     assert_same_rows(days, activity.where("event_date BETWEEN '2020-01-30' AND '2020-02-29'"))
     yesterday = readers.scan_previous_day(spark, str(tmp_path), DEVICE_ACTIVITY, "event_date")
@@ -53,15 +55,21 @@ def test_drifting_snapshots_are_conformed(spark, tmp_path):
     table = readers.scan_conformed(spark, str(tmp_path), schema, "day")
     assert table.dtypes == [("day", "date"), ("id", "bigint"), ("flag", "boolean")]
     assert [row[1:] for row in rows_of(table)] == [(1, None), (2, True), (None, False), (4, None)]
-    window = readers.scan_month_lookback(spark, str(tmp_path), schema, "day", "2020-04-15", months=2)
+    window = readers.scan_month_lookback(
+        spark, str(tmp_path), schema, "day", "2020-04-15", months=2
+    )
     assert [row[0] for row in rows_of(window)] == [date(2020, 2, 29), date(2020, 3, 31)]
 
 
 def test_a_view_without_data_has_its_columns(spark, tmp_path):
     def view(path, mode):
-        return readers.scan_versioned_view(spark, path, columns(a=STRING), "V1", mode, "2020-02-01", "2020-02-29")
+        return readers.scan_versioned_view(
+            spark, path, columns(a=STRING), "V1", mode, "2020-02-01", "2020-02-29"
+        )
 
-    assert (view(str(tmp_path), "PROD").count(), view(str(tmp_path), "ppe").columns) == (0, ["a", "snapshot_date"])
+    assert (view(str(tmp_path), "PROD").count(), view(str(tmp_path), "ppe").columns) == (
+        0, ["a", "snapshot_date"]
+    )
     with pytest.raises(FileNotFoundError):
         view(f"{tmp_path}/mistyped", "prod")
 
@@ -77,7 +85,9 @@ def test_range_clustered_files_are_in_order_and_even(activity, tmp_path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_hash_clustering_splits_only_hot_keys(spark, tmp_path):
-    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 'hot', concat('d', id % 200)) AS device_id", "id")
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 'hot', concat('d', id % 200)) AS device_id", "id"
+    )
     assert_same_rows(writers.write_hash_clustered(rows, str(tmp_path), ["device_id"]), rows)
     stored = devices_per_file(tmp_path)
     homes = [device for devices in stored for _, device in set(devices)]
@@ -93,15 +103,16 @@ def test_a_bucketed_table_is_grouped_without_a_shuffle(spark, tmp_path):
 
 
 def test_partition_files_are_sorted(activity, tmp_path):
-    rows = activity.withColumn("batch", F.lit(0))
-    writers.overwrite_partitions(rows, str(tmp_path), ["view_version", "batch"], ["device_id"])
+    writers.write_partitioned(activity, str(tmp_path), ["view_version"], ["device_id"])
     assert all(devices == sorted(devices) for devices in devices_per_file(tmp_path))
 
 
 def test_named_partitions_are_replaced_even_by_nothing(spark, tmp_path):
     writers.write_partitioned(spark.range(6).selectExpr("id", "id % 3 AS p"), str(tmp_path), ["p"])
     untouched = data_files(tmp_path / "p=2")
-    writers.replace_partitions(spark.sql("SELECT 9L AS id, 0 AS p"), str(tmp_path), ["p"], ["p=0", "p=1"])
+    writers.replace_partitions(
+        spark.sql("SELECT 9L AS id, 0 AS p"), str(tmp_path), ["p"], ["p=0", "p=1"]
+    )
     assert rows_of(spark.read.parquet(str(tmp_path))) == [(2, 2), (5, 2), (9, 0)]
     assert data_files(tmp_path / "p=2") == untouched
 
@@ -114,7 +125,9 @@ def test_a_folder_that_is_not_an_output_is_not_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize("wrong", [{"run_mode": "staging"}, {"run_mode": "prod", "version": "../V1"}])
+@pytest.mark.parametrize(
+    "wrong", [{"run_mode": "staging"}, {"run_mode": "prod", "version": "../V1"}]
+)
 def test_a_store_checks_its_mode_and_version(wrong):
     with pytest.raises(ValueError):
         RunStore("root", **wrong)
@@ -126,7 +139,8 @@ def test_tags_are_stored_replaced_and_follow_renames(spark, activity, tmp_path):
     assert tag_of(spark.read.parquet(f"{tmp_path}/empty").schema) == DEVICE_OUTPUT
     assert tag_of(tagged.withColumnRenamed("device_id", "machine").schema).subject == "machine"
     released = with_tag(tagged.select("event_date", "device_id"), PRIVATE_RELEASE)
-    assert (tag_of(released.schema), tag_of(released.drop("event_date").schema)) == (PRIVATE_RELEASE, None)
+    assert tag_of(released.schema) == PRIVATE_RELEASE
+    assert tag_of(released.drop("event_date").schema) is None
 
 
 def totals(rows):
@@ -161,7 +175,9 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch)
 def test_only_a_single_machine_may_do_without_a_shared_folder(tmp_path, monkeypatch):
     def session(master):
         chosen = [None]
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        )
         return SimpleNamespace(sparkContext=context, conf={})
 
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))

@@ -40,7 +40,9 @@ def in_order(spark, tables):
 
 @pytest.fixture
 def shuffled(spark, tables):
-    return split_evenly(load_table(spark, tables, "device_activity"), ["received_at", "app_name"], 3)
+    return split_evenly(
+        load_table(spark, tables, "device_activity"), ["received_at", "app_name"], 3
+    )
 
 
 @pytest.fixture
@@ -97,7 +99,9 @@ def test_the_extract_stores_each_row_once(spark, tables, shuffled, replay_with_a
     replay_with_a_stop(lambda stream: job().start(stream), shuffled)
     assert_matches_sql(job().read(), tables, streams_sql.EXTRACTS_OF_ALL_DAYS)
     (stored,) = find_tables(spark, str(tmp_path)).values()
-    assert (stored.tag, stored.partition_by[:3]) == (DEVICE_DATA, ["version", "run_mode", "event_date"])
+    assert (stored.tag, stored.partition_by[:3]) == (
+        DEVICE_DATA, ["version", "run_mode", "event_date"]
+    )
 
 
 def test_recent_networks_keep_full_counts(spark, tables, shuffled, replay_with_a_stop, tmp_path):
@@ -123,23 +127,37 @@ def test_every_row_is_timely_or_set_aside(spark, tables, in_order, replay_with_a
 
 def test_sightings_count_each_row_once(spark, tables, shuffled, replay_with_a_stop, tmp_path):
     def job():
-        return activity.FlaggedSightings(spark, str(tmp_path), load_table(spark, tables, "device_scores"))
+        return activity.FlaggedSightings(
+            spark, str(tmp_path), load_table(spark, tables, "device_scores")
+        )
 
     replay_with_a_stop(lambda stream: job().start(stream), shuffled)
     assert_matches_sql(job().read(), tables, streams_sql.FLAGGED_SIGHTINGS)
 
 
-def test_requests_erase_earlier_rows_and_bar_later_ones(spark, tables, shuffled, replay_with_a_stop, tmp_path):
+def test_requests_erase_earlier_rows_and_bar_later_ones(
+    spark, tables, shuffled, replay_with_a_stop, tmp_path
+):
     requests = load_table(spark, tables, "erasure_requests")
     in_the_middle = [requests.limit(0), requests, requests.limit(0)]
-    replay_with_a_stop(lambda *streams: ErasingStore(spark, str(tmp_path)).start(*streams), shuffled, in_the_middle)
+    replay_with_a_stop(
+        lambda *streams: ErasingStore(spark, str(tmp_path)).start(*streams), shuffled, in_the_middle
+    )
     on_disk = spark.read.parquet(f"{tmp_path}/activity")
-    assert_matches_sql(count_and_last_seen(on_disk, ["device_id"], "client_time"), tables, streams_sql.DEVICES_AFTER_ERASURE)
+    assert_matches_sql(
+        count_and_last_seen(on_disk, ["device_id"], "client_time"),
+        tables,
+        streams_sql.DEVICES_AFTER_ERASURE,
+    )
 
 
-def test_daily_counts_are_exact_but_for_the_noise(spark, tables, in_order, replay_with_a_stop, tmp_path):
+def test_daily_counts_are_exact_but_for_the_noise(
+    spark, tables, in_order, replay_with_a_stop, tmp_path
+):
     def job():
-        return DailyPrivateCounts(spark, str(tmp_path), date(2020, 1, 1), date(2020, 6, 1), epsilon=1e9)
+        return DailyPrivateCounts(
+            spark, str(tmp_path), date(2020, 1, 1), date(2020, 6, 1), epsilon=1e9
+        )
 
     replay_with_a_stop(lambda stream: job().start(stream), in_order)
     job().finish()
@@ -152,7 +170,9 @@ def test_daily_counts_are_exact_but_for_the_noise(spark, tables, in_order, repla
 
 def test_a_day_is_published_when_it_closes_and_never_again(spark, deliver, tmp_path):
     def job():
-        return DailyPrivateCounts(spark, str(tmp_path), date(2020, 3, 1), date(2020, 3, 9), epsilon=1e-6)
+        return DailyPrivateCounts(
+            spark, str(tmp_path), date(2020, 3, 1), date(2020, 3, 9), epsilon=1e-6
+        )
 
     def received(time):
         return small_table(spark, [("d", None, None, None, time, 6, time.date())], DEVICE_ACTIVITY)
@@ -170,11 +190,18 @@ def test_a_day_is_published_when_it_closes_and_never_again(spark, deliver, tmp_p
 
 def test_a_refit_weighs_each_line_once(spark, tables, replay_with_a_stop, tmp_path):
     def start(stream):
-        return start_refit(stream, TRAINING_EXAMPLES, RegisteredModel(spark, str(tmp_path), "m"), f"{tmp_path}/checkpoint")
+        return start_refit(
+            stream,
+            TRAINING_EXAMPLES,
+            RegisteredModel(spark, str(tmp_path), "m"),
+            f"{tmp_path}/checkpoint",
+        )
 
     lines = load_table(spark, tables, "training_lines")
     replay_with_a_stop(start, split_evenly(lines, ["line_no"], 3))
-    saved, whole = RegisteredModel(spark, str(tmp_path), "m"), regression.fit_linear(well_formed_rows(lines, TRAINING_EXAMPLES), FEATURES)
+    saved, whole = RegisteredModel(spark, str(tmp_path), "m"), regression.fit_linear(
+        well_formed_rows(lines, TRAINING_EXAMPLES), FEATURES
+    )
     assert (saved.latest_version, saved.load().n) == (3, whole.n)
     assert saved.load().coefficients == pytest.approx(whole.coefficients)
     with pytest.raises(ValueError, match="not saved by the job"):
@@ -189,7 +216,8 @@ def test_text_files_are_scored_as_they_arrive(spark, tmp_path):
     # Made-up lines, two of which cannot be scored.
     for name, text in {"a.csv": "x,target\n1,\n,5\n", "b.csv": "x,target\n2,7\n3,?\n"}.items():
         (tmp_path / "inbox" / name).write_text(text)
-        for query in job.start(read_arriving_lines(spark, f"{tmp_path}/inbox"), interval="1 second"):
+        lines = read_arriving_lines(spark, f"{tmp_path}/inbox")
+        for query in job.start(lines, interval="1 second"):
             query.processAllAvailable()
             query.stop()
     assert rows_of(job.read()) == [("a.csv", 3), ("b.csv", 5)]

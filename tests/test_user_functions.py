@@ -14,7 +14,9 @@ def test_scalar_functions_see_several_columns_and_nulls(spark):
     rows = spark.createDataFrame([(1, 2**60 + 1), (None, 3), (2, None)], "a int, b bigint")
     plain = apply_scalar_udf(rows.coalesce(1), ["a", "b"], lambda a, b: f"{a}/{b}", "string", "c")
     assert rows_of(plain.select("c")) == [(f"1/{2**60 + 1}",), ("2/None",), ("None/3",)]
-    batched = apply_scalar_udf(rows, ["a"], lambda a: a.fillna(0) * 2, "double", "c", vectorized=True)
+    batched = apply_scalar_udf(
+        rows, ["a"], lambda a: a.fillna(0) * 2, "double", "c", vectorized=True
+    )
     assert rows_of(batched.select("c")) == [(0,), (2,), (4,)]
 
 
@@ -28,7 +30,11 @@ def test_a_table_function_sees_only_declared_columns_widened(spark):
 
 
 @pytest.mark.parametrize(
-    ("row", "error"), [("1 AS other", ValueError), ("'1' AS id", TypeError), ("1D AS id", TypeError)]
+    ("row", "error"), [
+        ("1 AS other", ValueError),
+        ("'1' AS id", TypeError),
+        ("1D AS id", TypeError),
+    ]
 )
 def test_unfit_inputs_are_refused_before_the_function_runs(spark, row, error):
     with pytest.raises(error, match="input 1"):

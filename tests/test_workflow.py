@@ -24,7 +24,9 @@ MARCH, APRIL = date(2020, 3, 1), date(2020, 4, 1)
 
 @pytest.fixture
 def flow(spark, data_dirs, tmp_path):
-    sources = (table_path(data_dirs["awkward"], name) for name in ("device_activity", "monthly_snapshots"))
+    sources = (
+        table_path(data_dirs["awkward"], name) for name in ("device_activity", "monthly_snapshots")
+    )
     return workflow.TelemetryWorkflow(spark, *sources, RunStore(str(tmp_path), "prod"))
 
 
@@ -55,17 +57,23 @@ def test_a_run_stores_three_sorted_tagged_outputs_once(spark, flow, tmp_path):
     for file in stored:
         devices = pq.ParquetFile(file).read()["device_id"].drop_null().to_pylist()
         assert devices == sorted(devices)
-    assert [table.tag for table in find_tables(spark, str(tmp_path)).values()] == [DEVICE_OUTPUT] * 3
+    tables = find_tables(spark, str(tmp_path))
+    assert [table.tag for table in tables.values()] == [DEVICE_OUTPUT] * 3
     assert flow.run(MARCH) == {}
     assert data_files(tmp_path) == stored
 
 
 def test_a_rerun_replaces_only_its_own_output_even_by_nothing(spark, flow, data_dirs):
     others = [RunStore(flow.store.root, "TEST"), RunStore(flow.store.root, "Prod", "V2")]
-    kept = [telemetry.run_activity_extract(spark, flow.activity_source, store, MARCH) for store in others]
+    kept = [
+        telemetry.run_activity_extract(spark, flow.activity_source, store, MARCH)
+        for store in others
+    ]
     kept.append(telemetry.run_activity_extract(spark, flow.activity_source, flow.store, APRIL))
     before = list(map(rows_of, kept))
-    assert not telemetry.run_activity_extract(spark, flow.activity_source, flow.store, MARCH).isEmpty()
+    assert not telemetry.run_activity_extract(
+        spark, flow.activity_source, flow.store, MARCH
+    ).isEmpty()
     nothing = table_path(data_dirs["empty"], "device_activity")
     assert telemetry.run_activity_extract(spark, nothing, flow.store, MARCH).isEmpty()
     assert telemetry.run_consolidation(spark, flow.store, MARCH).isEmpty()
@@ -85,7 +93,11 @@ def test_a_failed_job_is_retried_three_times(flow, monkeypatch):
     fail_at_first(monkeypatch, "run_consolidation", times=3)
     flow.run(MARCH)
     failures = [("consolidate", attempt, "failed") for attempt in (1, 2, 3)]
-    assert attempts(flow) == [("extract", 1, "succeeded"), *failures, ("consolidate", 4, "succeeded")]
+    assert attempts(flow) == [
+        ("extract", 1, "succeeded"),
+        *failures,
+        ("consolidate", 4, "succeeded"),
+    ]
 
 
 def test_nothing_follows_a_failed_extract_until_it_is_resumed(spark, flow, monkeypatch, tmp_path):
@@ -95,7 +107,9 @@ def test_nothing_follows_a_failed_extract_until_it_is_resumed(spark, flow, monke
     assert attempts(flow) == [("extract", attempt, "failed") for attempt in (1, 2, 3, 4)]
     assert not (tmp_path / NETWORKS).exists()
     # A made-up leftover of a write that was cut short.
-    Path(flow.store.folder(ACTIVITY, event_date="2020-02-29"), "part-cut.parquet").write_text("PAR1")
+    Path(
+        flow.store.folder(ACTIVITY, event_date="2020-02-29"), "part-cut.parquet"
+    ).write_text("PAR1")
     summary = workflow.summarize_outputs(spark, flow.resume(MARCH, APRIL)).collect()
     assert len(summary) == 6
     assert all(row.row_count >= row.device_count > 0 for row in summary)
@@ -111,7 +125,9 @@ def test_jobs_that_finished_elsewhere_are_left_alone(spark, flow, tmp_path):
         (MARCH, "month", "consolidate", "V1", "Prod", 1, "running", None),
     ]
     sources = flow.activity_source, flow.snapshot_source
-    informed = workflow.TelemetryWorkflow(spark, *sources, flow.store, small_table(spark, history, RUN_TRACKER))
+    informed = workflow.TelemetryWorkflow(
+        spark, *sources, flow.store, small_table(spark, history, RUN_TRACKER)
+    )
     assert list(informed.resume(MARCH, "2020-03-31")) == [(MARCH, NETWORKS)]
     assert data_files(tmp_path / ACTIVITY) == stored
 
@@ -126,7 +142,12 @@ def test_backfilled_days_equal_daily_runs_and_are_written_once(spark, flow, tmp_
     assert telemetry.run_consolidation(spark, flow.store, "2020-01-19").isEmpty()
     daily = RunStore(flow.store.root, "test")
     telemetry.run_activity_extract(spark, flow.activity_source, daily, first_day_with_rows)
-    assert_same_rows(*(telemetry.run_consolidation(spark, store, first_day_with_rows) for store in (daily, flow.store)))
+    assert_same_rows(
+        *(
+            telemetry.run_consolidation(spark, store, first_day_with_rows)
+            for store in (daily, flow.store)
+        )
+    )
 
 
 def test_a_monthly_backfill_leaves_only_the_consolidations(flow, tmp_path):
@@ -149,14 +170,19 @@ def test_a_refresh_rewrites_only_the_days_with_new_rows(spark, flow, tmp_path):
 
 
 def test_merged_addresses_equal_one_count(spark, data_dirs, tmp_path):
-    deliveries = split_evenly(load_table(spark, data_dirs["awkward"], "device_activity"), ["event_date"], 3)
+    deliveries = split_evenly(
+        load_table(spark, data_dirs["awkward"], "device_activity"), ["event_date"], 3
+    )
     for number in (2, 0, 2, 1):
         DeviceAddresses(spark, str(tmp_path)).merge_activity(str(number), deliveries[number])
-    assert_matches_sql(DeviceAddresses(spark, str(tmp_path)).read(), data_dirs["awkward"], ADDRESS_COUNTS)
+    assert_matches_sql(
+        DeviceAddresses(spark, str(tmp_path)).read(), data_dirs["awkward"], ADDRESS_COUNTS
+    )
 
 
 def test_upserting_a_load_again_under_a_new_name_changes_nothing(spark, data_dirs, tmp_path):
-    load, table = load_table(spark, data_dirs["awkward"], "device_enrichment"), CurrentEnrichment(spark, str(tmp_path))
+    load = load_table(spark, data_dirs["awkward"], "device_enrichment")
+    table = CurrentEnrichment(spark, str(tmp_path))
     table.upsert("first", load)
     before = rows_of(table.read())
     table.upsert("again", load.where("snapshot_date < '2020-03-01'"))
