@@ -142,6 +142,8 @@ def erase_everywhere(spark: SparkSession, root: str, requests: DataFrame, audit:
         for name, table in find_tables(spark, root).items()
         if table.tag and table.tag.category == DEVICE_DATA.category
     }
+    if not tables:
+        raise FileNotFoundError(f"no table below {root} is tagged as device data")
     _claim_audit_folder(spark, audit, requests)
 
     def erase(name: str) -> list:

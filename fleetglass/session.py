@@ -1,7 +1,8 @@
 """Starting a session, reading its settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ EDGES_PER_TASK = "spark.fleetglass.edgesPerTask"
 _DEFAULTS = {HOT_KEY_MIN_ROWS: 50_000, EDGES_PER_TASK: 500_000}
 
 _CONCURRENT_JOBS = 8
+_STORED_BYTES_PER_PARTITION = 16 * 2**20
 
 
 def get_session(
@@ -41,10 +43,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and _estimated_bytes(df) <= limit
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """Enough partitions for some tables and all cores, where adaptive execution cannot choose."""
+    spark = tables[0].sparkSession
+    by_size = sum(map(_estimated_bytes, tables)) // _STORED_BYTES_PER_PARTITION
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -60,14 +60,18 @@ class StoredTable:
     partition_by: Sequence[str]
 
     @classmethod
-    def find(cls, spark: SparkSession, path: str) -> "StoredTable | None":
-        """The table at ``path``, if there is one. A rewrite that was stopped is finished first."""
+    def finish_stopped_rewrite(cls, spark: SparkSession, path: str) -> None:
+        """If a rewrite of the table at ``path`` was stopped, complete it from the staged rows."""
         journal = _rewrites(spark, path)
         if len(journal) and (plan := journal[-1]):
             table = cls(spark, path, StructType.fromJson(plan["schema"]), plan["partition_by"])
             table._publish(plan, journal)
             log.warning("Finished a stopped rewrite of %s; %s can be removed", path, plan["staged"])
-            return table
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "StoredTable | None":
+        """The table at ``path``, if there is one. A rewrite that was stopped is finished first."""
+        cls.finish_stopped_rewrite(spark, path)
         route = _route_to_data(spark, path)
         if route is None:
             return None

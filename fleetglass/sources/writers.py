@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetglass.operators.ranking import sort_in_ranges
 from fleetglass.operators.skew import PIECE, HotKeys
-from fleetglass.session import map_concurrently, shuffle_partitions, small_table
+from fleetglass.session import map_concurrently, partitions_for, small_table
 from fleetglass.sources import files
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import RunStore
@@ -101,7 +101,7 @@ def write_partitioned(
     df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> None:
     """Store a whole table in partition folders, sharing large and small ones evenly among tasks."""
-    ranges = sort_in_ranges(df, [*partition_by, *sort_by], shuffle_partitions(df.sparkSession))
+    ranges = sort_in_ranges(df, [*partition_by, *sort_by], partitions_for(df))
     _overwrite(ranges, path, partition_by, "static")
     if all(map(files.is_hidden, files.list_names(df.sparkSession, path))):
         # Without rows there are no folders, and the schema and its tag would be lost.

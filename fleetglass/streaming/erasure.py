@@ -38,6 +38,7 @@ class ErasingStore:
         self, activity: DataFrame, requests: DataFrame, interval: str | None = None
     ) -> list[StreamingQuery]:
         """Start or resume the query that erases and the one that stores."""
+        StoredTable.finish_stopped_rewrite(self._spark, self._rows)
         requested = filter_not_null(requests, "device_id").select("device_id")
         checkpoint = files.join(self._path, "_checkpoint")
         return [

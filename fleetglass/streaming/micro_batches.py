@@ -6,12 +6,15 @@ one it processes what has arrived and ends, which suits a scheduler.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetglass.session import temporarily
+
 # State is kept in RocksDB, because it can outgrow the heap. No job needs a batch without input.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +24,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = RLock()
 
 
 def read_arrivals(
@@ -39,23 +43,19 @@ def read_arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+def starting_with(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Settings that hold only for the queries started in a block, which copy them."""
+    with _STARTING, temporarily(spark, settings):
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start_writer(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query. It copies the session's settings as it starts, so they are then put back."""
+    """Start a query, with this module's settings wherever the session has none."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    with _unless_set(spark, _STREAM_SETTINGS):
+    settings = {name: spark.conf.get(name, None) or ours for name, ours in _STREAM_SETTINGS.items()}
+    with starting_with(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

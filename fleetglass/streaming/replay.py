@@ -2,17 +2,17 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetglass.functions.dates import as_time, time_literal
-from fleetglass.session import map_concurrently
+from fleetglass.session import map_concurrently, partitions_for
 from fleetglass.sources import files
 from fleetglass.sources.scratch import new_folder
-from fleetglass.streaming.micro_batches import read_arrivals
+from fleetglass.streaming.micro_batches import read_arrivals, starting_with
 
 
 def _split(df: DataFrame, value: Column, cuts: Sequence[Column]) -> list[DataFrame]:
@@ -33,32 +33,45 @@ def split_evenly(df: DataFrame, keys: Sequence[str], n: int) -> list[DataFrame]:
     return _split(df, F.xxhash64(*keys), cuts)
 
 
+class _Feed:
+    """Deliveries that wait as files beside an inbox, and the stream of that inbox."""
+
+    def __init__(self, deliveries: Sequence[DataFrame]):
+        self._spark = deliveries[0].sparkSession
+        self._waiting = new_folder(self._spark, "deliveries")
+        self._inbox = new_folder(self._spark, "inbox")
+        self.stream = read_arrivals(self._spark, self._inbox, deliveries[0].schema)
+
+        def write(number: int) -> None:
+            deliveries[number].write.parquet(files.join(self._waiting, str(number)))
+
+        map_concurrently(self._spark, write, range(len(deliveries)))
+
+    def deliver(self, number: int) -> None:
+        """Rename a delivery into the inbox, so that the job sees all of its files at once."""
+        source, target = (
+            files.join(folder, str(number)) for folder in (self._waiting, self._inbox)
+        )
+        files.move(self._spark, source, target)
+
+
 def replay(
-    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *feeds: Sequence[DataFrame]
+    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *tables: Sequence[DataFrame]
 ) -> None:
-    """Hand a running job the deliveries of each feed, one batch each, and then stop it.
+    """Hand a running job the deliveries of one or more tables, one batch each, and then stop it.
 
-    ``start`` is called with one stream per feed and an ``interval``.
+    ``start`` is called with one stream per table and an ``interval``.
     """
-    spark = feeds[0][0].sparkSession
-    waiting, inboxes = new_folder(spark, "deliveries"), [new_folder(spark, "inbox") for _ in feeds]
-    steps = [
-        [(f"{feed}-{step}", rows) for feed, rows in enumerate(deliveries)]
-        for step, deliveries in enumerate(zip(*feeds, strict=True))
-    ]
-    staged = dict(delivery for step in steps for delivery in step)
-    map_concurrently(
-        spark, lambda name: staged[name].write.parquet(files.join(waiting, name)), staged
-    )
-
-    streams = (read_arrivals(spark, inbox, feed[0].schema) for inbox, feed in zip(inboxes, feeds))
-    started = start(*streams, interval="0 seconds")
+    steps = list(zip(*tables, strict=True))
+    feeds = list(map(_Feed, tables))
+    sized = {"spark.sql.shuffle.partitions": partitions_for(*chain(*tables))}
+    with starting_with(feeds[0].stream.sparkSession, sized):
+        started = start(*(feed.stream for feed in feeds), interval="0 seconds")
     queries = [started] if isinstance(started, StreamingQuery) else started
     try:
-        for step in steps:
-            # A delivery arrives by a rename, so that the job sees all of its files at once.
-            for inbox, (name, _) in zip(inboxes, step):
-                files.move(spark, files.join(waiting, name), files.join(inbox, name))
+        for number in range(len(steps)):
+            for feed in feeds:
+                feed.deliver(number)
             for query in queries:
                 query.processAllAvailable()
     finally:

@@ -5,21 +5,33 @@ from pathlib import Path
 
 import pytest
 
-from fleetglass.session import EDGES_PER_TASK, HOT_KEY_MIN_ROWS, get_session
+from fleetglass.session import get_session, temporarily
 from tests import generated_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE
+
+# A failed task is tried once more, as on a cluster. The other settings cut the fixed cost of the
+# thousands of tiny jobs and files in these tests.
+LOCAL_SESSION = {
+    "spark.master": "local[*, 2]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    local = {
-        "spark.master": "local[*, 2]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.retainedExecutions": "10",
-    }
-    session = get_session("fleetglass-tests", local)
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = get_session("fleetglass-tests", {**LOCAL_SESSION, **warehouse})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,16 +48,7 @@ def data_dirs(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths meant for large ones, and does so far from UTC."""
-    changed = {
-        HOT_KEY_MIN_ROWS: 20,
-        EDGES_PER_TASK: 150,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.files.maxPartitionBytes": 16384,
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with settings(spark, changed):
+    with temporarily(spark, AS_IF_LARGE):
         yield
 
 

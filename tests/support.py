@@ -1,29 +1,23 @@
 """Comparing results, and looking at stored files."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from fleetglass.schemas import TABLES
-
-
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+from fleetglass.session import EDGES_PER_TASK, HOT_KEY_MIN_ROWS
+
+# These settings make small tables take the paths meant for large ones, and do so far from UTC.
+AS_IF_LARGE = {
+    HOT_KEY_MIN_ROWS: 20,
+    EDGES_PER_TASK: 150,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.files.maxPartitionBytes": 16384,
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
 def run_sql(data_dir, sql):

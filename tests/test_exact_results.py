@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly, against DuckDB, on all three folders of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetglass.queries import (
@@ -22,7 +24,8 @@ from fleetglass.queries import (
     telemetry,
     telemetry_sql,
 )
-from tests.support import assert_matches_sql
+from fleetglass.session import temporarily
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 EXPECTED = {
     telemetry.extract_activity: telemetry_sql.DAILY_EXTRACT,
@@ -95,6 +98,24 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_dirs):
+    """The selected comparisons, running several at a time because small jobs leave cores idle."""
+    data_dir = data_dirs[request.param]
+    selected = dict.fromkeys(
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module
+    )
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+    changed = AS_IF_LARGE if request.param == "awkward" else {}
+    with temporarily(spark, changed), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_result_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+def test_result_matches_sql(comparisons, query):
+    comparisons[query].result()

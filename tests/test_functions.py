@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetglass.functions import addresses, dates, numbers
 from fleetglass.schemas import STRING, UTC_TIME, columns
-from fleetglass.session import small_table
-from tests import support
+from fleetglass.session import small_table, temporarily
 
 # Made-up addresses, most of them deliberately malformed, with their subnet and host part.
 ADDRESSES = {
@@ -64,7 +63,7 @@ def plain_ip_parts(address):
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_known_addresses_and_numbers(spark, ansi):
-    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporarily(spark, {"spark.sql.ansi.enabled": ansi}):
         parts = evaluate(spark, ADDRESSES, STRING, addresses.ip_anchor, addresses.ip_host)
         cleaned = evaluate(spark, [*NUMBERS, *JUNK], STRING, numbers.to_double)
     assert parts == list(ADDRESSES.values())
@@ -130,7 +129,7 @@ def test_dates_are_taken_in_utc():
 
 def test_time_expressions_ignore_the_session_zone(spark):
     times = [datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 7, 23, 59, 59, 500000)]
-    with support.settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporarily(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         found = evaluate(
             spark,
             times,

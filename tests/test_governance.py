@@ -71,6 +71,8 @@ def test_an_untagged_table_is_refused(spark, rows, requests, tmp_path):
     writers.write_parquet(rows, f"{tmp_path}/t")
     with pytest.raises(ValueError, match="not tagged"):
         governance.erase_from_table(StoredTable.open(spark, f"{tmp_path}/t"), requests)
+    with pytest.raises(FileNotFoundError, match="no table"):
+        governance.erase_everywhere(spark, str(tmp_path), requests, f"{tmp_path}/audit")
     assert rows_of(governance.erase_subjects(rows, requests, "machine")) == rows_of(REMAINING)
 
 

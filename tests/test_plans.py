@@ -7,14 +7,15 @@ import pytest
 from fleetglass.plans import telemetry
 from fleetglass.queries import census, columns, devices, example, privacy, quality
 from fleetglass.schemas import CENSUS_PEOPLE
+from fleetglass.session import temporarily
 from fleetglass.sources.csv_files import well_formed_rows
 from fleetglass.sources.readers import load_table
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 
 @pytest.fixture
 def tables(spark, data_dirs):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield data_dirs["sample"]
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from fleetglass.operators import ranking
 from fleetglass.operators.skew import HotKeys, lookup_join, many_to_many_join
-from tests.support import assert_same_rows, settings
+from fleetglass.session import temporarily
+from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,7 +47,7 @@ def test_many_to_many_join_equals_a_plain_join(spark, how, hot_on_left):
 def test_no_task_gets_the_whole_hot_key(spark):
     left = skewed(spark, 60000, "a")
     right = left.groupBy("key").count()
-    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+    with temporarily(spark, {"spark.sql.shuffle.partitions": 32}):
         assert largest_share(left.join(right, "key")) > 0.33
         assert largest_share(lookup_join(left, right, ["key"])) < 0.1
 
