@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 FIELDS = "_fields"
 WELL_FORMED = "_well_formed"
+_OVERFLOW = "_overflow"
 
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
@@ -84,28 +85,22 @@ def _fits(schema: StructType, patterns: Mapping[DataType, str]) -> Column:
     return F.col("line").rlike(rf"\A{','.join(patterns[field.dataType] for field in schema)}\z")
 
 
-def _with_texts(lines: DataFrame, schema: StructType) -> tuple[DataFrame, list[Column]]:
-    """Split the lines that fit the grammar. Gives each field's text, which is null if empty."""
-    grammar = {kind: f'(?:{number}|"(?:{number})?")?' for kind, number in _NUMBERS.items()}
-    fitting = _fits(schema, _USUAL_NUMBERS) | _fits(schema, grammar)
-    fields = F.split(F.replace("line", F.lit('"'), F.lit("")), ",")
-    split = compute_once(lines, "_texts", F.when(fitting, fields))
-    return split, [F.nullif(F.get("_texts", place), F.lit("")) for place in range(len(schema))]
+def _fits_grammar(schema: StructType) -> Column:
+    fields = {kind: f'(?:{number}|"(?:{number})?")?' for kind, number in _NUMBERS.items()}
+    return _fits(schema, _USUAL_NUMBERS) | _fits(schema, fields)
 
 
 def infer_schema(spark: SparkSession, path: str, unnamed: str = "row_id") -> StructType:
     """For each column the narrowest of int, bigint and double that holds all its numbers."""
     names = read_header(spark, path, unnamed)
     kinds = (INT, BIGINT, DOUBLE)
-    split, texts = _with_texts(scan_lines(spark, path), columns(**dict.fromkeys(names, DOUBLE)))
-
-    def width(text):
-        whole = F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
-        fits_int = text.isNull() | whole.between(-(2**31), 2**31 - 1)
-        return F.max(F.when(fits_int, 0).when(whole.isNotNull(), 1).otherwise(2))
-
-    widths = split.agg(*map(width, texts)).first()
-    return columns(**{name: kinds[found or 0] for name, found in zip(names, widths)})
+    numeric = scan_lines(spark, path).where(_fits_grammar(columns(**dict.fromkeys(names, DOUBLE))))
+    texts = F.split(F.replace("line", F.lit('"'), F.lit("")), ",")
+    fields = numeric.select(F.posexplode(texts).alias("place", "text")).where(F.col("text") != "")
+    whole = F.when(F.col("text").rlike(rf"\A{_INTEGER}\z"), F.col("text").try_cast("bigint"))
+    width = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1).otherwise(2)
+    widths = dict(fields.groupBy("place").agg(F.max(width)).collect())
+    return columns(**{name: kinds[widths.get(place, 0)] for place, name in enumerate(names)})
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -114,14 +109,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A well-formed line has one comma-separated field per column. A field may be in double quotes,
     and is either empty, which gives null, or an unpadded finite number that fits the column's type.
     """
-    split, texts = _with_texts(lines, schema)
-    typed = [text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)]
-    fitting = [
-        text.isNull() | is_finite(F.col(FIELDS)[name]).eqNullSafe(True)
-        for text, name in zip(texts, schema.names)
-    ]
-    well_formed = F.least(F.col("_texts").isNotNull(), *fitting).alias(WELL_FORMED)
-    return compute_once(split, FIELDS, F.struct(*typed)).select(*lines.columns, FIELDS, well_formed)
+    # Within the grammar, all that can go wrong is an integer that overflows or an infinite double.
+    options = {"columnNameOfCorruptRecord": _OVERFLOW}
+    typed = F.from_csv("line", f"{schema.toDDL()}, {_OVERFLOW} STRING", options)
+    fields = F.col(FIELDS)
+    well_formed = fields.isNotNull() & fields[_OVERFLOW].isNull()
+    if sizes := [F.abs(fields[field.name]) for field in schema if field.dataType == DOUBLE]:
+        well_formed &= is_finite(F.greatest(F.lit(0.0), *sizes))
+    return compute_once(lines, FIELDS, F.when(_fits_grammar(schema), typed)).withColumns(
+        {FIELDS: fields.dropFields(_OVERFLOW), WELL_FORMED: well_formed}
+    )
 
 
 def well_formed_rows(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:

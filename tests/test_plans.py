@@ -46,13 +46,13 @@ def test_the_consolidation_cuts_each_device_before_its_second_shuffle(spark, tab
     assert shuffles_and_cuts == ["Exchange", "WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
-def test_a_line_is_matched_and_split_once(spark, tables):
+def test_a_line_is_matched_and_parsed_once(spark, tables):
     plan = plan_of(
         well_formed_rows(load_table(spark, tables, "census_lines"), CENSUS_PEOPLE).dropna()
     )
     usual, general = re.findall(r"RLIKE\(line#\d+, (\S+)", plan)
     assert usual != general
-    assert plan.count("split(") == 1
+    assert plan.count("from_csv(") == 1
 
 
 SHUFFLES = {
