@@ -1,10 +1,12 @@
 """Random training and test sets of exact sizes, without sorting or shuffling the table."""
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetglass.functions.randomness import draw_key, shuffle_order
@@ -37,10 +39,9 @@ def _first_test_place(places: DataFrame, train_fraction: float) -> Sequence | No
         if before is None:
             # The decimal that the caller wrote, because 0.29 * 100 is below 29 in floating point.
             before = math.floor(Fraction(str(train_fraction)) * sum(size for _, size in sizes))
-        for value, size in sizes:
-            if before < size:
-                break
-            before -= size
+        starts = [0, *accumulate(size for _, size in sizes)]
+        wanted = bisect_right(starts, before) - 1
+        (value, size), before = sizes[wanted], before - starts[wanted]
         places = places.where(prefix == value)
         if size <= _MAX_SORTED_ROWS:
             return places.orderBy(*places.columns).offset(before).first()
@@ -64,7 +65,7 @@ def split_train_test(
     require_fraction(train_fraction)
     ids = [row_id] if isinstance(row_id, str) else list(row_id)
     draw = shuffle_order(F.lit(draw_key("split", seed)), ids).alias("_draw")
-    is_train: Column = draw < math.floor((train_fraction - 0.5) * 2**64)
+    is_train = draw < math.floor((train_fraction - 0.5) * 2**64)
     if exact:
         places = df.select(draw, *ids, *tiebreak)
         if cut := _first_test_place(places, train_fraction):

@@ -140,7 +140,7 @@ def erase_everywhere(spark: SparkSession, root: str, requests: DataFrame, audit:
     tables = {
         name: table
         for name, table in find_tables(spark, root).items()
-        if table.tag and table.tag.category == DEVICE_DATA.category
+        if table.tag.category == DEVICE_DATA.category
     }
     if not tables:
         raise FileNotFoundError(f"no table below {root} is tagged as device data")
@@ -219,6 +219,6 @@ def expired_outputs(spark: SparkSession, root: str, as_of: datetime | str) -> Da
     reports = (
         overdue(name, table)
         for name, table in find_tables(spark, root).items()
-        if table.tag and table.tag.expiry_days is not None
+        if table.tag.expiry_days is not None
     )
     return reduce(DataFrame.union, reports, small_table(spark, [], _EXPIRED))

@@ -1,8 +1,9 @@
 """Listings and small files on any file system that Spark can reach. No table data passes here."""
 
 import uuid
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -16,6 +17,12 @@ def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
 
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """An array in one call to the JVM; fetching a large table's files one by one takes minutes."""
+    joined = _java(spark, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its form."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
@@ -39,10 +46,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     system, location = locate(spark, path)
     if not system.isDirectory(location):
         return []
-    # Joined in the JVM, because fetching the entries one by one takes minutes for a large table.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+    return sorted(entry.rpartition("/")[2] for entry in _texts(spark, paths))
+
+
+def reads_from(df: DataFrame, folder: str) -> bool:
+    """Whether any of a table's input files lies in or below ``folder``."""
+    system, location = locate(df.sparkSession, folder)
+    wanted = urlsplit(system.makeQualified(location).toUri().toString())
+    inputs = map(urlsplit, _texts(df.sparkSession, df._jdf.inputFiles()))
+    return any(
+        at.netloc == wanted.netloc and at.path.startswith(f"{wanted.path}/") for at in inputs
+    )
 
 
 def is_hidden(name: str) -> bool:

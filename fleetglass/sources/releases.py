@@ -50,7 +50,10 @@ class ReleaseStore:
         """A release without periods, as stored. ``counts`` is drawn only if there is none yet."""
         if _WHOLE not in self:
             self.publish(counts, [_WHOLE], epsilon, delta)
-        return self.read()
+        entry, stored = self._ledger[-1], self.read()
+        if (entry["epsilon"], entry["delta"], stored.columns) != (epsilon, delta, counts.columns):
+            raise ValueError(f"{self._path} holds another release, with other columns or budget")
+        return stored
 
     def read(self) -> DataFrame:
         """The counts of all published periods."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,7 +52,8 @@ def _partition_values(folder: str) -> tuple[str | None, ...]:
 class StoredTable:
     """A folder of Parquet files, possibly in partition folders.
 
-    Partition values are read as text, so that rewritten rows return to the very same folders.
+    The schema has the columns of all the files, so that a rewrite drops none. Partition values are
+    read as text, so that rewritten rows return to the very same folders.
     """
 
     spark: SparkSession
@@ -75,7 +77,7 @@ class StoredTable:
         route = _route_to_data(spark, path)
         if route is None:
             return None
-        in_files = scan_table(spark, files.join(path, *route)).schema
+        in_files = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True).schema
         in_folders = columns(**{name.partition("=")[0]: STRING for name in route[:-1]})
         return cls(spark, path, StructType([*in_files, *in_folders]), in_folders.names)
 
@@ -146,29 +148,41 @@ class StoredTable:
 
 
 def find_tables(spark: SparkSession, root: str) -> dict[str, StoredTable]:
-    """The tables at any depth below ``root``, by their paths relative to it."""
+    """The tagged tables at any depth below ``root``, by their paths relative to it.
+
+    Where partition folders disagree about a column's type, each is a table of its own.
+    """
     if not files.is_folder(spark, root):
         raise FileNotFoundError(f"there is no folder at {root}")
-    found, level = {}, [""]
+    found, level = {}, _possible_tables(spark, root)
     while level:
-        below = [
-            f"{folder}/{name}".lstrip("/")
-            for folder in level
-            for name in _possible_tables(spark, files.join(root, folder))
+        visits = map_concurrently(spark, lambda name: _visit(spark, files.join(root, name)), level)
+        found.update({name: table for name, (table, _) in zip(level, visits) if table})
+        level = [
+            files.join(name, inner) for name, (_, below) in zip(level, visits) for inner in below
         ]
-        paths = [files.join(root, name) for name in below]
-        tables = map_concurrently(spark, lambda path: StoredTable.find(spark, path), paths)
-        found.update({name: table for name, table in zip(below, tables) if table})
-        level = [name for name in below if name not in found]
     return found
 
 
+def _visit(spark: SparkSession, path: str) -> tuple[StoredTable | None, list[str]]:
+    """The tagged table at ``path``, or else the names below it that are worth looking at."""
+    StoredTable.finish_stopped_rewrite(spark, path)
+    route = _route_to_data(spark, path)
+    if route and tag_of(scan_table(spark, files.join(path, *route)).schema):
+        try:
+            return StoredTable.open(spark, path), []
+        except Py4JJavaError as error:
+            if len(route) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+    return None, _possible_tables(spark, path)
+
+
 def _possible_tables(spark: SparkSession, path: str) -> list[str]:
     """The subfolders of ``path``, and any table of which a stop has left only the rewrite plan."""
     names = set()
     for name in files.list_names(spark, path):
         if name.startswith(".") and name.endswith(".rewrites"):
             names.add(name[1:].removesuffix(".rewrites"))
-        elif not files.is_hidden(name) and not name.endswith(".json"):
+        elif not (files.is_hidden(name) or name.startswith("part-") or name.endswith(".json")):
             names.add(name)
     return sorted(names)

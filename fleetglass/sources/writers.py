@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from fleetglass.operators.ranking import sort_in_ranges
 from fleetglass.operators.skew import PIECE, HotKeys
@@ -14,17 +14,24 @@ from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import RunStore
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a mistyped output path rather than let Spark overwrite what is there."""
-    if files.exists(spark, path) and not files.is_folder(spark, path):
+def _require_replaceable(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse a mistaken output path rather than let Spark overwrite what is there."""
+    spark = df.sparkSession
+    if not files.exists(spark, path):
+        return
+    if not files.is_folder(spark, path):
         raise FileExistsError(f"{path} is a file, not an earlier output")
-    for name in files.list_names(spark, path):
-        if not (name.startswith(("part-", "_", ".spark")) or name.endswith(".crc") or "=" in name):
+    names = files.list_names(spark, path)
+    expected = ("part-", "_", ".spark", *(f"{column}=" for column in partition_by[:1]))
+    for name in names:
+        if not (name.startswith(expected) or name.endswith(".crc")):
             raise FileExistsError(f"{path} holds {name!r}, so it is not an earlier output")
+    if names and files.reads_from(df, path):
+        raise FileExistsError(f"{path} is an input of the table that would replace it")
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    _require_replaceable(df.sparkSession, path)
+    _require_replaceable(df, path, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)
 
@@ -78,7 +85,7 @@ def write_bucketed_table(
     Joins and aggregations on ``keys`` then need no shuffle. Each bucket is written and read by one
     task, so this suits tables without hot keys, such as the consolidation's output.
     """
-    _require_replaceable(df.sparkSession, path)
+    _require_replaceable(df, path)
     writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys, *sort_by)
     writer.saveAsTable(name, "parquet", "overwrite", path=path)
     return df.sparkSession.table(name)

@@ -96,6 +96,17 @@ def test_tables_are_found_by_their_tags_old_copies_included(
     )
 
 
+@pytest.mark.parametrize("drifted", ["n AS added", "CAST(n AS STRING) AS n"])
+def test_folders_with_other_columns_keep_them(spark, tagged, requests, tmp_path, drifted):
+    layouts = {"v=1": tagged.select("machine", "n"), "v=2": tagged.selectExpr("machine", drifted)}
+    for folder, layout in layouts.items():
+        writers.write_parquet(layout, f"{tmp_path}/root/t/{folder}")
+    governance.erase_everywhere(spark, f"{tmp_path}/root", requests, f"{tmp_path}/audit")
+    for folder, layout in layouts.items():
+        stored = spark.read.schema(layout.schema).parquet(f"{tmp_path}/root/t/{folder}")
+        assert rows_of(stored) == rows_of(layout.where("machine IS DISTINCT FROM 'a'"))
+
+
 def test_a_stopped_erasure_continues_without_loss(spark, tagged, requests, tmp_path, monkeypatch):
     root, audit = f"{tmp_path}/root", f"{tmp_path}/audit"
     for name in ("finished", "stopped"):

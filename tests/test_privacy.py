@@ -268,5 +268,7 @@ def test_stored_reports_and_releases_are_tagged_and_never_redrawn(spark, data_di
     }
     assert (stored["report"].tag, stored["release"].tag) == (AUDIT_ONLY, PRIVATE_RELEASE)
     assert stored["release"].schema.names == ["area", "sex", "married", "priv_cnt"]
+    with pytest.raises(ValueError, match="another release"):
+        releases.release_census(people, f"{tmp_path}/release", keys=["sex"])
     with pytest.raises(ValueError, match="epsilon"):
         census.run_private_count_report(spark, lines, f"{tmp_path}/other", epsilon=-1)

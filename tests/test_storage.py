@@ -125,12 +125,23 @@ def test_a_folder_that_is_not_an_output_is_not_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize(
-    "wrong", [{"run_mode": "staging"}, {"run_mode": "prod", "version": "../V1"}]
-)
-def test_a_store_checks_its_mode_and_version(wrong):
+def test_a_job_cannot_overwrite_its_own_input(spark, tmp_path):
+    stored = writers.write_parquet(spark.range(3), f"{tmp_path}/a table")
+    with pytest.raises(FileExistsError, match="input"):
+        writers.write_parquet(stored.where("id > 0"), f"{tmp_path}/a table/")
+    assert stored.count() == 3
+
+
+def test_a_dataset_is_not_overwritten_in_another_layout(spark, tmp_path):
+    writers.write_parquet(spark.range(3), f"{tmp_path}/version=V1")
+    with pytest.raises(FileExistsError, match="version=V1"):
+        writers.write_parquet(spark.range(1), str(tmp_path))
+
+
+@pytest.mark.parametrize(("run_mode", "version"), [("staging", "V1"), ("prod", "../V1")])
+def test_a_store_checks_its_mode_and_version(run_mode, version):
     with pytest.raises(ValueError):
-        RunStore("root", **wrong)
+        RunStore("root", run_mode, version)
 
 
 def test_tags_are_stored_replaced_and_follow_renames(spark, activity, tmp_path):
