@@ -3,10 +3,11 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetglass.functions.dates import utc_now
 from fleetglass.operators.privacy import Budget
@@ -18,12 +19,22 @@ from fleetglass.sources.models import RegisteredModel
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import DEFAULT_VERSION, RUN_MODES, RunStore
 from fleetglass.sources.stored_table import StoredTable
+from fleetglass.sources.writers import write_parquet
 
 log = logging.getLogger(__name__)
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _TIME = {"type": datetime.fromisoformat, "metavar": "UTC-TIME"}
 
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"fleetglass.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no job called {name!r}") from error
+
+
 # Every option of every job. One without a default is required.
 _OPTIONS = {
     "activity": {"help": "the device activity table"},
@@ -35,6 +46,8 @@ _OPTIONS = {
     "store": {"help": "the folder that holds all stored outputs"},
     "audit": {"help": "a folder for this set of requests' progress and report"},
     "models": {"help": "the folder of saved models"},
+    "data": {"help": "the folder that holds each input table as <name>.parquet"},
+    "query": {"type": _query, "help": "module and function, as in devices.subnet_risk_profile"},
     "history": {"help": "a table of attempts recorded elsewhere", "default": None},
     "run-mode": {"type": str.lower, "choices": list(RUN_MODES)},
     "version": {"help": "the outputs' version", "default": DEFAULT_VERSION},
@@ -176,6 +189,11 @@ def score(spark: SparkSession, args: Namespace) -> None:
     training.score_with_saved_model(rows, model, args.output, version=args.model_version)
 
 
+def example(spark: SparkSession, args: Namespace) -> None:
+    """Store the result of any job in fleetglass.queries, run on a folder of tables."""
+    write_parquet(args.query(spark, args.data), args.output)
+
+
 _JOBS = {
     extract_activity: ("activity", *_STORE, "run-date", "trailing"),
     extract_monthly: ("snapshots", *_STORE, "end-date", "months"),
@@ -193,6 +211,7 @@ _JOBS = {
     preprocess: ("csv", "output"),
     train: ("csv", "output", "train-fraction", "label", "name", "seed"),
     score: ("table", "models", "name", "model-version", "output"),
+    example: ("query", "data", "output"),
 }
 
 

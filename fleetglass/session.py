@@ -20,6 +20,16 @@ HOT_KEY_MIN_ROWS = "spark.fleetglass.hotKeyMinRows"
 EDGES_PER_TASK = "spark.fleetglass.edgesPerTask"
 _DEFAULTS = {HOT_KEY_MIN_ROWS: 50_000, EDGES_PER_TASK: 500_000}
 
+# The last three cut the fixed cost of a job: Python call sites are not sent along with every
+# expression, and generated code is compiled once for all the queries and streams that share it.
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _CONCURRENT_JOBS = 8
 _STORED_BYTES_PER_PARTITION = 16 * 2**20
 
@@ -28,7 +38,7 @@ def get_session(
     name: str = "fleetglass", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The running session, or a new one in UTC. Master and sizing are left to ``spark-submit``."""
-    chosen = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
+    chosen = {**_SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 

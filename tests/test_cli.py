@@ -71,6 +71,14 @@ def test_training_jobs(spark, run, tmp_path):
     assert scored.columns[-1] == "prediction"
 
 
+def test_any_example_job(spark, run, data_dirs, tmp_path):
+    run("example --query telemetry.count_and_last_seen --data {data} --output {out}/counts")
+    stored = spark.read.parquet(f"{tmp_path}/counts")
+    assert_matches_sql(stored, data_dirs["awkward"], telemetry_sql.ADDRESS_COUNTS)
+    with pytest.raises(SystemExit):
+        run("example --query telemetry.unknown --data {data} --output {out}/counts")
+
+
 @pytest.mark.parametrize(
     "wrong", ["--store s", "--store s --run-mode live", f"{STORE} --run-date soon"]
 )
