@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
-_EPOCH = datetime(1970, 1, 1)
+_EPOCH = date(1970, 1, 1)
 
 
 def utc_now() -> datetime:
@@ -68,6 +68,11 @@ def recurrence(start: date, end: date, grain: str) -> list[date]:
     raise ValueError(f"grain must be 'day' or 'month', got {grain!r}")
 
 
+def date_literal(day: date) -> Column:
+    """A constant date that is exact for any year."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def time_literal(value: datetime | str) -> Column:
     """A constant that compares with the tables' times."""
     return F.lit(as_time(value).isoformat()).cast("timestamp_ntz")
@@ -91,11 +96,11 @@ def seconds_into_day(time: Column, day: Column) -> Column:
     return days * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
-def to_instant(time: Column) -> Column:
-    """A zoneless UTC time, cut to the second, as the zoned timestamp that watermarks need."""
-    return F.timestamp_seconds(seconds_into_day(time, F.lit(_EPOCH.date())))
+def to_instant(time: Column, origin: date = _EPOCH) -> Column:
+    """A zoneless UTC time, cut to the second, as a zoned timestamp counted from ``origin``."""
+    return F.timestamp_seconds(seconds_into_day(time, date_literal(origin)))
 
 
-def from_instant(instant: Column) -> Column:
+def from_instant(instant: Column, origin: date = _EPOCH) -> Column:
     """The inverse of :func:`to_instant`."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), time_literal(_EPOCH))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), time_literal(origin.isoformat()))

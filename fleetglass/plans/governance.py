@@ -169,7 +169,7 @@ def _claim_audit_folder(spark: SparkSession, audit: str, requests: DataFrame) ->
     requested = _requested(requests, "device_id", "device_id")
     fingerprint = str(requested.agg(F.bit_xor(F.xxhash64("device_id"))).first()[0])
     claims = Journal(spark, files.join(audit, "requests"))
-    if not len(claims):
+    if not claims:
         claims.add(fingerprint, {})
     elif fingerprint not in claims:
         raise ValueError(

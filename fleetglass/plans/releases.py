@@ -68,7 +68,7 @@ def release_monthly_usage(
     spark = monthly_extract.sparkSession
     wanted = [f"{add_months(as_date(end_date), -back):%Y-%m}" for back in range(months, 0, -1)]
     store = ReleaseStore(spark, output)
-    if pending := [month for month in wanted if month not in store]:
+    if pending := sorted(set(wanted) - store.periods()):
         observed = count_flagged(monthly_extract.where(F.col("month").isin(pending)), "month")
         listed = for_every(observed, "month", pending)
         counts = listed.unpivot("month", list(DEVICE_FLAGS), "flag_name", "cnt")

@@ -2,7 +2,7 @@
 
 import json
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,38 +13,37 @@ from fleetglass.sources import files
 Record = dict[str, Any]
 
 
+def _file_name(key: str) -> str:
+    return f"{quote(key, safe='')}.json"
+
+
 class Journal:
     """What a job has finished. Adding a record is atomic, so it serves as the job's commit.
 
     A record's key is part of its file name, so finding out what was done takes one listing. A
-    journal has one writer at a time and shows the records that existed when it was opened, plus
-    those added through it.
+    journal shows the records that existed when it was opened, plus those added through it. It is
+    for one writer at a time, and refuses to add a record if it finds that another has done so.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._names = [name for name in files.list_names(spark, path) if not files.is_hidden(name)]
+        self._names = self._list()
 
     def __len__(self) -> int:
         return len(self._names)
 
     def __contains__(self, key: str) -> bool:
-        return self.find(key) is not None
+        return _file_name(key) in (name.partition("-")[2] for name in self._names)
 
     def __getitem__(self, index: int) -> Record:
         return json.loads(files.read_text(self._spark, files.join(self._path, self._names[index])))
 
-    def find(self, key: str) -> int | None:
-        """The index of the latest record with this key."""
-        for index in reversed(range(len(self))):
-            if unquote(self._names[index].partition("-")[2].removesuffix(".json")) == key:
-                return index
-        return None
-
     def add(self, key: str, record: Record) -> None:
         """Add a record. Dates and times are stored as ISO text."""
-        name = f"{len(self) + 1:010d}-{quote(key, safe='')}.json"
+        if self._list() != self._names:
+            raise RuntimeError(f"another job has written to {self._path} in the meantime")
+        name = f"{len(self) + 1:010d}-{_file_name(key)}"
         text = json.dumps(record, default=lambda value: value.isoformat())
         files.create_text(self._spark, files.join(self._path, name), text + "\n")
         self._names.append(name)
@@ -54,3 +53,7 @@ class Journal:
         if not self._names:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).json(self._path, mode="FAILFAST")
+
+    def _list(self) -> list[str]:
+        names = files.list_names(self._spark, self._path)
+        return [name for name in names if not files.is_hidden(name)]

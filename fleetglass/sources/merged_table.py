@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetglass.sources import files
-from fleetglass.sources.journal import Journal
+from fleetglass.sources.journal import Journal, Record
 from fleetglass.sources.tags import Tag, with_tag
 from fleetglass.sources.writers import write_parquet
 
@@ -38,41 +38,50 @@ class MergedTable:
         self._combine = combine
         self._tag = tag
         self._rewrite_every = rewrite_every
-        self._journal = Journal(spark, files.join(path, "deliveries"))
 
     def __bool__(self) -> bool:
-        return len(self._journal) > 0
+        return bool(self._journal())
 
     def merge(self, delivery: str, rows: DataFrame) -> bool:
         """Merge a delivery in. Returns false, and does nothing, if its name is already known."""
-        if delivery in self._journal:
+        journal = self._journal()
+        if delivery in journal:
             return False
-        current = self._journal[-1]["folders"] if self else []
-        spare = self._spare_folder(current)
-        if combined := len(current) + 1 >= self._rewrite_every:
-            rows = self._combine(rows.union(self._stored().select(*rows.columns)) if self else rows)
+        current = journal[-1]["folders"] if journal else []
+        combined = len(current) + 1 >= self._rewrite_every
+        if combined:
+            if journal:
+                rows = rows.union(self._stored(journal[-1]).select(*rows.columns))
+            rows = self._combine(rows)
         else:
             in_table = self._combine(rows).schema
             rows = rows.to(StructType([in_table[name] for name in rows.columns]).toNullable())
         rows = with_tag(rows, self._tag) if self._tag else rows
+        spare = _spare_folder(journal)
         write_parquet(rows, files.join(self._path, spare))
         folders = [spare] if combined else [*current, spare]
         record = {"folders": folders, "combined": combined, "schema": rows.schema.jsonValue()}
-        self._journal.add(delivery, record)
+        journal.add(delivery, record)
         return True
 
     def read(self) -> DataFrame:
         """The current table. The result stays readable while two more deliveries are merged."""
-        if not self:
+        journal = self._journal()
+        if not journal:
             raise FileNotFoundError(f"nothing has been merged into {self._path} yet")
-        return self._stored() if self._journal[-1]["combined"] else self._combine(self._stored())
+        record = journal[-1]
+        return self._stored(record) if record["combined"] else self._combine(self._stored(record))
 
-    def _stored(self) -> DataFrame:
-        record = self._journal[-1]
+    def _journal(self) -> Journal:
+        return Journal(self._spark, files.join(self._path, "deliveries"))
+
+    def _stored(self, record: Record) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(record["schema"]))
         return reader.parquet(*(files.join(self._path, name) for name in record["folders"]))
 
-    def _spare_folder(self, current: list[str]) -> str:
-        previous = self._journal[-2]["folders"] if len(self._journal) > 1 else []
-        names = (f"rows-{number}" for number in count())
-        return next(name for name in names if name not in (*current, *previous))
+
+def _spare_folder(journal: Journal) -> str:
+    """The first folder that neither the current table nor the one before it uses."""
+    in_use = {name for index in range(len(journal))[-2:] for name in journal[index]["folders"]}
+    names = (f"rows-{number}" for number in count())
+    return next(name for name in names if name not in in_use)

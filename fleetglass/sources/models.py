@@ -22,17 +22,18 @@ class RegisteredModel:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
             raise ValueError(f"a model's name must be a plain word, got {name!r}")
         self._path = files.join(folder, name)
-        self._versions = Journal(spark, self._path)
+        self._spark = spark
 
     @property
     def latest_version(self) -> int:
         """The number of the newest version, or 0 if none has been saved."""
-        return len(self._versions)
+        return len(self._versions())
 
     def save(self, model: LinearModel, **notes: Any) -> int:
         """Save a new version and return its number."""
-        self._versions.add("model", {"model": asdict(model), "notes": notes, "saved_at": utc_now()})
-        return self.latest_version
+        versions = self._versions()
+        versions.add("model", {"model": asdict(model), "notes": notes, "saved_at": utc_now()})
+        return len(versions)
 
     def load(self, version: int | None = None) -> LinearModel:
         """A version of the model, by default the newest."""
@@ -42,8 +43,12 @@ class RegisteredModel:
         """The notes saved with a version, by default the newest."""
         return self._record(version)["notes"]
 
+    def _versions(self) -> Journal:
+        return Journal(self._spark, self._path)
+
     def _record(self, version: int | None) -> Record:
-        number = self.latest_version if version is None else version
-        if not 1 <= number <= self.latest_version:
-            raise FileNotFoundError(f"{self._path} has no version {max(number, 1)}")
-        return self._versions[number - 1]
+        versions = self._versions()
+        number = len(versions) if version is None else version
+        if not 1 <= number <= len(versions):
+            raise FileNotFoundError(f"{self._path} has no version {version or 'yet'}")
+        return versions[number - 1]

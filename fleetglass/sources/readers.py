@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetglass.functions.dates import as_date, month_window, trailing_window
+from fleetglass.functions.dates import as_date, date_literal, month_window, trailing_window
 from fleetglass.schemas import DATE, TABLES
 from fleetglass.session import map_concurrently, small_table
 from fleetglass.sources import files
@@ -65,8 +65,7 @@ def _dated_folders(
 
 
 def _in_range(df: DataFrame, date_column: str, start: date, end: date) -> DataFrame:
-    first, last = (F.lit(day.isoformat()).cast("date") for day in (start, end))
-    return df.where(F.col(date_column).between(first, last))
+    return df.where(F.col(date_column).between(date_literal(start), date_literal(end)))
 
 
 def scan_sparse_range(

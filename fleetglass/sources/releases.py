@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from fleetglass.functions.dates import utc_now
 from fleetglass.schemas import DOUBLE, STRING, UTC_TIME, columns
 from fleetglass.sources import files
-from fleetglass.sources.journal import Journal
+from fleetglass.sources.journal import Journal, Record
 from fleetglass.sources.tags import PRIVATE_RELEASE, Tag, with_tag
 from fleetglass.sources.writers import write_parquet
 
@@ -28,44 +28,56 @@ class ReleaseStore:
         self._spark = spark
         self._path = path
         self._tag = tag
-        self._ledger = Journal(spark, files.join(path, "ledger"))
-        self._periods = {period for entry in self._ledger for period in entry["periods"]}
+        self._entries: list[Record] = []
 
-    def __contains__(self, period: str) -> bool:
-        return period in self._periods
+    def periods(self) -> set[str]:
+        """The periods that have been published."""
+        self._open_ledger()
+        return self._known_periods()
 
     def publish(
         self, counts: DataFrame, periods: Sequence[str], epsilon: float, delta: float = 0.0
     ) -> None:
         """Store the counts of some periods, each of which spent ``epsilon`` and ``delta``."""
-        if spent := sorted(self._periods.intersection(periods)):
+        ledger = self._open_ledger()
+        if spent := sorted(self._known_periods().intersection(periods)):
             raise ValueError(f"the budget of {spent} has already been spent")
         counts = with_tag(counts, self._tag)
-        write_parquet(counts, self._folder(len(self._ledger)))
+        write_parquet(counts, self._folder(len(ledger)))
         entry = {"periods": periods, "epsilon": epsilon, "delta": delta, "released_at": utc_now()}
-        self._ledger.add("release", {**entry, "schema": counts.schema.jsonValue()})
-        self._periods.update(periods)
+        ledger.add("release", {**entry, "schema": counts.schema.jsonValue()})
 
     def publish_once(self, counts: DataFrame, epsilon: float, delta: float = 0.0) -> DataFrame:
         """A release without periods, as stored. ``counts`` is drawn only if there is none yet."""
-        if _WHOLE not in self:
+        if _WHOLE not in self.periods():
             self.publish(counts, [_WHOLE], epsilon, delta)
-        entry, stored = self._ledger[-1], self.read()
+        stored = self.read()
+        entry = self._entries[-1]
         if (entry["epsilon"], entry["delta"], stored.columns) != (epsilon, delta, counts.columns):
             raise ValueError(f"{self._path} holds another release, with other columns or budget")
         return stored
 
     def read(self) -> DataFrame:
         """The counts of all published periods."""
-        if not len(self._ledger):
+        if not self._open_ledger():
             raise FileNotFoundError(f"nothing has been published in {self._path} yet")
-        reader = self._spark.read.schema(StructType.fromJson(self._ledger[-1]["schema"]))
-        return reader.parquet(*map(self._folder, range(len(self._ledger))))
+        reader = self._spark.read.schema(StructType.fromJson(self._entries[-1]["schema"]))
+        return reader.parquet(*map(self._folder, range(len(self._entries))))
 
     def ledger(self) -> DataFrame:
         """One row per published period, with the budget that it spent."""
-        entries = self._ledger.as_table(_ENTRY)
+        entries = self._open_ledger().as_table(_ENTRY)
         return entries.select(F.explode("periods").alias("period"), *_ENTRY.names[1:])
 
+    def _open_ledger(self) -> Journal:
+        """The ledger as it is now. Entries never change, so only new ones are read."""
+        ledger = Journal(self._spark, files.join(self._path, "ledger"))
+        known = self._entries
+        self._entries = known + [ledger[index] for index in range(len(known), len(ledger))]
+        return ledger
+
+    def _known_periods(self) -> set[str]:
+        return {period for entry in self._entries for period in entry["periods"]}
+
     def _folder(self, index: int) -> str:
         return files.join(self._path, f"counts-{index + 1}")

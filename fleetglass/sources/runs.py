@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ class RunTracker:
     def __init__(
         self, spark: SparkSession, store: RunStore, grain: str, history: DataFrame | None = None
     ):
-        self._journal = Journal(spark, files.join(store.folder("tracker"), grain))
+        self._open_journal = partial(Journal, spark, files.join(store.folder("tracker"), grain))
         self._history = history
         self._scope = {
             "grain": grain,
@@ -76,7 +77,7 @@ class RunTracker:
         """The run date and name of every job that has succeeded at least once."""
         done = {
             (date.fromisoformat(day), record["job_name"])
-            for record in self._journal
+            for record in self._open_journal()
             if record["status"] == SUCCEEDED
             for day in record["run_dates"]
         }
@@ -88,10 +89,12 @@ class RunTracker:
     def record(self, run_dates: Sequence[date], job: str, status: str, attempt: int = 1) -> None:
         """Record how one attempt at a job ended, for all the runs that it covered."""
         outcome = {"job_name": job, "attempt": attempt, "status": status, "finished_at": utc_now()}
-        self._journal.add(f"{job}-{status}", {"run_dates": run_dates, **self._scope, **outcome})
+        self._open_journal().add(
+            f"{job}-{status}", {"run_dates": run_dates, **self._scope, **outcome}
+        )
 
     def attempts(self) -> DataFrame:
         """The store's own attempts, with the same columns as ``history``."""
         stored = StructType(RUN_TRACKER.fields[1:]).add("run_dates", ArrayType(DATE))
-        records = self._journal.as_table(stored)
+        records = self._open_journal().as_table(stored)
         return records.withColumn("run_date", F.explode("run_dates")).select(*RUN_TRACKER.names)

@@ -65,7 +65,7 @@ class StoredTable:
     def finish_stopped_rewrite(cls, spark: SparkSession, path: str) -> None:
         """If a rewrite of the table at ``path`` was stopped, complete it from the staged rows."""
         journal = _rewrites(spark, path)
-        if len(journal) and (plan := journal[-1]):
+        if journal and (plan := journal[-1]):
             table = cls(spark, path, StructType.fromJson(plan["schema"]), plan["partition_by"])
             table._publish(plan, journal)
             log.warning("Finished a stopped rewrite of %s; %s can be removed", path, plan["staged"])

@@ -4,6 +4,8 @@ Each job keeps its outputs and checkpoints under the ``path`` that it is given.
 under its number, so a batch that is offered again after a stop changes nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,8 @@ from fleetglass.sources.writers import overwrite_partitions, write_parquet
 from fleetglass.streaming.micro_batches import drain, for_each_batch
 
 STREAMED_ACTIVITY = "streamed_activity"
+# A watermark starts at zero, so event time is counted from the year 1 and no row begins behind it.
+_ORIGIN = date.min
 
 
 def _follow_totals(
@@ -119,12 +123,13 @@ class SubnetHourlyCounts:
     def start(self, activity: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query that counts and the one that sets rows aside."""
         timely = with_subnet(activity.where(self._is_timely()))
+        hour_start = from_instant(F.col("window.start"), _ORIGIN).alias("hour_start")
         totals = (
-            timely.select(to_instant(F.col("client_time")).alias("time"), "ip_anchor")
+            timely.select(to_instant(F.col("client_time"), _ORIGIN).alias("time"), "ip_anchor")
             .withWatermark("time", self._watermark)
             .groupBy(F.window("time", "1 hour"), "ip_anchor")
             .agg(F.count("*").alias("cnt"))
-            .select(from_instant(F.col("window.start")).alias("hour_start"), "ip_anchor", "cnt")
+            .select(hour_start, "ip_anchor", "cnt")
         )
         untimely = activity.where(~self._is_timely())
         checkpoint = files.join(self._path, "_checkpoint")

@@ -51,8 +51,8 @@ class DailyPrivateCounts:
         self._devices = MergedTable(
             spark, files.join(path, "open_days"), self._still_open, DEVICE_DATA, rewrite_every=16
         )
-        self._first_open = first_day
-        while self._first_open.isoformat() in self._release:
+        self._first_open, published = first_day, self._release.periods()
+        while self._first_open.isoformat() in published:
             self._first_open += ONE_DAY
 
     def start(self, activity: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -108,11 +108,10 @@ def _activity(draw):
         rows.append(
             (_device(draw), address, clock, app, received, draw.choice([5, 6, 6, 6]), event_date)
         )
-    # Half past two on this day does not exist in North American time zones.
-    skipped = datetime(2020, 3, 8, 2, 30)
-    return _with_copies(
-        draw, [*rows, ("d1", "10.0.1.1", skipped, "mail", skipped, 6, skipped.date())]
-    )
+    # A time that North American time zones skip, and one before a stream's first watermark.
+    for rare in (datetime(2020, 3, 8, 2, 30), datetime(1969, 12, 31, 22, 30)):
+        rows.append(("d1", "10.0.1.1", rare, "mail", rare, 6, date(2020, 3, 8)))
+    return _with_copies(draw, rows)
 
 
 def _snapshots(draw):

@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetglass.operators.regression import LinearModel
 from fleetglass.schemas import BIGINT, BOOLEAN, DATE, DEVICE_ACTIVITY, STRING, columns
 from fleetglass.sources import readers, scratch, writers
 from fleetglass.sources.journal import Journal
 from fleetglass.sources.merged_table import MergedTable
+from fleetglass.sources.models import RegisteredModel
+from fleetglass.sources.releases import ReleaseStore
 from fleetglass.sources.runs import RunStore
 from fleetglass.sources.tags import DEVICE_OUTPUT, PRIVATE_RELEASE, tag_of, with_tag
 from tests.support import assert_same_rows, data_files, plan_of, rows_of
@@ -169,6 +172,31 @@ def test_each_delivery_is_merged_once_in_bounded_space(spark, tmp_path, rewrite_
     assert len(list(tmp_path.glob("rows-*"))) <= rewrite_every + 2
 
 
+def test_long_lived_handles_see_what_others_have_written(spark, tmp_path):
+    ones = spark.range(1).withColumn("n", F.lit(1))
+    tables = [MergedTable(spark, f"{tmp_path}/table", totals) for _ in "12"]
+    assert tables[0].merge("a", ones)
+    assert not tables[1].merge("a", ones)
+    assert tables[1].merge("b", ones)
+    assert rows_of(tables[0].read()) == [(0, 2)]
+
+    releases = [ReleaseStore(spark, f"{tmp_path}/release") for _ in "12"]
+    releases[0].publish(ones, ["march"], 1.0)
+    with pytest.raises(ValueError, match="already been spent"):
+        releases[1].publish(ones, ["march"], 1.0)
+
+    models = [RegisteredModel(spark, str(tmp_path), "model") for _ in "12"]
+    assert [model.save(LinearModel(["x"], [1.0], 0.0, n=1)) for model in models] == [1, 2]
+    assert models[0].latest_version == 2
+
+
+def test_a_journal_notices_a_second_writer(spark, tmp_path):
+    first, second = (Journal(spark, str(tmp_path)) for _ in "12")
+    first.add("a", {})
+    with pytest.raises(RuntimeError, match="another job"):
+        second.add("b", {})
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch):
     ones = spark.range(1).withColumn("n", F.lit(1))
     MergedTable(spark, str(tmp_path), totals).merge("first", ones)
