@@ -5,6 +5,7 @@ time zone in several built-in functions, so the expressions here avoid those.
 """
 
 import calendar
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -73,6 +74,12 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def is_one_of_days(name: str, days: Iterable[date]) -> Column:
+    """Whether the named date column holds one of ``days``. Exact for any year."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
 def time_literal(value: datetime | str) -> Column:
     """A constant that compares with the tables' times."""
     return F.lit(as_time(value).isoformat()).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetglass.functions.dates import ONE_DAY, as_date, recurrence, time_literal
+from fleetglass.functions.dates import ONE_DAY, as_date, is_one_of_days, recurrence, time_literal
 from fleetglass.operators.ranking import sort_in_ranges
 from fleetglass.plans import telemetry
 from fleetglass.plans.telemetry import ACTIVITY, MONTHLY, NETWORKS
@@ -135,7 +135,7 @@ def summarize_outputs(spark: SparkSession, outputs: Outputs) -> DataFrame:
 
 def _store_days(activity: DataFrame, store: RunStore, days: Sequence[date]) -> None:
     """Store the daily extracts of several days, just as one run per day would."""
-    wanted = activity.where(F.col("event_date").isin(list(days)))
+    wanted = activity.where(is_one_of_days("event_date", days))
     extract = with_tag(telemetry.extract_activity(wanted, "event_date"), DEVICE_OUTPUT)
     folders = [f"event_date={day}" for day in days]
     ordered = sort_in_ranges(extract, ["event_date", "device_id"])

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetglass.functions.dates import is_one_of_days
 from fleetglass.operators import counting, ranking
 from fleetglass.operators.columns import filter_equals
 from fleetglass.plans import telemetry, workflow
@@ -75,7 +76,7 @@ def rerun_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(stored_rows("rows_before"), "day-counts")
     rerun = workflow.rerun_late_days(activity, store, loaded_at, refreshed_at)
     compared = before.join(stored_rows("rows_after"), "event_date", "right").fillna(0)
-    return compared.withColumn("rewritten", F.col("event_date").isin(rerun))
+    return compared.withColumn("rewritten", is_one_of_days("event_date", rerun))
 
 
 def upsert_latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetglass.functions import addresses, dates, numbers
-from fleetglass.schemas import STRING, UTC_TIME, columns
+from fleetglass.schemas import DATE, STRING, UTC_TIME, columns
 from fleetglass.session import small_table, temporarily
 
 # Made-up addresses, most of them deliberately malformed, with their subnet and host part.
@@ -127,6 +127,13 @@ def test_dates_are_taken_in_utc():
     assert before <= dates.as_date(None) <= dates.utc_now().date()
 
 
+def test_days_of_any_year_can_be_listed(spark):
+    days = [date.min, date(1582, 10, 10), date(2020, 2, 29), date.max]
+    table = small_table(spark, zip([*days, date(2020, 3, 1)]), columns(day=DATE))
+    assert table.where(dates.is_one_of_days("day", days)).count() == len(days)
+    assert table.where(dates.is_one_of_days("day", [])).isEmpty()
+
+
 def test_time_expressions_ignore_the_session_zone(spark):
     times = [datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 7, 23, 59, 59, 500000)]
     with temporarily(spark, {"spark.sql.session.timeZone": "America/New_York"}):
