@@ -59,10 +59,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_and_count(
-    df: DataFrame, purpose: str, condition: Column | None = None
+    df: DataFrame, purpose: str, weight: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also counting the rows that meet ``condition`` in the same pass."""
+    """Like :func:`materialize`, also counting the rows in the same pass.
+
+    ``weight`` is a condition that a row must meet to count, or the number that it counts for.
+    """
     seen = Observation()
-    matching = F.count_if(F.lit(True) if condition is None else condition)
-    stored = materialize(df.observe(seen, matching.alias("rows")), purpose)
-    return stored, seen.get["rows"]
+    total = F.sum(F.lit(1) if weight is None else weight.cast("long"))
+    stored = materialize(df.observe(seen, total.alias("rows")), purpose)
+    return stored, seen.get["rows"] or 0
