@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetglass.llm.batches import IdMemo, list_array, per_worker, use_small_batches
-from fleetglass.llm.documents import whole_text, with_column_once
+from fleetglass.llm.documents import unused_name, whole_text, with_column_once
 
 Ranks = Mapping[bytes, int]
 
@@ -127,3 +127,10 @@ def decode(
         return pc.if_else(lists.is_valid(), joined, None)
 
     return encoded.withColumn(output, token_bytes(ids))
+
+
+def encode_and_check(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``round_trip``: whether they decode to the text."""
+    name = unused_name(docs, "_decoded")
+    decoded = decode(encode(docs, ranks, pattern), ranks, output=name)
+    return decoded.withColumn("round_trip", F.col(name) == whole_text().cast("binary")).drop(name)

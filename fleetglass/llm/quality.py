@@ -70,6 +70,10 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, output: str = "score") -
 
 
 def keep_good(docs: DataFrame, model: RuleEnsemble, min_score: float) -> DataFrame:
-    """The documents that score at least ``min_score``, with their own columns."""
+    """The documents that score at least ``min_score``, with their own columns.
+
+    A model without rules knows nothing against any text, and keeps all that have words.
+    """
     name = unused_name(docs, "_score")
-    return score_quality(docs, model, name).where(F.col(name) >= min_score).drop(name)
+    is_good = F.col(name) >= min_score if model.rules else F.col(name) > 0
+    return score_quality(docs, model, name).where(is_good).drop(name)

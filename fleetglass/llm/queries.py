@@ -17,6 +17,7 @@ from fleetglass.llm import byte_pairs, quality, toxicity
 from fleetglass.llm.credentials import scan_secrets
 from fleetglass.llm.decontamination import measure_contamination
 from fleetglass.llm.exact_dedup import ExactDeduplicator
+from fleetglass.llm.near_duplicates import Similarity, near_duplicate_components
 from fleetglass.llm.rule_ensemble import RuleEnsemble
 from fleetglass.llm.token_store import TokenStore
 from fleetglass.sources import files
@@ -90,6 +91,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicator.groups().select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where a link is a Jaccard index of 0.85 on four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_components(docs, Similarity(shingle_words=4, threshold=0.85))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words inside ten-word passages of the benchmark, and the items they are from."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
