@@ -36,7 +36,7 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The set of each text, none of which may be null, for shingles of ``width`` words."""
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
     encoded = split.flatten().dictionary_encode()
     spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))

@@ -145,7 +145,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn up to ``max_terms`` terms from up to ``max_examples`` documents; ``label`` 1 is toxic.
 
-    See :func:`labelled_sample` for odd labels. Unless both labels occur, the model is untrained.
+    See :func:`labelled_sample` for odd labels. The model stays untrained unless there are clean
+    examples, and a few toxic ones in which terms are found.
     """
     spark = docs.sparkSession
     sample = labelled_sample(docs, labels, max_examples)
@@ -165,7 +166,10 @@ def fit_toxicity_model(
     features = (value.alias(f"x{k}") for k, value in enumerate(_features(F.col("found"))))
     evidence = reduce(DataFrame.union, map(searched, range(_FOLDS)))
     _, label, *columns = evidence.select("doc_id", "label", *features).toArrow().sort_by("doc_id")
-    intercept, weights = fit_lasso_logistic(np.column_stack(columns), label.to_numpy(), 1e-4)
+    design, outcomes = np.column_stack(columns), label.to_numpy()
+    if np.count_nonzero(design[:, 0] * outcomes) < _MIN_EXAMPLES:
+        return untrained_model(seeds)
+    intercept, weights = fit_lasso_logistic(design, outcomes, 1e-4)
     return ToxicityModel(whole, intercept, tuple(weights.tolist()))
 
 

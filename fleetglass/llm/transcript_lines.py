@@ -41,7 +41,8 @@ def describe_lines(lines: list[str]) -> Iterator[tuple[int, ...]]:
         if found := _MARKER.match(line):
             name, usual_style = found[found.lastindex].lower(), usual_style or found.lastindex
             width, style = found.end(), SAME_STYLE if found.lastindex == usual_style else OTHER_STYLE
-            if name not in _ROLE_OF and len(names) < 2 and style == SAME_STYLE and not in_code:
+            may_speak = style == SAME_STYLE and not in_code and name not in ROLE_NAMES["system"]
+            if may_speak and len(names) < 2:
                 names.setdefault(name, FIRST_NAME + len(names))
             marker = _ROLE_OF.get(name, names.get(name, OTHER_NAME))
         content = line[width:].strip()

@@ -66,7 +66,7 @@ def default_model() -> TurnModel:
 
     emissions = {
         "marker": table(opening_marker, [0.1] * roles + [0.3, 0.3, 3, 96]),
-        "style": table([88, 0.05, 12, 1e-5], [3, 1, 86, 10]),
+        "style": table([88, 0.05, 12, 1e-5], [10, 3, 77, 10]),
         "after_blank": table([40, 60], [85, 15]),
         "ending": table([10, 20, 50, 20], [15, 5, 55, 25]),
         "length": table([40, 40, 20], [40, 40, 20]),
