@@ -52,5 +52,5 @@ def rarest_cells(counts: DataFrame, keys: Sequence[str], n: int = 20) -> DataFra
 
 
 def cells_by_size(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All groups from the largest, ties going to the smaller keys, with their places as ``rn``."""
-    return number_rows(counts, [F.desc("cnt"), *keys]).orderBy("rn")
+    """All groups with their places from the largest as ``rn``, ties going to the smaller keys."""
+    return number_rows(counts, [F.desc("cnt"), *keys])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetglass.operators.skew import HotKeys, lookup_join, row_spread
 from fleetglass.schemas import BIGINT, INT, columns
-from fleetglass.session import small_table
+from fleetglass.session import fits_one_task, small_table
 from fleetglass.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -27,6 +27,16 @@ def sort_in_ranges(df: DataFrame, order: Order, n: int | None = None) -> DataFra
     return ranges.drop("_spread").sortWithinPartitions(*order)
 
 
+def cluster_in_ranges(df: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Sort a table so that its partitions are in order, and only hot keys lie in several."""
+    hot = None if fits_one_task(df) else HotKeys(df, keys)
+    if not hot:
+        return df.repartitionByRange(*keys).sortWithinPartitions(*keys, *sort_by)
+    place_in_key = F.when(hot.is_hot_itself(), F.struct(*sort_by, row_spread(df)))
+    ranges = df.withColumn("_spread", place_in_key).repartitionByRange(*keys, "_spread")
+    return ranges.drop("_spread").sortWithinPartitions(*keys, *sort_by)
+
+
 def number_rows(df: DataFrame, order: Order, name: str = "rn") -> DataFrame:
     """Number all rows from 1: sort in ranges, then add the sizes of the ranges before."""
     places = {
@@ -55,6 +65,7 @@ def number_rows_per_key(
     in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     if not hot:
         return df.withColumn(name, in_window)
+    df = materialize(df, "unranked")
     placed = number_rows(df.where(hot.is_hot()), [*keys, *order], name)
     placed = placed.withColumn("_key", F.struct(*keys))
     before = placed.groupBy("_key").agg((F.min(name) - 1).alias("_before"))

@@ -8,9 +8,9 @@ is the usual case here. So these operators measure the skew first and salt only
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from fleetglass.session import HOT_KEY_MIN_ROWS, setting, shuffle_partitions, will_be_broadcast
 
 PIECE = "_piece"
-_SLOTS = 16384
-_MAX_HOT_SLOTS = 1024
+_MIN_SLOTS = 16384
+_SLOTS_PER_PARTITION = 16
 
 
 def row_spread(df: DataFrame) -> Column:
@@ -36,27 +36,35 @@ class HotKeys:
     """The keys of a table that are too large for one task. False if there are none.
 
     The table is measured on first use, in one pass over its key columns, unless ``max_rows`` shows
-    that no key can be large. Keys are counted in a fixed number of hash slots, so the result is
-    small however many keys there are. Keys that share a slot with a hot one are split with it.
+    that no key can be large. Keys are counted in hash slots, many per shuffle partition, so the
+    result is small however many keys there are, and ordinary keys never fill a slot. A slot with
+    over half a partition's share of the rows is split, with all the keys in it.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], max_rows: float = math.inf):
         self._df = df
-        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
+        self._partitions = shuffle_partitions(df.sparkSession)
+        self._hash = F.xxhash64(*keys)
+        slots = max(_MIN_SLOTS, _SLOTS_PER_PARTITION * self._partitions)
+        self._slot = F.pmod(self._hash, F.lit(slots)).cast("int")
+        self._floor = setting(df.sparkSession, HOT_KEY_MIN_ROWS)
         self._max_rows = max_rows
 
     @cached_property
-    def pieces(self) -> dict[int, int]:
-        """Into how many pieces each hot slot is split."""
-        spark = self._df.sparkSession
-        floor = setting(spark, HOT_KEY_MIN_ROWS)
-        if self._max_rows <= floor:
+    def _slot_sizes(self) -> dict[int, int]:
+        if self._max_rows <= self._floor:
             return {}
-        sizes = dict(self._df.groupBy(self._slot).count().where(F.col("count") > floor).collect())
-        total = sum(sizes.values())
-        piece_rows = max(floor, total / (2 * shuffle_partitions(spark)))
-        threshold = max(piece_rows, total / _MAX_HOT_SLOTS)
-        return {slot: math.ceil(n / piece_rows) for slot, n in sizes.items() if n > threshold}
+        return dict(zip(*self._df.groupBy(self._slot).count().toArrow().to_pydict().values()))
+
+    @cached_property
+    def _piece_rows(self) -> float:
+        return max(self._floor, sum(self._slot_sizes.values()) / (2 * self._partitions))
+
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """Into how many pieces each hot slot is split: a power of two, so few numbers occur."""
+        shares = ((slot, rows / self._piece_rows) for slot, rows in self._slot_sizes.items())
+        return {slot: 2 ** math.ceil(math.log2(share)) for slot, share in shares if share > 1}
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -65,6 +73,14 @@ class HotKeys:
         """True for the rows that are split."""
         return self._slot.isin(list(self.pieces))
 
+    def is_hot_itself(self) -> Column:
+        """Like :meth:`is_hot` without the keys that only share a hot one's slot; takes a pass."""
+        if not self:
+            return F.lit(False)
+        sizes = self._df.where(self.is_hot()).groupBy(self._hash).count()
+        large = sizes.where(F.col("count") > self._piece_rows / 2).collect()
+        return self._hash.isin([key for key, _ in large])
+
     def split(self, df: DataFrame, name: str = PIECE) -> DataFrame:
         """Assign each row to one piece of its key."""
         if not self:
@@ -74,11 +90,13 @@ class HotKeys:
 
     def replicate(self, df: DataFrame, name: str = PIECE) -> DataFrame:
         """Repeat each row for every piece of its key."""
-        last = F.when(self.is_hot(), self._piece_count() - 1).otherwise(0)
-        return df.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
+        return df.withColumn(name, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
     def _piece_count(self) -> Column:
-        return F.create_map(*map(F.lit, chain(*self.pieces.items())))[self._slot]
+        slots = defaultdict(list)
+        for slot, count in self.pieces.items():
+            slots[count].append(slot)
+        return F.coalesce(*(F.when(self._slot.isin(slots[n]), n) for n in slots), F.lit(1))
 
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

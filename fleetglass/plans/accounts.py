@@ -1,11 +1,12 @@
 """Accounts and their devices' flags over time, from the monthly snapshots."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetglass.functions.dates import month_label
 from fleetglass.operators.columns import filter_not_null
-from fleetglass.operators.skew import HotKeys, lookup_join, many_to_many_join
+from fleetglass.operators.skew import HotKeys, lookup_join
+from fleetglass.operators.two_hops import count_two_hops
 from fleetglass.plans.scores import device_risk
 from fleetglass.schemas import DEVICE_FLAGS, DEVICE_MAP
 
@@ -52,43 +53,17 @@ def device_flag_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _installations(members: DataFrame, hot_members: HotKeys, device_map: DataFrame) -> DataFrame:
-    """The distinct installations of each account's devices, and of its flagged devices.
-
-    A cloned image is one device id with a great many installations, listed under a great many
-    accounts. So the device with the most installations is never joined to them: its accounts get
-    its number of installations, plus those of their other devices that it does not have as well.
-    """
-    mapped = filter_not_null(device_map.select(*DEVICE_MAP.names), *DEVICE_MAP.names)
-    sizes = mapped.distinct().groupBy("device_id").count()
-    clone, clone_size = sizes.orderBy(F.desc("count")).first() or (None, 0)
-    is_clone = F.col("device_id").eqNullSafe(clone)
-
-    of_clone = mapped.where(is_clone).select(
-        "instance_id", F.lit(True).alias("of_clone")
-    ).distinct()
-    others = mapped.where(~is_clone)
-    marked = lookup_join(others, of_clone, ["instance_id"], "left")
-    hot = hot_members, HotKeys(others, ["device_id"])
-    singly = (
-        many_to_many_join(members, marked, ["device_id"], hot=hot)
-        .groupBy("account_id", "instance_id")
-        .agg(F.max("is_flagged").alias("is_flagged"), F.max("of_clone").alias("of_clone"))
+def _installations(members: DataFrame, device_map: DataFrame) -> DataFrame:
+    """The distinct installations of each account's devices, and of its flagged devices."""
+    scopes = F.when(F.col("is_flagged"), F.lit([False, True])).otherwise(F.lit([False]))
+    scoped = members.withColumn("only_flagged", F.explode(scopes))
+    counts = count_two_hops(
+        scoped.select(F.struct("account_id", "only_flagged"), "device_id"),
+        filter_not_null(device_map.select(*DEVICE_MAP.names), *DEVICE_MAP.names).distinct(),
     )
-    in_bulk = members.where(is_clone).select("account_id", "is_flagged", F.lit(True).alias("bulk"))
-
-    def count(included: Column) -> Column:
-        single = included & F.col("bulk").isNull()
-        with_clone = clone_size + F.count_if(single & F.col("of_clone").isNull())
-        return F.when(F.max(included & F.col("bulk")), with_clone).otherwise(F.count_if(single))
-
-    return (
-        singly.unionByName(in_bulk, allowMissingColumns=True)
-        .groupBy("account_id")
-        .agg(
-            count(F.lit(True)).alias("instances"),
-            count(F.col("is_flagged")).alias("flagged_instances"),
-        )
+    flagged = F.when(F.col("start.only_flagged"), F.col("ends"))
+    return counts.groupBy("start.account_id").agg(
+        F.max("ends").alias("instances"), F.max(flagged).alias("flagged_instances")
     )
 
 
@@ -105,5 +80,5 @@ def account_score_summary(
         F.avg("score").alias("mean_score"),
     )
     counts = ["devices", "flagged_devices", "instances", "flagged_instances"]
-    joined = accounts.join(_installations(members, hot, device_map), "account_id", "left")
+    joined = accounts.join(_installations(members, device_map), "account_id", "left")
     return joined.fillna(0, counts).select("account_id", *counts, "mean_score")

@@ -14,7 +14,7 @@ from fleetglass.operators.skew import HotKeys, lookup_join
 from fleetglass.plans import telemetry
 from fleetglass.plans.scores import device_risk
 from fleetglass.sources.readers import scan_table
-from fleetglass.sources.scratch import materialize_and_count
+from fleetglass.sources.scratch import materialize, materialize_and_count
 
 TRAILING_DAYS = telemetry.TRAILING_LOOKBACK + 1
 
@@ -104,6 +104,7 @@ def propagate_scores(activity: DataFrame, scores: DataFrame, iterations: int = 5
         means = votes.groupBy("ip_anchor").agg((F.sum("total") / F.sum("n")).alias("score"))
         reached = lookup_join(unscored, means, ["ip_anchor"], hot=hot_subnets)
         estimates = reached.groupBy("device_id").agg(F.avg("score").alias("estimate"))
+        estimates = materialize(estimates, "estimates")
         spread = lookup_join(unscored, estimates, ["device_id"], hot=hot_devices)
         votes = fixed.union(spread.select("ip_anchor", "estimate", F.lit(1)))
 

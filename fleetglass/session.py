@@ -79,6 +79,12 @@ def will_be_broadcast(df: DataFrame) -> bool:
     return limit >= 0 and _estimated_bytes(df) <= limit
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within what it gives one task to read."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _estimated_bytes(df) <= limit
+
+
 def partitions_for(*tables: DataFrame) -> int:
     """Enough partitions for some tables and all cores, where adaptive execution cannot choose."""
     spark = tables[0].sparkSession

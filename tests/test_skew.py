@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from fleetglass.operators import ranking
 from fleetglass.operators.skew import HotKeys, lookup_join, many_to_many_join
+from fleetglass.operators.two_hops import count_two_hops
+from fleetglass.plans.accounts import account_score_summary
 from fleetglass.session import temporarily
 from tests.support import assert_same_rows
 
@@ -84,3 +86,29 @@ def test_ties_go_to_the_smaller_address_and_nulls_come_last(spark):
     )
     kept = ranking.latest_n_per_key(table, ["id"], "time", ["ip"]).orderBy("rn").collect()
     assert [row.ip for row in kept] == sorted(addresses[1:])[:10]
+
+
+def test_a_key_of_several_shares_is_split_however_many_partitions_there_are(spark):
+    table = spark.range(2_000_000).selectExpr("if(id < 1600, -1, id) AS key")
+    with temporarily(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        hot = HotKeys(table, ["key"])
+    assert list(hot.pieces.values()) in ([32], [64])
+
+
+def test_two_hop_counts_equal_those_of_a_join(spark):
+    first = skewed(spark, 900, "a", (0, 1), 60).selectExpr("pmod(hash(a), 300) AS start", "key")
+    second = skewed(spark, 900, "b", (0, 1), 60).selectExpr("key", "pmod(hash(b), 400) AS end")
+    first, second = first.dropna().distinct(), second.dropna().distinct()
+    expected = first.join(second, "key").groupBy("start").agg(F.count_distinct("end"))
+    assert_same_rows(count_two_hops(first, second), expected)
+
+
+def test_several_large_clones_are_counted_without_their_product(spark):
+    clones = spark.range(60_000).selectExpr("concat('clone', id % 3) AS device_id", "id")
+    listed = clones.selectExpr("id DIV 3 AS account_id", "device_id")
+    mapped = clones.selectExpr("device_id", "string(id DIV 3 + id % 3 * 5000) AS instance_id")
+    scores = spark.sql("SELECT 'clone1' AS device_id, 0.5D AS score, true AS is_flagged")
+    summary = account_score_summary(listed, mapped, scores).drop("account_id")
+    assert_same_rows(
+        summary.groupBy(*summary.columns).count(), [(3, 1, 30_000, 20_000, 0.5, 20_000)]
+    )
