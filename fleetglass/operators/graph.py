@@ -6,20 +6,21 @@ shared folder, which keeps plans short and lets the work survive the loss of exe
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetglass.operators.graph_tasks import merge_locally, search_locally
+from fleetglass.operators.ranking import number_rows
 from fleetglass.operators.skew import PIECE, HotKeys, lookup_join
-from fleetglass.schemas import BOOLEAN, INT, columns
+from fleetglass.schemas import BIGINT, BOOLEAN, columns
 from fleetglass.session import EDGES_PER_TASK, setting
 from fleetglass.sources.scratch import materialize, materialize_and_count
 
-_FIRST_STRIDE = 4
+# The nodes of one pass with their ``parent`` and ``place``, and a bound on their number.
+Level = tuple[DataFrame, int]
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def _all_cores_for(df: DataFrame, edges: int) -> int:
     return max(_tasks_for(df, edges), df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _contract(edges: DataFrame, size: int, tasks: int, attempt: int) -> DataFrame:
+def _contract(edges: DataFrame, size: int, tasks: int, attempt: int, ordered: bool) -> DataFrame:
     """One pass: each node's ``root`` in every task that saw it, and the one chosen as ``parent``.
 
     All edges of a node meet in its home task, unless it is hot. Fresh random ranks make the number
@@ -46,33 +47,43 @@ def _contract(edges: DataFrame, size: int, tasks: int, attempt: int) -> DataFram
     kind = edges.schema["a"].dataType
     spread = HotKeys(arcs, ["a"], size).split(arcs).repartition(tasks, "a", PIECE)
     ranks = {f"rank_{end}": F.xxhash64(F.lit(attempt), end) for end in ("a", "b")}
+    merge = partial(
+        merge_locally, limit=setting(edges.sparkSession, EDGES_PER_TASK), ordered=ordered
+    )
     roots = spread.drop(PIECE).withColumns(ranks)
-    roots = roots.mapInArrow(merge_locally, columns(node=kind, root=kind, at_home=BOOLEAN))
-    # A node has at most one row per task here, however many edges it has.
-    home_first = Window.partitionBy("node").orderBy(F.desc("at_home"), "root")
-    return roots.select("node", "root", F.first("root").over(home_first).alias("parent")).distinct()
+    roots = roots.mapInArrow(merge, columns(node=kind, root=kind, at_home=BOOLEAN, place=BIGINT))
+    # A node has at most one row per share of the edges here, however many edges it has.
+    home_first = Window.partitionBy("node").orderBy(F.desc("at_home"), "root", "place")
+    chosen = {
+        "parent": F.first("root").over(home_first), "place": F.first("place").over(home_first)
+    }
+    return roots.withColumns(chosen).drop("at_home").distinct()
 
 
-def _components(edges: DataFrame, size: int) -> DataFrame:
-    """Contract the graph until no edge is left, then hand the last labels back down the passes."""
+def _levels(edges: DataFrame, size: int, ordered: bool = False) -> list[Level]:
+    """Contract the graph until no edge is left."""
     # The first pass is by far the largest. Later ones use few tasks, so that each merges more.
     tasks = _all_cores_for(edges, 2 * size)
     unsettled = F.col("root") != F.col("parent")
     levels = []
     while size or not levels:
-        roots = _contract(edges, size, tasks, len(levels))
+        roots = _contract(edges, size, tasks, len(levels), ordered)
         roots, left = materialize_and_count(roots, "contraction", unsettled)
-        levels.append((roots.where(~unsettled).select("node", "parent"), 2 * size))
+        levels.append((roots.where(~unsettled).drop("root"), 2 * size))
         ends = F.least("root", "parent").alias("a"), F.greatest("root", "parent").alias("b")
         edges, size = roots.where(unsettled).select(*ends).distinct(), min(left, size)
         tasks = _tasks_for(edges, 2 * size)
+    return levels
+
 
-    labels = levels.pop()[0].toDF("node", "component")
-    for parents, nodes in reversed(levels):
+def _hand_down(levels: list[Level], label: Callable[[Column], Column]) -> DataFrame:
+    """Give each ``node`` a ``label`` made from its parent's, which is null for a last parent."""
+    labels = levels[-1][0].select("node", label(F.lit(None)).alias("label"))
+    for parents, nodes in reversed(levels[:-1]):
         hot = HotKeys(parents, ["parent"], nodes)
-        joined = lookup_join(parents, labels.toDF("parent", "component"), ["parent"], "left", hot)
-        labels = joined.select("node", F.coalesce("component", "parent").alias("component"))
-    return materialize(labels, "components") if levels else labels
+        joined = lookup_join(parents, labels.toDF("parent", "label"), ["parent"], "left", hot)
+        labels = joined.select("node", label(F.col("label")).alias("label"))
+    return materialize(labels, "labels") if len(levels) > 1 else labels
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -80,83 +91,75 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The number of passes grows with the logarithm of the graph's size, whatever its shape.
     """
-    return _components(*materialize_and_count(edges.select("a", "b"), "edges"))
-
-
-def _levels(edges: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
-    """Breadth-first search as joins: the ``node`` and ``source`` rows of each further level."""
-    arcs = _both_ways(edges)
-    hot = HotKeys(arcs, ["a"])
-    # In an undirected graph a step can lead back only to the last two levels.
-    recent = frontier
-    while True:
-        stepped = lookup_join(arcs, frontier.toDF("a", "source"), ["a"], hot=hot)
-        reached = stepped.groupBy(F.col("b").alias("node")).agg(F.min("source").alias("source"))
-        level, size = materialize_and_count(reached.join(recent, "node", "left_anti"), "frontier")
-        if not size:
-            return
-        yield level
-        recent, frontier = frontier.union(level), level
+    levels = _levels(*materialize_and_count(edges.select("a", "b"), "edges"))
+    return _hand_down(levels, lambda above: F.coalesce(above, "parent")).toDF("node", "component")
 
 
-def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        dropped = nodes.select(F.col("node").alias(end))
-        edges = lookup_join(edges, dropped, [end], "left_anti")
-    return edges
-
+def _in_cells(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge with its ``cell``, a run of neighbouring edges that fits a task; and their number.
 
-def _by_component(edges: DataFrame, size: int, frontier: DataFrame) -> DataFrame:
-    """The edges and, as rows with a ``source`` and no ``b``, the frontier, with their component."""
-    rows = edges.unionByName(frontier.toDF("a", "source"), allowMissingColumns=True)
-    labels = _components(edges, size).toDF("a", "component")
-    return lookup_join(rows, labels, ["a"], hot=HotKeys(edges, ["a"], size))
-
-
-def _split_by_size(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The components that fit a task, and any larger ones that the frontier is in."""
-    limit = setting(rows.sparkSession, EDGES_PER_TASK)
+    A node's places in the passes that contract the graph sort it beside its neighbours.
+    """
+    limit = setting(edges.sparkSession, EDGES_PER_TASK)
+    in_one_cell = edges.select("a", "b", F.lit(0).cast("long").alias("cell"))
+    edges, size = materialize_and_count(in_one_cell, "edges")
     if size <= limit:
-        return rows, None
-    components = rows.groupBy("component").agg(
-        (F.count("b") > limit).alias("is_large"), (F.count("source") > 0).alias("is_reached")
-    )
-    reached = components.where("is_reached").drop("is_reached")
-    is_large = F.col("is_large")
-    rows, large = materialize_and_count(
-        lookup_join(rows, reached, ["component"]), "search", is_large
-    )
-    return rows.where(~is_large), (rows.where(is_large) if large else None)
+        return edges, size
 
+    def route(above: Column) -> Column:
+        return F.array_append(F.coalesce(above, F.array(F.xxhash64("parent"))), F.col("place"))
 
-def _search_in_tasks(rows: DataFrame, size: int) -> DataFrame:
-    kind = rows.schema["a"].dataType
-    shares = rows.repartition(_all_cores_for(rows, size), "component").select("a", "b", "source")
-    return shares.mapInArrow(search_locally, columns(node=kind, source=kind, steps=INT))
+    routes, placed = _hand_down(_levels(edges, size, ordered=True), route), edges
+    for end in ("a", "b"):
+        hot = HotKeys(edges, [end], size)
+        placed = lookup_join(placed, routes.toDF(end, f"to_{end}"), [end], hot=hot)
+    placed = materialize(
+        placed.select("a", "b", F.greatest("to_a", "to_b").alias("route")), "edges"
+    )
+    cell = F.floor((F.col("rn") - 1) / limit).alias("cell")
+    return number_rows(placed, ["route"]).select("a", "b", cell), size
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``, the nearest ``source``, and its ``steps``.
 
-    Ties go to the smallest source. Components that fit a task are searched there, all at once.
-    Larger ones advance some levels by joins; what is left of them then falls apart into smaller
-    components, and is treated the same way.
+    Ties go to the smallest source. The edges are cut once into cells that fit a task. Each cell is
+    searched as far as its edges reach, and again only when another has found a better way to a node
+    that they share. So the passes number the cells that a shortest path crosses, not its steps.
     """
-    frontier = sources.select("node").distinct().withColumn("source", F.col("node"))
-    found = [frontier.withColumn("steps", F.lit(0))]
-    depth, stride = 0, _FIRST_STRIDE
+    cells, size = _in_cells(edges)
+    seats = cells.select(F.explode(F.array("a", "b")).alias("node"), "cell").distinct()
+    shared = seats.groupBy("node").count().where(F.col("count") > 1).drop("count")
+    is_cut = size > setting(edges.sparkSession, EDGES_PER_TASK)
+    borders = materialize(seats.join(shared, "node"), "borders") if is_cut else None
+
+    starts = sources.select(
+        "node", F.lit(0).alias("steps"), F.col("node").alias("source")
+    ).distinct()
+    way = F.struct("steps", "source")
+    found, seeds = [starts], starts.join(seats, "node")
+    known = starts.select("node", way.alias("way"))
     while True:
-        edges, size = materialize_and_count(edges.select("a", "b"), "edges")
-        small, large = _split_by_size(_by_component(edges, size, frontier), size)
-        found.append(_search_in_tasks(small, size).withColumn("steps", F.col("steps") + depth))
-        if large is None:
+        active = cells.join(seeds.select("cell").distinct(), "cell", "left_semi")
+        # Both sides stem from one table, and renaming gives each columns of its own.
+        active, seeds = active.withColumnRenamed("cell", "home"), seeds.toDF(*seeds.columns)
+        searched = active.groupBy("home").cogroup(seeds.groupBy("cell"))
+        reached = materialize(
+            searched.applyInArrow(search_locally, seeds.schema.toNullable()), "reached"
+        )
+        found.append(reached.select(*starts.columns))
+        if borders is None:
             break
-        edges = large.where(F.col("b").isNotNull()).select("a", "b")
-        frontier = large.where(F.col("b").isNull()).select(F.col("a").alias("node"), "source")
-        levels = list(islice(_levels(edges, frontier), stride))
-        found += [level.withColumn("steps", F.lit(n)) for n, level in enumerate(levels, depth + 1)]
-        if len(levels) < stride:
+        # A way that was known before has no cell, and so wins against an equal one.
+        offers = reached.join(borders, "node", "left_semi").select("node", way.alias("way"), "cell")
+        ways = offers.unionByName(known, allowMissingColumns=True).groupBy("node")
+        best = ways.agg(F.min(F.struct("way", F.col("cell").alias("finder"))).alias("best"))
+        best, improved = materialize_and_count(
+            best.select("node", "best.*"), "ways", F.isnotnull("finder")
+        )
+        if not improved:
             break
-        edges = _without_nodes(edges, reduce(DataFrame.union, levels[:-1], frontier))
-        frontier, depth, stride = levels[-1], depth + stride, 2 * stride
-    return reduce(DataFrame.union, found)
+        crossings = best.join(borders, "node").where(F.col("cell") != F.col("finder"))
+        known, seeds = best.drop("finder"), crossings.select("node", "way.*", "cell")
+    nearest = reduce(DataFrame.union, found).groupBy("node").agg(F.min(way).alias("way"))
+    return nearest.select("node", "way.source", "way.steps")

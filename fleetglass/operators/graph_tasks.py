@@ -22,16 +22,42 @@ def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     return pc.index_in(values, value_set=among).to_numpy()
 
 
-def merge_locally(batches: Batches) -> Batches:
-    """Give each node the lowest-ranked node that this task's edges connect it to, as ``root``."""
-    if not (held := list(batches)):
-        return
-    edges = pa.Table.from_batches(held)
+def _adjacency(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours of one node after another, and where those of each node begin and end."""
+    tails, heads = np.concatenate([a, b]), np.concatenate([b, a])
+    return heads[np.argsort(tails)], np.append(0, np.cumsum(np.bincount(tails, minlength=nodes)))
+
+
+def _walking_order(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Each node's place in a depth-first walk, in which neighbours mostly follow each other."""
+    neighbours, bounds = (values.tolist() for values in _adjacency(a, b, nodes))
+    places, pending = {}, list(range(nodes))
+    while pending:
+        if (node := pending.pop()) not in places:
+            places[node] = len(places)
+            pending += neighbours[bounds[node] : bounds[node + 1]]
+    return np.argsort(list(places))
+
+
+def _shares(batches: Batches, limit: int) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        while size + len(batch) >= limit:
+            yield pa.Table.from_batches([*held, batch[: limit - size]])
+            held, batch, size = [], batch[limit - size :], 0
+        held.append(batch)
+        size += len(batch)
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _merged(edges: pa.Table, ordered: bool) -> pa.Table:
     ends = pa.table({"rank": _stack(edges, "rank_a", "rank_b"), "node": _stack(edges, "a", "b")})
     ranked = ends.group_by(["rank", "node"], use_threads=False).aggregate([])
     nodes = ranked.sort_by([("rank", "ascending"), ("node", "ascending")])["node"].combine_chunks()
     a, b = _positions(edges["a"], nodes), _positions(edges["b"], nodes)
     at_home = np.bincount(a, minlength=len(nodes)) > 0
+    place = _walking_order(a, b, len(nodes)) if ordered else np.zeros(len(nodes), np.int64)
 
     root = np.arange(len(nodes))
     while len(a):
@@ -40,36 +66,50 @@ def merge_locally(batches: Batches) -> Batches:
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    yield from pa.table({"node": nodes, "root": nodes.take(root), "at_home": at_home}).to_batches()
+    return pa.table({"node": nodes, "root": nodes.take(root), "at_home": at_home, "place": place})
 
 
-def search_locally(batches: Batches) -> Batches:
-    """Breadth-first search of whole components, given as edges and as nodes with a ``source``."""
-    if not (held := list(batches)):
-        return
-    rows = pa.Table.from_batches(held)
-    edges, seeds = rows.filter(pc.is_valid(rows["b"])), rows.filter(pc.is_valid(rows["source"]))
-    nodes, sources = pc.unique(_stack(rows, "a", "b")), pc.unique(seeds["source"]).sort()
-    a, b = _positions(edges["a"], nodes), _positions(edges["b"], nodes)
-    tails, heads = np.concatenate([a, b]), np.concatenate([b, a])
-    neighbours = heads[np.argsort(tails)]
-    degree = np.bincount(tails, minlength=len(nodes))
-    ends = np.cumsum(degree)
-
-    steps, nearest = np.full(len(nodes), -1, np.int32), np.full(len(nodes), len(sources))
-    frontier = _positions(seeds["a"], nodes)
-    steps[frontier], nearest[frontier] = 0, _positions(seeds["source"], sources)
-    while len(frontier):
-        fan = degree[frontier]
-        reached = neighbours[np.repeat(ends[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())]
-        new = steps[reached] < 0
-        np.minimum.at(nearest, reached[new], np.repeat(nearest[frontier], fan)[new])
-        steps[reached[new]] = steps[frontier[0]] + 1
-        frontier = np.unique(reached[new])
-    found = np.flatnonzero(steps > 0)
+def merge_locally(batches: Batches, limit: int, ordered: bool) -> Batches:
+    """Give each node the lowest-ranked node that it is connected to, ``limit`` edges at a time.
+
+    That node is its ``root``. If ``ordered``, its ``place`` is close to those of its neighbours.
+    """
+    for edges in _shares(batches, limit):
+        yield from _merged(edges, ordered).to_batches()
+
+
+def search_locally(edges: pa.Table, seeds: pa.Table) -> pa.Table:
+    """Breadth-first search of one cell's edges, from nodes some ``steps`` from a ``source``.
+
+    The result is like ``seeds``, with the fewest steps and then the smallest source of each node.
+    """
+    if not (len(edges) and len(seeds)):
+        return seeds
+    nodes = pc.unique(pa.chunked_array([*_stack(edges, "a", "b").chunks, *seeds["node"].chunks]))
+    neighbours, bounds = _adjacency(*(_positions(edges[end], nodes) for end in "ab"), len(nodes))
+    seeds, sources = seeds.sort_by("steps"), pc.unique(seeds["source"]).sort()
+    waiting, due = _positions(seeds["node"], nodes), seeds["steps"].to_numpy().astype(np.int64)
+
+    # Steps and source are one number here, so that the smallest is the best.
+    step, unreached = len(sources), np.iinfo(np.int64).max
+    best, frontier, level = np.full(len(nodes), unreached), waiting[:0], 0
+    np.minimum.at(best, waiting, due * step + _positions(seeds["source"], sources))
+    while len(frontier) or len(waiting):
+        level = level + 1 if len(frontier) else due[0]
+        joining = np.searchsorted(due, level, "right")
+        frontier = np.union1d(frontier, waiting[:joining])
+        waiting, due = waiting[joining:], due[joining:]
+        fan = bounds[frontier + 1] - bounds[frontier]
+        slots = np.repeat(bounds[frontier + 1] - np.cumsum(fan), fan) + np.arange(fan.sum())
+        reached, offered = neighbours[slots], np.repeat(best[frontier] + step, fan)
+        frontier = reached[offered < best[reached]]
+        np.minimum.at(best, reached, offered)
+
+    found = np.flatnonzero(best < unreached)
     result = {
         "node": nodes.take(found),
-        "source": sources.take(nearest[found]),
-        "steps": steps[found],
+        "steps": (best[found] // step).astype(np.int32),
+        "source": sources.take(best[found] % step),
+        "cell": pa.repeat(seeds["cell"][0], len(found)),
     }
-    yield from pa.table(result).to_batches()
+    return pa.table(result).select(seeds.column_names)

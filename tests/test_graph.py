@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from fleetglass.operators import graph
+from fleetglass.operators import graph, graph_tasks
 from fleetglass.schemas import STRING, columns
 from fleetglass.session import small_table
 from tests.support import assert_same_rows
@@ -76,3 +77,21 @@ def test_nearest_sources_equal_plain_searches(spark):
     starts = small_table(spark, zip(sources), columns(node=STRING))
     found = graph.nearest_source(edge_table(spark, edges), starts)
     assert_same_rows(found, [(node, source, steps) for node, (steps, source) in best.items()])
+
+
+def test_a_long_chain_is_searched_cell_by_cell_within_the_limit(spark, monkeypatch):
+    passes, materialize = [], graph.materialize
+    monkeypatch.setattr(
+        graph, "materialize", lambda df, why: passes.append(why) or materialize(df, why)
+    )
+    chain = spark.range(400).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    found = graph.nearest_source(chain, spark.sql("SELECT xxhash64(0L) AS node"))
+    assert_same_rows(found, spark.range(401).selectExpr("xxhash64(id)", "xxhash64(0L)", "id"))
+    assert passes.count("reached") <= 20
+    cells, _ = graph._in_cells(edge_table(spark, tangle(3)))
+    assert max(row["count"] for row in cells.groupBy("cell").count().collect()) == 150
+
+
+def test_a_task_merges_no_more_edges_at_once_than_the_limit():
+    batches = [pa.record_batch({"n": range(size)}) for size in (3, 11, 1, 2)]
+    assert [len(share) for share in graph_tasks._shares(iter(batches), 5)] == [5, 5, 5, 2]
