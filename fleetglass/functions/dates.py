@@ -103,11 +103,14 @@ def seconds_into_day(time: Column, day: Column) -> Column:
     return days * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
-def to_instant(time: Column, origin: date = _EPOCH) -> Column:
-    """A zoneless UTC time, cut to the second, as a zoned timestamp counted from ``origin``."""
-    return F.timestamp_seconds(seconds_into_day(time, date_literal(origin)))
+def start_of_hour(time: Column) -> Column:
+    """A zoneless time, cut to the hour."""
+    day = time.cast("date")
+    parts = F.year(day), F.month(day), F.day(day), F.hour(time), F.lit(0), F.lit(0)
+    return F.make_timestamp_ntz(*parts)
 
 
-def from_instant(instant: Column, origin: date = _EPOCH) -> Column:
-    """The inverse of :func:`to_instant`."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), time_literal(origin.isoformat()))
+def microseconds(time: Column) -> Column:
+    """A zoneless time as microseconds since 1970."""
+    fraction = (F.extract(F.lit("SECOND"), time) % 1 * 10**6).cast("bigint")
+    return seconds_into_day(time, date_literal(_EPOCH)) * 10**6 + fraction

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 _LOOSE_NUMBER = (
     r"\A\s*+[+-]?(?:[0-9][0-9,]*+(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 )
@@ -27,6 +28,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def decimal_or_null(text: Column) -> Column:
+    """The finite decimal number in a text, which may have white space around it, or null."""
+    return F.when(text.rlike(rf"\A\s*+{DECIMAL}\s*+\z"), finite_or_null(text.try_cast("double")))
+
+
 def to_double(text: Column) -> Column:
     """Read a number from text, giving 0.0 for null, junk and values too large for a double.
 

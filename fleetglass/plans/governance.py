@@ -2,20 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetglass.functions.dates import as_time, from_instant, time_literal
+from fleetglass.functions.dates import as_time, time_literal
 from fleetglass.operators.columns import filter_not_null
 from fleetglass.operators.skew import lookup_join
-from fleetglass.schemas import BIGINT, STRING, UTC_TIME, columns
+from fleetglass.schemas import BIGINT, BOOLEAN, STRING, UTC_TIME, columns
 from fleetglass.session import map_concurrently, small_table, will_be_broadcast
 from fleetglass.sources import files
 from fleetglass.sources.journal import Journal
 from fleetglass.sources.stored_table import StoredTable, find_tables
-from fleetglass.sources.tags import DEVICE_DATA, Tag, tag_of
+from fleetglass.sources.tags import DEVICE_DATA, Tag, tag_of, write_time
 from fleetglass.sources.writers import write_parquet
 
 # The ids to erase from a table are broadcast while, with some overhead each, they fit this size.
@@ -29,7 +29,14 @@ _AUDIT = columns(
     rows_after=BIGINT,
     devices_erased=BIGINT,
 )
-_EXPIRED = columns(table_name=STRING, folder=STRING, written_at=UTC_TIME, row_count=BIGINT)
+_EXPIRY_AUDIT = columns(
+    table_name=STRING,
+    folder=STRING,
+    written_at=UTC_TIME,
+    expired=BOOLEAN,
+    rows_before=BIGINT,
+    rows_after=BIGINT,
+)
 
 
 def _subject_of(tag: Tag | None) -> str:
@@ -76,7 +83,9 @@ class Erasure:
         subject = _subject_of(table.tag)
         requested = _requested(requests, request_column, subject)
         keys = dict.fromkeys([*table.partition_by, subject])
-        counts = table.read().groupBy(*keys).agg(F.count("*").alias("_rows"))
+        counts = table.read().select(*keys, F.lit(1).alias("_rows"))
+        if not will_be_broadcast(requested):
+            counts = counts.groupBy(*keys).agg(F.count("*").alias("_rows"))
         marked = counts.join(requested.withColumn("_id", F.col(subject)), subject, "left")
         erased = F.col("_id").isNotNull()
         *totals, partitions = marked.agg(
@@ -125,6 +134,7 @@ def erase_from_table(
     table: StoredTable, requests: DataFrame, request_column: str = "device_id"
 ) -> Erasure:
     """Remove the requested subjects' rows from a tagged table, and say what was removed."""
+    StoredTable.finish_stopped_rewrite(table.spark, table.path)
     erasure = Erasure.plan(table, requests, request_column)
     erasure.carry_out()
     return erasure
@@ -139,7 +149,7 @@ def erase_everywhere(spark: SparkSession, root: str, requests: DataFrame, audit:
     """
     tables = {
         name: table
-        for name, table in find_tables(spark, root).items()
+        for name, table in find_tables(spark, root, repair=True).items()
         if table.tag.category == DEVICE_DATA.category
     }
     if not tables:
@@ -195,6 +205,7 @@ def expire_stored_rows(
     table: StoredTable, written_at: str, as_of: datetime | str, days: int = 7
 ) -> int:
     """Rewrite the folders of a table that hold expired rows. Returns the number of rows removed."""
+    StoredTable.finish_stopped_rewrite(table.spark, table.path)
     expired = table.read().where(_expired(written_at, as_of, days))
     counts = expired.groupBy(table.partition()).count().collect()
     if folders := table.folders_of(partition for partition, _ in counts):
@@ -202,23 +213,43 @@ def expire_stored_rows(
     return sum(rows for _, rows in counts)
 
 
-def expired_outputs(spark: SparkSession, root: str, as_of: datetime | str) -> DataFrame:
-    """The folders below ``root`` that hold rows and were last written before their tag's expiry.
+def _rows_per_folder(table: StoredTable) -> dict[str, int]:
+    counts = {tuple(at): n for at, n in table.read().groupBy(table.partition()).count().collect()}
+    return {folder: counts.get(values, 0) for values, folder in table.folders().items()}
 
-    This only reports. Removing whole outputs is left to the storage's own lifecycle rules.
-    """
 
-    def overdue(name: str, table: StoredTable) -> DataFrame:
-        rows = table.read().withColumn("_modified", F.col("_metadata.file_modification_time"))
-        written_at = from_instant(F.max("_modified")).alias("_written_at")
-        folders = rows.groupBy(*table.partition_by).agg(written_at, F.count("*").alias("_rows"))
-        steps = (F.concat_ws("=", F.lit(column), column) for column in table.partition_by)
-        due = folders.where(_expired("_written_at", as_of, table.tag.expiry_days))
-        return due.select(F.lit(name), F.concat_ws("/", *steps), "_written_at", "_rows")
-
-    reports = (
-        overdue(name, table)
-        for name, table in find_tables(spark, root).items()
-        if table.tag.expiry_days is not None
+def _review_expiry(spark: SparkSession, root: str, as_of: datetime, enforce: bool) -> DataFrame:
+    tables = find_tables(spark, root, repair=enforce)
+
+    def review(name: str) -> list[tuple]:
+        table = tables[name]
+        before = after = _rows_per_folder(table)
+        times = {folder: write_time(spark, files.join(table.path, folder)) for folder in before}
+        cutoff = as_of - timedelta(days=table.tag.expiry_days)
+        overdue = {folder for folder, time in times.items() if time and time <= cutoff}
+        if enforce and (to_empty := [folder for folder in overdue if before[folder]]):
+            table.rewrite(to_empty, table.read([]))
+            after = _rows_per_folder(table)
+        return [(name, at, times[at], at in overdue, before[at], after[at]) for at in before]
+
+    expiring = (name for name, table in tables.items() if table.tag.expiry_days is not None)
+    return small_table(spark, chain(*map_concurrently(spark, review, expiring)), _EXPIRY_AUDIT)
+
+
+def expired_outputs(spark: SparkSession, root: str, as_of: datetime | str) -> DataFrame:
+    """The folders below ``root`` that still hold rows after their tag's expiry. Changes no file."""
+    review = _review_expiry(spark, root, as_time(as_of), enforce=False)
+    overdue = review.where("expired AND rows_before > 0")
+    return overdue.select(
+        "table_name", "folder", "written_at", F.col("rows_before").alias("row_count")
     )
-    return reduce(DataFrame.union, reports, small_table(spark, [], _EXPIRED))
+
+
+def expire_outputs(spark: SparkSession, root: str, as_of: datetime | str) -> DataFrame:
+    """Rewrite without any rows each folder below ``root`` that is as old as its tag's expiry.
+
+    Age counts from the last run that wrote a folder; erasure does not restart it. Other folders
+    keep their files. The audit has a row for every folder that can expire, with counts from the
+    store. After a stop the job can simply be run again.
+    """
+    return _review_expiry(spark, root, as_time(as_of), enforce=True)

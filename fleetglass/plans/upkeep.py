@@ -11,16 +11,16 @@ from fleetglass.plans.telemetry import ADDRESS_KEYS
 from fleetglass.sources.merged_table import MergedTable
 from fleetglass.sources.tags import DEVICE_DATA
 
-_ENRICHMENT_VALUES = ("os_build", "score_text", "usage_text")
-_ENRICHMENT_AGE = ("snapshot_date", "written_at")
+ENRICHMENT_VALUES = ("os_build", "score_text", "usage_text")
+ENRICHMENT_AGE = ("snapshot_date", "written_at")
 
 
 class DeviceAddresses(MergedTable):
     """The number of events and the last-seen time of every device and address."""
 
-    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 1):
+    def __init__(self, spark: SparkSession, path: str):
         combine = partial(add_up_counts, keys=ADDRESS_KEYS, time="client_time")
-        super().__init__(spark, path, combine, DEVICE_DATA, rewrite_every)
+        super().__init__(spark, path, combine, DEVICE_DATA)
 
     def merge_activity(self, delivery: str, activity: DataFrame) -> bool:
         """Count a named delivery of activity rows, unless it has been counted before."""
@@ -30,18 +30,18 @@ class DeviceAddresses(MergedTable):
 
 def latest_enrichment(rows: DataFrame) -> DataFrame:
     """Each device's newest row. Ties go to the greatest values, whatever the order of loads."""
-    newest = F.max(F.struct(*_ENRICHMENT_AGE, *_ENRICHMENT_VALUES)).alias("newest")
+    newest = F.max(F.struct(*ENRICHMENT_AGE, *ENRICHMENT_VALUES)).alias("newest")
     winners = rows.groupBy("device_id").agg(newest).select("device_id", "newest.*")
-    return winners.select("device_id", *_ENRICHMENT_VALUES, *_ENRICHMENT_AGE)
+    return winners.select("device_id", *ENRICHMENT_VALUES, *ENRICHMENT_AGE)
 
 
 class CurrentEnrichment(MergedTable):
     """One current enrichment row per device."""
 
-    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 1):
-        super().__init__(spark, path, latest_enrichment, DEVICE_DATA, rewrite_every)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, latest_enrichment, DEVICE_DATA)
 
     def upsert(self, load: str, enrichment: DataFrame) -> bool:
         """Upsert a named load, whose days may be older than those already stored."""
-        rows = enrichment.select("device_id", *_ENRICHMENT_VALUES, *_ENRICHMENT_AGE)
+        rows = enrichment.select("device_id", *ENRICHMENT_VALUES, *ENRICHMENT_AGE)
         return self.merge(load, filter_not_null(rows, "device_id"))

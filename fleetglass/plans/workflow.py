@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetglass.functions.dates import ONE_DAY, as_date, is_one_of_days, recurrence, time_literal
-from fleetglass.operators.ranking import sort_in_ranges
+from fleetglass.operators.ranking import cluster_in_ranges
 from fleetglass.plans import telemetry
 from fleetglass.plans.telemetry import ACTIVITY, MONTHLY, NETWORKS
 from fleetglass.schemas import BIGINT, DATE, DEVICE_ACTIVITY, STRING, columns
@@ -23,7 +23,7 @@ from fleetglass.session import map_concurrently, small_table
 from fleetglass.sources import files
 from fleetglass.sources.readers import scan_sparse_range, scan_table
 from fleetglass.sources.runs import FAILED, SUCCEEDED, RunStore, RunTracker
-from fleetglass.sources.tags import DEVICE_OUTPUT, with_tag
+from fleetglass.sources.tags import DEVICE_OUTPUT, tag_write_time, with_tag
 from fleetglass.sources.writers import replace_partitions
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ class TelemetryWorkflow:
         finished = tracker.finished()
         written = {}
         for run_date in due:
-            for name, job in ((EXTRACT, self._extract), (CONSOLIDATE, self._consolidate)):
+            for name, job in ((EXTRACT, self.extract), (CONSOLIDATE, self._consolidate)):
                 if (run_date, name) not in finished:
                     written.update(_run_with_retries(tracker, run_date, name, job))
         return written
@@ -88,6 +88,12 @@ class TelemetryWorkflow:
         tracker.record(pending, EXTRACT, SUCCEEDED)
         return pending
 
+    def extract(self, run_date: date) -> Outputs:
+        """Store both extracts of one run, whatever the tracker says, in place of earlier ones."""
+        jobs = (self._activity_extract, self._monthly_extract)
+        activity, monthly = map_concurrently(self.spark, lambda job: job(run_date), jobs)
+        return {(run_date, ACTIVITY): activity, (run_date, MONTHLY): monthly}
+
     def _activity_extract(self, run_date: date) -> DataFrame:
         return telemetry.run_activity_extract(
             self.spark, self.activity_source, self.store, run_date
@@ -96,11 +102,6 @@ class TelemetryWorkflow:
     def _monthly_extract(self, run_date: date) -> DataFrame:
         return telemetry.run_monthly_extract(self.spark, self.snapshot_source, self.store, run_date)
 
-    def _extract(self, run_date: date) -> Outputs:
-        jobs = (self._activity_extract, self._monthly_extract)
-        activity, monthly = map_concurrently(self.spark, lambda job: job(run_date), jobs)
-        return {(run_date, ACTIVITY): activity, (run_date, MONTHLY): monthly}
-
     def _consolidate(self, run_date: date) -> Outputs:
         return {(run_date, NETWORKS): telemetry.run_consolidation(self.spark, self.store, run_date)}
 
@@ -123,6 +124,17 @@ def _run_with_retries(
             return outputs
 
 
+def run_date_of(folder: Column) -> Column:
+    """The date of the run that wrote a folder; for a monthly extract, the first of a month."""
+
+    def period(name: str) -> Column:
+        return F.regexp_extract(folder, f"(?:^|/){name}=([^/]*)", 1).try_cast("date")
+
+    day_after = F.date_add(period("event_date"), 1)
+    month_after = F.add_months(period("last_month"), 1)
+    return F.coalesce(period("run_date"), day_after, month_after)
+
+
 def summarize_outputs(spark: SparkSession, outputs: Outputs) -> DataFrame:
     """One row per output, even an empty one, with its numbers of rows and of distinct devices."""
     schema = columns(run_date=DATE, output_name=STRING, row_count=BIGINT, device_count=BIGINT)
@@ -138,8 +150,12 @@ def _store_days(activity: DataFrame, store: RunStore, days: Sequence[date]) -> N
     wanted = activity.where(is_one_of_days("event_date", days))
     extract = with_tag(telemetry.extract_activity(wanted, "event_date"), DEVICE_OUTPUT)
     folders = [f"event_date={day}" for day in days]
-    ordered = sort_in_ranges(extract, ["event_date", "device_id"])
+    ordered = cluster_in_ranges(extract, ["event_date", "device_id"])
     replace_partitions(ordered, store.folder(ACTIVITY), ["event_date"], folders)
+    for day in days:
+        tag_write_time(
+            activity.sparkSession, store.folder(ACTIVITY, event_date=day), store.written_at
+        )
 
 
 def read_daily_extracts(spark: SparkSession, store: RunStore, output: str = ACTIVITY) -> DataFrame:

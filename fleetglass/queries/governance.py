@@ -1,9 +1,12 @@
 """Erasure and retention. The data folder is never changed: each job works on its own copy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetglass.functions.dates import ONE_DAY, utc_now
 from fleetglass.plans import governance
+from fleetglass.plans.workflow import TelemetryWorkflow, run_date_of
 from fleetglass.queries.example import RUN_DATE, new_workflow
 from fleetglass.session import map_concurrently
 from fleetglass.sources import files
@@ -11,7 +14,7 @@ from fleetglass.sources.readers import load_table
 from fleetglass.sources.scratch import new_folder
 from fleetglass.sources.stored_table import StoredTable
 from fleetglass.sources.tags import DEVICE_DATA, with_tag
-from fleetglass.sources.writers import write_parquet
+from fleetglass.sources.writers import write_in_folders
 
 DEVICE_TABLES = (
     "device_activity",
@@ -20,20 +23,27 @@ DEVICE_TABLES = (
     "device_scores",
     "device_enrichment",
 )
+_DEVICE_FOLDERS = 8
 
 
-def _store_tagged(spark: SparkSession, data_dir: str, name: str, root: str) -> str:
+def _store_tagged(
+    spark: SparkSession, data_dir: str, name: str, root: str, part: Column | None = None
+) -> str:
+    """Copy a table into one folder per ``part``; by default, so that each device is in only one."""
     path = files.join(root, name)
-    write_parquet(with_tag(load_table(spark, data_dir, name), DEVICE_DATA), path)
+    part = F.pmod(F.xxhash64("device_id"), F.lit(_DEVICE_FOLDERS)) if part is None else part
+    rows = with_tag(load_table(spark, data_dir, name), DEVICE_DATA).withColumn("part", part)
+    write_in_folders(rows.hint("rebalance", "part"), path, ["part"])
     return path
 
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from the stored enrichment what was written seven days or more before 4 May."""
-    path = _store_tagged(spark, data_dir, "device_enrichment", new_folder(spark, "tables"))
+    week = F.trunc(F.col("written_at").cast("date"), "week")
+    path = _store_tagged(spark, data_dir, "device_enrichment", new_folder(spark, "tables"), week)
     table = StoredTable.open(spark, path)
     governance.expire_stored_rows(table, "written_at", as_of="2020-05-04", days=7)
-    return table.read()
+    return table.read().drop("part")
 
 
 def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _store_tagged(spark, data_dir, "device_activity", new_folder(spark, "tables"))
     table = StoredTable.open(spark, path)
     governance.erase_from_table(table, load_table(spark, data_dir, "erasure_requests"))
-    return table.read()
+    return table.read().drop("part")
 
 
 def erase_subjects_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +62,27 @@ def erase_subjects_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.erase_everywhere(spark, root, requests, new_folder(spark, "audit"))
 
 
+def _writing_on(flow: TelemetryWorkflow, day: str) -> TelemetryWorkflow:
+    return replace(flow, store=replace(flow.store, written_at=day))
+
+
 def expired_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the telemetry workflow, and list what it stored that will be overdue in eight days."""
+    """Run the telemetry workflow for March and April, and list what is overdue on 2 April."""
+    flow = new_workflow(spark, data_dir)
+    for day in ("2020-03-01", "2020-04-01"):
+        _writing_on(flow, day).run(day)
+    return governance.expired_outputs(spark, flow.store.root, "2020-04-02").drop("written_at")
+
+
+def expire_workflow_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make three monthly runs, redo the first one's extracts, and enforce the expiry on 4 May."""
     flow = new_workflow(spark, data_dir)
-    flow.run(RUN_DATE)
-    overdue = governance.expired_outputs(spark, flow.store.root, utc_now() + 8 * ONE_DAY)
-    return overdue.drop("written_at")
+    written_on = {RUN_DATE: "2020-04-20", "2020-04-01": "2020-04-27", "2020-05-01": "2020-05-01"}
+    for run_date, day in written_on.items():
+        _writing_on(flow, day).run(run_date)
+    _writing_on(flow, "2020-05-02").extract(RUN_DATE)
+    return governance.expire_outputs(spark, flow.store.root, "2020-05-04").select(
+        run_date_of(F.col("folder")).alias("run_date"),
+        F.col("table_name").alias("output_name"),
+        *("written_at", "expired", "rows_before", "rows_after"),
+    )

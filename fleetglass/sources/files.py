@@ -1,7 +1,9 @@
 """Listings and small files on any file system that Spark can reach. No table data passes here."""
 
+import re
 import uuid
-from urllib.parse import urlsplit
+from datetime import datetime, timedelta
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *filter(None, names)])
 
 
+def from_uri(uri: str) -> str:
+    """The path under which Spark's readers find the very file that its metadata calls ``uri``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
@@ -65,15 +72,38 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder that Spark's readers would look at."""
+    return [name for name in list_names(spark, path) if not is_hidden(name)]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all the files in or below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last changed, in UTC without a zone."""
+    system, location = locate(spark, path)
+    milliseconds = system.getFileStatus(location).getModificationTime()
+    return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote ``folder`` ran to its end."""
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is a file at ``path``."""
+    system, location = locate(spark, path)
+    system.createNewFile(location)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the marker that Spark leaves in the top folder of a finished write."""
-    system, location = locate(spark, join(folder, SUCCESS_MARKER))
-    system.createNewFile(location)
+    touch(spark, join(folder, SUCCESS_MARKER))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,7 @@
 """A folder of small, numbered JSON records that are added and never changed."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 from urllib.parse import quote
 
@@ -12,48 +13,62 @@ from fleetglass.sources import files
 
 Record = dict[str, Any]
 
-
-def _file_name(key: str) -> str:
-    return f"{quote(key, safe='')}.json"
+_KEY = "_key"
 
 
 class Journal:
     """What a job has finished. Adding a record is atomic, so it serves as the job's commit.
 
-    A record's key is part of its file name, so finding out what was done takes one listing. A
-    journal shows the records that existed when it was opened, plus those added through it. It is
-    for one writer at a time, and refuses to add a record if it finds that another has done so.
+    Neither opening a journal nor looking up a key lists its records, so a long history costs next
+    to nothing. A journal shows the records that existed when it was opened, plus those added
+    through it. It is for one writer at a time, and refuses to add a record if another has done so.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._names = self._list()
+        beyond = 1
+        while not self._is_free(beyond - 1):
+            beyond *= 2
+        self._length = bisect_left(range(beyond - 1), True, beyond // 2, key=self._is_free)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return self._length
 
     def __contains__(self, key: str) -> bool:
-        return _file_name(key) in (name.partition("-")[2] for name in self._names)
+        # A pointer is left before its record is added, so it may lead to none, or to another key's.
+        pointers = map(int, reversed(files.visible_names(self._spark, self._pointers(key))))
+        return any(index < len(self) and self._read(index)[_KEY] == key for index in pointers)
 
     def __getitem__(self, index: int) -> Record:
-        return json.loads(files.read_text(self._spark, files.join(self._path, self._names[index])))
+        record = self._read(range(len(self))[index])
+        del record[_KEY]
+        return record
 
     def add(self, key: str, record: Record) -> None:
         """Add a record. Dates and times are stored as ISO text."""
-        if self._list() != self._names:
-            raise RuntimeError(f"another job has written to {self._path} in the meantime")
-        name = f"{len(self) + 1:010d}-{_file_name(key)}"
-        text = json.dumps(record, default=lambda value: value.isoformat())
-        files.create_text(self._spark, files.join(self._path, name), text + "\n")
-        self._names.append(name)
+        text = json.dumps({_KEY: key, **record}, default=lambda value: value.isoformat())
+        files.touch(self._spark, files.join(self._pointers(key), str(len(self))))
+        try:
+            files.create_text(self._spark, self._file(len(self)), text + "\n")
+        except FileExistsError as error:
+            raise RuntimeError(f"another job has written to {self._path} meanwhile") from error
+        self._length += 1
 
     def as_table(self, schema: StructType) -> DataFrame:
         """The records as rows."""
-        if not self._names:
+        if not self:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).json(self._path, mode="FAILFAST")
 
-    def _list(self) -> list[str]:
-        names = files.list_names(self._spark, self._path)
-        return [name for name in names if not files.is_hidden(name)]
+    def _file(self, index: int) -> str:
+        return files.join(self._path, f"{index + 1:010d}.json")
+
+    def _is_free(self, index: int) -> bool:
+        return not files.exists(self._spark, self._file(index))
+
+    def _read(self, index: int) -> Record:
+        return json.loads(files.read_text(self._spark, self._file(index)))
+
+    def _pointers(self, key: str) -> str:
+        return files.join(self._path, "_keys", f"key-{quote(key, safe='')}")

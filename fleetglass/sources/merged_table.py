@@ -1,6 +1,6 @@
 """A Parquet table that is kept current by merging deliveries into it, each exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,15 @@ class MergedTable:
     """The combination of all deliveries so far.
 
     ``combine`` reduces rows to the table's form. It must accept its own output, so that it can be
-    applied to the stored rows together with a new delivery.
+    applied to several reduced deliveries together.
 
-    A merge writes to a spare folder and then records it in a journal, so a stop at any point leaves
-    the previous table readable. The folders take turns, which bounds the space used.
+    Each delivery is reduced and stored as a part of its own, so a merge costs what the delivery
+    costs; the parts are combined on reading. When there are ``max_parts``, the newest are first
+    combined into one. An older part joins them only once they have reached its size, so a row is
+    rewritten a logarithmic number of times.
 
-    Rewriting a large table for every small delivery is wasteful. With ``rewrite_every`` above 1,
-    deliveries are stored beside the table, and combined on reading, until there are that many.
+    A part is written to a spare folder and then recorded in a journal, so a stop at any point
+    leaves the previous table readable. The folders take turns, which bounds the space used.
     """
 
     def __init__(
@@ -31,57 +33,77 @@ class MergedTable:
         path: str,
         combine: Callable[[DataFrame], DataFrame],
         tag: Tag | None = None,
-        rewrite_every: int = 1,
+        max_parts: int = 16,
     ):
+        if max_parts < 2:
+            raise ValueError(f"a table needs room for at least two parts, got {max_parts}")
         self._spark = spark
         self._path = path
         self._combine = combine
         self._tag = tag
-        self._rewrite_every = rewrite_every
+        self._max_parts = max_parts
 
     def __bool__(self) -> bool:
         return bool(self._journal())
 
+    def __contains__(self, delivery: str) -> bool:
+        return delivery in self._journal()
+
     def merge(self, delivery: str, rows: DataFrame) -> bool:
         """Merge a delivery in. Returns false, and does nothing, if its name is already known."""
         journal = self._journal()
         if delivery in journal:
             return False
-        current = journal[-1]["folders"] if journal else []
-        combined = len(current) + 1 >= self._rewrite_every
-        if combined:
-            if journal:
-                rows = rows.union(self._stored(journal[-1]).select(*rows.columns))
-            rows = self._combine(rows)
-        else:
-            in_table = self._combine(rows).schema
-            rows = rows.to(StructType([in_table[name] for name in rows.columns]).toNullable())
-        rows = with_tag(rows, self._tag) if self._tag else rows
-        spare = _spare_folder(journal)
-        write_parquet(rows, files.join(self._path, spare))
-        folders = [spare] if combined else [*current, spare]
-        record = {"folders": folders, "combined": combined, "schema": rows.schema.jsonValue()}
-        journal.add(delivery, record)
+        recent = [journal[index] for index in range(len(journal))[-2:]]
+        in_use = {name for record in recent for name in record["parts"]}
+        spare = (name for name in map("rows-{}".format, count()) if name not in in_use)
+        parts = dict(recent[-1]["parts"]) if recent else {}
+        if len(parts) >= self._max_parts:
+            newest = _worth_combining(parts)
+            parts = {name: size for name, size in parts.items() if name not in newest}
+            self._add_part(parts, next(spare), self._stored(recent[-1], newest))
+        schema = self._add_part(parts, next(spare), rows)
+        journal.add(delivery, {"parts": parts, "schema": schema.jsonValue()})
         return True
 
     def read(self) -> DataFrame:
         """The current table. The result stays readable while two more deliveries are merged."""
-        journal = self._journal()
-        if not journal:
-            raise FileNotFoundError(f"nothing has been merged into {self._path} yet")
-        record = journal[-1]
-        return self._stored(record) if record["combined"] else self._combine(self._stored(record))
+        record = self._current()
+        rows = self._stored(record, record["parts"])
+        return rows if len(record["parts"]) == 1 else self._combine(rows)
+
+    def read_changed(self, keys: Sequence[str]) -> DataFrame:
+        """The current rows of the ``keys`` in the last delivery. Null is a key like any other."""
+        record = self._current()
+        *older, last = record["parts"]
+        delivered = self._stored(record, [last])
+        if not older:
+            return delivered
+        before = self._stored(record, older)
+        touched = before.join(delivered, [before[k].eqNullSafe(delivered[k]) for k in keys], "semi")
+        return self._combine(touched.union(delivered))
 
     def _journal(self) -> Journal:
         return Journal(self._spark, files.join(self._path, "deliveries"))
 
-    def _stored(self, record: Record) -> DataFrame:
+    def _current(self) -> Record:
+        if not (journal := self._journal()):
+            raise FileNotFoundError(f"nothing has been merged into {self._path} yet")
+        return journal[-1]
+
+    def _stored(self, record: Record, parts: Iterable[str]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(record["schema"]))
-        return reader.parquet(*(files.join(self._path, name) for name in record["folders"]))
+        return reader.parquet(*(files.join(self._path, name) for name in parts))
+
+    def _add_part(self, parts: dict[str, int], name: str, rows: DataFrame) -> StructType:
+        reduced, folder = self._combine(rows), files.join(self._path, name)
+        stored = write_parquet(with_tag(reduced, self._tag) if self._tag else reduced, folder)
+        parts[name] = files.stored_bytes(self._spark, folder)
+        return stored.schema
 
 
-def _spare_folder(journal: Journal) -> str:
-    """The first folder that neither the current table nor the one before it uses."""
-    in_use = {name for index in range(len(journal))[-2:] for name in journal[index]["folders"]}
-    names = (f"rows-{number}" for number in count())
-    return next(name for name in names if name not in in_use)
+def _worth_combining(parts: Mapping[str, int]) -> list[str]:
+    """The parts from the first that is no larger than all later ones; at least the last two."""
+    sizes = list(parts.values())
+    outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+    return list(parts)[next(outgrown, -2) :]

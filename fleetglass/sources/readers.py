@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetglass.functions.dates import as_date, date_literal, month_window, trailing_window
-from fleetglass.schemas import DATE, TABLES
+from fleetglass.functions.numbers import decimal_or_null
+from fleetglass.schemas import DATE, DOUBLE, STRING, TABLES
 from fleetglass.session import map_concurrently, small_table
 from fleetglass.sources import files
 from fleetglass.sources.runs import run_folder
@@ -57,7 +58,7 @@ def _dated_folders(
     spark: SparkSession, path: str, date_column: str, start: date, end: date
 ) -> list[str] | None:
     """The folders of the days that exist in a range, or ``None`` if the table is flat."""
-    names = [name for name in files.list_names(spark, path) if not files.is_hidden(name)]
+    names = files.visible_names(spark, path)
     dated = [name for name in names if name.startswith(f"{date_column}=")]
     if not dated and (names or not files.is_folder(spark, path)):
         return None
@@ -102,49 +103,76 @@ def scan_previous_day(
     return scan_trailing_days(spark, path, schema, date_column, run_date, lookback=0)
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Impose a schema by column name: absent columns and values that don't convert become null."""
-    if df.schema == schema:
-        return df
-    present = {name.lower(): name for name in df.columns}
+def _stored_and_converted(df: DataFrame, field: StructField) -> tuple[Column, Column]:
+    stored = next((each for each in df.schema if each.name.lower() == field.name.lower()), None)
+    value = F.lit(None) if stored is None else df[stored.name]
+    if stored is not None and (stored.dataType, field.dataType) == (STRING, DOUBLE):
+        return value, decimal_or_null(value)
+    return value, value.try_cast(field.dataType)
 
-    def column(field):
-        name = present.get(field.name.lower())
-        return (F.lit(None) if name is None else df[name]).try_cast(field.dataType)
 
-    return df.select(*(column(field).alias(field.name) for field in schema))
+def conform(df: DataFrame, schema: StructType, lost: str | None = None) -> DataFrame:
+    """Impose a schema by column name: absent columns and values that don't convert become null.
 
+    Text becomes a double only if it is a finite decimal number. With ``lost``, a column of that
+    name lists the columns whose value in the row did not convert.
+    """
+    if df.schema == schema and lost is None:
+        return df
+    pairs = {field.name: _stored_and_converted(df, field) for field in schema}
+    selected = [converted.alias(name) for name, (_, converted) in pairs.items()]
+    if lost:
+        failed = (
+            F.when(old.isNotNull() & new.isNull(), name) for name, (old, new) in pairs.items()
+        )
+        selected.append(F.array_compact(F.array(*failed)).alias(lost))
+    return df.select(*selected)
 
-def scan_conformed(
+
+def _scan_layouts(
     spark: SparkSession,
     path: str,
+    folders: Sequence[str],
     schema: StructType,
     date_column: str,
-    start: date = date.min,
-    end: date = date.max,
+    lost: str | None = None,
 ) -> DataFrame:
-    """Like :func:`scan_sparse_range`, for snapshots whose columns and types drift over time.
+    """Some dated folders under one schema. A folder without data files is a gap.
 
     The files of one date share a layout, which is read from one footer. Dates with the same layout
     are scanned together, so the plan grows with the number of layouts and not of dates.
     """
-    folders = _dated_folders(spark, path, date_column, start, end)
-    if folders is None:
-        return _in_range(conform(scan_table(spark, path), schema), date_column, start, end)
 
-    def layout_of(folder):
+    def layout_of(folder: str) -> tuple[StructField, ...] | None:
+        if not files.visible_names(spark, files.join(path, folder)):
+            return None
         return tuple(scan_table(spark, files.join(path, folder)).drop(date_column).schema)
 
     by_layout = defaultdict(list)
     for folder, layout in zip(folders, map_concurrently(spark, layout_of, folders)):
-        by_layout[layout].append(folder)
+        if layout is not None:
+            by_layout[layout].append(folder)
     scans = [
-        conform(
-            scan_folders(spark, path, alike, StructType([*layout]).add(date_column, DATE)), schema
-        )
+        scan_folders(spark, path, alike, StructType([*layout]).add(date_column, DATE))
         for layout, alike in by_layout.items()
     ]
-    return reduce(DataFrame.union, scans) if scans else small_table(spark, [], schema)
+    conformed = (conform(scan, schema, lost) for scan in scans or [small_table(spark, [], schema)])
+    return reduce(DataFrame.union, conformed)
+
+
+def scan_conformed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    date_column: str,
+    start: date = date.min,
+    end: date = date.max,
+) -> DataFrame:
+    """Like :func:`scan_sparse_range`, for snapshots whose columns and types drift over time."""
+    folders = _dated_folders(spark, path, date_column, start, end)
+    if folders is None:
+        return _in_range(conform(scan_table(spark, path), schema), date_column, start, end)
+    return _scan_layouts(spark, path, folders, schema, date_column)
 
 
 def scan_month_lookback(
@@ -168,13 +196,16 @@ def scan_versioned_view(
     run_mode: str,
     start: date | str,
     end: date | str,
+    lost: str | None = None,
 ) -> DataFrame:
     """A date range of a daily dataset laid out as ``version=…/run_mode=…/snapshot_date=…``.
 
-    The result has the columns of ``schema``, whatever the files hold, and ``snapshot_date``.
+    The result has the columns and types of ``schema``, whatever each day's files hold, and
+    ``snapshot_date``. Values are converted, and ``lost`` is filled, as by :func:`conform`.
     """
     folder = run_folder(path, version, run_mode)
     if not files.is_folder(spark, path):
         raise FileNotFoundError(f"there is no dataset folder at {path}")
     days = _dated_folders(spark, folder, "snapshot_date", as_date(start), as_date(end))
-    return scan_folders(spark, folder, days or [], StructType([*schema]).add("snapshot_date", DATE))
+    dated = StructType([*schema]).add("snapshot_date", DATE)
+    return _scan_layouts(spark, folder, days or [], dated, "snapshot_date", lost)

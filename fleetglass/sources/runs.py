@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +40,15 @@ def run_folder(path: str, version: str, run_mode: str) -> str:
 
 @dataclass(frozen=True)
 class RunStore:
-    """The outputs under ``root`` of one run mode and version, which never touch any other's."""
+    """The outputs under ``root`` of one run mode and version, which never touch any other's.
+
+    Outputs are recorded as ``written_at`` that time, or else at the time when they are written.
+    """
 
     root: str
     run_mode: str
     version: str = DEFAULT_VERSION
+    written_at: datetime | str | None = None
 
     def __post_init__(self):
         run_folder(self.root, self.version, self.run_mode)
@@ -75,15 +79,12 @@ class RunTracker:
 
     def finished(self) -> set[tuple[date, str]]:
         """The run date and name of every job that has succeeded at least once."""
-        done = {
-            (date.fromisoformat(day), record["job_name"])
-            for record in self._open_journal()
-            if record["status"] == SUCCEEDED
-            for day in record["run_dates"]
-        }
-        if self._history is not None:
-            successes = filter_equals(self._history, {**self._scope, "status": SUCCEEDED})
-            done.update(map(tuple, successes.select("run_date", "job_name").distinct().collect()))
+        done = set()
+        for attempts in (self.attempts() if self._open_journal() else None, self._history):
+            if attempts is not None:
+                successes = filter_equals(attempts, {**self._scope, "status": SUCCEEDED})
+                jobs = successes.select("run_date", "job_name").distinct()
+                done.update(map(tuple, jobs.collect()))
         return done
 
     def record(self, run_dates: Sequence[date], job: str, status: str, attempt: int = 1) -> None:

@@ -44,10 +44,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder that is removed if the block succeeds, and kept for recovery if it fails."""
+    """A new folder that is removed at the end of the block, for jobs that run without end."""
     path, system, location = _make_folder(spark, purpose)
-    yield path
-    system.delete(location, True)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

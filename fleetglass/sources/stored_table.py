@@ -1,6 +1,7 @@
 """Finding stored tables, and rewriting them with fewer rows in a way that survives a stop."""
 
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -11,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetglass.schemas import STRING, columns
-from fleetglass.session import map_concurrently
+from fleetglass.session import map_concurrently, small_table
 from fleetglass.sources import files
 from fleetglass.sources.journal import Journal, Record
 from fleetglass.sources.readers import scan_folders, scan_table
-from fleetglass.sources.scratch import staging_folder
-from fleetglass.sources.tags import Tag, tag_of
-from fleetglass.sources.writers import replace_partitions, write_parquet
+from fleetglass.sources.tags import Tag, tag_of, tag_write_time, write_time
+from fleetglass.sources.writers import write_signed
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +27,7 @@ _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 def _route_to_data(spark: SparkSession, path: str) -> list[str] | None:
     """The partition folders that lead from ``path`` to a Parquet file, and then that file."""
-    for name in files.list_names(spark, path):
-        if files.is_hidden(name):
-            continue
+    for name in files.visible_names(spark, path):
         if "=" in name:
             if route := _route_to_data(spark, files.join(path, name)):
                 return [name, *route]
@@ -38,9 +36,9 @@ def _route_to_data(spark: SparkSession, path: str) -> list[str] | None:
     return None
 
 
-def _rewrites(spark: SparkSession, path: str) -> Journal:
+def _beside(path: str, suffix: str) -> str:
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return Journal(spark, f"{parent}{slash}.{name}.rewrites")
+    return f"{parent}{slash}.{name}.{suffix}"
 
 
 def _partition_values(folder: str) -> tuple[str | None, ...]:
@@ -63,17 +61,24 @@ class StoredTable:
 
     @classmethod
     def finish_stopped_rewrite(cls, spark: SparkSession, path: str) -> None:
-        """If a rewrite of the table at ``path`` was stopped, complete it from the staged rows."""
-        journal = _rewrites(spark, path)
+        """If a rewrite of the table at ``path`` was stopped, complete the folders it had begun.
+
+        A folder that it had not touched, or that another job has written since, is left as it is:
+        whoever wanted the rewrite plans it again from what is there now.
+        """
+        journal = Journal(spark, _beside(path, "rewrites"))
         if journal and (plan := journal[-1]):
             table = cls(spark, path, StructType.fromJson(plan["schema"]), plan["partition_by"])
-            table._publish(plan, journal)
-            log.warning("Finished a stopped rewrite of %s; %s can be removed", path, plan["staged"])
+            for folder in plan["folders"]:
+                if table._was_begun(plan, folder):
+                    table._publish(plan, folder)
+            table._stage(small_table(spark, [], table.schema), plan["mark"])
+            journal.add("finished", {})
+            log.warning("Finished a stopped rewrite of %s", path)
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "StoredTable | None":
-        """The table at ``path``, if there is one. A rewrite that was stopped is finished first."""
-        cls.finish_stopped_rewrite(spark, path)
+        """The table at ``path``, if there is one."""
         route = _route_to_data(spark, path)
         if route is None:
             return None
@@ -102,61 +107,94 @@ class StoredTable:
         """A row's partition values as an array, which is empty if the table has no partitions."""
         return F.array(*self.partition_by).cast("array<string>")
 
-    def folders_of(self, partitions: Iterable[Sequence[str | None]]) -> list[str]:
-        """The folders, relative to the table, of some values of :meth:`partition`."""
-        wanted = set(map(tuple, partitions))
-        folders = [""] if wanted else []
-        for depth, column in enumerate(self.partition_by, start=1):
-            leading = {values[:depth] for values in wanted}
-            below = (
+    def folders(self) -> dict[tuple[str | None, ...], str]:
+        """The folders that hold the files, relative to the table, by value of :meth:`partition`."""
+        folders = [""]
+        for column in self.partition_by:
+            folders = [
                 f"{folder}/{name}".lstrip("/")
                 for folder in folders
                 for name in files.list_names(self.spark, files.join(self.path, folder))
                 if name.startswith(f"{column}=")
-            )
-            folders = [folder for folder in below if _partition_values(folder) in leading]
-        return folders
+            ]
+        return {_partition_values(folder): folder for folder in folders}
+
+    def folders_of(self, partitions: Iterable[Sequence[str | None]]) -> list[str]:
+        """The folders of some values of :meth:`partition`."""
+        wanted = set(map(tuple, partitions))
+        return [folder for values, folder in self.folders().items() if values in wanted]
 
     def rewrite(self, folders: Sequence[str], remaining: DataFrame) -> None:
         """Replace some folders by the rows that remain of them. Other folders are not touched.
 
-        The rows are first staged in the shared folder and the plan is recorded beside the table, so
-        at every moment a complete copy exists from which :meth:`find` can finish the work. The new
-        files keep the tag and are sorted by its subject.
+        The rows are written once, beside the table, and the plan is recorded. Each folder is then
+        overwritten with an empty table and given its new files, so at every moment a complete copy
+        exists for :meth:`finish_stopped_rewrite`. The new files keep the tag and are sorted by its
+        subject, and the folders of an expiring table keep their write times.
         """
-        journal = _rewrites(self.spark, self.path)
-        with staging_folder(self.spark, "rewrite") as staged:
-            write_parquet(remaining, staged)
-            plan = {
-                "staged": staged,
-                "folders": list(folders),
-                "schema": self.schema.jsonValue(),
-                "partition_by": list(self.partition_by),
-            }
-            journal.add("staged", plan)
-            self._publish(plan, journal)
-
-    def _publish(self, plan: Record, journal: Journal) -> None:
-        rows = scan_table(self.spark, plan["staged"], self.schema)
+        journal = Journal(self.spark, _beside(self.path, "rewrites"))
+        if journal and journal[-1]:
+            raise RuntimeError(f"a stopped rewrite of {self.path} has to be finished first")
+        layout = {"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by)}
+        plan = {**layout, "mark": uuid.uuid4().hex, "folders": {}}
+        journal.add("staging", plan)
+        plan["folders"] = dict(zip(folders, map_concurrently(self.spark, self._contents, folders)))
+        self._stage(remaining, plan["mark"])
+        journal.add("staged", plan)
+        map_concurrently(self.spark, lambda folder: self._publish(plan, folder), folders)
+        journal.add("finished", {})
+
+    def _contents(self, folder: str) -> Record:
+        path, expires = files.join(self.path, folder), self.tag and self.tag.expiry_days is not None
+        written_at = write_time(self.spark, path) if expires else None
+        return {"files": files.visible_names(self.spark, path), "written_at": written_at}
+
+    def _stage(self, rows: DataFrame, mark: str) -> None:
         if self.tag and self.tag.subject:
             rows = rows.sortWithinPartitions(*self.partition_by, self.tag.subject)
-        if self.partition_by:
-            replace_partitions(rows, self.path, self.partition_by, plan["folders"])
-        else:
-            write_parquet(rows, self.path)
-        journal.add("published", {})
-
-
-def find_tables(spark: SparkSession, root: str) -> dict[str, StoredTable]:
+        staged = _beside(self.path, "staged")
+        write_signed(rows.to(self.schema.toNullable()), staged, mark, self.partition_by)
+
+    def _was_begun(self, plan: Record, folder: str) -> bool:
+        """Whether a folder has files of the rewrite, or has lost old files and gained none."""
+        names = set(files.visible_names(self.spark, files.join(self.path, folder)))
+        has_lost = not names or names < set(plan["folders"][folder]["files"])
+        return has_lost or any(plan["mark"] in name for name in names)
+
+    def _publish(self, plan: Record, folder: str) -> None:
+        spark, before = self.spark, plan["folders"][folder]
+        staged, target = (
+            files.join(at, folder) for at in (_beside(self.path, "staged"), self.path)
+        )
+        names = files.visible_names(spark, target)
+        if not any(plan["mark"] in name for name in names):
+            if not set(names) <= set(before["files"]):
+                raise RuntimeError(f"another job has written to {target} during its rewrite")
+            no_rows = small_table(spark, [], self.schema).drop(*self.partition_by)
+            write_signed(no_rows, target, plan["mark"])
+        for name in files.visible_names(spark, staged):
+            files.move(spark, files.join(staged, name), files.join(target, name))
+        if before["written_at"]:
+            tag_write_time(spark, target, before["written_at"])
+
+
+def find_tables(spark: SparkSession, root: str, repair: bool = False) -> dict[str, StoredTable]:
     """The tagged tables at any depth below ``root``, by their paths relative to it.
 
-    Where partition folders disagree about a column's type, each is a table of its own.
+    Where partition folders disagree about a column's type, each is a table of its own. Nothing is
+    written, unless ``repair`` asks for stopped rewrites to be finished on the way.
     """
     if not files.is_folder(spark, root):
         raise FileNotFoundError(f"there is no folder at {root}")
+
+    def visit(name: str) -> tuple[StoredTable | None, list[str]]:
+        if repair:
+            StoredTable.finish_stopped_rewrite(spark, files.join(root, name))
+        return _visit(spark, files.join(root, name))
+
     found, level = {}, _possible_tables(spark, root)
     while level:
-        visits = map_concurrently(spark, lambda name: _visit(spark, files.join(root, name)), level)
+        visits = map_concurrently(spark, visit, level)
         found.update({name: table for name, (table, _) in zip(level, visits) if table})
         level = [
             files.join(name, inner) for name, (_, below) in zip(level, visits) for inner in below
@@ -166,7 +204,6 @@ def find_tables(spark: SparkSession, root: str) -> dict[str, StoredTable]:
 
 def _visit(spark: SparkSession, path: str) -> tuple[StoredTable | None, list[str]]:
     """The tagged table at ``path``, or else the names below it that are worth looking at."""
-    StoredTable.finish_stopped_rewrite(spark, path)
     route = _route_to_data(spark, path)
     if route and tag_of(scan_table(spark, files.join(path, *route)).schema):
         try:

@@ -1,15 +1,21 @@
 """Tags that say what kind of data a table holds, whom it is about and how long it may be kept.
 
 A tag is column metadata, so it is stored in the footer of every Parquet file and cannot be
-separated from the data it describes.
+separated from the data it describes. The time from which an expiry counts differs from folder to
+folder, and is kept in a small file in each.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetglass.functions.dates import as_time, utc_now
+from fleetglass.sources import files
+
 _METADATA_KEY = "fleetglass.tag"
+_WRITE_TIME_FILE = "_WRITTEN_AT"
 
 
 @dataclass(frozen=True)
@@ -58,3 +64,19 @@ def tag_of(schema: StructType) -> Tag | None:
             subject = field.name if entry["is_subject"] else None
             return Tag(entry["category"], subject, entry.get("expiry_days"))
     return None
+
+
+def tag_write_time(spark: SparkSession, folder: str, time: datetime | str | None = None) -> None:
+    """Record that a folder's rows were written now or at ``time``, unless it has a record."""
+    path = files.join(folder, _WRITE_TIME_FILE)
+    if not files.exists(spark, path):
+        files.create_text(spark, path, as_time(time or utc_now()).isoformat())
+
+
+def write_time(spark: SparkSession, folder: str) -> datetime | None:
+    """When a folder's rows were written: as recorded, or else when its files last changed."""
+    path = files.join(folder, _WRITE_TIME_FILE)
+    if files.exists(spark, path):
+        return as_time(files.read_text(spark, path))
+    names = files.visible_names(spark, folder)
+    return max((files.modified_at(spark, files.join(folder, name)) for name in names), default=None)

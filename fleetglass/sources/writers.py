@@ -1,17 +1,20 @@
 """Writing Parquet outputs: plain, clustered by key, and one per period."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetglass.operators.ranking import sort_in_ranges
+from fleetglass.operators.ranking import cluster_in_ranges, sort_in_ranges
 from fleetglass.operators.skew import PIECE, HotKeys
-from fleetglass.session import map_concurrently, partitions_for, small_table
+from fleetglass.session import fits_one_task, map_concurrently, partitions_for, small_table
 from fleetglass.sources import files
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import RunStore
+from fleetglass.sources.tags import tag_write_time
 
 
 def _require_replaceable(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -30,10 +33,12 @@ def _require_replaceable(df: DataFrame, path: str, partition_by: Sequence[str] =
         raise FileExistsError(f"{path} is an input of the table that would replace it")
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+def _overwrite(
+    df: DataFrame, path: str, partition_by: Sequence[str], scope: str, stem: str = "part"
+) -> None:
     _require_replaceable(df, path, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.option("mapreduce.output.basename", stem).partitionBy(*partition_by).parquet(path)
 
 
 def _no_rows(df: DataFrame) -> DataFrame:
@@ -46,14 +51,19 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return scan_table(df.sparkSession, path, df.schema)
 
 
+def write_signed(df: DataFrame, path: str, mark: str, partition_by: Sequence[str] = ()) -> None:
+    """Store a table in place of an earlier one, in files that have ``mark`` in their names."""
+    _overwrite(df, path, partition_by, "static", f"part-{mark}")
+
+
 def write_clustered(
     df: DataFrame, path: str, keys: Sequence[str], sort_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store a table sorted by ``keys`` and then ``sort_by``, within and across its files.
 
-    Files are of even size: a key that meets the end of a file continues in the next one.
+    Each key lies in one file. Only a hot key continues in the next ones.
     """
-    return write_parquet(sort_in_ranges(df, [*keys, *sort_by]), path)
+    return write_parquet(cluster_in_ranges(df, keys, sort_by), path)
 
 
 def write_hash_clustered(
@@ -67,7 +77,8 @@ def write_hash_clustered(
 
     Only hot keys are spread over several files. There are ``n`` files, or as many as Spark chooses.
     """
-    pieces = HotKeys(df, keys).split(df)
+    hot = HotKeys(df, keys, 0 if fits_one_task(df) else math.inf)
+    pieces = hot.split(df).withColumn(PIECE, F.when(hot.is_hot_itself(), F.col(PIECE)))
     spread = pieces.repartition(*keys, PIECE) if n is None else pieces.repartition(n, *keys, PIECE)
     return write_parquet(spread.drop(PIECE).sortWithinPartitions(*keys, *sort_by), path)
 
@@ -101,18 +112,25 @@ def write_dated_partition(
     """Store one period of an output. Other periods, versions and run modes are not touched."""
     if not period:
         raise ValueError("a dated output needs a period")
-    return write(df, store.folder(output, **period))
+    stored = write(df, store.folder(output, **period))
+    tag_write_time(df.sparkSession, store.folder(output, **period), store.written_at)
+    return stored
+
+
+def write_in_folders(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Store a whole table in partition folders, each task writing the rows that it has."""
+    _overwrite(df, path, partition_by, "static")
+    if not files.visible_names(df.sparkSession, path):
+        # Without rows there are no folders, and the schema and its tag would be lost.
+        write_parquet(_no_rows(df), path)
 
 
 def write_partitioned(
     df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> None:
-    """Store a whole table in partition folders, sharing large and small ones evenly among tasks."""
+    """Like :func:`write_in_folders`, but sorted, and sharing all folders evenly among tasks."""
     ranges = sort_in_ranges(df, [*partition_by, *sort_by], partitions_for(df))
-    _overwrite(ranges, path, partition_by, "static")
-    if all(map(files.is_hidden, files.list_names(df.sparkSession, path))):
-        # Without rows there are no folders, and the schema and its tag would be lost.
-        write_parquet(_no_rows(df), path)
+    write_in_folders(ranges, path, partition_by)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

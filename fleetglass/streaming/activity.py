@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetglass.functions.dates import from_instant, to_instant
+from fleetglass.functions.dates import start_of_hour
 from fleetglass.operators.columns import with_subnet
 from fleetglass.operators.counting import add_up_counts, count_and_last_seen
 from fleetglass.plans import telemetry
 from fleetglass.plans.scores import device_risk
 from fleetglass.plans.telemetry import ADDRESS_KEYS, RECENT_ADDRESSES
+from fleetglass.plans.upkeep import DeviceAddresses
 from fleetglass.plans.workflow import read_daily_extracts
 from fleetglass.sources import files
 from fleetglass.sources.merged_table import MergedTable
@@ -23,23 +24,9 @@ from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import RunStore
 from fleetglass.sources.tags import DEVICE_DATA, with_tag
 from fleetglass.sources.writers import overwrite_partitions, write_parquet
-from fleetglass.streaming.micro_batches import drain, for_each_batch
+from fleetglass.streaming.micro_batches import for_each_batch
 
 STREAMED_ACTIVITY = "streamed_activity"
-# A watermark starts at zero, so event time is counted from the year 1 and no row begins behind it.
-_ORIGIN = date.min
-
-
-def _follow_totals(
-    totals: DataFrame, table: MergedTable, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Merge into ``table`` the rows of a streaming aggregation that each batch changes."""
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        if not table.merge(f"batch-{batch_id}", changed):
-            drain(changed)
-
-    return for_each_batch(totals, merge, checkpoint, interval, "update")
 
 
 class ContinuousExtract:
@@ -69,72 +56,61 @@ class ContinuousExtract:
 class RecentNetworks:
     """Keeps each device's most recent addresses current.
 
-    Streaming state holds the totals of every device and address, keyed by both, so a hot device is
-    spread over all state partitions. Last-seen times only grow, so an address can enter a list only
-    in a batch that changes it: ranking the changed totals against the stored lists is enough.
-
-    With frequent small batches, raise ``rewrite_every``; see :class:`MergedTable`.
+    The totals of every device and address are a tagged table and not streaming state, so erasure
+    reaches them. Last-seen times only grow, so an address can enter a list only in a batch that
+    changes it: each batch stores just the best of the totals that it has changed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, n: int = RECENT_ADDRESSES, rewrite_every: int = 1
-    ):
+    def __init__(self, spark: SparkSession, path: str, n: int = RECENT_ADDRESSES):
         def rank(totals):
             newest = totals.groupBy(*ADDRESS_KEYS).agg(
                 F.max("cnt").alias("cnt"), F.max("client_time").alias("client_time")
             )
-            return telemetry.describe_networks(telemetry.latest_addresses(newest, n))
+            return telemetry.latest_addresses(newest, n)
 
         self._path = path
-        self._table = MergedTable(
-            spark, files.join(path, "networks"), rank, DEVICE_DATA, rewrite_every
-        )
+        self._totals = DeviceAddresses(spark, files.join(path, "totals"))
+        self._lists = MergedTable(spark, files.join(path, "networks"), rank, DEVICE_DATA)
 
     def start(self, activity: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        totals = count_and_last_seen(activity, ADDRESS_KEYS, "client_time")
-        return _follow_totals(totals, self._table, files.join(self._path, "_checkpoint"), interval)
+        events = activity.select(*ADDRESS_KEYS, "client_time")
+        return for_each_batch(events, self._add, files.join(self._path, "_checkpoint"), interval)
 
     def read(self) -> DataFrame:
         """The current lists, with the columns of the batch consolidation."""
-        return self._table.read()
+        return telemetry.describe_networks(self._lists.read())
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        self._totals.merge_activity(f"batch-{batch_id}", batch)
+        self._lists.merge(f"batch-{batch_id}", self._totals.read_changed(ADDRESS_KEYS))
 
 
 class SubnetHourlyCounts:
     """Counts events per subnet and hour of device time, and sets rows that are not timely aside.
 
     A row is timely if the device's clock and the time of receipt are at most ``tolerance_hours``
-    apart. A wrong clock therefore cannot move the watermark, and no timely row falls behind it as
-    long as rows arrive within ``disorder_hours`` of the order in which they were received.
+    apart. Each batch's counts are added to the stored ones, so rows may arrive in any order.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, tolerance_hours: int = 24, disorder_hours: int = 24
-    ):
-        def newest(totals):
-            return totals.groupBy("hour_start", "ip_anchor").agg(F.max("cnt").alias("cnt"))
+    def __init__(self, spark: SparkSession, path: str, tolerance_hours: int = 24):
+        def add_up(counts):
+            return counts.groupBy("hour_start", "ip_anchor").agg(F.sum("cnt").alias("cnt"))
 
         self._spark = spark
         self._path = path
         self._tolerance_hours = tolerance_hours
-        self._watermark = f"{2 * tolerance_hours + disorder_hours} hours"
-        self._table = MergedTable(spark, files.join(path, "counts"), newest, rewrite_every=16)
+        self._table = MergedTable(spark, files.join(path, "counts"), add_up)
 
     def start(self, activity: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query that counts and the one that sets rows aside."""
+        hour_start = start_of_hour(F.col("client_time")).alias("hour_start")
         timely = with_subnet(activity.where(self._is_timely()))
-        hour_start = from_instant(F.col("window.start"), _ORIGIN).alias("hour_start")
-        totals = (
-            timely.select(to_instant(F.col("client_time"), _ORIGIN).alias("time"), "ip_anchor")
-            .withWatermark("time", self._watermark)
-            .groupBy(F.window("time", "1 hour"), "ip_anchor")
-            .agg(F.count("*").alias("cnt"))
-            .select(hour_start, "ip_anchor", "cnt")
-        )
+        events = timely.select(hour_start, "ip_anchor", F.lit(1).alias("cnt"))
         untimely = activity.where(~self._is_timely())
         checkpoint = files.join(self._path, "_checkpoint")
         return [
-            _follow_totals(totals, self._table, files.join(checkpoint, "counts"), interval),
+            for_each_batch(events, self._count, files.join(checkpoint, "counts"), interval),
             for_each_batch(untimely, self._set_aside, files.join(checkpoint, "untimely"), interval),
         ]
 
@@ -151,6 +127,9 @@ class SubnetHourlyCounts:
         received = F.col("received_at")
         return F.col("client_time").between(received - slack, received + slack).eqNullSafe(True)
 
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.merge(f"batch-{batch_id}", batch)
+
     def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
         folder = files.join(self._path, "untimely", f"batch={batch_id}")
         write_parquet(with_tag(batch, DEVICE_DATA), folder)
@@ -171,7 +150,7 @@ class FlaggedSightings:
         self._path = path
         self._flagged = device_risk(scores).where("is_flagged").drop("is_flagged")
         folder = files.join(path, "sightings")
-        self._table = MergedTable(spark, folder, add_up, DEVICE_DATA, rewrite_every=16)
+        self._table = MergedTable(spark, folder, add_up, DEVICE_DATA)
 
     def start(self, activity: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""

@@ -1,14 +1,18 @@
 """An activity store that applies erasure requests as they arrive."""
 
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetglass.operators.columns import filter_not_null
 from fleetglass.plans.governance import erase_from_table, erase_subjects
+from fleetglass.schemas import STRING
 from fleetglass.sources import files
 from fleetglass.sources.merged_table import MergedTable
+from fleetglass.sources.scratch import staging_folder
 from fleetglass.sources.stored_table import StoredTable
 from fleetglass.sources.tags import DEVICE_DATA, Tag, with_tag
 from fleetglass.sources.writers import write_parquet
@@ -22,7 +26,8 @@ class ErasingStore:
     """Stores arriving activity. A request removes its device's rows and bars its later ones.
 
     The two streams' batches take turns, so each row is either stored before its device is barred,
-    and then erased, or arrives after that and is kept out.
+    and then erased, or arrives after that and is kept out. A device is barred only once it has been
+    erased, so a repeated request does not touch the store.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,9 +45,11 @@ class ErasingStore:
         """Start or resume the query that erases and the one that stores."""
         StoredTable.finish_stopped_rewrite(self._spark, self._rows)
         requested = filter_not_null(requests, "device_id").select("device_id")
+        schema = StructType([*with_tag(activity, DEVICE_DATA).schema]).add("batch", STRING)
+        erase = partial(self._erase, StoredTable(self._spark, self._rows, schema, ["batch"]))
         checkpoint = files.join(self._path, "_checkpoint")
         return [
-            for_each_batch(requested, self._erase, files.join(checkpoint, "requests"), interval),
+            for_each_batch(requested, erase, files.join(checkpoint, "requests"), interval),
             for_each_batch(activity, self._store, files.join(checkpoint, "activity"), interval),
         ]
 
@@ -51,11 +58,17 @@ class ErasingStore:
         with self._turn:
             return StoredTable.open(self._spark, self._rows).read().drop("batch")
 
-    def _erase(self, requested: DataFrame, batch_id: int) -> None:
-        with self._turn:
-            self._barred.merge(f"batch-{batch_id}", requested)
-            if stored := StoredTable.find(self._spark, self._rows):
-                erase_from_table(stored, requested)
+    def _erase(self, stored: StoredTable, requested: DataFrame, batch_id: int) -> None:
+        if self._barred:
+            requested = requested.distinct().join(self._barred.read(), "device_id", "left_anti")
+        with staging_folder(self._spark, "requests") as folder:
+            new = write_parquet(requested, folder)
+            if new.isEmpty():
+                return
+            with self._turn:
+                if files.exists(self._spark, self._rows):
+                    erase_from_table(stored, new)
+                self._barred.merge(f"batch-{batch_id}", new)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = with_tag(batch, DEVICE_DATA)

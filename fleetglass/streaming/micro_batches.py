@@ -15,15 +15,6 @@ from pyspark.sql.types import StructType
 
 from fleetglass.session import temporarily
 
-# State is kept in RocksDB, because it can outgrow the heap. No job needs a batch without input.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 _STARTING = RLock()
 
 
@@ -49,14 +40,10 @@ def starting_with(spark: SparkSession, settings: Mapping[str, object]) -> Iterat
         yield
 
 
-def start_writer(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Start a query, with this module's settings wherever the session has none."""
+def start_writer(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start a query that keeps its progress in ``checkpoint``."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    settings = {name: spark.conf.get(name, None) or ours for name, ours in _STREAM_SETTINGS.items()}
-    with starting_with(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -68,9 +55,4 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a query that calls ``handle`` for each batch, and again for one cut short by a stop."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return start_writer(stream.sparkSession, writer, checkpoint, interval)
-
-
-def drain(batch: DataFrame) -> None:
-    """Compute a batch whose output is already stored, so that its state is saved all the same."""
-    batch.write.format("noop").mode("append").save()
+    return start_writer(writer, checkpoint, interval)

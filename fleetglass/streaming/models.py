@@ -32,7 +32,9 @@ class LineScorer:
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start or resume the query that scores and the one that sets lines aside."""
         model = self._model.load()
-        predictions = filter_not_null(self._score(lines, model), "prediction").drop("line")
+        predictions = filter_not_null(self._score(lines, model), "prediction")
+        if "line_no" in lines.columns:
+            predictions = predictions.drop("line")
         doubtful = self._score(csv_files.unusual_lines(lines, self._schema), model)
         unscored = doubtful.where(F.col("prediction").isNull()).drop("prediction")
         return [
@@ -41,7 +43,7 @@ class LineScorer:
         ]
 
     def read(self) -> DataFrame:
-        """The predictions so far, with the columns that identify their lines."""
+        """The predictions so far, each with its line's number or, if lines have none, its text."""
         return scan_table(self._spark, files.join(self._path, "predictions"))
 
     def read_unscored(self) -> DataFrame:
@@ -56,9 +58,7 @@ class LineScorer:
 
     def _append(self, rows: DataFrame, name: str, interval: str | None) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", files.join(self._path, name))
-        return start_writer(
-            self._spark, writer, files.join(self._path, "_checkpoint", name), interval
-        )
+        return start_writer(writer, files.join(self._path, "_checkpoint", name), interval)
 
 
 def start_refit(

@@ -1,12 +1,12 @@
 """A private count of active devices for each day of a stream, published once the day has closed."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetglass.functions.dates import ONE_DAY, recurrence, seconds_into_day
+from fleetglass.functions.dates import ONE_DAY, recurrence, seconds_into_day, time_literal, utc_now
 from fleetglass.operators import privacy
 from fleetglass.operators.columns import filter_not_null
 from fleetglass.operators.counting import cell_counts, for_every
@@ -15,8 +15,10 @@ from fleetglass.schemas import DATE, columns
 from fleetglass.session import small_table
 from fleetglass.sources import files
 from fleetglass.sources.merged_table import MergedTable
+from fleetglass.sources.readers import scan_table
 from fleetglass.sources.releases import ReleaseStore
-from fleetglass.sources.tags import DEVICE_DATA
+from fleetglass.sources.tags import DEVICE_DATA, with_tag
+from fleetglass.sources.writers import write_parquet
 from fleetglass.streaming.micro_batches import for_each_batch
 
 _NO_DAYS = columns(event_date=DATE)
@@ -25,9 +27,11 @@ _NO_DAYS = columns(event_date=DATE)
 class DailyPrivateCounts:
     """Publishes each calendar day from ``first_day`` to ``last_day``, with or without rows.
 
-    The stream must come in order of receipt. A day closes when a row has been received
-    ``open_hours`` after the day began, and only rows received before that moment count. The devices
-    of the open days are kept apart from the release, which never holds a true or partial count.
+    A row is in time, and counts, if it was received within ``open_hours`` of its day's start. Rows
+    should come in order of receipt: a day closes when a row in time has been received after those
+    hours. A time of receipt in the future, or long after ``last_day``, is wrong and closes nothing.
+    Rows in time that come after their day has closed are kept in a side table. That table and the
+    devices of the open days lie apart from the release, which never holds a true or partial count.
     """
 
     def __init__(
@@ -43,13 +47,14 @@ class DailyPrivateCounts:
         privacy.require_positive("epsilon", epsilon)
         self._spark = spark
         self._path = path
+        self._first_day = first_day
         self._last_day = last_day
         self._epsilon = epsilon
         self._open_for = timedelta(hours=open_hours)
         self._seed = seed
         self._release = ReleaseStore(spark, files.join(path, "release"))
         self._devices = MergedTable(
-            spark, files.join(path, "open_days"), self._still_open, DEVICE_DATA, rewrite_every=16
+            spark, files.join(path, "open_days"), self._still_open, DEVICE_DATA
         )
         self._first_open, published = first_day, self._release.periods()
         while self._first_open.isoformat() in published:
@@ -68,15 +73,27 @@ class DailyPrivateCounts:
         """The published days."""
         return self._release.read()
 
+    def read_missed(self) -> DataFrame:
+        """The rows in time that came after their day was published, with their ``batch``."""
+        return scan_table(self._spark, files.join(self._path, "missed"))
+
     def _still_open(self, devices: DataFrame) -> DataFrame:
         is_open = F.col("event_date").between(self._first_open, self._last_day)
         return devices.where(is_open).distinct()
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         delay = seconds_into_day(F.col("received_at"), F.col("event_date"))
-        in_time = filter_not_null(batch, "device_id").where(delay < self._open_for.total_seconds())
-        self._devices.merge(f"batch-{batch_id}", self._still_open(in_time.drop("received_at")))
-        if clock := batch.agg(F.max("received_at")).first()[0]:
+        in_time = batch.where(delay < self._open_for.total_seconds())
+        # A batch that is offered again may have closed days itself, which it had not missed.
+        if f"batch-{batch_id}" not in self._devices:
+            sightings = filter_not_null(in_time, "device_id")
+            is_closed = F.col("event_date").between(self._first_day, self._first_open - ONE_DAY)
+            missed = with_tag(sightings.where(is_closed), DEVICE_DATA)
+            write_parquet(missed, files.join(self._path, "missed", f"batch={batch_id}"))
+            self._devices.merge(f"batch-{batch_id}", sightings.drop("received_at"))
+        end = datetime.combine(self._last_day, time.min) + 2 * self._open_for
+        credible = in_time.where(F.col("received_at") <= time_literal(min(utc_now(), end)))
+        if clock := credible.agg(F.max("received_at")).first()[0]:
             self._publish_through(min((clock - self._open_for).date(), self._last_day))
 
     def _publish_through(self, last: date) -> None:

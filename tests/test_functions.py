@@ -141,8 +141,12 @@ def test_time_expressions_ignore_the_session_zone(spark):
             spark,
             times,
             UTC_TIME,
-            lambda time: dates.from_instant(dates.to_instant(time)),
+            dates.start_of_hour,
+            dates.microseconds,
             lambda time: dates.seconds_into_day(time, F.lit(date(2020, 3, 8))),
             lambda time: time == dates.time_literal("2020-03-08 02:30"),
         )
-    assert found == [(times[0], 9000, True), (times[1].replace(microsecond=0), -1, False)]
+    assert found == [
+        (datetime(2020, 3, 8, 2), 1583634600_000000, 9000, True),
+        (datetime(2020, 3, 7, 23), 1583625599_500000, -1, False),
+    ]

@@ -1,6 +1,6 @@
 """Erasure and retention change the stored files themselves, and survive a stop."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +8,8 @@ import pytest
 from fleetglass.functions.dates import utc_now
 from fleetglass.plans import governance
 from fleetglass.plans.upkeep import DeviceAddresses
-from fleetglass.sources import stored_table, writers
+from fleetglass.sources import files, stored_table, writers
+from fleetglass.sources.runs import RunStore
 from fleetglass.sources.stored_table import StoredTable
 from fleetglass.sources.tags import DEVICE_DATA, DEVICE_OUTPUT, Tag, with_tag
 from tests.support import data_files, rows_of
@@ -112,14 +113,13 @@ def test_a_stopped_erasure_continues_without_loss(spark, tagged, requests, tmp_p
     for name in ("finished", "stopped"):
         writers.write_parquet(tagged, f"{root}/{name}")
 
-    def stop_with_the_old_files_gone(df, path):
-        if path.endswith("stopped"):
-            writers.write_parquet(df.limit(1), path)
+    def stop_with_the_old_files_gone(spark, source, target, move=files.move):
+        if "/stopped/part-" in target:
             raise OSError("stopped")
-        return writers.write_parquet(df, path)
+        move(spark, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(stored_table, "write_parquet", stop_with_the_old_files_gone)
+        patch.setattr(files, "move", stop_with_the_old_files_gone)
         governance.erase_everywhere(spark, root, requests, audit)
     finished = data_files(f"{root}/finished")
     report = governance.erase_everywhere(spark, root, requests, audit)
@@ -138,7 +138,43 @@ def test_a_table_that_a_stop_left_without_a_folder_is_restored(
         patch.setattr(StoredTable, "_publish", lambda *_: 1 / 0)
         table.rewrite([""], tagged)
     assert not (tmp_path / "t").exists()
-    assert rows_of(stored_table.find_tables(spark, str(tmp_path))["t"].read()) == rows_of(ROWS)
+    restored = stored_table.find_tables(spark, str(tmp_path), repair=True)
+    assert rows_of(restored["t"].read()) == rows_of(ROWS)
+
+
+def test_a_stopped_erasure_never_overwrites_a_newer_output(
+    spark, tagged, requests, tmp_path, monkeypatch
+):
+    root, audit = tmp_path / "root", f"{tmp_path}/audit"
+    writers.write_parquet(tagged, f"{root}/t/day=1")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_publish", lambda *_: 1 / 0)
+        governance.erase_everywhere(spark, str(root), requests, audit)
+    writers.write_parquet(tagged.withColumn("n", tagged.n + 10), f"{root}/t/day=1")
+    before = sorted(root.rglob("*"))
+    assert governance.expired_outputs(spark, str(root), "2999-01-01").first().row_count == 6
+    assert sorted(root.rglob("*")) == before
+    governance.erase_everywhere(spark, str(root), requests, audit)
+    assert values_on_disk(root, "n") == {n + 10 for _, n, _ in REMAINING}
+
+
+def test_expiry_counts_from_the_write_and_spares_live_folders(spark, tagged, requests, tmp_path):
+    root = tmp_path / "root"
+    for day in (1, 2):
+        store = RunStore(str(root), "prod", written_at=f"2020-03-0{day}")
+        writers.write_dated_partition(tagged, store, "t", {"day": day})
+    governance.erase_everywhere(spark, str(root), requests, f"{tmp_path}/audit")
+    live = data_files(store.folder("t", day=2))
+
+    def expire():
+        return rows_of(governance.expire_outputs(spark, str(root), "2020-03-08").drop("folder"))
+
+    old, new = ("t", datetime(2020, 3, 1), True), ("t", datetime(2020, 3, 2), False, 3, 3)
+    assert expire() == [(*old, 3, 0), new]
+    stored = data_files(root)
+    assert expire() == [(*old, 0, 0), new]
+    assert (data_files(root), data_files(store.folder("t", day=2))) == (stored, live)
+    assert not values_on_disk(store.folder("t", day=1), "n")
 
 
 def test_an_erasure_that_left_rows_is_not_reported_as_done(

@@ -1,6 +1,7 @@
 """Dated reads, clustered writes, tags, and tables that are merged into."""
 
 import tempfile
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetglass.operators.regression import LinearModel
-from fleetglass.schemas import BIGINT, BOOLEAN, DATE, DEVICE_ACTIVITY, STRING, columns
-from fleetglass.sources import readers, scratch, writers
+from fleetglass.plans import enrichment, telemetry, workflow
+from fleetglass.schemas import BIGINT, BOOLEAN, DATE, DEVICE_ACTIVITY, DOUBLE, STRING, columns
+from fleetglass.sources import files, readers, scratch, writers
 from fleetglass.sources.journal import Journal
 from fleetglass.sources.merged_table import MergedTable
 from fleetglass.sources.models import RegisteredModel
@@ -54,6 +56,8 @@ def test_drifting_snapshots_are_conformed(spark, tmp_path):
     }
     for day, row in layouts.items():
         spark.sql(f"SELECT {row}").write.parquet(f"{tmp_path}/day={day}")
+    (tmp_path / "day=2020-03-15").mkdir()
+    (tmp_path / "day=2020-03-15/_SUCCESS").touch()
     schema = columns(day=DATE, id=BIGINT, flag=BOOLEAN)
     table = readers.scan_conformed(spark, str(tmp_path), schema, "day")
     assert table.dtypes == [("day", "date"), ("id", "bigint"), ("flag", "boolean")]
@@ -98,6 +102,44 @@ def test_hash_clustering_splits_only_hot_keys(spark, tmp_path):
     assert {device for device in homes if homes.count(device) > 1} == {"hot"}
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["plain", "daily", "trailing", "backfill"])
+def test_range_clustering_splits_only_hot_keys(spark, tmp_path, job):
+    source, store = f"{tmp_path}/source", RunStore(f"{tmp_path}/out", "prod")
+    device = "if(id % 3 = 0, 'hot', concat('d', id % 20000)) AS device_id"
+    rows = spark.range(120_000).selectExpr(
+        device, "6 AS view_version", "DATE '2020-02-29' AS event_date"
+    )
+    rows = writers.write_parquet(rows, source)
+    if job == "plain":
+        writers.write_clustered(rows, store.root, ["device_id"])
+    elif job == "backfill":
+        workflow.TelemetryWorkflow(spark, source, "", store).backfill("2020-03-01", "2020-03-01")
+    else:
+        telemetry.run_activity_extract(spark, source, store, "2020-03-01", job == "trailing")
+    homes = Counter(
+        device for devices in devices_per_file(store.root) for _, device in set(devices)
+    )
+    assert {device for device, n in homes.items() if n > 1} == {"hot"}
+
+
+def test_a_view_converts_drifted_types_and_can_be_republished(spark, tmp_path):
+    layouts = {
+        "2020-02-01": "'10.0' AS build, '1d' AS score", "2020-02-03": "19041 AS build, 2D AS score"
+    }
+    for day, row in layouts.items():
+        folder = f"{tmp_path}/version=V1/run_mode=Prod/snapshot_date={day}"
+        spark.sql(f"SELECT 'd' AS device_id, {row}").write.parquet(folder)
+    schema, source = columns(device_id=STRING, build=STRING, score=DOUBLE), data_files(tmp_path)
+    view = readers.scan_versioned_view(spark, str(tmp_path), schema, "V1", "prod", *layouts)
+    assert rows_of(view.select("build", "score")) == [("10.0", None), ("19041", 2.0)]
+    for _ in "12":
+        migrated = enrichment.migrate_view(spark, str(tmp_path), schema, "V1", "V3", "prod")
+        assert_same_rows(migrated.table, view)
+    assert migrated.unconverted == {"device_id": 0, "build": 0, "score": 1}
+    assert data_files(tmp_path / "version=V1") == source
+
+
 def test_a_bucketed_table_is_grouped_without_a_shuffle(spark, tmp_path):
     rows = spark.range(100).selectExpr("id % 10 AS key", "id")
     table = writers.write_bucketed_table(rows, "bucketed", str(tmp_path), ["key"], buckets=4)
@@ -161,15 +203,41 @@ def totals(rows):
     return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 3])
-def test_each_delivery_is_merged_once_in_bounded_space(spark, tmp_path, rewrite_every):
+@pytest.mark.parametrize("max_parts", [2, 3])
+def test_each_delivery_is_merged_once_in_bounded_space(spark, tmp_path, max_parts):
     ones = spark.range(2).withColumn("n", F.lit(1))
-    for number in range(1, 8):
-        table = MergedTable(spark, str(tmp_path), totals, rewrite_every=rewrite_every)
+    for number in range(1, 11):
+        table = MergedTable(spark, str(tmp_path), totals, max_parts=max_parts)
         assert table.merge(f"in/{number}: late", ones)
         assert not table.merge("in/1: late", ones)
         assert rows_of(table.read()) == [(0, number), (1, number)]
-    assert len(list(tmp_path.glob("rows-*"))) <= rewrite_every + 2
+    assert len(list(tmp_path.glob("rows-*"))) <= max_parts + 4
+
+
+def test_small_deliveries_are_reduced_and_leave_a_large_table_alone(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), totals, max_parts=3)
+    table.merge("large", spark.range(50_000).withColumn("n", F.lit(1)))
+    large = data_files(tmp_path)
+    for number in range(5):
+        table.merge(str(number), spark.range(100).selectExpr("0L AS id", "1 AS n"))
+    assert data_files(tmp_path / "rows-0") == large
+    assert {
+        pq.read_metadata(file).num_rows for file in set(data_files(tmp_path)) - set(large)
+    } == {1}
+    assert rows_of(table.read_changed(["id"])) == rows_of(table.read().where("n > 1")) == [(0, 501)]
+
+
+def test_a_long_journal_is_neither_listed_nor_read_through(spark, tmp_path, monkeypatch):
+    journal, looks = Journal(spark, str(tmp_path)), []
+    for number in range(70):
+        assert len(Journal(spark, str(tmp_path))) == number
+        journal.add(f"key {number}", {"number": number})
+    for name in ("exists", "list_names", "read_text"):
+        look = getattr(files, name)
+        monkeypatch.setattr(files, name, lambda s, at, look=look: looks.append(at) or look(s, at))
+    opened = Journal(spark, str(tmp_path))
+    assert ("key 3" in opened, "other" in opened, opened[-1]) == (True, False, {"number": 69})
+    assert len(looks) < 20 and str(tmp_path) not in looks
 
 
 def test_long_lived_handles_see_what_others_have_written(spark, tmp_path):

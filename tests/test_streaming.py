@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetglass.operators import regression
 from fleetglass.operators.counting import count_and_last_seen
 from fleetglass.operators.regression import LinearModel
+from fleetglass.plans.governance import erase_everywhere
 from fleetglass.queries import streams_sql
 from fleetglass.schemas import DEVICE_ACTIVITY, DOUBLE, FEATURES, TRAINING_EXAMPLES, columns
 from fleetglass.session import small_table
@@ -110,14 +111,56 @@ def test_recent_networks_keep_full_counts(spark, tables, shuffled, replay_with_a
 
     replay_with_a_stop(lambda stream: job().start(stream), shuffled)
     assert_matches_sql(job().read(), tables, streams_sql.CURRENT_NETWORKS)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_every_row_is_timely_or_set_aside(spark, tables, in_order, replay_with_a_stop, tmp_path):
+def events(spark, time, *devices):
+    rows = [(device, "10.0.0.1", time, None, time, 6, time.date()) for device in devices]
+    return small_table(spark, rows, DEVICE_ACTIVITY)
+
+
+def test_an_erased_devices_history_does_not_return(spark, deliver, tmp_path):
+    job, earlier = activity.RecentNetworks(spark, f"{tmp_path}/job"), datetime(2020, 3, 1)
+    feed = deliver([events(spark, datetime(2020, 3, 9), *"ddddde"), events(spark, earlier, *"de")])
+    job.start(*next(feed)).awaitTermination()
+    erase_everywhere(
+        spark, f"{tmp_path}/job", spark.sql("SELECT 'd' AS device_id"), f"{tmp_path}/audit"
+    )
+    job.start(*next(feed)).awaitTermination()
+    current = job.read().select("device_id", "cnt", "client_time")
+    assert rows_of(current) == [("d", 1, earlier), ("e", 2, datetime(2020, 3, 9))]
+
+
+def test_timely_rows_count_however_far_out_of_order_they_come(spark, deliver, tmp_path):
+    job = activity.SubnetHourlyCounts(spark, str(tmp_path))
+    days = [(10, "a"), (10, "a"), (5, "abcde")]
+    for streams in deliver(
+        [events(spark, datetime(2020, 3, day), *devices) for day, devices in days]
+    ):
+        for query in job.start(*streams):
+            query.awaitTermination()
+    assert [row[-1] for row in rows_of(job.read())] == [5, 2]
+
+
+def test_a_wrong_time_closes_no_day_and_missed_rows_are_kept(spark, deliver, tmp_path):
+    job = DailyPrivateCounts(spark, str(tmp_path), date(2020, 3, 1), date(2020, 3, 1), epsilon=1e9)
+    feed = [
+        events(spark, datetime(2037, 1, 1), "x").union(events(spark, datetime(2021, 1, 1), "y")),
+        events(spark, datetime(2020, 3, 1), *"abc"),
+        events(spark, datetime(2020, 3, 4), "a"),
+        events(spark, datetime(2020, 3, 1), "late"),
+    ]
+    for streams in deliver(feed):
+        job.start(*streams).awaitTermination()
+    assert rows_of(job.read()) == [(date(2020, 3, 1), 3)]
+    assert rows_of(job.read_missed().select("device_id", "batch")) == [("late", 3)]
+    assert find_tables(spark, str(tmp_path))["missed"].tag == DEVICE_DATA
+
+
+def test_every_row_is_timely_or_set_aside(spark, tables, shuffled, replay_with_a_stop, tmp_path):
     def job():
         return activity.SubnetHourlyCounts(spark, str(tmp_path))
 
-    replay_with_a_stop(lambda stream: job().start(stream), in_order)
+    replay_with_a_stop(lambda stream: job().start(stream), shuffled)
     assert_matches_sql(job().read(), tables, streams_sql.TIMELY_EVENTS_PER_SUBNET_AND_HOUR)
     untimely = """
     FROM device_activity
@@ -220,5 +263,5 @@ def test_text_files_are_scored_as_they_arrive(spark, tmp_path):
         for query in job.start(lines, interval="1 second"):
             query.processAllAvailable()
             query.stop()
-    assert rows_of(job.read()) == [("a.csv", 3), ("b.csv", 5)]
+    assert rows_of(job.read()) == [("a.csv", "1,", 3), ("b.csv", "2,7", 5)]
     assert rows_of(job.read_unscored()) == [("a.csv", ",5"), ("b.csv", "3,?")]
