@@ -29,8 +29,8 @@ def ingest_census(
 
     With ``schema=None`` the columns come from the header, whose unnamed first is the person id.
     """
-    schema = schema or csv_files.infer_schema(spark, csv_path, unnamed=PERSON)
-    return csv_files.ingest_csv(spark, csv_path, schema, output, quarantine, CENSUS_DATA)
+    delivery = csv_files.Delivery(spark, csv_path)
+    return delivery.ingest(schema or delivery.infer_schema(PERSON), output, quarantine, CENSUS_DATA)
 
 
 def private_count_report(
@@ -57,7 +57,7 @@ def run_private_count_report(
     keys: Sequence[str] = CELL_KEYS,
 ) -> DataFrame:
     """Store the report on some census files as an audit table, or return the one already stored."""
-    people = csv_files.well_formed_rows(csv_files.scan_lines(spark, csv_path), schema)
+    people = csv_files.Delivery(spark, csv_path).rows(schema)
     report = private_count_report(people, keys, epsilon, seed)
     return ReleaseStore(spark, output, AUDIT_ONLY).publish_once(report, epsilon)
 

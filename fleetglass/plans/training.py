@@ -32,17 +32,16 @@ _REPORT = columns(
 )
 
 
-def _doubles_in_header(spark: SparkSession, csv_path: str) -> StructType:
-    return columns(**dict.fromkeys(csv_files.read_header(spark, csv_path), DOUBLE))
+def _doubles_in_header(delivery: csv_files.Delivery) -> StructType:
+    return columns(**dict.fromkeys(delivery.column_names(), DOUBLE))
 
 
 def preprocess_csv(
     spark: SparkSession, csv_path: str, output: str, schema: StructType | None = None
 ) -> csv_files.Ingested:
     """Store delivered files as a typed table; by default, one double per column of their header."""
-    return csv_files.ingest_csv(
-        spark, csv_path, schema or _doubles_in_header(spark, csv_path), output
-    )
+    delivery = csv_files.Delivery(spark, csv_path)
+    return delivery.ingest(schema or _doubles_in_header(delivery), output)
 
 
 def train_and_evaluate(
@@ -61,11 +60,12 @@ def train_and_evaluate(
     ``<output>/models``. The report has one row, or none if there is no line to train on.
     """
     require_fraction(train_fraction)
-    schema = schema or _doubles_in_header(spark, csv_path)
+    delivery = csv_files.Delivery(spark, csv_path)
+    schema = schema or _doubles_in_header(delivery)
     features = regression.feature_columns(small_table(spark, [], schema), label)
     registered = RegisteredModel(spark, files.join(output, "models"), name)
 
-    loaded = preprocess_csv(spark, csv_path, files.join(output, "examples"), schema)
+    loaded = delivery.ingest(schema, files.join(output, "examples"))
     # Repeated lines are separate examples, so a line is known by where it is stored. The file's
     # name changes from run to run and only breaks ties, which keeps a seeded split repeatable.
     place = {"_row": F.col("_metadata.row_index"), "_file": F.col("_metadata.file_name")}

@@ -1,23 +1,26 @@
-"""Headed CSV files of numbers.
+"""Headed CSV files with one record per line.
 
 Spark's CSV reader pads short lines and takes ``NaN`` or ``1d`` for numbers. So deliveries are read
 as lines and checked against a strict grammar, and a damaged line is set aside with its text intact.
-All files of one delivery must have the same columns in the same order.
+Each file's columns are matched by the names in its own header.
 """
 
 import logging
 import re
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from fleetglass.functions.numbers import is_finite
+from fleetglass.functions.numbers import DECIMAL, is_finite
 from fleetglass.operators.columns import compute_once
-from fleetglass.schemas import BIGINT, DOUBLE, FILE_LINES, INT, columns
+from fleetglass.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, FILE_LINES, INT, STRING, columns
 from fleetglass.session import map_concurrently
+from fleetglass.sources import csv_headers, files
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.tags import Tag, with_tag
 from fleetglass.sources.writers import write_parquet
@@ -27,12 +30,30 @@ log = logging.getLogger(__name__)
 FIELDS = "_fields"
 WELL_FORMED = "_well_formed"
 _OVERFLOW = "_overflow"
-
-_INTEGER = r"[+-]?\d+"
-_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-# For each column type: its numbers, and the usual ones, which are too short to overflow it.
-_NUMBERS = {INT: _INTEGER, BIGINT: _INTEGER, DOUBLE: _DECIMAL}
-_USUAL_NUMBERS = {INT: r"\d{1,9}", BIGINT: r"\d{1,18}", DOUBLE: r"-?\d{1,99}(?:\.\d+)?"}
+# No subject can be read from a damaged line, so lines with personal data expire instead.
+QUARANTINE_DAYS = 7
+
+_INTEGER = r"[+-]?\d++"
+_TEXT = r'"(?:[^"]++|"")*+"|[^,"]*+'
+# For each column type but text, from the narrowest: its values.
+VALUES = {
+    INT: _INTEGER,
+    BIGINT: _INTEGER,
+    DOUBLE: DECIMAL,
+    BOOLEAN: "(?i:true|false)",
+    DATE: r"\d{4}-\d\d-\d\d",
+}
+# For each column type: its fields, and the usual ones, which need no further check.
+_FIELDS = {kind: f'(?:{value}|"(?:{value})?")?' for kind, value in VALUES.items()} | {STRING: _TEXT}
+_USUAL_FIELDS = {
+    INT: r"\d{1,9}",
+    BIGINT: r"\d{1,18}",
+    DOUBLE: r"-?\d{1,99}(?:\.\d+)?",
+    BOOLEAN: VALUES[BOOLEAN],
+    DATE: r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])",
+    STRING: r'[^,"]++',
+}
+_FIELDS_PER_GROUP = 32
 
 
 def scan_csv(
@@ -50,6 +71,10 @@ def _is_landed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths).select("_metadata.file_name", F.col("value").alias("line"))
+
+
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and ``line`` of every line in a delivery.
 
@@ -58,79 +83,66 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if _is_landed(path):
         return scan_table(spark, path, FILE_LINES)
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    return _text_lines(spark, [path])
 
 
-def read_header(spark: SparkSession, path: str, unnamed: str = "row_id") -> list[str]:
-    """A delivery's column names, with underscores for characters that a name cannot hold."""
-    if _is_landed(path):
-        starts = scan_lines(spark, path).where(F.col("line_no") == 1).select("line")
-    else:
-        starts = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    first = starts.first()
-    if first is None:
-        raise ValueError(f"there is no header line in {path}")
-    names = [re.sub(r"\W", "_", name.strip('" ')) for name in first[0].split(",")]
-    names[0] = names[0] or unnamed
-    if "" in names or len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"the header of {path} has empty or repeated names: {first[0]!r}")
-    return names
+def _has_fields(patterns: Sequence[str]) -> Column:
+    """Whether a line has one field for each pattern.
+
+    Java matches by recursion. Atomic groups unwind it, so the stack holds any number of columns.
+    """
+    fields = [*(f"(?:{pattern})," for pattern in patterns[:-1]), rf"(?:{patterns[-1]})\z"]
+    starts = range(0, len(fields), _FIELDS_PER_GROUP)
+    groups = ("".join(fields[start : start + _FIELDS_PER_GROUP]) for start in starts)
+    return F.col("line").rlike(r"\A" + "".join(f"(?>{group})" for group in groups))
 
 
 def _fits(schema: StructType, patterns: Mapping[DataType, str]) -> Column:
-    """Whether a line has one field per column, each matching the pattern for the column's type."""
     for field in schema:
         if field.dataType not in patterns:
-            raise TypeError(f"column {field.name!r} must be an int, a bigint or a double")
-    return F.col("line").rlike(rf"\A{','.join(patterns[field.dataType] for field in schema)}\z")
+            raise TypeError(
+                f"column {field.name!r} cannot be read as {field.dataType.simpleString()}"
+            )
+    return _has_fields([patterns[field.dataType] for field in schema])
 
 
-def _fits_grammar(schema: StructType) -> Column:
-    fields = {kind: f'(?:{number}|"(?:{number})?")?' for kind, number in _NUMBERS.items()}
-    return _fits(schema, _USUAL_NUMBERS) | _fits(schema, fields)
-
-
-def infer_schema(spark: SparkSession, path: str, unnamed: str = "row_id") -> StructType:
-    """For each column the narrowest of int, bigint and double that holds all its numbers."""
-    names = read_header(spark, path, unnamed)
-    kinds = (INT, BIGINT, DOUBLE)
-    numeric = scan_lines(spark, path).where(_fits_grammar(columns(**dict.fromkeys(names, DOUBLE))))
-    texts = F.split(F.replace("line", F.lit('"'), F.lit("")), ",")
-    fields = numeric.select(F.posexplode(texts).alias("place", "text")).where(F.col("text") != "")
-    whole = F.when(F.col("text").rlike(rf"\A{_INTEGER}\z"), F.col("text").try_cast("bigint"))
-    width = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1).otherwise(2)
-    widths = dict(fields.groupBy("place").agg(F.max(width)).collect())
-    return columns(**{name: kinds[widths.get(place, 0)] for place, name in enumerate(names)})
+def _is_header(names: Sequence[str]) -> Column:
+    spelled = (re.escape(name).replace("_", "[^,]") for name in names)
+    has_a_name = F.col("line").rlike(r'[^," ]')
+    return _has_fields([f'[" ]*+(?i:{name})?[" ]*+' for name in spelled]) & has_a_name
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each line a struct of its typed fields, ``FIELDS``, and the flag ``WELL_FORMED``.
+    """Add to each line a struct with its typed fields, ``FIELDS``, and the flag ``WELL_FORMED``.
 
-    A well-formed line has one comma-separated field per column. A field may be in double quotes,
-    and is either empty, which gives null, or an unpadded finite number that fits the column's type.
+    A well-formed line is no header and has one comma-separated field per column. A field may be in
+    double quotes, and is either empty, which gives null, or an unpadded value of the column's type.
+    Numbers must be finite and fit their type.
     """
-    # Within the grammar, all that can go wrong is an integer that overflows or an infinite double.
-    options = {"columnNameOfCorruptRecord": _OVERFLOW}
+    # Within the grammar, all that can go wrong is an overflow, an infinite double or a false date.
+    options = {"columnNameOfCorruptRecord": _OVERFLOW, "escape": '"'}
     typed = F.from_csv("line", f"{schema.toDDL()}, {_OVERFLOW} STRING", options)
-    fields = F.col(FIELDS)
-    well_formed = fields.isNotNull() & fields[_OVERFLOW].isNull()
-    if sizes := [F.abs(fields[field.name]) for field in schema if field.dataType == DOUBLE]:
-        well_formed &= is_finite(F.greatest(F.lit(0.0), *sizes))
-    return compute_once(lines, FIELDS, F.when(_fits_grammar(schema), typed)).withColumns(
-        {FIELDS: fields.dropFields(_OVERFLOW), WELL_FORMED: well_formed}
-    )
+    in_grammar = _fits(schema, _USUAL_FIELDS) | _fits(schema, _FIELDS)
+    if any(field.dataType == STRING for field in schema):
+        in_grammar &= ~_is_header(schema.names)
+    well_formed = F.isnotnull(FIELDS) & F.col(FIELDS)[_OVERFLOW].isNull()
+    if sizes := [f"abs({FIELDS}.`{field.name}`)" for field in schema if field.dataType == DOUBLE]:
+        well_formed &= is_finite(F.expr(f"greatest(0D, {', '.join(sizes)})"))
+    return compute_once(
+        lines, FIELDS, F.when(in_grammar, typed)
+    ).withColumn(WELL_FORMED, well_formed)
 
 
 def well_formed_rows(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """The typed fields of the well-formed lines, after the columns of ``lines`` in ``keep``."""
-    return parse_lines(lines, schema).where(WELL_FORMED).select(*keep, f"{FIELDS}.*")
+    return parse_lines(lines, schema).where(WELL_FORMED).select(
+        *keep, f"{FIELDS}.*"
+    ).drop(_OVERFLOW)
 
 
 def unusual_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The few lines that may be damaged or incomplete: neither headers nor plain numbers."""
-    first, *others = (re.escape(name).replace("_", "[^,]") for name in schema.names)
-    header = ",".join(f'[" ]*{name}[" ]*' for name in (f"(?:{first})?", *others))
-    return lines.where(~_fits(schema, _USUAL_NUMBERS) & ~F.col("line").rlike(rf"\A{header}\z"))
+    """The few lines that may be damaged or incomplete: neither headers nor plain values."""
+    return lines.where(~_fits(schema, _USUAL_FIELDS) & ~_is_header(schema.names))
 
 
 def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -139,6 +151,100 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.where(~F.col(WELL_FORMED)).select(*lines.columns)
 
 
+def _likeliest_type(seen: Counter[DataType]) -> DataType:
+    """The type of most of a column's values; for numbers, the narrowest that holds them all."""
+    widest = next((kind for kind in (DOUBLE, BIGINT) if seen[kind]), INT)
+    numbers = {widest: seen[INT] + seen[BIGINT] + seen[DOUBLE]}
+    votes = numbers | {kind: seen[kind] for kind in (BOOLEAN, DATE, STRING)}
+    return max(votes, key=votes.get)
+
+
+class Delivery:
+    """The files at a path, as :func:`scan_lines` takes it. Their headers are read once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    @cached_property
+    def _first_lines(self) -> DataFrame:
+        if not _is_landed(self._path):
+            return csv_headers.first_lines(self._spark, self._path)
+        starts = scan_lines(self._spark, self._path).where(F.col("line_no") == 1)
+        return starts.select("file_name", "line").toDF("file", "header")
+
+    @cached_property
+    def _headers(self) -> list[str]:
+        return csv_headers.distinct_headers(self._first_lines)
+
+    def column_names(self, unnamed: str = "row_id") -> list[str]:
+        """The columns of the header that most files have."""
+        if not self._headers:
+            raise ValueError(f"there is no header line in {self._path}")
+        return csv_headers.column_names(self._headers[0], unnamed)
+
+    def _lines_under(self, headers: list[str]) -> DataFrame:
+        chosen = self._first_lines.where(F.col("header").isin(headers)).select("file")
+        if _is_landed(self._path):
+            return scan_lines(self._spark, self._path).join(chosen.toDF("file_name"), "file_name")
+        return _text_lines(self._spark, [files.from_uri(row.file) for row in chosen.collect()])
+
+    def _read(
+        self, schema: StructType, parse: Callable[[DataFrame, StructType], DataFrame]
+    ) -> DataFrame:
+        """Parse the files of each order of columns, and refuse a header that names other columns.
+
+        A file that begins with a record or an empty line has lost its header, and is taken to have
+        the schema's order.
+        """
+        reordered = defaultdict(list)
+        for header in self._headers:
+            if re.search(r"[^\W\d]", re.sub(DECIMAL, "", header)):
+                reordered[tuple(csv_headers.order_in(header, schema.names))].append(header)
+            else:
+                reordered[tuple(schema.names)].append(header)
+        if reordered.keys() <= {tuple(schema.names)}:
+            return parse(scan_lines(self._spark, self._path), schema)
+        parts = (
+            parse(self._lines_under(headers), StructType([schema[name] for name in order]))
+            for order, headers in reordered.items()
+        )
+        return reduce(DataFrame.unionByName, parts, parse(self._headless_lines(), schema))
+
+    def _headless_lines(self) -> DataFrame:
+        """The landed lines of the files whose first line was not landed."""
+        lines = scan_lines(self._spark, self._path)
+        if not _is_landed(self._path):
+            return lines.limit(0)
+        return lines.join(self._first_lines.toDF("file_name", "header"), "file_name", "left_anti")
+
+    def rows(self, schema: StructType) -> DataFrame:
+        """The typed fields of the well-formed lines."""
+        return self._read(schema, well_formed_rows)
+
+    def infer_schema(self, unnamed: str = "row_id") -> StructType:
+        """Each column as int, bigint, double, boolean, date or text, by the values in all files."""
+        texts = columns(**dict.fromkeys(self.column_names(unnamed), STRING))
+        fields = self.rows(texts).select(F.posexplode(F.array("*")).alias("place", "text")).dropna()
+        text, kinds = F.col("text"), [*VALUES, STRING]
+        fitting = (
+            F.when(text.rlike(rf"\A{pattern}\z") & text.try_cast(kind).isNotNull(), number)
+            for number, (kind, pattern) in enumerate(VALUES.items())
+        )
+        counts = fields.groupBy("place", F.coalesce(*fitting, F.lit(len(VALUES)))).count()
+        seen = defaultdict(Counter)
+        for place, number, count in counts.collect():
+            seen[place][kinds[number]] = count
+        return columns(**{name: _likeliest_type(seen[at]) for at, name in enumerate(texts.names)})
+
+    def ingest(
+        self, schema: StructType, output: str, quarantine: str | None = None, tag: Tag | None = None
+    ) -> "Ingested":
+        """Store the well-formed lines as a typed table, and quarantine all others but headers."""
+        damaged = self._read(schema, malformed_lines)
+        return store_with_quarantine(self.rows(schema), damaged, output, quarantine, tag)
+
+
 @dataclass(frozen=True)
 class Ingested:
     """The stored results of loading a delivery."""
@@ -149,34 +255,26 @@ class Ingested:
     malformed_lines: int
 
 
-def ingest_csv(
-    spark: SparkSession,
-    csv_path: str,
-    schema: StructType,
-    output: str,
-    quarantine: str | None = None,
-    tag: Tag | None = None,
+def store_with_quarantine(
+    typed: DataFrame, damaged: DataFrame, output: str, quarantine: str | None, tag: Tag | None
 ) -> Ingested:
-    """Store a delivery's well-formed lines as a typed table, in place of an earlier run's.
+    """Store a delivery's table and its damaged lines, in place of an earlier run's.
 
-    All other lines but headers go, with their file names, to ``quarantine``, which defaults to
-    ``output`` with ``_quarantine`` appended.
+    ``quarantine`` defaults to ``output`` with ``_quarantine`` appended.
     """
-    lines = scan_lines(spark, csv_path)
-    typed = well_formed_rows(lines, schema)
     quarantine = quarantine or f"{output.rstrip('/')}_quarantine"
-    writes = [
-        (with_tag(typed, tag) if tag else typed, output),
-        (malformed_lines(lines, schema), quarantine),
-    ]
+    if tag:
+        typed = with_tag(typed, tag)
+        damaged = with_tag(damaged, Tag(f"damaged {tag.category}", expiry_days=QUARANTINE_DAYS))
 
     def write_and_count(write):
         rows, path = write
         seen = Observation()
         return write_parquet(rows.observe(seen, F.count("*").alias("n")), path), seen.get["n"]
 
-    (table, rows), (set_aside, malformed) = map_concurrently(spark, write_and_count, writes)
-    log.info(
-        "Loaded %d rows of %s; %d malformed lines are in %s", rows, csv_path, malformed, quarantine
+    writes = [(typed, output), (damaged, quarantine)]
+    (table, rows), (aside, malformed) = map_concurrently(
+        typed.sparkSession, write_and_count, writes
     )
-    return Ingested(table, rows, set_aside, malformed)
+    log.info("Loaded %d rows into %s; %d malformed are in %s", rows, output, malformed, quarantine)
+    return Ingested(table, rows, aside, malformed)

@@ -1,10 +1,13 @@
 """Reading real CSV files. The people and the damaged lines in them are made up."""
 
+from datetime import date
+
 import pytest
 
 from fleetglass.plans import census, training
 from fleetglass.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from fleetglass.sources import csv_files
+from fleetglass.sources.mixed_csv import ingest_mixed_csv
 from fleetglass.sources.tags import CENSUS_DATA, tag_of
 from tests.support import rows_of
 
@@ -39,6 +42,7 @@ def test_damaged_lines_are_set_aside_with_their_file(spark, delivery, tmp_path):
     assert rows_of(loaded.quarantine) == sorted(("a.csv", line) for line in DAMAGED)
     assert (loaded.rows, loaded.malformed_lines) == (4, len(DAMAGED))
     assert tag_of(spark.read.parquet(f"{tmp_path}/people").schema) == CENSUS_DATA
+    assert tag_of(spark.read.parquet(f"{tmp_path}/people_quarantine").schema).expiry_days == 7
 
 
 def test_inferred_types_hold_every_number(spark, delivery, tmp_path):
@@ -76,4 +80,56 @@ def test_clean_files_may_hold_any_type(spark, tmp_path):
 def test_unusable_headers_are_refused(spark, tmp_path, text):
     (tmp_path / "in.csv").write_text(text)
     with pytest.raises(ValueError, match="header"):
-        csv_files.read_header(spark, f"{tmp_path}/in.csv")
+        csv_files.Delivery(spark, f"{tmp_path}/in.csv").column_names()
+
+
+def test_two_thousand_columns_with_quotes_gaps_and_exponents_load(spark, tmp_path):
+    header = ",".join(f"c{n}" for n in range(2000))
+    line = ",".join(['1.5e3', '"-.5"', "", '""'] * 500)
+    (tmp_path / "wide.csv").write_text("\n".join([header, line, line + "x"]))
+    loaded = training.preprocess_csv(spark, f"{tmp_path}/wide.csv", f"{tmp_path}/out")
+    assert (rows_of(loaded.table), loaded.malformed_lines) == ([(1500, -0.5, None, None) * 500], 1)
+
+
+@pytest.mark.parametrize("landed", [False, True])
+def test_columns_are_matched_by_each_files_header(spark, tmp_path, landed):
+    def load(name, **texts):
+        path = tmp_path / name
+        if landed:
+            path = path.with_suffix(".parquet")
+            lines = [(k, n, line) for k in texts for n, line in enumerate(texts[k].split(), 1)]
+            spark.createDataFrame(lines, ["file_name", "line_no", "line"]).write.parquet(str(path))
+        else:
+            path.mkdir()
+            for file, text in texts.items():
+                (path / f"{file} [1].csv").write_text(text)
+        schema = columns(x=DOUBLE, target=DOUBLE)
+        return training.preprocess_csv(spark, str(path), f"{tmp_path}/out", schema)
+
+    loaded = load("mixed", a="x,target\n1,100", b="Target,x\n300,3\n?", headless="4,400")
+    assert (rows_of(loaded.table), loaded.malformed_lines) == ([(1, 100), (3, 300), (4, 400)], 1)
+    with pytest.raises(ValueError, match="does not name"):
+        load("foreign", a="x,target\n1,100", b="x,price\n2,200")
+
+
+def test_booleans_dates_and_text_are_inferred(spark, tmp_path):
+    lines = [',married,born,town', '1,True,1990-02-28,"Ash, ""Upper"""', "2,FALSE,,Elm"]
+    (tmp_path / "in.csv").write_text("\n".join([*lines, "3,maybe,,Oak", "4,true,1990-02-30,Oak"]))
+    loaded = census.ingest_census(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", schema=None)
+    assert [kind for _, kind in loaded.table.dtypes] == ["int", "boolean", "date", "string"]
+    assert rows_of(loaded.table) == [
+        (1, True, date(1990, 2, 28), 'Ash, "Upper"'), (2, False, None, "Elm")
+    ]
+    assert loaded.malformed_lines == 2
+
+
+def test_records_may_span_lines_and_need_no_schema(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text('n,code,note\n1,007," two\n""lines"""\n2,8\n')
+    (tmp_path / "in/b.csv").write_text("note,code,n\nnull,9,2.5\n,,\n")
+    loaded = ingest_mixed_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(loaded.table) == [(None,) * 3, (1.0, "007", ' two\n"lines"'), (2.5, "9", "null")]
+    assert [(name, line.strip()) for name, line in rows_of(loaded.quarantine)] == [("a.csv", "2,8")]
+    (tmp_path / "in/c.csv").write_text("n,code,other\n")
+    with pytest.raises(ValueError, match="does not name"):
+        ingest_mixed_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
