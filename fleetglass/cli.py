@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetglass.functions.dates import utc_now
 from fleetglass.operators.privacy import Budget
-from fleetglass.plans import census, governance, releases, telemetry, training, workflow
+from fleetglass.plans import census, governance, releases, sessions, telemetry, training, workflow
 from fleetglass.schemas import DEVICE_ACTIVITY, LABEL, RUN_TRACKER
 from fleetglass.session import get_session
 from fleetglass.sources import files
+from fleetglass.sources.mixed_csv import ingest_mixed_csv
 from fleetglass.sources.models import RegisteredModel
 from fleetglass.sources.readers import scan_table
 from fleetglass.sources.runs import DEFAULT_VERSION, RUN_MODES, RunStore
@@ -139,6 +140,7 @@ def erase(spark: SparkSession, args: Namespace) -> None:
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Remove the expired rows from a stored table."""
+    StoredTable.finish_stopped_rewrite(spark, args.table)
     table = StoredTable.open(spark, args.table)
     removed = governance.expire_stored_rows(
         table, args.written_at, args.as_of or utc_now(), args.days
@@ -152,6 +154,22 @@ def list_expired(spark: SparkSession, args: Namespace) -> None:
         print(files.join(args.store, output.table_name, output.folder))
 
 
+def expire_outputs(spark: SparkSession, args: Namespace) -> None:
+    """Empty the outputs in a store whose tagged expiry has passed."""
+    audit = governance.expire_outputs(spark, args.store, args.as_of or utc_now())
+    audit.show(audit.count(), truncate=False)
+
+
+def cut_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Store the usage sessions in a stored activity extract."""
+    sessions.run_sessions(spark, args.table, args.output)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load headed CSV files of any columns into a typed table, setting damaged records aside."""
+    ingest_mixed_csv(spark, args.csv, args.output)
+
+
 def ingest_census(spark: SparkSession, args: Namespace) -> None:
     """Load census files into a typed table, setting damaged lines aside."""
     declared = {"schema": None} if args.infer_schema else {}
@@ -205,6 +223,9 @@ _JOBS = {
     erase: ("store", "requests", "audit"),
     expire: ("table", "written-at", "as-of", "days"),
     list_expired: ("store", "as-of"),
+    expire_outputs: ("store", "as-of"),
+    cut_sessions: ("table", "output"),
+    ingest: ("csv", "output"),
     ingest_census: ("csv", "output", "infer-schema"),
     private_report: ("csv", "output", "epsilon"),
     release_census: ("table", "output", "keys", "epsilon", "delta", "max-groups"),

@@ -1,9 +1,10 @@
 """Counts that may be published. Each is drawn once, stored without true counts, and then reread."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetglass.functions.dates import add_months, as_date
@@ -17,6 +18,7 @@ from fleetglass.plans.census import PERSON
 from fleetglass.plans.networks import device_subnet_events
 from fleetglass.plans.telemetry import MONTHS
 from fleetglass.schemas import DEVICE_FLAGS
+from fleetglass.session import small_table
 from fleetglass.sources.releases import ReleaseStore
 
 
@@ -33,6 +35,50 @@ def release_census(
     return store.publish_once(counts, budget.epsilon, budget.delta)
 
 
+def release_income(
+    people: DataFrame,
+    output: str,
+    groups: Mapping[str, Sequence],
+    bounds: tuple[int, int],
+    epsilon: float = 1.0,
+    seed: int | None = None,
+) -> DataFrame:
+    """Publish the persons and their total and mean income in every combination of ``groups``.
+
+    ``groups`` lists the values of each grouping column, so the data cannot show which groups exist.
+    A person counts once, with the greatest of their complete rows, and their income is clamped to
+    ``bounds``. Counts and sums spend half of ``epsilon`` each; the mean follows from them.
+    """
+    keys, (low, high) = list(groups), bounds
+    if low > high:
+        raise ValueError(f"the bounds must be in ascending order, got {bounds}")
+
+    def clamped(value: Column) -> Column:
+        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+    def noisy(totals: DataFrame, name: str, sensitivity: int) -> DataFrame:
+        measured = totals.withColumnRenamed(name, "cnt").withColumn("measure", F.lit(name))
+        drawn = privacy.add_noise(measured, [*keys, "measure"], epsilon / 2, sensitivity, seed)
+        return privacy.round_counts(drawn).drop("cnt", "measure").withColumnRenamed(NOISY, name)
+
+    rows = drop_incomplete(people)
+    for name, values in groups.items():
+        rows = rows.where(F.col(name).isin(list(values)))
+    persons = rows.groupBy(PERSON).agg(
+        F.max(F.struct("income", *keys)).alias("row")
+    ).select("row.*")
+    exact = persons.groupBy(*keys).agg(
+        F.count("*").alias("persons"), F.sum(clamped(F.col("income"))).alias("total")
+    )
+    combinations = dict.fromkeys(product(*groups.values()))
+    listed = small_table(people.sparkSession, combinations, people.select(*keys).schema)
+    totals = noisy(listed.join(exact, keys, "left").fillna(0), "persons", 1)
+    totals = noisy(totals, "total", max(abs(low), abs(high))).toDF(*keys, NOISY, "priv_sum")
+    mean = F.when(F.col(NOISY) >= 1, clamped(F.col("priv_sum") / F.col(NOISY)))
+    store = ReleaseStore(people.sparkSession, output)
+    return store.publish_once(totals.withColumn("priv_mean", mean), epsilon)
+
+
 def release_subnets(
     activity: DataFrame,
     output: str,

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetglass.operators.columns import filter_equals
 from fleetglass.plans import telemetry
 from fleetglass.plans.workflow import TelemetryWorkflow
 from fleetglass.schemas import DEVICE_ACTIVITY
-from fleetglass.sources.readers import scan_trailing_days, table_path
-from fleetglass.sources.runs import RunStore
+from fleetglass.sources.readers import load_table, scan_trailing_days, table_path
+from fleetglass.sources.runs import RunStore, stored_run_mode
 from fleetglass.sources.scratch import new_folder
 
 RUN_DATE = date(2020, 3, 1)
@@ -41,3 +42,9 @@ def monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.read_monthly_extract(
         spark, table_path(data_dir, "monthly_snapshots"), RUN_DATE
     )
+
+
+def production_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All days of the enrichment view, in the example's version and run mode."""
+    run = {"version": VERSION, "run_mode": stored_run_mode(RUN_MODE)}
+    return filter_equals(load_table(spark, data_dir, "device_enrichment"), run)

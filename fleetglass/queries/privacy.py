@@ -81,6 +81,13 @@ def dp_census_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_census(people, new_folder(spark, "release"))
 
 
+def dp_income_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish total and mean income, capped at 200,000, by education, sex and marital status."""
+    people = load_table(spark, data_dir, "census_people")
+    groups = {"educ": range(1, 17), "sex": (0, 1), "married": (0, 1)}
+    return releases.release_income(people, new_folder(spark, "release"), groups, (0, 200_000))
+
+
 def dp_subnet_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the devices per subnet, counting each device in its three latest subnets."""
     activity = load_table(spark, data_dir, "device_activity")

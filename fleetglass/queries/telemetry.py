@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from fleetglass.functions.dates import is_one_of_days
 from fleetglass.operators import counting, ranking
-from fleetglass.operators.columns import filter_equals
-from fleetglass.plans import telemetry, workflow
+from fleetglass.plans import enrichment, sessions, telemetry, workflow
 from fleetglass.plans.upkeep import CurrentEnrichment
 from fleetglass.queries.example import (
     LAST_RUN_DATE,
     RUN_DATE,
-    RUN_MODE,
-    VERSION,
     new_store,
     new_workflow,
+    production_enrichment,
 )
 from fleetglass.sources.readers import load_table, table_path
-from fleetglass.sources.runs import stored_run_mode
 from fleetglass.sources.scratch import materialize, new_folder
+from fleetglass.sources.tags import DEVICE_OUTPUT, with_tag
+from fleetglass.sources.writers import write_clustered
 
 
 def extract_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +80,7 @@ def rerun_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current enrichment row per device, over three loads of which March comes last."""
-    run = {"version": VERSION, "run_mode": stored_run_mode(RUN_MODE)}
-    view = filter_equals(load_table(spark, data_dir, "device_enrichment"), run)
+    view = production_enrichment(spark, data_dir)
     day, first, last = F.col("snapshot_date"), date(2020, 3, 1), date(2020, 3, 31)
     loads = {
         "before-march": day < first,
@@ -95,6 +93,22 @@ def upsert_latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def enrich_activity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every activity row with its device's latest enrichment up to that day."""
+    activity = load_table(spark, data_dir, "device_activity")
+    rows = activity.select(*telemetry.EXTRACT_SCHEMA.names, "event_date")
+    view = production_enrichment(spark, data_dir)
+    return enrichment.run_enrichment(rows, view, new_folder(spark, "enriched"))
+
+
+def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all activity sorted by device and time, and cut it at pauses of over 30 minutes."""
+    rows = load_table(spark, data_dir, "device_activity").select(*telemetry.EXTRACT_SCHEMA.names)
+    extract = new_folder(spark, "extract")
+    write_clustered(with_tag(rows, DEVICE_OUTPUT), extract, ["device_id"], ["client_time"])
+    return sessions.run_sessions(spark, extract, new_folder(spark, "sessions"))
+
+
 def count_and_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events of every device and address, and find when each was last seen."""
     activity = load_table(spark, data_dir, "device_activity")

@@ -62,3 +62,30 @@ FROM device_activity GROUP BY ALL
 RANKED_ADDRESSES = f"SELECT * REPLACE (rn::BIGINT AS rn) FROM {ranked_addresses()}"
 
 LATEST_ADDRESSES = f"SELECT * FROM {ranked_addresses()} WHERE rn <= 10"
+
+ACTIVITY_WITH_ENRICHMENT_AS_OF = """
+SELECT a.device_id, client_ip, client_time, event_date, e.snapshot_date, os_build, score_text,
+       usage_text
+FROM device_activity a
+ASOF LEFT JOIN (
+    SELECT DISTINCT ON (device_id, snapshot_date) * FROM device_enrichment
+    WHERE version = 'V1' AND run_mode = 'Prod'
+    ORDER BY written_at DESC, os_build DESC NULLS LAST, score_text DESC NULLS LAST,
+             usage_text DESC NULLS LAST
+) e ON a.device_id = e.device_id AND event_date >= e.snapshot_date
+"""
+
+USAGE_SESSIONS = """
+WITH marked AS (
+    SELECT device_id, client_ip, client_time,
+           coalesce(epoch_us(client_time) - epoch_us(lag(client_time) OVER device) > 1800e6, true)
+               AS opens
+    FROM device_activity WHERE device_id NOTNULL AND client_time NOTNULL
+    WINDOW device AS (PARTITION BY device_id ORDER BY client_time)
+), numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY device_id ORDER BY client_time) AS n FROM marked
+)
+SELECT device_id, n::BIGINT AS session_no, min(client_time) AS session_start,
+       max(client_time) AS session_end, count(*) AS cnt, count(DISTINCT client_ip) AS address_count
+FROM numbered GROUP BY device_id, n
+"""

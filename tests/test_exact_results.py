@@ -29,6 +29,8 @@ from tests.support import AS_IF_LARGE, assert_matches_sql
 
 EXPECTED = {
     telemetry.extract_activity: telemetry_sql.DAILY_EXTRACT,
+    telemetry.device_sessions: telemetry_sql.USAGE_SESSIONS,
+    telemetry.enrich_activity_as_of: telemetry_sql.ACTIVITY_WITH_ENRICHMENT_AS_OF,
     telemetry.extract_activity_trailing: telemetry_sql.TRAILING_EXTRACT,
     telemetry.extract_monthly: telemetry_sql.SIX_MONTH_EXTRACT,
     telemetry.recent_device_networks: telemetry_sql.TRAILING_NETWORKS,
@@ -61,6 +63,7 @@ EXPECTED = {
     governance.apply_retention: governance_sql.UNEXPIRED_ENRICHMENT,
     governance.erase_subjects: governance_sql.ACTIVITY_AFTER_ERASURE,
     governance.erase_subjects_everywhere: governance_sql.ERASURE_AUDIT,
+    governance.expire_workflow_outputs: governance_sql.WORKFLOW_EXPIRY_AUDIT,
     governance.expired_outputs: governance_sql.ROWS_PER_WORKFLOW_OUTPUT,
     devices.attach_scores: devices_sql.SCORED_INSTALLATIONS,
     devices.attach_scores_null_safe: devices_sql.SCORED_INSTALLATIONS_NULL_SAFE,

@@ -272,3 +272,23 @@ def test_stored_reports_and_releases_are_tagged_and_never_redrawn(spark, data_di
         releases.release_census(people, f"{tmp_path}/release", keys=["sex"])
     with pytest.raises(ValueError, match="epsilon"):
         census.run_private_count_report(spark, lines, f"{tmp_path}/other", epsilon=-1)
+
+
+def test_the_income_release_lists_every_group_with_noise_of_the_right_size(spark, data_dir):
+    greatest_rows = """
+    SELECT DISTINCT ON (person_id) * FROM census_people
+    WHERE COLUMNS(*) NOTNULL AND educ BETWEEN 1 AND 16 AND sex IN (0, 1) AND married IN (0, 1)
+    ORDER BY income DESC, educ DESC, sex DESC, married DESC"""
+    totals = f"""
+    SELECT educ, sex, married, count(*), sum(least(greatest(income, 0), 200000))::BIGINT
+    FROM ({greatest_rows}) GROUP BY ALL"""
+    exact = {row[:3]: row[3:] for row in rows_of(run_sql(data_dir, totals))}
+    released = rows_of(queries.dp_income_release(spark, data_dir))
+    assert len({row[:3] for row in released}) == len(released) == 64
+    for place, scale in enumerate((2, 400_000)):
+        errors = [
+            abs(row[3 + place] - exact.get(row[:3], (0, 0))[place]) / scale for row in released
+        ]
+        assert max(errors) < 25 and 0.4 < fmean(errors) < 1.9
+    for *_, persons, total, mean in released:
+        assert mean == (min(max(total / persons, 0), 200_000) if persons >= 1 else None)
