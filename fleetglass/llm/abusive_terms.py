@@ -21,7 +21,7 @@ REPORTING = (
     "sagte schrieb nannte wort dit écrit mot dijo escribió llamó palabra"
 ).split()
 
-# What a term counts for inside quotation marks, after a reporting word, and when aimed at the reader.
+# What a term counts for inside quotation marks, after a reporting word, and aimed at the reader.
 QUOTED, REPORTED, AIMED = 0.05, 0.25, 1.5
 _CUE_WINDOW = 4
 _QUOTE_WINDOW = 20
@@ -113,7 +113,8 @@ class _Matcher:
 
     def __init__(self, terms: Mapping[str, tuple[float, int, float]], harmless: frozenset[str]):
         self._trie = TermTrie({term: edits for term, (_, edits, _) in terms.items()})
-        self._weights = np.array([(exact, near) for exact, _, near in terms.values()]).reshape(-1, 2)
+        weights = [(exact, misspelled) for exact, _, misspelled in terms.values()]
+        self._weights = np.array(weights).reshape(-1, 2)
         self._terms, self._harmless = (pa.array(list(of), pa.string()) for of in (terms, harmless))
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
@@ -132,7 +133,7 @@ class _Matcher:
         }
         per_text = np.bincount(text, minlength=len(texts))
         lists = list_array(pa.record_batch(matches).to_struct_array(), per_text)
-        return pa.record_batch({"n_words": np.diff(words.offsets), "matches": lists}).to_struct_array()
+        return pa.StructArray.from_arrays([np.diff(words.offsets), lists], ["n_words", "matches"])
 
 
 def find_terms(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:

@@ -76,14 +76,16 @@ _SPANS = "array<struct<kind: string, start: int, end: int, linked: boolean>>"
 
 
 def _looks_random(value: str) -> bool:
-    return all(re.search(kind, value) for kind in ("[a-z]", "[A-Z]", "[0-9]")) and len(set(value)) > 16
+    is_mixed = all(re.search(kind, value) for kind in ("[a-z]", "[A-Z]", "[0-9]"))
+    return is_mixed and len(set(value)) > 16
 
 
 def _spans_in(text: str, detector: Detector) -> Iterator[tuple[int, int]]:
     pattern = re.compile(detector.pattern, re.ASCII)
     for match in pattern.finditer(text):
         value = match[pattern.groups]
-        if len(value) >= detector.min_length and (detector.kind != "opaque" or _looks_random(value)):
+        is_plausible = detector.kind != "opaque" or _looks_random(value)
+        if is_plausible and len(value) >= detector.min_length:
             yield match.span(pattern.groups)
 
 
@@ -91,10 +93,12 @@ def _credential_parts(texts: pa.Array) -> pa.Array:
     """Each text's parts. RE2 first rules out, for the whole batch, the texts without a match."""
     found = [[] for _ in range(len(texts))]
     for number, detector in enumerate(DETECTORS):
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern)).to_pylist():
+        has_match = pc.match_substring_regex(texts, detector.pattern)
+        for row in pc.indices_nonzero(has_match).to_pylist():
             text = texts[row].as_py()
             breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, text)]
-            found[row] += [(a, b, number, bisect_right(breaks, a)) for a, b in _spans_in(text, detector)]
+            for start, end in _spans_in(text, detector):
+                found[row].append((start, end, number, bisect_right(breaks, start)))
     fields = [(name, pa.int32()) for name in ("start", "end", "detector", "scope")]
     return pa.array(found, pa.list_(pa.struct(fields)))
 
@@ -139,13 +143,17 @@ def scan_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
         raise ValueError(f"max_gap must be at least 1, got {max_gap}")
     use_small_batches(docs.sparkSession)
     found = F.arrow_udf(_credential_parts, _PARTS)(whole_text())
-    parts = materialize(docs.select(document_key().alias("key"), F.inline(found)).distinct(), "parts")
+    parts = materialize(
+        docs.select(document_key().alias("key"), F.inline(found)).distinct(), "parts"
+    )
 
     is_certain = _of_detector("is_certain")
     reported = parts.where(is_certain).union(_linked(parts, max_gap))
     first_at_span = reported.groupBy("key", "start", "end").agg(F.min("detector").alias("detector"))
     spans = parts.where(is_certain).drop("scope").union(first_at_span.where(~is_certain))
-    span = F.struct(_of_detector("kind").alias("kind"), "start", "end", (~is_certain).alias("linked"))
+    span = F.struct(
+        _of_detector("kind").alias("kind"), "start", "end", (~is_certain).alias("linked")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", span.alias("span"))))
     per_text = spans.groupBy("key").agg(in_order["span"].alias("secrets"))
     scanned = attach(docs, *materialize_and_count(per_text, "secrets", F.size("secrets")))
@@ -153,7 +161,7 @@ def scan_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
 
 
 def redacted(text: Column, secrets: Column, mask: str = "<secret>") -> Column:
-    """A text with ``mask`` in place of its spans; spans that overlap or touch get one between them."""
+    """A text with ``mask`` in place of its spans; spans that overlap or touch share one."""
 
     def add(done: Column, span: Column) -> Column:
         copied = F.greatest(done["end"], F.lit(0))

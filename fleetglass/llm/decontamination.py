@@ -79,10 +79,11 @@ def _shingles(df: DataFrame, width: Column, widest: int) -> DataFrame:
 
 
 def _item_passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``item_id`` with the ``words`` of each of its passages, and their digest, ``passage``."""
+    """Each ``item_id`` with the ``words`` of its passages, and their digest, ``passage``."""
     words = F.col("words")
-    items = benchmark.select("item_id", _words(whole_text()).alias("words")).where(F.size(words) > 0)
-    runs = items.withColumn("words", F.explode(_runs(words, overlap.passage_words or F.size(words))))
+    items = benchmark.select("item_id", _words(whole_text()).alias("words"))
+    length = overlap.passage_words or F.size(words)
+    runs = items.where(F.size(words) > 0).withColumn("words", F.explode(_runs(words, length)))
     return runs.distinct().withColumn("passage", F.unhex(F.sha2(F.array_join(words, " "), 256)))
 
 
@@ -96,7 +97,9 @@ def _join(many: DataFrame, other: DataFrame, other_rows: int, key: str) -> DataF
 def _sightings(docs: DataFrame, tokens: DataFrame, n_tokens: int) -> DataFrame:
     """Every place ``at`` which a document has a ``shingle`` of some passage."""
     widths = sorted(row["width"] for row in tokens.select("width").distinct().collect()) or [1]
-    keyed = docs.select(document_key().alias("key"), "text", F.explode(F.lit(widths)).alias("width"))
+    keyed = docs.select(
+        document_key().alias("key"), "text", F.explode(F.lit(widths)).alias("width")
+    )
     # As the output of a generator, the words are not computed again for the filters on them.
     split = keyed.select("key", "width", F.explode(F.array(_words(whole_text()))).alias("words"))
     shingles = _shingles(split, F.col("width"), widths[-1])
@@ -134,7 +137,9 @@ def _stretches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each candidate with the ``stretch`` of its document's words that the passage would cover."""
     listed = F.collect_list(F.struct("passage", "length", "start")).alias("candidates")
     per_text = candidates.groupBy("key").agg(listed)
-    per_text = broadcast_if_few(*materialize_and_count(per_text, "candidates", F.size("candidates")))
+    per_text = broadcast_if_few(
+        *materialize_and_count(per_text, "candidates", F.size("candidates"))
+    )
     texts = docs.select(document_key().alias("key"), "text").join(per_text, "key")
     split = texts.select("key", "candidates", _words(whole_text()).alias("words"))
     stretch = F.slice("words", F.col("start") + 1, F.col("length"))
@@ -150,7 +155,8 @@ def _is_match(stretch: Column, passage: Column, overlap: Overlap) -> Column:
         F.transform(_runs(words, overlap.shingle_words), lambda run: F.array_join(run, " "))
         for words in (stretch, passage)
     )
-    return F.size(F.array_intersect(wanted, held)) >= overlap.needed(F.size(F.array_distinct(wanted)))
+    needed = overlap.needed(F.size(F.array_distinct(wanted)))
+    return F.size(F.array_intersect(wanted, held)) >= needed
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -160,7 +166,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     letters, digits and any characters beyond ASCII, with A to Z in lower case; a null text has
     none. ``key`` is a :func:`document_key`, so repeated rows are reported once.
     """
-    items, n_words = materialize_and_count(_item_passages(benchmark, overlap), "items", F.size("words"))
+    items, n_words = materialize_and_count(
+        _item_passages(benchmark, overlap), "items", F.size("words")
+    )
     passages, length = items.select("passage", "words").distinct(), F.size("words")
     sized = passages.withColumn("width", F.least(length, F.lit(overlap.shingle_words)))
     tokens = _shingles(sized, F.col("width"), overlap.shingle_words)

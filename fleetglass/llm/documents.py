@@ -37,7 +37,8 @@ def unused_name(df: DataFrame, stem: str) -> str:
 
 def fits_broadcast(df: DataFrame, rows: int) -> bool:
     """Whether a table that was counted to have ``rows`` short rows may be sent to every task."""
-    return rows <= int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS, str(_BROADCAST_MAX_ROWS_DEFAULT)))
+    limit = df.sparkSession.conf.get(BROADCAST_MAX_ROWS, str(_BROADCAST_MAX_ROWS_DEFAULT))
+    return rows <= int(limit)
 
 
 def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:

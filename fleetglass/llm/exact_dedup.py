@@ -11,7 +11,6 @@ and a batch that is repeated after a failure replaces its own decisions.
 """
 
 import hashlib
-import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -86,7 +85,9 @@ class ExactDeduplicator:
     def start(self, interval: str | None = None, batch_bytes: int = 2**40) -> StreamingQuery:
         """Decide on the files not yet seen, and then stop, or look for more every ``interval``."""
         use_small_batches(self._spark)
-        reader = self._spark.readStream.schema(self._schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = self._spark.readStream.schema(self._schema).option(
+            "maxBytesPerTrigger", batch_bytes
+        )
         arrivals = reader.option("maxFileAge", "36500d").parquet(self._source)
         arrivals = arrivals.select(self._digest().alias("digest"), _entry().alias("entry"))
         # The clock stands still during a batch: the earliest batch wins, and in it the largest id.
@@ -108,19 +109,23 @@ class ExactDeduplicator:
     def _texts(self, entries: DataFrame) -> DataFrame:
         """The ``text`` of each ``entry``, read from the files that hold one."""
         entries, rows = materialize_and_count(entries.distinct(), "wanted")
-        names = entries.select(F.url_decode(F.replace("entry.file", F.lit("+"), F.lit("%2B"))))
-        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for (name,) in names.distinct().collect()]
+        named = entries.select("entry.file").distinct().collect()
+        paths = [files.from_uri(row.file) for row in named]
         stored = self._spark.read.schema(self._schema).parquet(*paths)
         located = stored.select(_entry().alias("entry"), whole_text().alias("text"))
         # Rows that only share a hash with a wanted one are harmless: no hit will refer to them.
         hashes = broadcast_if_few(entries.select(F.xxhash64("entry").alias("hash")), rows)
-        return materialize(located.join(hashes, F.xxhash64("entry") == F.col("hash"), "semi"), "texts")
+        return materialize(
+            located.join(hashes, F.xxhash64("entry") == F.col("hash"), "semi"), "texts"
+        )
 
     def _false_hits(self, hits: DataFrame, n_hits: int) -> DataFrame:
-        """The hits whose text differs from that of their digest's first document, with that text."""
+        """The hits whose text differs from their digest's first document's, with that text."""
         texts = self._texts(hits.select(F.explode(F.array("entry", "first")).alias("entry")))
         hot = HotKeys(hits, ["first"], n_hits)
-        pairs = lookup_join(hits.join(texts, "entry"), texts.toDF("first", "known"), ["first"], hot=hot)
+        pairs = lookup_join(
+            hits.join(texts, "entry"), texts.toDF("first", "known"), ["first"], hot=hot
+        )
         text, known = F.col("text"), F.col("known")
         differing = pairs.where((text != known) & (ascii_lower(text) != ascii_lower(known)))
         return differing.select("entry", ascii_lower(text).alias("text"))
@@ -149,9 +154,10 @@ class ExactDeduplicator:
             false_hits, collisions = materialize_and_count(false_hits, "collisions")
             if collisions:
                 settled = decided.join(self._settle(false_hits, batch_id), "entry", "left")
-                decided = settled.withColumns(
-                    {"first": F.coalesce("true_first", "first"), "collided": F.isnotnull("true_first")}
-                ).drop("true_first")
+                first, collided = F.coalesce("true_first", "first"), F.isnotnull("true_first")
+                decided = settled.select(
+                    "digest", "entry", first.alias("first"), collided.alias("collided")
+                )
         decided.write.mode("overwrite").parquet(files.join(self._decisions, f"batch={batch_id}"))
 
     def decisions(self) -> DataFrame:

@@ -59,7 +59,8 @@ class TermTrie:
         code_points = padded.view(np.uint32).reshape(-1, self._longest)
         row_of = np.zeros(0x110000, np.uint16)
         row_of[list(map(ord, self._rows))] = list(self._rows.values())
-        places, columns = np.zeros((len(self._rows) + 1, len(words)), np.uint32), np.arange(len(words))
+        places = np.zeros((len(self._rows) + 1, len(words)), np.uint32)
+        columns = np.arange(len(words))
         for place, letters in enumerate(code_points.T, 1):
             places[row_of[letters], columns] |= 1 << place
         return places

@@ -139,7 +139,9 @@ def _own_shingles(docs: DataFrame, similarity: Similarity, n_shingles: int) -> D
 def _contenders(rows: DataFrame, own: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``key`` of one document of each distinct set that may be similar to another."""
     sets = rows.where("size > 0").groupBy("owner", "digest", "size").agg(F.min("key").alias("key"))
-    owners = sets.groupBy("owner").agg(F.max("size").alias("size"), F.collect_list("key").alias("keys"))
+    owners = sets.groupBy("owner").agg(
+        F.max("size").alias("size"), F.collect_list("key").alias("keys")
+    )
     # Should the digests of two sets begin alike, their common count says nothing about either.
     is_alone = (F.size("keys") == 1) & (F.col("own") > similarity.spare(F.col("size")))
     hopeful = owners.join(own, "owner", "left").where(~is_alone.eqNullSafe(True))
@@ -185,9 +187,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each prefix ``token``, with ``reach``: the largest similar set that shares none before it."""
     size, shared = F.col("size"), F.size("tokens")
     prefix = F.slice("tokens", 1, (similarity.spare(size) - (size - shared) + 1).cast("int"))
-    placed = sets.select(
-        "node", "size", "typicality", shared.alias("shared"), F.posexplode(prefix).alias("at", "token")
-    )
+    placed = sets.withColumn("shared", shared)
+    placed = placed.select("*", F.posexplode(prefix).alias("at", "token"))
     part, whole = similarity.ratio.as_integer_ratio()
     remaining = (F.col("shared") - F.col("at")).cast("long")
     reach = F.floor(remaining * (whole + part) / part) - size
@@ -201,7 +202,9 @@ def _homes(prefixes: DataFrame, hot: HotKeys, n_sets: int, similarity: Similarit
     met = lookup_join(prefixes, materialize(leaders, "leaders"), ["token"], hot=hot)
     followers = met.groupBy("node", "size").agg(F.max("best")["node"].alias("leader"))
     followers = materialize(followers, "families")
-    blocks = F.greatest(F.sum("size") / similarity.block_tokens, F.count("*") / similarity.block_sets)
+    blocks = F.greatest(
+        F.sum("size") / similarity.block_tokens, F.count("*") / similarity.block_sets
+    )
     large = followers.groupBy("leader").agg(F.ceil(blocks).alias("blocks")).where("blocks > 1")
     hot_leaders = HotKeys(followers, ["leader"], n_sets)
     sized = lookup_join(followers, large, ["leader"], "left", hot_leaders)
@@ -275,13 +278,15 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``key`` and ``size``, and for one with company, its ``first`` key and ``members``."""
+    """Each row's ``key`` and ``size``, and, unless alone, its ``first`` key and ``members``."""
     use_small_batches(docs.sparkSession)
     width = similarity.shingle_words
     rows, n_shingles = materialize_and_count(_describe(docs, width), "set-sizes", F.col("size"))
     contenders = _contenders(rows, _own_shingles(docs, similarity, n_shingles), similarity)
     # The numbers are given to stored rows and stored again, so that a repeated task repeats them.
-    numbered = materialize(contenders, "contenders").withColumn("node", F.monotonically_increasing_id())
+    numbered = materialize(contenders, "contenders").withColumn(
+        "node", F.monotonically_increasing_id()
+    )
     nodes, n_nodes = materialize_and_count(numbered, "nodes")
     sets = materialize(_whole_sets(docs, broadcast_if_few(nodes, n_nodes), width), "sets")
     linked = nodes.join(_groups(sets, similarity), "node").select("key", "group")
@@ -294,7 +299,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     equal, n_equal = materialize_and_count(equal.drop("key"), "equal-sets")
     totals = equal.dropna(subset="group").groupBy("group")
     totals = totals.agg(F.min("first").alias("group_first"), F.sum("members").alias("total"))
-    classes = lookup_join(equal, totals, ["group"], "left", HotKeys(equal, ["group"], n_equal)).select(
+    hot = HotKeys(equal, ["group"], n_equal)
+    classes = lookup_join(equal, totals, ["group"], "left", hot).select(
         "digest",
         F.coalesce("group_first", "first")["key"].alias("first"),
         F.coalesce("total", "members").alias("members"),

@@ -30,7 +30,7 @@ class Member(NamedTuple):
 
 
 class PrefixTree:
-    """A compressed trie, held as its sets in lexicographic order and their common prefixes' lengths.
+    """A compressed trie, held as its sorted sets and the lengths of their common prefixes.
 
     A subtree is then a range of sets, and its children lie between the range's shortest prefixes.
     """
@@ -56,7 +56,7 @@ class PrefixTree:
 
     @staticmethod
     def _follow(bits: np.ndarray, live: np.ndarray, edge: np.ndarray, start: int) -> np.ndarray:
-        """Each live probe's tokens on an edge, and all its tokens from ``start`` to the edge's end."""
+        """Each live probe's tokens on an edge, and all those from ``start`` to the edge's end."""
         first, stop = start // 64, edge[-1] // 64 + 1
         masks = np.zeros((2, 1, 64 * (stop - first)), bool)
         masks[0, 0, edge - 64 * first] = True

@@ -1,7 +1,7 @@
 """Telling prose from junk with a sparse rule ensemble over statistics of the whole text.
 
 The statistics and the fitted rules are both Spark expressions, so scoring is one scan that neither
-shuffles nor leaves the JVM. Only the statistics of a bounded sample are collected, to fit the rules.
+shuffles nor leaves the JVM. Only the statistics of a bounded sample are collected, for the fit.
 """
 
 from pyspark.sql import Column, DataFrame

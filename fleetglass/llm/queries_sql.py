@@ -1,4 +1,4 @@
-"""What the text queries return, in DuckDB's SQL, where it can be said without a model or tokenizer."""
+"""What the text queries return, in DuckDB's SQL, where it takes no model or tokenizer."""
 
 _FOLDED = """
 translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""

@@ -43,7 +43,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = hashes[encoded.indices.to_numpy()]
     runs, sets = _chain(words, width), []
     is_blank = pc.equal(pc.list_element(split, 0), "").to_pylist()
-    for blank, (start, end) in zip(is_blank, pairwise(offsets_of(split.value_lengths().to_numpy()))):
+    offsets = offsets_of(split.value_lengths().to_numpy())
+    for blank, (start, end) in zip(is_blank, pairwise(offsets)):
         if blank:
             sets.append(np.empty(0, np.int64))
         elif end - start < width:

@@ -78,7 +78,7 @@ def _examples_without(fold: int, label: int) -> Column:
 
 
 def _word_counts(examples: DataFrame, toxic_share: float) -> DataFrame:
-    """Each word's ``toxic`` and ``clean`` examples and ``surprise``: without each fold, then in all."""
+    """Each word's ``toxic``, ``clean`` and ``surprise``: without each fold, then in all."""
     word = F.explode(distinct_words(examples.sparkSession, F.col("text")))
     words = examples.select("fold", "label", word.alias("word"))
     counts = words.where(F.length("word") <= MAX_TERM_LENGTH).groupBy("word").agg(
@@ -95,7 +95,9 @@ def _telling_words(counts: DataFrame, seeds: Sequence[str], max_terms: int) -> l
     possible = counts.where(is_seed | surprise.isNotNull())
     terms = possible.orderBy(is_seed.desc(), surprise.desc(), "word").limit(max_terms).toArrow()
     names = [*seeds, *terms["word"].to_pylist()]
-    trie = per_worker(counts.sparkSession, TermTrie, {name: _tolerated_edits(name) for name in names})
+    trie = per_worker(
+        counts.sparkSession, TermTrie, {name: _tolerated_edits(name) for name in names}
+    )
 
     @F.arrow_udf("boolean")
     def is_near_term(words: pa.Array) -> pa.Array:
@@ -180,7 +182,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text without a match, such as a null or empty one, scores 0. Repeated rows score alike.
     """
     name = unused_name(docs, "_found")
-    searched = with_column_once(docs, name, find_terms(docs.sparkSession, whole_text(), model.lexicon))
+    searched = with_column_once(
+        docs, name, find_terms(docs.sparkSession, whole_text(), model.lexicon)
+    )
     terms = (weight * value for weight, value in zip(model.weights, _features(F.col(name))))
     matches = F.col(name)["matches"]
     score = F.when(F.size(matches) > 0, probability(sum(terms, F.lit(model.intercept))))

@@ -48,7 +48,7 @@ def _descend(curvature: np.ndarray, slope: np.ndarray, start: np.ndarray, penalt
 def fit_lasso_logistic(
     features: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """The intercept and weights that minimise the mean log loss plus ``penalty`` times their L1 norm.
+    """The intercept and weights that minimise the mean log loss with an L1 ``penalty``.
 
     These are proximal Newton steps, as in Friedman, Hastie and Tibshirani, "Regularization paths
     for generalized linear models via coordinate descent" (2010). Both labels must occur.

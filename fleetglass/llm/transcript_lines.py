@@ -1,4 +1,4 @@
-"""What can be seen of each line of a transcript: its speaker marker, and how it lies on the page."""
+"""What can be seen of each line of a transcript: its speaker marker and its layout."""
 
 import re
 from collections.abc import Iterator
@@ -40,13 +40,15 @@ def describe_lines(lines: list[str]) -> Iterator[tuple[int, ...]]:
         width, marker, style = 0, NO_MARKER, NO_STYLE
         if found := _MARKER.match(line):
             name, usual_style = found[found.lastindex].lower(), usual_style or found.lastindex
-            width, style = found.end(), SAME_STYLE if found.lastindex == usual_style else OTHER_STYLE
+            width = found.end()
+            style = SAME_STYLE if found.lastindex == usual_style else OTHER_STYLE
             may_speak = style == SAME_STYLE and not in_code and name not in ROLE_NAMES["system"]
             if may_speak and len(names) < 2:
                 names.setdefault(name, FIRST_NAME + len(names))
             marker = _ROLE_OF.get(name, names.get(name, OTHER_NAME))
         content = line[width:].strip()
         length = (len(content) > 40) + (len(content) > 160)
-        yield width, marker, IN_CODE if in_code else style, int(after_blank), _ending(content), length
+        style = IN_CODE if in_code else style
+        yield width, marker, style, int(after_blank), _ending(content), length
         in_code ^= content.startswith("```") and content.count("```") == 1
         after_blank = not line.strip()

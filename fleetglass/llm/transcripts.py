@@ -52,16 +52,20 @@ def _normalized(counts: np.ndarray) -> np.ndarray:
 
 
 def default_model() -> TurnModel:
-    """A model from common sense, for use without labelled transcripts and as the prior with them."""
+    """A model from common sense, for use without labelled transcripts and as a prior."""
     roles = len(ROLES)
-    next_speaker = _normalized(np.array([[2, 90, 7, 1], [1, 4, 94, 1], [1, 88, 3, 8], [1, 4, 85, 10]]))
+    next_speaker = _normalized(
+        np.array([[2, 90, 7, 1], [1, 4, 94, 1], [1, 88, 3, 8], [1, 4, 85, 10]])
+    )
     onward = np.hstack([0.3 * next_speaker, 0.7 * np.eye(roles)])
     first = [20, 75, 4, 1] + [0] * roles
     named = [[1, 0.2, 1, 2], [14, 2, 1, 6], [2, 14, 1, 6], [0.2, 0.2, 1, 1]]
     opening_marker = np.hstack([75 * np.eye(roles) + 0.01, named])
 
     def table(opening, continuing: list[float]) -> np.ndarray:
-        rows = (np.broadcast_to(values, (roles, len(continuing))) for values in (opening, continuing))
+        rows = (
+            np.broadcast_to(values, (roles, len(continuing))) for values in (opening, continuing)
+        )
         return _normalized(np.vstack(list(rows)))
 
     emissions = {
@@ -160,4 +164,5 @@ def format_chats(
     transcripts: DataFrame, model: TurnModel | None = None, text: str = "transcript"
 ) -> DataFrame:
     """Add ``turns`` as :func:`parse_transcripts` does, and ``chat``, their rendering."""
-    return parse_transcripts(transcripts, model, text).withColumn("chat", render_turns(F.col("turns")))
+    parsed = parse_transcripts(transcripts, model, text)
+    return parsed.withColumn("chat", render_turns(F.col("turns")))

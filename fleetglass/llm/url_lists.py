@@ -9,6 +9,7 @@ DataFrame operations, and only URLs and times are shuffled for it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetglass.functions.dates import microseconds
 from fleetglass.llm.documents import unused_name
 from fleetglass.operators.skew import lookup_join
 from fleetglass.sources.scratch import materialize
@@ -35,8 +36,8 @@ def _segments(url: Column) -> Column:
 
     def step(parts: Column, part: Column) -> Column:
         parent = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-        stays = part.isin("", ".")
-        return F.when(part == "..", parent).when(stays, parts).otherwise(F.array_append(parts, part))
+        child = F.array_append(parts, part)
+        return F.when(part == "..", parent).when(part.isin("", "."), parts).otherwise(child)
 
     return F.aggregate(F.split(decoded, "/"), F.array().cast("array<string>"), step)
 
@@ -49,8 +50,7 @@ def _micros(df: DataFrame, name: str) -> Column:
     """A time as microseconds since 1970. Dates and times without a zone are taken as UTC."""
     if df.schema[name].dataType.typeName() == "timestamp":
         return F.unix_micros(name)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(name).cast("timestamp_ntz"))
+    return microseconds(F.col(name).cast("timestamp_ntz"))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -71,11 +71,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.array_position(F.lit(list(ACTIONS)), F.lower("action")).alias("strictness"),
         F.coalesce(_micros(entries, "expires_at"), F.lit(_FOREVER)).alias("expiry"),
     ).where("depth.labels > 0 AND strictness > 0 AND valid_from IS NOT NULL")
-    rule, day = ["list_name", "pattern"], F.floor(F.col("valid_from") / _MICROS_PER_DAY).alias("day")
+    rule = ["list_name", "pattern"]
+    day = F.floor(F.col("valid_from") / _MICROS_PER_DAY).alias("day")
     events = events.groupBy(*rule, "depth", "valid_from", day)
     events = events.agg(F.max(F.struct("strictness", "expiry")).alias("entry"))
 
-    # The next entry is sought within the day and then among the days, so no history is sorted whole.
+    # The next entry is sought within the day, then among days, so no history is sorted whole.
     days = events.groupBy(*rule, "day").agg(F.min("valid_from").alias("earliest"))
     next_day = F.lead("earliest").over(Window.partitionBy(*rule).orderBy("day"))
     same_day = F.lead("valid_from").over(Window.partitionBy(*rule, "day").orderBy("valid_from"))
@@ -102,13 +103,14 @@ def _in_cells(intervals: DataFrame) -> DataFrame:
 
 
 def _covering_patterns(fetches: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
-    """Each ``fetch`` with every ``pattern`` that would cover it and is no deeper than the lists'."""
+    """Each ``fetch`` with every covering ``pattern`` that is no deeper than the lists'."""
     url, labels, segments = F.col("fetch.url"), F.col("labels"), F.col("segments")
     parsed = fetches.select("fetch", _labels(url).alias("labels"), _segments(url).alias("segments"))
     for name, parts, most in (("kept", labels, most_labels), ("depth", segments, most_segments)):
         counts = F.sequence(F.lit(0), F.least(F.size(parts), F.lit(most)))
         parsed = parsed.withColumn(name, F.explode(counts))
-    host, path = F.slice(labels, -F.col("kept"), F.col("kept")), F.slice(segments, 1, F.col("depth"))
+    host = F.slice(labels, -F.col("kept"), F.col("kept"))
+    path = F.slice(segments, 1, F.col("depth"))
     return parsed.where("kept > 0").select("fetch", _pattern(host, path).alias("pattern"))
 
 
@@ -137,6 +139,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     key = unused_name(captures, "_fetch")
     verdicts = in_force.groupBy(F.col("fetch").alias(key)).agg(first)
-    verdicts = materialize(verdicts.select(key, *(f"first.{name}" for name in reported)), "verdicts")
+    verdicts = materialize(
+        verdicts.select(key, *(f"first.{name}" for name in reported)), "verdicts"
+    )
     judged = captures.drop(*reported).withColumn(key, fetch).join(verdicts, key, "left").drop(key)
     return judged.withColumn("blocked", F.col("action").eqNullSafe("block"))

@@ -42,7 +42,9 @@ def folded(text):
 
 def made_up_words(draw: random.Random, count: int) -> list[str]:
     """Words of random letters, which are next to never repeated."""
-    return ["".join(draw.choices("bcdfghjklmnpqrstvwxzé", k=draw.randint(5, 8))) for _ in range(count)]
+    return [
+        "".join(draw.choices("bcdfghjklmnpqrstvwxzé", k=draw.randint(5, 8))) for _ in range(count)
+    ]
 
 
 def documents(spark, rows):
@@ -79,7 +81,9 @@ def assert_matches_sql(df, data_dir, sql):
         for name in ("documents", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         actual, expected = df.toArrow(), pa.table(connection.sql(sql))
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (actual.schema.names, actual.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert_same_rows(actual, expected)
 
 
@@ -87,5 +91,7 @@ def held_out_accuracy(predictions, data_dir, label):
     """For labels 0 and 1, the share of the held-out documents that were predicted right."""
     truth = {row["doc_id"]: row[label] for row in stored_rows(data_dir, "labels")}
     held_out = [row for row in predictions if row.held_out]
-    by_label = [[row.predicted == n for row in held_out if truth.get(row.doc_id) == n] for n in (0, 1)]
+    by_label = [
+        [row.predicted == n for row in held_out if truth.get(row.doc_id) == n] for n in (0, 1)
+    ]
     return [sum(right) / len(right) for right in by_label]

@@ -43,7 +43,9 @@ def merged_by_searching(piece, ranks):
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
 def test_the_tree_merges_as_a_plain_search_does(merges, piece):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *merges])}
-    assert byte_pairs.merge_piece(piece.encode(), ranks) == merged_by_searching(piece.encode(), ranks)
+    assert byte_pairs.merge_piece(piece.encode(), ranks) == merged_by_searching(
+        piece.encode(), ranks
+    )
 
 
 @pytest.mark.usefixtures("at_each_scale")
@@ -59,7 +61,9 @@ def test_odd_texts_are_encoded_as_by_the_library_and_come_back(spark, ranks, lib
 def test_the_query_agrees_with_the_library_without_a_shuffle(spark, sample, library):
     def expected(row):
         ids = library.encode_ordinary(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
+        digests = (
+            sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"])
+        )
         return row["doc_id"], len(ids), *digests
 
     result = queries.byte_pair_round_trip(spark, sample)

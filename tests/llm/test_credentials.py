@@ -49,7 +49,9 @@ def test_the_query_has_exactly_the_certain_spans(spark, sample, tmp_path):
         f"user=kim password=abcdef pwd={HEX}",
     ]
     texts = [*ODD_TEXTS, *tricky, *(row["text"] for row in stored_rows(sample, "documents"))]
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    pq.write_table(
+        pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet"
+    )
     expected = [(n, *certain_spans(text or "")) for n, text in enumerate(texts)]
     assert_same_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans"), expected)
 

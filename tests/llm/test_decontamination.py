@@ -49,7 +49,9 @@ def by_sliding(text, items, overlap):
 
 
 @pytest.mark.usefixtures("at_each_scale")
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(None, 0.6, 3)], ids=["verbatim", "contained"])
+@pytest.mark.parametrize(
+    "overlap", [Overlap(), Overlap(None, 0.6, 3)], ids=["verbatim", "contained"]
+)
 def test_results_equal_sliding_every_passage(spark, overlap):
     draw = random.Random(5)
 
@@ -66,8 +68,12 @@ def test_results_equal_sliding_every_passage(spark, overlap):
     for doc_id in range(70):
         copied = draw.choice(sources)[draw.choice([0, 0, 1, 3]) :][: draw.choice([9, 10, 12, 30])]
         edited = [word if draw.random() < 0.96 else "other" for word in copied]
-        rows.append((doc_id, spelled([*phrase(draw.randrange(3)), *edited, *phrase(draw.randrange(30))])))
-    result = decontamination.measure_contamination(documents(spark, rows), benchmark(spark, items), overlap)
+        rows.append(
+            (doc_id, spelled([*phrase(draw.randrange(3)), *edited, *phrase(draw.randrange(30))]))
+        )
+    result = decontamination.measure_contamination(
+        documents(spark, rows), benchmark(spark, items), overlap
+    )
     expected = [(doc_id, *by_sliding(text, items, overlap)) for doc_id, text in rows]
     assert_same_rows(result.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
     assert 20 < sum(n_hit > 0 for _, _, n_hit, _ in expected) < len(rows)
@@ -88,7 +94,9 @@ def test_a_common_phrase_makes_no_candidates(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_stretches", watched)
     item = "which of the following is the heaviest of these metals"
     rows = [(n, f"which of the following is the best for case {n} in the end") for n in range(50)]
-    leaks = decontamination.find_leaks(documents(spark, [*rows, (50, f"So: {item}")]), benchmark(spark, [(1, item)]))
+    leaks = decontamination.find_leaks(
+        documents(spark, [*rows, (50, f"So: {item}")]), benchmark(spark, [(1, item)])
+    )
     assert rows_of(leaks.select("key.doc_id", "item_id", "start", "length")) == [(50, 1, 1, 10)]
     assert len(compared) == 1
 

@@ -42,14 +42,18 @@ def report(job):
 
 
 def test_the_query_matches_its_sql(spark, sample):
-    assert_matches_sql(queries.exact_copies(spark, sample), sample, queries_sql.GROUPS_OF_EQUAL_TEXTS)
+    assert_matches_sql(
+        queries.exact_copies(spark, sample), sample, queries_sql.GROUPS_OF_EQUAL_TEXTS
+    )
 
 
 @pytest.mark.usefixtures("as_if_large_corpus")
 def test_colliding_digests_merge_no_different_texts(spark, tmp_path):
     draw, inbox = random.Random(3), tmp_path / "in box"
     spelled = (draw.choice(["Text", "text", "téxt", "tÉxt"]) for _ in range(900))
-    rows = [(n * 7 % 900, f"{word} {draw.randrange(150) * (n % 3)}") for n, word in enumerate(spelled)]
+    rows = [
+        (n * 7 % 900, f"{word} {draw.randrange(150) * (n % 3)}") for n, word in enumerate(spelled)
+    ]
     job = ExactDeduplicator(spark, str(inbox), f"{tmp_path}/job", digest_bytes=1)
     for name, delivery in {"a+b %41": rows[:500], "c": rows[500:]}.items():
         deliver(inbox, name, delivery)

@@ -69,14 +69,18 @@ def tangled_corpus(seed):
 def test_hashed_sets_overlap_as_the_sets_of_words_do(texts, width):
     hashed = [set(tokens) for tokens in shingle_sets(pa.array(texts), width)]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.randoms(use_true_random=True), st.sampled_from([6, 200]), st.integers(1, 10))
 def test_the_trie_finds_exactly_the_similar_pairs(draw, universe, tenths):
     def member(node):
-        kept = [token for token in range(universe) if draw.random() < 0.9][: draw.randint(1, universe)]
+        kept = [
+            token for token in range(universe) if draw.random() < 0.9
+        ][: draw.randint(1, universe)]
         return Member(0, False, node, len(kept or [0]) + draw.randrange(3), np.array(kept or [0]))
 
     def is_similar(a, b):
@@ -102,7 +106,9 @@ def test_components_equal_those_of_all_pairs(spark, request, similarity, scale):
     if scale == "large":
         request.getfixturevalue("as_if_large_corpus")
     rows = tangled_corpus(similarity.shingle_words)
-    rows += [*enumerate(ODD_TEXTS * 2, 1000), rows[5], (None, rows[6][1]), (None, "no id"), (7, "other")]
+    rows += [
+        *enumerate(ODD_TEXTS * 2, 1000), rows[5], (None, rows[6][1]), (None, "no id"), (7, "other")
+    ]
     result = near_duplicates.near_duplicate_components(documents(spark, rows), similarity)
     assert_same_rows(result, by_all_pairs(rows, similarity))
 
@@ -122,7 +128,9 @@ def test_a_large_group_is_connected_without_sending_its_sets_around(spark, monke
     monkeypatch.setattr(near_duplicates, "_probe", watched)
     base = made_up_words(random.Random(1), 150)
     rows = [(n, " ".join([*base[: n % 150], str(n), *base[n % 150 + 1 :]])) for n in range(3000)]
-    result = near_duplicates.near_duplicate_components(documents(spark, rows), Similarity(block_sets=100))
+    result = near_duplicates.near_duplicate_components(
+        documents(spark, rows), Similarity(block_sets=100)
+    )
     assert rows_of(result.select("component_id", "component_size").distinct()) == [(0, 3000)]
     assert sum(visitors) < 300
 

@@ -13,7 +13,8 @@ from tests.llm.support import assert_untouched, stored_rows, with_clashing_colum
 
 
 def test_each_stage_removes_its_own_cases_and_no_clean_text(spark, sample):
-    draw, good = random.Random(2), {r["doc_id"] for r in stored_rows(sample, "labels") if r["quality"]}
+    draw = random.Random(2)
+    good = {r["doc_id"] for r in stored_rows(sample, "labels") if r["quality"]}
     rows = stored_rows(sample, "documents")
     prose = [row["text"] for row in rows if row["doc_id"] in good and len(row["text"]) > 2000]
 

@@ -49,7 +49,9 @@ def test_a_conjunction_is_learnt_as_a_few_rules_and_compiled(spark):
 
     model, (values, truth) = fit_rule_ensemble(*drawn(1)), drawn(2)
     assert len(model.rules) <= 10
-    assert [(step.statistic, step.above) for step in model.rules[0][0]] == [("a", True), ("b", False)]
+    assert [
+        (step.statistic, step.above) for step in model.rules[0][0]
+    ] == [("a", True), ("b", False)]
     assert RuleEnsemble.from_json(model.to_json()) == model
 
     table = spark.createDataFrame(pa.table(values))
@@ -61,7 +63,9 @@ def test_a_conjunction_is_learnt_as_a_few_rules_and_compiled(spark):
 
 def test_statistics_describe_the_whole_text(spark):
     docs = documents(spark, [(1, "Go on on $5.\nlonger line\n\nlonger line"), (2, "")])
-    described, empty = (row[0].asDict() for row in docs.select(quality.text_statistics(docs.text)).collect())
+    described, empty = (
+        row[0].asDict() for row in docs.select(quality.text_statistics(docs.text)).collect()
+    )
     assert described == pytest.approx(
         {
             "words": 8,
@@ -101,7 +105,9 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample, tmp_pa
 
 
 def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
-    docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")])
+    docs = documents(
+        spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")]
+    )
     given = labels(spark, [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (None, 1)])
     assert rows_of(labelled_sample(docs, given, 10)) == [(1, 1, "b"), (2, 0, "")]
     assert labelled_sample(docs, given, 1).count() == 1

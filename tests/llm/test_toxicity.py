@@ -33,7 +33,9 @@ def edit_distance(a, b):
 
 
 def scored(spark, texts, model):
-    return toxicity.score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    return toxicity.score_toxicity(
+        documents(spark, enumerate(texts)), model
+    ).orderBy("doc_id").collect()
 
 
 @settings(max_examples=300, deadline=None)
@@ -80,8 +82,12 @@ def test_quotation_is_told_from_abuse(spark):
         'you" began the next text': None,
     }
     rows = scored(spark, contexts, toxicity.untrained_model())
-    assert [row.matches[0].context if row.matches else None for row in rows] == list(contexts.values())
-    assert [row.score >= 0.7 for row in rows] == [(factor or 0) >= 1 for factor in contexts.values()]
+    assert [
+        row.matches[0].context if row.matches else None for row in rows
+    ] == list(contexts.values())
+    assert [row.score >= 0.7 for row in rows] == [
+        (factor or 0) >= 1 for factor in contexts.values()
+    ]
 
 
 @pytest.mark.usefixtures("as_if_large_corpus")

@@ -43,7 +43,7 @@ def test_viterbi_finds_the_likeliest_of_all_paths(seed):
 def test_many_layouts_give_the_same_turns(spark):
     layouts = [
         "User: {}\nAssistant: {}\nUser: {}\nAssistant: {}",
-        "### Human:\r\n{}\r\n\r\n### Response\r\n{}\r\n\r\n### Human:\r\n{}\r\n\r\n### Response\r\n{}",
+        "### Human:\r\n{}\r\n\r\n### Response\r\n{}\r\n\r\n" * 2,
         "\n[customer] {}\n[agent] {}\n[customer] {}\n[agent] {}\n",
         "**Q:** {}\n**A:** {}\n**Q:** {}\n**A:** {}",
         "<|user|>\n{}\n<|assistant|>\n{}\n<|user|>\n{}\n<|assistant|>\n{}",
@@ -67,7 +67,9 @@ def test_lines_that_only_look_like_markers_stay_in_their_turn(spark):
 
 
 def test_roles_follow_from_order_and_may_repeat(spark):
-    texts = ["Is it far?\nBot: No.", "System: Be brief.\nUser: Hi.\nUser: Hello?\nAI: Hi.\nTool: 42"]
+    texts = [
+        "Is it far?\nBot: No.", "System: Be brief.\nUser: Hi.\nUser: Hello?\nAI: Hi.\nTool: 42"
+    ]
     assert [[role for role, _ in turns] for turns in parsed(spark, texts)] == [
         ["user", "assistant"], ["system", "user", "user", "assistant", "tool"]
     ]

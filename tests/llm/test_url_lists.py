@@ -19,7 +19,9 @@ START = datetime(2020, 3, 1)
 
 
 def judged(spark, captures, entries):
-    return url_lists.judge_captures(small_table(spark, captures, CAPTURES), small_table(spark, entries, ENTRIES))
+    return url_lists.judge_captures(
+        small_table(spark, captures, CAPTURES), small_table(spark, entries, ENTRIES)
+    )
 
 
 def by_replaying(url, time, entries):
@@ -34,7 +36,9 @@ def by_replaying(url, time, entries):
         domain, *folders = pattern.split("/")
         covers = f".{host}".endswith(f".{domain}") and path[: len(folders)] == folders
         if covers and time < end and action != "remove":
-            ranked.append((-domain.count("."), -len(folders), action != "block", name, pattern, action))
+            ranked.append(
+                (-domain.count("."), -len(folders), action != "block", name, pattern, action)
+            )
     name, pattern, action = min(ranked, default=[None] * 3)[-3:]
     return url, time, name, pattern, action, action == "block"
 
@@ -44,7 +48,9 @@ def test_verdicts_equal_replaying_the_lists(spark):
     draw = random.Random(4)
     hosts = ["a.example", "a.example", "www.a.example", "aa.example", "b.example", "x.y.b.example"]
     places = [host + path for host in hosts for path in ("", "/p", "/p/q", "/pq")]
-    steps = [timedelta(microseconds=1), timedelta(hours=7), timedelta(days=40), timedelta(days=9000)]
+    steps = [
+        timedelta(microseconds=1), timedelta(hours=7), timedelta(days=40), timedelta(days=9000)
+    ]
 
     def time():
         return START + draw.choice(steps) * draw.randint(-4, 30)
@@ -55,7 +61,9 @@ def test_verdicts_equal_replaying_the_lists(spark):
     ]
     captures = [(f"https://{draw.choice(places)}", time()) for _ in range(600)]
     entries, captures = entries + entries[:9], captures + captures[:9]
-    assert_same_rows(judged(spark, captures, entries), [by_replaying(*c, entries) for c in captures])
+    assert_same_rows(
+        judged(spark, captures, entries), [by_replaying(*c, entries) for c in captures]
+    )
 
 
 def test_a_url_cannot_be_respelled_to_escape_a_list(spark):
@@ -81,13 +89,18 @@ def test_a_url_cannot_be_respelled_to_escape_a_list(spark):
     assert dict(result.select("url", "blocked").collect()) == blocked
 
 
+@pytest.mark.usefixtures("as_if_large_corpus")
 def test_entries_become_intervals_and_unusable_ones_are_ignored(spark):
     def second(n):
         return datetime(1970, 1, 1) + timedelta(seconds=n)
 
-    history = [("block", 1, None), ("allow", 2, second(3)), ("block", 5, None), ("remove", 90_000, None)]
+    history = [
+        ("block", 1, None), ("allow", 2, second(3)), ("block", 5, None), ("remove", 90_000, None)
+    ]
     entries = [("l", "a.example", action, second(n), end) for action, n, end in history]
-    entries += [("l", "a.example", "ponder", second(6), None), ("l", "a.example", "allow", None, None)]
+    entries += [
+        ("l", "a.example", "ponder", second(6), None), ("l", "a.example", "allow", None, None)
+    ]
     entries += [("l", pattern, "block", START, None) for pattern in (None, "", "/path")]
     intervals = url_lists.validity_intervals(small_table(spark, entries, ENTRIES))
     assert rows_of(intervals.selectExpr("valid_from / 1e6", "valid_to / 1e6", "action")) == [
