@@ -4,6 +4,8 @@ The statistics and the fitted rules are both Spark expressions, so scoring is on
 shuffles nor leaves the JVM. Only the statistics of a bounded sample are collected, for the fit.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,20 @@ def _per(amount: Column, total: Column) -> Column:
 
 def text_statistics(text: Column) -> Column:
     """A struct of doubles that describe a text in any language. All are 0 for an empty one."""
-    words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    spaced = text
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    words = F.array_remove(F.split(spaced, " "), "")
     lines = F.array_remove(F.split(text, "\n"), "")
     n_chars, n_words, n_lines = F.length(text), F.size(words), F.size(lines)
+    # Rare kinds of character are counted in the little that is left without the commonest.
+    rare = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(spaced, F.lit(pattern))
 
     def share_of(characters: str) -> Column:
-        return _per(n_chars - F.length(F.regexp_replace(text, f"{characters}+", "")), n_chars)
+        return _per(F.length(rare) - F.length(F.regexp_replace(rare, characters, "")), n_chars)
 
     statistics = {
         "words": n_words.cast("double"),
@@ -36,8 +43,8 @@ def text_statistics(text: Column) -> Column:
         "digit_share": share_of("[0-9]"),
         "symbol_share": share_of(r"""[^\p{L}\s.,\p{N}\p{M}'"-]"""),
         "stops_per_word": _per(matches(r"[.?!](?!\S)"), n_words),
-        "short_word_share": _per(matches(r"\s\p{L}{1,3}(?!\S)"), n_words),
-        "stutter_share": _per(matches(r"\s(\S++)(?=\s\1(?!\S))"), n_words),
+        "short_word_share": _per(matches(r" \p{L}{1,3}+(?!\S)"), n_words),
+        "stutter_share": _per(matches(r" ([^ ]++)(?= \1(?!\S))"), n_words),
         "distinct_word_share": _per(F.size(F.array_distinct(words)), n_words),
         "distinct_line_share": _per(F.size(F.array_distinct(lines)), n_lines),
     }
