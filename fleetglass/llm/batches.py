@@ -1,5 +1,6 @@
 """Help for the functions that work on Arrow batches of texts inside tasks."""
 
+from array import array
 from collections.abc import Callable, Iterable, Sized
 from typing import TypeVar
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 Built = TypeVar("Built")
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 64
 
 
@@ -41,17 +42,21 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
 
 
 class IdMemo(dict):
-    """The token ids of the short words met so far, as bytes. It starts afresh when it is full."""
+    """The token ids of the short words met so far, as bytes.
+
+    When it is full it forgets its newest words, since those met first are mostly the common ones.
+    """
 
     def __init__(self, encode: Callable[[Sized], list[int]]):
         super().__init__()
         self._encode = encode
 
     def __missing__(self, word: Sized) -> bytes:
-        ids = np.array(self._encode(word), np.int32).tobytes()
+        ids = array("i", self._encode(word)).tobytes()
         if len(word) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                for _ in range(_MEMO_ENTRIES // 8):
+                    self.popitem()
             self[word] = ids
         return ids
 

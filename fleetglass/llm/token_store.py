@@ -7,7 +7,7 @@ behind is never read. Tasks open the folder through Arrow: a shared mount, HDFS,
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
 
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetglass.llm.batches import IdMemo, list_array, per_worker, use_small_batches
+from fleetglass.llm.batches import list_array, per_worker, use_small_batches
 from fleetglass.llm.documents import whole_text
 from fleetglass.llm.packed_shards import Shard, bits_for, write_shard
+from fleetglass.llm.word_encoder import text_encoder
 from fleetglass.schemas import BIGINT, columns
 from fleetglass.session import shuffle_partitions, small_table
 from fleetglass.sources import files
@@ -38,15 +39,6 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
-def _text_encoder(definition: str, by_word: bool) -> Callable[[bytes], np.ndarray]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    memo = IdMemo(lambda text: tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-    return lambda text: memo.ids(text.split() if by_word else [text])
-
-
 def _in_shards(documents: Iterable[Document], shard_ids: int) -> Iterator[list[Document]]:
     held, size = [], 0
     for document in documents:
@@ -108,7 +100,7 @@ class TokenStore:
             raise FileExistsError(self._manifest)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
-        encoder, folder = per_worker(self._spark, _text_encoder, definition, by_word), self._shards
+        encoder, folder = per_worker(self._spark, text_encoder, definition, by_word), self._shards
         end = np.array([end_id], np.int32)
 
         def write_range(batches: Batches) -> Batches:

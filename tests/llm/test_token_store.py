@@ -1,6 +1,7 @@
 """Packed token files: the bit layout, random access, and round trips against the tokenizer."""
 
 import io
+import random
 import zlib
 from itertools import accumulate
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from fleetglass.llm import packed_shards, queries
 from fleetglass.llm.packed_shards import Shard
 from fleetglass.llm.token_store import TokenStore
+from fleetglass.llm.word_encoder import text_encoder
 from tests.llm.support import ODD_TEXTS, documents, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -24,7 +26,9 @@ def whole_text_ids(name, texts):
     return [[*each.ids, 1] for each in encoded]
 
 
-@pytest.mark.parametrize(("size", "bits"), [(1, 1), (2, 1), (3, 2), (32_000, 15), (2**16, 16), (2**16 + 1, 17)])
+@pytest.mark.parametrize(
+    ("size", "bits"), [(1, 1), (2, 1), (3, 2), (32_000, 15), (2**16, 16), (2**16 + 1, 17)]
+)
 def test_ids_take_the_fewest_bits(size, bits):
     assert packed_shards.bits_for(size) == bits
 
@@ -61,7 +65,9 @@ def test_any_stretch_is_read_from_its_own_blocks_alone():
 
 
 @pytest.mark.usefixtures("as_if_large_corpus")
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_come_back_in_order(spark, tmp_path, name, by_word):
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(ODD_TEXTS * 2)]
     store = TokenStore(spark, f"{tmp_path}/a store")
@@ -70,11 +76,23 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, name, by_word):
     expected = whole_text_ids(name, [text for _, text in rows])
     starts = accumulate(map(len, expected), initial=0)
     stored = [tuple(row) for row in store.read().orderBy("start").collect()]
-    assert stored == [(doc_id, start, ids) for (doc_id, _), start, ids in zip(rows, starts, expected)]
+    assert stored == [
+        (doc_id, start, ids) for (doc_id, _), start, ids in zip(rows, starts, expected)
+    ]
     assert rows_of(store.read(range(-5, 2))) == stored[1:5]
     assert store.read(range(900, 990)).isEmpty()
 
 
+def test_encoding_word_by_word_changes_no_id():
+    draw = random.Random(1)
+    signs = [*"abstAZ  ..,!?'7", *map(chr, range(0x80, 0x140)), *"\u0301\u030c\u2028\x1c\nΣ日"]
+    weights = [40] * 15 + [1] * (len(signs) - 15)
+    texts = ["".join(draw.choices(signs, weights, k=40)) for _ in range(5000)]
+    encode = text_encoder(queries.vocabulary_file("word_bpe_49k.json").read_text(), by_word=True)
+    by_word = [[*encode(text.encode()), 1] for text in texts]
+    assert by_word == whole_text_ids("word_bpe_49k.json", texts)
+
+
 def test_files_are_as_small_as_the_vocabulary_allows_and_strays_are_ignored(spark, tmp_path):
     # A made-up vocabulary of five words, which need three bits.
     tokenizer = Tokenizer(models.WordLevel(dict(zip("?.abc", range(5))), unk_token="?"))
