@@ -14,7 +14,7 @@ No step loses a pair that could connect two groups. Pairs inside a group that is
 are never listed, so a billion near copies cost a billion rows, not the square of it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -33,7 +33,7 @@ from fleetglass.llm.documents import (
     with_column_once,
     without,
 )
-from fleetglass.llm.prefix_tree import Member, link_blocks
+from fleetglass.llm.prefix_tree import link_counts, probe_blocks, spanning_links
 from fleetglass.llm.shingles import TOKEN_BITS, set_digest, shingle_sets
 from fleetglass.operators.graph import connected_components
 from fleetglass.operators.ranking import top_n_per_key
@@ -213,15 +213,20 @@ def _homes(prefixes: DataFrame, hot: HotKeys, n_sets: int, similarity: Similarit
 
 
 def _probe(
-    sets: DataFrame, homes: DataFrame, visits: DataFrame, ratio: Fraction, among_residents: bool
+    sets: DataFrame,
+    homes: DataFrame,
+    visits: DataFrame,
+    report: Callable,
+    ratio: Fraction,
+    among_residents: bool = True,
 ) -> DataFrame:
-    """Send sets to the blocks that they live in or visit, and link them in the blocks' tries."""
+    """Send sets to the blocks that they live in or visit, and compare them in the blocks' tries."""
     residents = homes.select("node", "block", F.lit(False).alias("is_visitor"))
     seats = residents.union(visits.select("node", "block", F.lit(True)))
-    members = seats.join(sets, "node").select(*Member._fields)
+    members = seats.join(sets.drop("typicality"), "node")
     blocks = members.repartition(shuffle_partitions(sets.sparkSession), "block")
-    link = partial(link_blocks, threshold=ratio, among_residents=among_residents)
-    return blocks.sortWithinPartitions("block", "is_visitor").mapInArrow(link, "a long, b long")
+    task = partial(probe_blocks, report=report, threshold=ratio, among_residents=among_residents)
+    return blocks.sortWithinPartitions("block", "is_visitor").mapInArrow(task, "a long, b long")
 
 
 def _open_visits(prefixes: DataFrame, hot: HotKeys, placed: DataFrame, n_sets: int) -> DataFrame:
@@ -256,40 +261,60 @@ def _regroup(placed: DataFrame, links: DataFrame, n_sets: int) -> DataFrame:
     return materialize(regrouped, "groups")
 
 
-def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` that may have a link, with the ``group`` that links connect it to."""
-    sets, n_sets = materialize_and_count(_in_global_order(sets, similarity), "ordered-sets")
-    prefixes = materialize(_prefixes(sets, similarity), "prefixes")
-    hot = HotKeys(prefixes, ["token"], n_sets)
-    homes = materialize(_homes(prefixes, hot, n_sets, similarity), "homes")
-    leaders = homes.select(F.col("leader").alias("node"), "block").subtract(homes.drop("leader"))
-    links = _probe(sets, homes, leaders, similarity.ratio, among_residents=True)
-    placed = _regroup(homes.withColumn("group", F.col("node")), links, n_sets)
-
-    visits, n_visits = materialize_and_count(_open_visits(prefixes, hot, placed, n_sets), "visits")
-    if n_visits:
-        hosts = homes.join(visits.select("block").distinct(), "block")
-        links = _probe(sets, hosts, visits, similarity.ratio, among_residents=False)
-        for end in ("a", "b"):
-            groups = placed.select(F.col("node").alias(end), "group")
-            links = links.join(groups, end).drop(end).withColumnRenamed("group", end).distinct()
-        placed = _regroup(placed, links.where("a != b"), n_sets)
-    return placed.select("node", "group")
+class _Index:
+    """The stored results of the first steps: the sets that may have a link, each in its block."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        use_small_batches(docs.sparkSession)
+        width, self._ratio = similarity.shingle_words, similarity.ratio
+        self.rows, shingles = materialize_and_count(_describe(docs, width), "sizes", F.col("size"))
+        own = _own_shingles(docs, similarity, shingles)
+        # Numbers are given to stored rows and stored again, so that a repeated task repeats them.
+        contenders = materialize(_contenders(self.rows, own, similarity), "contenders")
+        numbered = contenders.withColumn("node", F.monotonically_increasing_id())
+        self._nodes, n_nodes = materialize_and_count(numbered, "nodes")
+        sets = materialize(_whole_sets(docs, broadcast_if_few(self._nodes, n_nodes), width), "sets")
+        self._sets, self._size = materialize_and_count(_in_global_order(sets, similarity), "sets")
+        self._prefixes = materialize(_prefixes(self._sets, similarity), "prefixes")
+        self._hot = HotKeys(self._prefixes, ["token"], self._size)
+        homes = _homes(self._prefixes, self._hot, self._size, similarity)
+        self._homes = materialize(homes, "homes")
+
+    def groups(self) -> DataFrame:
+        """The smallest ``key`` of each indexed set, and the ``group`` that links connect it to."""
+        sets, homes, size = self._sets, self._homes, self._size
+        leaders = homes.select(
+            F.col("leader").alias("node"), "block"
+        ).subtract(homes.drop("leader"))
+        links = _probe(sets, homes, leaders, spanning_links, self._ratio)
+        placed = _regroup(homes.withColumn("group", F.col("node")), links, size)
+
+        visits = _open_visits(self._prefixes, self._hot, placed, size)
+        visits, n_visits = materialize_and_count(visits, "visits")
+        if n_visits:
+            hosts = homes.join(visits.select("block").distinct(), "block")
+            links = _probe(sets, hosts, visits, spanning_links, self._ratio, among_residents=False)
+            for end in ("a", "b"):
+                groups = placed.select(F.col("node").alias(end), "group")
+                links = links.join(groups, end).drop(end).withColumnRenamed("group", end).distinct()
+            placed = _regroup(placed, links.where("a != b"), size)
+        return self._nodes.join(placed, "node").select("key", "group")
+
+    def links(self, copies: DataFrame) -> DataFrame:
+        """The smallest ``key`` of each indexed set, and its ``links`` to other sets' ``copies``."""
+        weights = self._nodes.join(copies, "key").select("node", "copies")
+        # With each block as a group, every two sets of different blocks meet in just one of them.
+        placed = self._homes.withColumn("group", F.col("block"))
+        visits = _open_visits(self._prefixes, self._hot, placed, self._size)
+        counts = _probe(self._sets.join(weights, "node"), placed, visits, link_counts, self._ratio)
+        totals = counts.groupBy(F.col("a").alias("node")).agg(F.sum("b").alias("links"))
+        return self._nodes.join(totals, "node").select("key", "links")
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``size``, and, unless alone, its ``first`` key and ``members``."""
-    use_small_batches(docs.sparkSession)
-    width = similarity.shingle_words
-    rows, n_shingles = materialize_and_count(_describe(docs, width), "set-sizes", F.col("size"))
-    contenders = _contenders(rows, _own_shingles(docs, similarity, n_shingles), similarity)
-    # The numbers are given to stored rows and stored again, so that a repeated task repeats them.
-    numbered = materialize(contenders, "contenders").withColumn(
-        "node", F.monotonically_increasing_id()
-    )
-    nodes, n_nodes = materialize_and_count(numbered, "nodes")
-    sets = materialize(_whole_sets(docs, broadcast_if_few(nodes, n_nodes), width), "sets")
-    linked = nodes.join(_groups(sets, similarity), "node").select("key", "group")
+    index = _Index(docs, similarity)
+    rows, linked = index.rows, index.groups()
 
     # Null ids sort last here, so that they name a component only if it has no other.
     first = F.min(F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key")).alias("first")
@@ -324,6 +349,23 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     )
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``, the number of other rows that it links with directly.
+
+    Odd rows link as in :func:`near_duplicate_components`. Links are counted inside the tries and
+    never listed; but unlike components, this takes a comparison for every two similar sets.
+    """
+    index = _Index(docs, similarity)
+    equal = index.rows.where("size > 0").groupBy("digest")
+    equal = materialize(
+        equal.agg(F.min("key").alias("key"), F.count("*").alias("copies")), "copies"
+    )
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    per_set = equal.join(index.links(equal), "key", "left").select("digest", n_links)
+    counted = lookup_join(index.rows, materialize(per_set, "links"), ["digest"], "left")
+    return counted.select("key.doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, the one with the smallest id, with its own columns.
 

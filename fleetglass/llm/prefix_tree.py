@@ -6,7 +6,7 @@ walk down together as rows of bits, and each is dropped from a subtree as soon a
 remain, its own or the subtree's, could not bring it to the threshold.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from itertools import chain, groupby, pairwise
 from operator import attrgetter
@@ -20,13 +20,17 @@ _PROBE_TOKENS_AT_ONCE = 2**20
 
 
 class Member(NamedTuple):
-    """A set in a block. ``tokens`` lacks the tokens that no other set has; ``size`` counts them."""
+    """A set in a block, which ``copies`` documents have.
+
+    ``tokens`` lacks the tokens that no other set has, but ``size`` counts them.
+    """
 
     block: int
     is_visitor: bool
     node: int
     size: int
     tokens: np.ndarray
+    copies: int = 1
 
 
 class PrefixTree:
@@ -109,7 +113,7 @@ def _in_batches(probes: Iterable[Member]) -> Iterator[list[Member]]:
         yield held
 
 
-def _spanning_links(
+def spanning_links(
     tree: PrefixTree, probes: Sequence[Member], threshold: Fraction
 ) -> Iterator[tuple[int, int]]:
     """Of the similar pairs, only those that connect sets which no earlier pair has connected."""
@@ -123,16 +127,30 @@ def _spanning_links(
                 yield nodes[own], nodes[other]
 
 
+def link_counts(
+    tree: PrefixTree, probes: Sequence[Member], threshold: Fraction
+) -> Iterator[tuple[int, int]]:
+    """Each node with the number of documents that have a similar set among the others here."""
+    nodes, copies = np.array([(probe.node, probe.copies) for probe in probes]).T
+    met = np.zeros_like(copies)
+    for place, similar in tree.matches(probes, threshold):
+        member = tree.members[place]
+        yield member.node, copies[similar][nodes[similar] != member.node].sum()
+        met[similar] += member.copies
+    if probes[0].is_visitor:
+        yield from zip(nodes, met)
+
+
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[Member]:
     for batch in batches:
-        plain = (batch[name].to_pylist() for name in Member._fields[:-1])
-        yield from map(Member, *plain, (tokens.values.to_numpy() for tokens in batch["tokens"]))
+        for fields, tokens in zip(batch.drop_columns("tokens").to_pylist(), batch["tokens"]):
+            yield Member(**fields, tokens=tokens.values.to_numpy())
 
 
-def link_blocks(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, among_residents: bool
+def probe_blocks(
+    batches: Iterator[pa.RecordBatch], report: Callable, threshold: Fraction, among_residents: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Links ``a``, ``b`` that connect what all the similar pairs in each block connect.
+    """What :func:`spanning_links` or :func:`link_counts` reports of each block, as ``a``, ``b``.
 
     Rows come by block, its residents before its visitors. Visitors are compared with residents
     only, and pass through in batches, so they may be any number.
@@ -143,5 +161,5 @@ def link_blocks(
                 tree = PrefixTree(members)
                 members = tree.members if among_residents and len(tree.members) > 1 else []
             for probes in _in_batches(members):
-                if links := list(_spanning_links(tree, probes, threshold)):
-                    yield pa.record_batch(list(np.array(links).T), ["a", "b"])
+                if rows := list(report(tree, probes, threshold)):
+                    yield pa.record_batch(list(np.array(rows).T), ["a", "b"])

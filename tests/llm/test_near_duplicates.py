@@ -113,6 +113,14 @@ def test_components_equal_those_of_all_pairs(spark, request, similarity, scale):
     assert_same_rows(result, by_all_pairs(rows, similarity))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    rows = [*tangled_corpus(3), (None, None), (None, ""), (7, "twice"), (7, "twice")]
+    sets = [shingles_of(text, 3) for _, text in rows]
+    similar = (sum(4 * len(a & b) >= 3 * len(a | b) for b in sets) - 1 if a else 0 for a in sets)
+    result = near_duplicates.count_links(documents(spark, rows), Similarity(3, 0.75, block_sets=6))
+    assert_same_rows(result, [(doc_id, n) for (doc_id, _), n in zip(rows, similar)])
+
+
 def test_the_query_matches_its_sql(spark, sample):
     result = queries.near_duplicates(spark, sample)
     assert_matches_sql(result, sample, queries_sql.COMPONENTS_OF_SIMILAR_TEXTS)
