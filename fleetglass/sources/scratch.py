@@ -8,13 +8,16 @@ uniquely named folders that it has made itself.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetglass.sources import files
 
+_SHORT_LIVED: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -28,28 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _make_folder(spark: SparkSession, purpose: str):
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that is removed when the application, or :func:`short_lived`, ends."""
     path = files.join(shared_folder(spark), "fleetglass", f"{purpose}-{uuid.uuid4().hex}")
     system, location = files.locate(spark, path)
     system.mkdirs(location)
-    return path, system, location
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that is removed when the application ends."""
-    path, system, location = _make_folder(spark, purpose)
-    system.deleteOnExit(location)
+    if (block := _SHORT_LIVED.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        block.callback(system.delete, location, True)
     return path
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder that is removed at the end of the block, for jobs that run without end."""
-    path, system, location = _make_folder(spark, purpose)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)
+def short_lived() -> Iterator[None]:
+    """Remove at the end of a block the folders made in it, so an endless stream leaves none."""
+    with ExitStack() as block:
+        block.callback(_SHORT_LIVED.reset, _SHORT_LIVED.set(block))
+        yield
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

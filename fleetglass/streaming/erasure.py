@@ -12,7 +12,7 @@ from fleetglass.plans.governance import erase_from_table, erase_subjects
 from fleetglass.schemas import STRING
 from fleetglass.sources import files
 from fleetglass.sources.merged_table import MergedTable
-from fleetglass.sources.scratch import staging_folder
+from fleetglass.sources.scratch import materialize, short_lived
 from fleetglass.sources.stored_table import StoredTable
 from fleetglass.sources.tags import DEVICE_DATA, Tag, with_tag
 from fleetglass.sources.writers import write_parquet
@@ -58,17 +58,17 @@ class ErasingStore:
         with self._turn:
             return StoredTable.open(self._spark, self._rows).read().drop("batch")
 
+    @short_lived()
     def _erase(self, stored: StoredTable, requested: DataFrame, batch_id: int) -> None:
         if self._barred:
             requested = requested.distinct().join(self._barred.read(), "device_id", "left_anti")
-        with staging_folder(self._spark, "requests") as folder:
-            new = write_parquet(requested, folder)
-            if new.isEmpty():
-                return
-            with self._turn:
-                if files.exists(self._spark, self._rows):
-                    erase_from_table(stored, new)
-                self._barred.merge(f"batch-{batch_id}", new)
+        new = materialize(requested, "requests")
+        if new.isEmpty():
+            return
+        with self._turn:
+            if files.exists(self._spark, self._rows):
+                erase_from_table(stored, new)
+            self._barred.merge(f"batch-{batch_id}", new)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = with_tag(batch, DEVICE_DATA)

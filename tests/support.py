@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 
 from fleetglass.schemas import TABLES
 from fleetglass.session import EDGES_PER_TASK, HOT_KEY_MIN_ROWS
@@ -68,6 +69,19 @@ def assert_matches_sql(df, data_dir, sql):
     assert_same_rows(actual, expected)
 
 
+def unreliable(df):
+    """A table whose tasks fail halfway once, and then give their rows in reverse."""
+
+    def fail_once(batches):
+        rows = pa.Table.from_batches(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            yield from rows.slice(len(rows) // 2).to_batches()
+            raise OSError("lost on purpose")
+        yield from rows[::-1].to_batches()
+
+    return df.mapInArrow(fail_once, df.schema)
+
+
 def plan_of(df):
     """The physical plan, as text."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -1,29 +1,15 @@
 """Results don't change when tasks fail halfway and then see their rows in another order."""
 
-import pyarrow as pa
 import pytest
-from pyspark import TaskContext
 
 from fleetglass.operators import privacy, ranking, regression
 from fleetglass.operators.skew import lookup_join
 from fleetglass.operators.splitting import split_train_test
 from fleetglass.sources.scratch import materialize_and_count
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, unreliable
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-
-def unreliable(df):
-    def fail_once(batches):
-        rows = pa.Table.from_batches(batches)
-        if TaskContext.get().attemptNumber() == 0:
-            yield from rows.slice(len(rows) // 2).to_batches()
-            raise OSError("lost on purpose")
-        yield from rows[::-1].to_batches()
-
-    return df.mapInArrow(fail_once, df.schema)
-
-
 JOBS = {
     "salted join": lambda df: lookup_join(df, df.groupBy("key").count(), ["key"]),
     "ranking": lambda df: ranking.number_rows_per_key(df, ["key"], ["id"]),

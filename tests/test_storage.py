@@ -279,6 +279,14 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch)
         MergedTable(spark, f"{tmp_path}/new", DataFrame.distinct).read()
 
 
+def test_a_block_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch.new_folder(spark, "before")
+    with scratch.short_lived():
+        inside = scratch.new_folder(spark, "inside")
+    after = scratch.new_folder(spark, "after")
+    assert [files.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder(tmp_path, monkeypatch):
     def session(master):
         chosen = [None]
