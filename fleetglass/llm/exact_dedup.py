@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 from fleetglass.llm.batches import use_small_batches
 from fleetglass.llm.documents import ascii_lower, broadcast_if_few, unused_name, whole_text
 from fleetglass.operators.skew import HotKeys, lookup_join
-from fleetglass.session import small_table, temporarily
+from fleetglass.session import small_table
 from fleetglass.sources import files
-from fleetglass.sources.scratch import materialize, materialize_and_count, new_folder
+from fleetglass.sources.scratch import materialize, materialize_and_count, new_folder, short_lived
+from fleetglass.streaming.micro_batches import for_each_batch, starting_with
 
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -85,22 +86,16 @@ class ExactDeduplicator:
     def start(self, interval: str | None = None, batch_bytes: int = 2**40) -> StreamingQuery:
         """Decide on the files not yet seen, and then stop, or look for more every ``interval``."""
         use_small_batches(self._spark)
-        reader = self._spark.readStream.schema(self._schema).option(
-            "maxBytesPerTrigger", batch_bytes
-        )
-        arrivals = reader.option("maxFileAge", "36500d").parquet(self._source)
+        # By default Spark would skip a file that is a week older than the newest.
+        reader = self._spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        arrivals = reader.schema(self._schema).parquet(self._source)
         arrivals = arrivals.select(self._digest().alias("digest"), _entry().alias("entry"))
         # The clock stands still during a batch: the earliest batch wins, and in it the largest id.
         aged = arrivals.withColumn("age", -F.unix_micros(F.current_timestamp()))
         firsts = aged.groupBy("digest").agg(F.max(F.struct("age", "entry"))["entry"].alias("first"))
-        writer = (
-            arrivals.unionByName(firsts, allowMissingColumns=True)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self._state)
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        )
-        with temporarily(self._spark, _STATE_ON_DISK):
-            return writer.foreachBatch(self._decide).start()
+        both = arrivals.unionByName(firsts, allowMissingColumns=True)
+        with starting_with(self._spark, _STATE_ON_DISK):
+            return for_each_batch(both, self._decide, self._state, interval, "update")
 
     def catch_up(self) -> None:
         """Decide on all the files that have arrived."""
@@ -140,6 +135,7 @@ class ExactDeduplicator:
         first = F.max(F.struct("is_known", "entry"))["entry"].alias("true_first")
         return lookup_join(false_hits, rivals.groupBy("text").agg(first), ["text"]).drop("text")
 
+    @short_lived()
     def _decide(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's decisions. It holds the new rows, and the state of their digests."""
         path = files.join(new_folder(self._spark, "arrivals"), "rows")
