@@ -5,8 +5,9 @@ searching allowing errors", 1992). The automata of all words walk the lexicon's
 terms share the steps of their common prefixes, and a branch ends when its last automaton has died.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,15 @@ class _Node:
     term: int | None = None
 
 
-def _advance(states: Iterable[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
+def _advance(states: Sequence[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
     """Read one letter, which stands in each word at the set bits of ``places``.
 
     Bit i of the e-th state says that the word's first i letters are within e edits of what has
     been read.
     """
-    after, fewer = [], 0
-    for state in states:
-        after.append((state << 1) & places | fewer)
-        fewer = state | (state | after[-1]) << 1
+    after = [(states[0] << 1) & places]
+    for fewer, state in pairwise(states):
+        after.append((state << 1) & places | fewer | (fewer | after[-1]) << 1)
     return after
 
 
@@ -41,7 +41,7 @@ class TermTrie:
     """Terms, each with the number of insertions, deletions and substitutions that it tolerates."""
 
     def __init__(self, edits: Mapping[str, int]):
-        self.terms, self._edits, self._root = list(edits), list(edits.values()), _Node()
+        self._edits, self._root = list(edits.values()), _Node()
         for number, (term, allowed) in enumerate(edits.items()):
             if not (0 < len(term) <= MAX_TERM_LENGTH and 0 <= allowed <= MAX_EDITS):
                 raise ValueError(f"cannot search for {term!r} with {allowed} edits")
@@ -65,26 +65,30 @@ class TermTrie:
             places[row_of[letters], columns] |= 1 << place
         return places
 
+    def matches(self, words: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+        """A term's number, a number of edits that it tolerates, and the words within so many."""
+        lengths, places = pc.utf8_length(words).to_numpy(), self._letter_places(words)
+        live = np.flatnonzero(lengths <= self._longest)
+        start = [np.full(len(live), 2 ** (e + 1) - 1, np.uint32) for e in range(MAX_EDITS + 1)]
+        pending = [(self._root, live, start)]
+        while pending:
+            node, live, states = pending.pop()
+            if node.term is not None:
+                for edits, state in enumerate(states[: self._edits[node.term] + 1]):
+                    yield node.term, edits, live[(state >> lengths[live]) & 1 == 1]
+            for letter, child in node.children.items():
+                after = _advance(states[: child.edits_below + 1], places[self._rows[letter]][live])
+                (alive,) = (after[-1] != 0).nonzero()
+                if len(alive):
+                    pending.append((child, live[alive], [state[alive] for state in after]))
+
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its nearest term or -1, and the edits between the two.
 
         Of equally near terms, the one given first is chosen.
         """
-        lengths = pc.utf8_length(words).to_numpy()
         terms, edits = np.full(len(words), -1), np.full(len(words), MAX_EDITS + 1)
-        places, live = self._letter_places(words), np.flatnonzero(lengths <= self._longest)
-        start = [np.full(len(live), 2 ** (e + 1) - 1, np.uint32) for e in range(MAX_EDITS + 1)]
-
-        def descend(node: _Node, live: np.ndarray, states: list[np.ndarray]) -> None:
-            if node.term is not None:
-                for e, state in enumerate(states[: self._edits[node.term] + 1]):
-                    found = live[(state >> lengths[live]) & 1 == 1]
-                    nearer = (e < edits[found]) | (e == edits[found]) & (node.term < terms[found])
-                    terms[found[nearer]], edits[found[nearer]] = node.term, e
-            for letter, child in node.children.items():
-                after = _advance(states[: child.edits_below + 1], places[self._rows[letter]][live])
-                if len(alive := np.flatnonzero(after[-1] != 0)):
-                    descend(child, live[alive], [state[alive] for state in after])
-
-        descend(self._root, live, start)
+        worst_first = sorted(self.matches(words), key=lambda match: (-match[1], -match[0]))
+        for term, distance, found in worst_first:
+            terms[found], edits[found] = term, distance
         return terms, edits

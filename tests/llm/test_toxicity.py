@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -107,10 +108,11 @@ def test_terms_and_their_harmless_neighbours_are_learnt(spark):
 
 
 def test_held_out_documents_are_judged_well_in_one_scan(spark, sample):
-    result = queries.toxicity_scores(spark, sample.replace("sf0.01", "sf0.1"))
+    larger = str(Path(sample).with_name("sf0.1"))
+    result = queries.toxicity_scores(spark, larger)
     rows = result.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    clean, toxic = held_out_accuracy(rows, sample.replace("sf0.01", "sf0.1"), "toxic")
+    clean, toxic = held_out_accuracy(rows, larger, "toxic")
     assert clean >= 0.99 and toxic >= 0.85
     assert "Exchange" not in plan_of(result)
 
