@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetglass.llm.abusive_terms import Lexicon, Term, distinct_words, find_terms
-from fleetglass.llm.batches import per_worker
+from fleetglass.llm.batches import per_worker, use_small_batches
 from fleetglass.llm.documents import unused_name, whole_text, with_column_once
 from fleetglass.llm.fuzzy_terms import MAX_TERM_LENGTH, TermTrie
+from fleetglass.llm.shingles import shingle_sets
 from fleetglass.llm.training import fit_lasso_logistic, labelled_sample, probability
 from fleetglass.sources.scratch import materialize
 
@@ -60,6 +61,22 @@ def _features(found: Column) -> list[Column]:
     return [F.log1p(evidence), F.sqrt(evidence / n_words), F.log(n_words)]
 
 
+def _independent(sample: DataFrame) -> DataFrame:
+    """One example of each label for each lowest shingle hash, which near copies mostly share.
+
+    Otherwise every word of an abusive text with many copies would pass for a term.
+    """
+    use_small_batches(sample.sparkSession)
+
+    @F.arrow_udf("long")
+    def lowest_shingle(texts: pa.Array) -> pa.Array:
+        return pa.array([tokens[:1].sum() for tokens in shingle_sets(texts, width=5)])
+
+    families = sample.withColumn("family", lowest_shingle("text")).groupBy("family", "label")
+    firsts = families.agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    return firsts.select("first.*", "label", (F.col("family") % _FOLDS).alias("fold"))
+
+
 def _tolerated_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
@@ -156,10 +173,7 @@ def fit_toxicity_model(
     examples, and a few toxic ones in which terms are found.
     """
     spark = docs.sparkSession
-    sample = labelled_sample(docs, labels, max_examples)
-    # Copies of a text fall in one fold, so that none vouches for another.
-    fold_of_text = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
-    examples = materialize(sample.withColumn("fold", fold_of_text), "examples")
+    examples = materialize(_independent(labelled_sample(docs, labels, max_examples)), "examples")
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return untrained_model(seeds)
