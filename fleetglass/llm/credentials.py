@@ -143,9 +143,8 @@ def scan_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
         raise ValueError(f"max_gap must be at least 1, got {max_gap}")
     use_small_batches(docs.sparkSession)
     found = F.arrow_udf(_credential_parts, _PARTS)(whole_text())
-    parts = materialize(
-        docs.select(document_key().alias("key"), F.inline(found)).distinct(), "parts"
-    )
+    keyed = docs.select(document_key().alias("key"), "text")
+    parts = materialize(keyed.select("key", F.inline(found)).distinct(), "parts")
 
     is_certain = _of_detector("is_certain")
     reported = parts.where(is_certain).union(_linked(parts, max_gap))
