@@ -67,6 +67,15 @@ def reads_from(df: DataFrame, folder: str) -> bool:
     )
 
 
+def stored_at(df: DataFrame) -> str | None:
+    """The path of a table that is one Parquet file or folder just as it was read; else None."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    roots = plan.relation().location().rootPaths()
+    return from_uri(roots.head().toUri().toString()) if roots.size() == 1 else None
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers skip a file or folder of this name."""
     return name.startswith(("_", "."))

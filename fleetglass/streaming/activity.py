@@ -4,8 +4,6 @@ Each job keeps its outputs and checkpoints under the ``path`` that it is given.
 under its number, so a batch that is offered again after a stop changes nothing.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

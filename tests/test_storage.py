@@ -279,6 +279,13 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch)
         MergedTable(spark, f"{tmp_path}/new", DataFrame.distinct).read()
 
 
+def test_only_an_unchanged_scan_is_known_by_its_path(spark, tmp_path):
+    stored = writers.write_parquet(spark.range(3), f"{tmp_path}/a table")
+    assert files.stored_at(stored) == f"file://{tmp_path}/a table"
+    changed = stored.where("id > 0"), stored.selectExpr("id + 1 AS id"), spark.range(3)
+    assert set(map(files.stored_at, changed)) == {None}
+
+
 def test_a_block_removes_its_own_scratch_folders_and_no_others(spark):
     before = scratch.new_folder(spark, "before")
     with scratch.short_lived():
