@@ -1,7 +1,8 @@
 """Preparing text for the training of language models: filters, deduplication and tokenization.
 
 Operators take a table of documents with the columns ``doc_id`` and ``text``. Any other column
-passes through unchanged, unless it has the name of a result column, which then replaces it.
+passes through unchanged, unless it has the name of a result column, which then replaces it. Texts
+are processed whole, however long they are, and an empty table gives an empty result.
 """
 
 import sys

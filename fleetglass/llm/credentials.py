@@ -137,7 +137,8 @@ def scan_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
     which is true if it is reported only because of another part. Each detector's matches are
     leftmost and do not overlap; those of different detectors may, but a linked span that repeats
     an earlier detector's is left out. Null and empty texts have no spans. Repeated rows each get
-    theirs, and parts in different rows are never linked.
+    theirs, and parts in different rows are never linked. An empty table stays empty, and other
+    columns pass through unless one is named ``secrets``.
     """
     if max_gap < 1:
         raise ValueError(f"max_gap must be at least 1, got {max_gap}")

@@ -200,16 +200,15 @@ class ExactDeduplicator:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of each text, as in :meth:`ExactDeduplicator.groups`, with its own columns.
 
-    Locators need files, so the table is first stored in the shared folder. For documents that are
-    in files already, :class:`ExactDeduplicator` saves that copy.
+    Locators need files, so a table that is not read straight from Parquet is first stored in the
+    shared folder. An empty table gives an empty one.
     """
     spark = docs.sparkSession
     # A column with the name of the files' own metadata would hide it.
     aside = unused_name(docs, "_own_metadata")
     renamed = docs.withColumnRenamed("_metadata", aside)
+    source = files.stored_at(renamed) or files.stored_at(materialize(renamed, "documents"))
     folder = new_folder(spark, "deduplication")
-    source = files.join(folder, "documents")
-    renamed.write.parquet(source)
     deduplicator = ExactDeduplicator(spark, source, folder, renamed.schema)
     deduplicator.catch_up()
     return deduplicator.survivors().toDF(*docs.columns)

@@ -125,10 +125,13 @@ def _own_shingles(docs: DataFrame, similarity: Similarity, n_shingles: int) -> D
             lists = {"tokens": list_array(short, lengths), "owners": list_array(owners, lengths)}
             yield pa.record_batch({"slice": used, **lists})
 
-    def count_own(posted: pa.Table) -> pa.Table:
-        flat = (posted[name].combine_chunks().flatten().to_numpy() for name in ("tokens", "owners"))
-        owners = _merge_owners(*flat)[1]
-        return pa.table(np.unique(owners[owners != 0], return_counts=True), ["owner", "own"])
+    def count_own(posted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, owners = np.empty(0, np.int32), np.empty(0, np.int64)
+        for batch in posted:
+            tokens = np.append(tokens, batch["tokens"].flatten())
+            tokens, owners = _merge_owners(tokens, np.append(owners, batch["owners"].flatten()))
+        counts = np.unique(owners[owners != 0], return_counts=True)
+        yield pa.record_batch(list(counts), ["owner", "own"])
 
     texts = docs.select(whole_text().alias("text"))
     posted = texts.mapInArrow(post, "slice long, tokens array<int>, owners array<long>")
@@ -339,7 +342,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 
     A component is all that links reach, and is named after its smallest id that is not null. A text
     without words, or a null one, links with nothing (see :mod:`fleetglass.llm.shingles`). Links go
-    by text: repeated rows link with each other, and different texts under one id need not.
+    by text: repeated rows link with each other, and different texts under one id need not. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _components(docs, similarity).select(
         "key.doc_id",
@@ -369,7 +373,7 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, the one with the smallest id, with its own columns.
 
-    Every row without words stays. Of rows that agree in id and text, any one may be the one.
+    Every row without words stays. Of rows that agree in id and text, any one may be kept.
     """
     accompanied = _components(docs, similarity).dropna(subset="first")
     keys = accompanied.groupBy("key", (F.col("key") == F.col("first")).alias("is_first")).count()

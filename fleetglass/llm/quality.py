@@ -68,7 +68,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble, output: str = "score") -> DataFrame:
     """Add the probability that each document is good, which depends on its text alone.
 
-    A null or empty text, or one of white space only, scores 0. Repeated rows score alike.
+    A null or empty text, or one of white space only, scores 0. Repeated rows score alike, an empty
+    table stays empty, and other columns pass through unless one is named like ``output``.
     """
     name = unused_name(docs, "_statistics")
     described, statistics = with_column_once(docs, name, text_statistics(whole_text())), F.col(name)

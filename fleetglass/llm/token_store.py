@@ -91,7 +91,7 @@ class TokenStore:
         A null or empty text is stored as the end id alone. Null ids come first; rows with one id
         are all stored, in order of their texts' hashes. The spellings of special tokens are
         ordinary text. A file ends with the document that fills ``shard_ids``. A store is written
-        once; no documents give an empty one.
+        once; no documents give an empty one. Other columns are ignored.
 
         ``by_word`` encodes each distinct word once, which is many times faster. It is right for
         tokenizers that split at white space and drop it, and for no others.

@@ -198,7 +198,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each document's probability of being abusive, ``score``, and the ``matches`` behind it.
 
     Both depend on the whole text and on nothing else; :func:`find_terms` describes the matches. A
-    text without a match, such as a null or empty one, scores 0. Repeated rows score alike.
+    text without a match, such as a null or empty one, scores 0. Repeated rows score alike, an empty
+    table stays empty, and other columns pass through unless the result replaces them.
     """
     name = unused_name(docs, "_found")
     searched = with_column_once(

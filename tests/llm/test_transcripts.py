@@ -5,7 +5,6 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fleetglass.llm import transcripts
 from fleetglass.llm.transcript_lines import FEATURES
