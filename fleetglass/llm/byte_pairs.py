@@ -5,15 +5,15 @@ where the usual search for the best pair takes O(n²): one enormous "word" canno
 """
 
 import base64
-import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetglass.llm.batches import IdMemo, list_array, per_worker, use_small_batches
@@ -24,6 +24,7 @@ Ranks = Mapping[bytes, int]
 # The pieces that the public 50k vocabularies were made for: contractions, words, numbers, runs of
 # other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_NO_RANK = 2**24
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -32,7 +33,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _set_leaf(tree: list[float], node: int, key: float) -> None:
+def _set_leaf(tree: list[int], node: int, key: int) -> None:
     """Change one leaf of a tree of minima, and its ancestors as far as they are affected."""
     while node and tree[node] != key:
         tree[node] = key
@@ -50,23 +51,25 @@ def merge_piece(piece: bytes, ranks: Ranks) -> list[int]:
     """
     if piece in ranks:
         return [ranks[piece]]
-    n, never = len(piece), math.inf
-    pairs = [ranks.get(piece[at : at + 2], never) * n + at for at in range(n - 1)]
+    n, rank_of = len(piece), ranks.get
+    never = _NO_RANK * n
+    pairs = [rank_of(piece[at : at + 2], _NO_RANK) * n + at for at in range(n - 1)]
     tree = [never] * max(n, 1) + pairs + [never]
     for node in range(n - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        first, second = tree[2 * node], tree[2 * node + 1]
+        tree[node] = first if first < second else second
     end_of, before = list(range(1, n + 1)), list(range(-1, n))
 
-    while tree[1] != never:
+    while tree[1] < never:
         start = tree[1] % n
         absorbed, left = end_of[start], before[start]
         end = end_of[start] = end_of[absorbed]
         before[end] = start
-        onward = ranks.get(piece[start : end_of[end]], never) if end < n else never
         _set_leaf(tree, n + absorbed, never)
-        _set_leaf(tree, n + start, onward * n + start)
         if left >= 0:
-            _set_leaf(tree, n + left, ranks.get(piece[left:end], never) * n + left)
+            _set_leaf(tree, n + left, rank_of(piece[left:end], _NO_RANK) * n + left)
+        onward = rank_of(piece[start : end_of[end]], _NO_RANK) if end < n else _NO_RANK
+        _set_leaf(tree, n + start, onward * n + start)
 
     ids, start = [], 0
     while start < n:
@@ -75,62 +78,81 @@ def merge_piece(piece: bytes, ranks: Ranks) -> list[int]:
     return ids
 
 
-def _piece_memo(ranks: Ranks) -> IdMemo:
-    return IdMemo(lambda piece: merge_piece(piece.encode(), ranks))
+class _Codec:
+    """A vocabulary, ready to encode and decode batches."""
 
+    def __init__(self, ranks: Ranks, pattern: str):
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+        self._memo = IdMemo(lambda piece: merge_piece(piece.encode(), ranks))
+        self._pieces = partial(regex.compile(pattern).findall, concurrent=False)
 
-def _tokens_by_id(ranks: Ranks) -> pa.Array:
-    tokens = {rank: token for token, rank in ranks.items()}
-    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        ids = [self._memo.ids(self._pieces(text)) for text in texts.to_pylist()]
+        return list_array(np.concatenate(ids), [len(row) for row in ids])
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        flat, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        tokens = list_array(self._tokens.take(pc.if_else(known, flat, None)), lengths)
+        return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
 
-def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, output: str = "token_ids"
-) -> DataFrame:
-    """Add the token ids of each whole text. Every match of ``pattern`` is encoded on its own.
+    def encode_and_decode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, and the bytes of those ids."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
-    Null and empty texts have no ids. There are no special tokens: their spellings are ordinary
-    text. Each row is encoded alone, so repeated rows and null ids need no care.
-    """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+
+def _on_batches(
+    df: DataFrame, step: Callable[..., pa.Array], kind: str, ranks: Ranks, pattern: str
+) -> Callable[[Column | str], Column]:
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
+        raise ValueError(f"a vocabulary needs all 256 bytes, and ranks below {_NO_RANK}")
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")
-    use_small_batches(docs.sparkSession)
-    memo = per_worker(docs.sparkSession, _piece_memo, dict(ranks))
+    use_small_batches(df.sparkSession)
+    codec = per_worker(df.sparkSession, _Codec, dict(ranks), pattern)
 
-    @F.arrow_udf("array<int>")
-    def byte_pair_ids(texts: pa.Array) -> pa.Array:
-        pieces, known = regex.compile(pattern).findall, memo()
-        ids = [known.ids(pieces(text, concurrent=False)) for text in texts.to_pylist()]
-        return list_array(np.concatenate(ids), [len(row) for row in ids])
+    @F.arrow_udf(kind)
+    def byte_pairs(values: pa.Array) -> pa.Array:
+        return step(codec(), values)
 
-    return with_column_once(docs, output, byte_pair_ids(whole_text()))
+    return byte_pairs
 
 
-def decode(
-    encoded: DataFrame, ranks: Ranks, ids: str = "token_ids", output: str = "decoded"
-) -> DataFrame:
-    """Add the bytes that each list of ids stands for; a part of a text need not be valid UTF-8.
+def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add the ``token_ids`` of each whole text. Every match of ``pattern`` is encoded on its own.
+
+    Null and empty texts have no ids. There are no special tokens: their spellings are ordinary
+    text. Each row is encoded alone, so repeated rows and null ids need no care.
+    """
+    ids_of = _on_batches(docs, _Codec.encode, "array<int>", ranks, pattern)
+    return with_column_once(docs, "token_ids", ids_of(whole_text()))
+
+
+def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``decoded``, the bytes of ``token_ids``; those of a part of a text need not be UTF-8.
 
     The result is null for a null list, and for one that holds a null or an id without a token.
     """
-    use_small_batches(encoded.sparkSession)
-    vocabulary = per_worker(encoded.sparkSession, _tokens_by_id, dict(ranks))
+    bytes_of = _on_batches(encoded, _Codec.decode, "binary", ranks, SPLIT_PATTERN)
+    return encoded.withColumn("decoded", bytes_of("token_ids"))
 
-    @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
-        tokens, flat = vocabulary(), lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        joined = pc.binary_join(list_array(tokens.take(pc.if_else(known, flat, None)), lengths), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
 
-    return encoded.withColumn(output, token_bytes(ids))
+def encode_and_decode(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, decoded: str = "decoded"
+) -> DataFrame:
+    """Like :func:`encode` followed by :func:`decode`, in one Python worker per task."""
+    kind, name = "token_ids array<int>, decoded binary", unused_name(docs, "_coded")
+    both_of = _on_batches(docs, _Codec.encode_and_decode, kind, ranks, pattern)
+    added = {"token_ids": F.col(name)["token_ids"], decoded: F.col(name)["decoded"]}
+    return with_column_once(docs, name, both_of(whole_text())).withColumns(added).drop(name)
 
 
 def encode_and_check(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add ``token_ids`` as :func:`encode` does, and ``round_trip``: whether they decode to the text."""
+    """Add ``token_ids`` as :func:`encode` does, and ``round_trip``: whether they decode right."""
     name = unused_name(docs, "_decoded")
-    decoded = decode(encode(docs, ranks, pattern), ranks, output=name)
-    return decoded.withColumn("round_trip", F.col(name) == whole_text().cast("binary")).drop(name)
+    coded = encode_and_decode(docs, ranks, pattern, name)
+    return coded.withColumn("round_trip", F.col(name) == whole_text().cast("binary")).drop(name)

@@ -152,9 +152,8 @@ def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the decoded bytes."""
-    ranks = multilingual_ranks(tokenizer_dir)
-    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), ranks)
-    return byte_pairs.decode(encoded, ranks).select(
+    docs = read_table(spark, data_dir, "documents")
+    return byte_pairs.encode_and_decode(docs, multilingual_ranks(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _joined_sha256(F.col("token_ids")).alias("ids_sha256"),
