@@ -98,11 +98,10 @@ def fit_turn_model(labelled: DataFrame, prior_lines: float = 100) -> TurnModel:
         role = F.nullif(F.array_position(F.lit(list(ROLES)), line["role"]), F.lit(0)) - 1
         return role + len(ROLES) * (~line["opens_turn"]).cast("int")
 
-    lines = labelled.select(
-        F.array_prepend(F.transform("lines", state), _STATES).alias("states"),
-        F.posexplode(line_features("lines.text")).alias("at", "features"),
-    )
-    before, now = F.col("states")[F.col("at")], F.col("states")[F.col("at") + 1]
+    states = F.transform("lines", state)
+    steps = F.arrays_zip(F.array_prepend(states, _STATES), states, line_features("lines.text"))
+    lines = labelled.select(F.inline(steps)).toDF("before", "now", "features")
+    before, now = F.col("before"), F.col("now")
     cells = [(before, now), *((now, F.col("features")[k]) for k in range(len(FEATURES)))]
     events = (F.struct(row.alias("row"), value.cast("long").alias("value")) for row, value in cells)
     seen = lines.select(F.posexplode(F.array(*events))).select("pos", "col.*").dropna()
