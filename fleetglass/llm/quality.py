@@ -13,11 +13,23 @@ from fleetglass.llm.documents import unused_name, whole_text, with_column_once
 from fleetglass.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from fleetglass.llm.training import labelled_sample
 
+_VARIETY_WORDS = 100
+
 
 def _per(amount: Column, total: Column) -> Column:
     return amount / F.greatest(total, F.lit(1))
 
 
+def _variety(words: Column) -> Column:
+    """The share of words that are new within their stretch, which does not fall with length."""
+
+    def add_stretch(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, start + 1, _VARIETY_WORDS)))
+
+    starts = F.sequence(F.lit(0), F.size(words), F.lit(_VARIETY_WORDS))
+    return _per(F.aggregate(starts, F.lit(0), add_stretch), F.size(words))
+
+
 def text_statistics(text: Column) -> Column:
     """A struct of doubles that describe a text in any language. All are 0 for an empty one."""
     spaced = text
@@ -45,7 +57,8 @@ def text_statistics(text: Column) -> Column:
         "stops_per_word": _per(matches(r"[.?!](?!\S)"), n_words),
         "short_word_share": _per(matches(r" \p{L}{1,3}+(?!\S)"), n_words),
         "stutter_share": _per(matches(r" ([^ ]++)(?= \1(?!\S))"), n_words),
-        "distinct_word_share": _per(F.size(F.array_distinct(words)), n_words),
+        # As the argument of a function, the words are split once and not for each stretch.
+        "word_variety": F.transform(F.array(words), _variety)[0],
         "distinct_line_share": _per(F.size(F.array_distinct(lines)), n_lines),
     }
     return F.struct(*(value.alias(name) for name, value in statistics.items()))

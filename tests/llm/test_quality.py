@@ -77,7 +77,7 @@ def test_statistics_describe_the_whole_text(spark):
             "stops_per_word": 1 / 8,
             "short_word_share": 2 / 8,
             "stutter_share": 1 / 8,
-            "distinct_word_share": 5 / 8,
+            "word_variety": 5 / 8,
             "distinct_line_share": 2 / 3,
         }
     )
@@ -93,6 +93,13 @@ def test_held_out_documents_are_judged_well_in_one_scan(spark, sample):
     assert not any(step in plan_of(scored) for step in ("Exchange", "Python"))
 
 
+def test_prose_far_longer_than_any_example_is_kept(spark, sample):
+    good = {row["doc_id"] for row in stored_rows(sample, "labels") if row["quality"]}
+    texts = (row["text"] for row in stored_rows(sample, "documents") if row["doc_id"] in good)
+    model = queries.quality_model(spark, queries.read_table(spark, sample, "documents"), sample)
+    assert quality.keep_good(documents(spark, [(1, "\n".join(texts))]), model, 0.7).count() == 1
+
+
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample, tmp_path):
     flipped = [
         {**row, "quality": row["quality"] ^ is_held_out(row["doc_id"])}
