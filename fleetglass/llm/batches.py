@@ -1,7 +1,7 @@
 """Help for the functions that work on Arrow batches of texts inside tasks."""
 
 from array import array
-from collections.abc import Callable, Iterable, Sized
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 import numpy as np
@@ -47,11 +47,11 @@ class IdMemo(dict):
     When it is full it forgets its newest words, since those met first are mostly the common ones.
     """
 
-    def __init__(self, encode: Callable[[Sized], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int] | bytes]):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, word: Sized) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         ids = array("i", self._encode(word)).tobytes()
         if len(word) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
@@ -60,7 +60,7 @@ class IdMemo(dict):
             self[word] = ids
         return ids
 
-    def ids(self, words: Iterable[Sized]) -> np.ndarray:
+    def ids(self, words: Iterable[str]) -> np.ndarray:
         """The ids of all the words, one after the other."""
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 

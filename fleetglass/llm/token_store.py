@@ -107,9 +107,9 @@ class TokenStore:
             encode, (system, path) = encoder(), _locate(folder)
             part, start = TaskContext.get().partitionId(), 0
             documents = (
-                (doc_id, np.concatenate([encode(text), end]))
+                (doc_id, np.concatenate([ids, end]))
                 for batch in batches
-                for doc_id, text in zip(*batch.to_pydict().values())
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]))
             )
             system.create_dir(path)
             for held in _in_shards(documents, shard_ids):
@@ -124,7 +124,7 @@ class TokenStore:
 
         use_small_batches(self._spark)
         order = F.col("doc_id"), F.xxhash64("text")
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         schema = ", ".join(["file string", *(f"{name} long" for name in _SHARD_COUNTS)])
         self._publish(materialize(ranges.mapInArrow(write_range, schema), "shards"))

@@ -1,16 +1,19 @@
 """Encoding texts word by word with a tokenizer of the ``tokenizers`` library."""
 
 import re
+import string
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetglass.llm.batches import IdMemo
+from fleetglass.llm.batches import IdMemo, list_array
 
 # No Unicode normal form combines two of these, so each is prepared alike wherever it stands.
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)])))
-_CLOSING_MARKS = ".,;:!?"
+_MARKS = string.punctuation.replace("'", "")
 
 
 def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
@@ -23,19 +26,19 @@ def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
 
 
 def _letter_table(tokenizer: Tokenizer) -> dict[int, str] | None:
-    """How each letter reaches the model, if a run of letters is one piece and a mark another."""
+    """How each letter reaches the model, if a run of letters is one piece that marks end."""
     table = {ord(letter): "".join(_pieces(tokenizer, letter)) for letter in _LATIN_LETTERS}
     run = _LATIN_LETTERS.translate(table)
     is_plain = all(
         _pieces(tokenizer, _LATIN_LETTERS + mark) == [run, *_pieces(tokenizer, mark)]
-        for mark in _CLOSING_MARKS
+        for mark in (*_MARKS, _MARKS)
     )
     adds_words = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
     return table if is_plain and not adds_words else None
 
 
-def text_encoder(definition: str, by_word: bool) -> Callable[[bytes], np.ndarray]:
-    """A function from a text in UTF-8 to its ids, for the tokenizer that ``definition`` describes.
+def text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], list[np.ndarray]]:
+    """A function from a batch of texts to their ids, for the tokenizer in ``definition``.
 
     ``by_word`` remembers the ids of words. Most of the time for a new word would go on normalizing
     and splitting it, so one of plain letters is handed straight to the tokenizer's model.
@@ -49,15 +52,23 @@ def text_encoder(definition: str, by_word: bool) -> Callable[[bytes], np.ndarray
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     if not by_word:
-        return lambda text: np.array(in_full(text.decode()), np.int32)
+        return lambda texts: [np.array(in_full(text), np.int32) for text in texts.to_pylist()]
     table, tokenize = _letter_table(tokenizer), tokenizer.model.tokenize
-    as_plain = re.compile(f"([{_LATIN_LETTERS}]+)([{_CLOSING_MARKS}]?)").fullmatch
-    closing = {mark: in_full(mark) for mark in ("", *_CLOSING_MARKS)}
+    as_plain = re.compile(f"([{_LATIN_LETTERS}]+)([{re.escape(_MARKS)}]*)").fullmatch
 
-    def word_ids(word: bytes) -> list[int]:
-        if table and (plain := as_plain(word.decode())):
-            return [token.id for token in tokenize(plain[1].translate(table))] + closing[plain[2]]
-        return in_full(word.decode())
+    def word_ids(word: str) -> list[int] | bytes:
+        if not (table and (plain := as_plain(word))):
+            return in_full(word)
+        if plain[2]:
+            return memo[plain[1]] + memo[plain[2]]
+        return [token.id for token in tokenize(word.translate(table))]
+
+    def word_by_word(texts: pa.Array) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        known = list(map(memo.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        ids = list_array(pa.array(known, pa.binary()).take(words.indices), split.value_lengths())
+        return [np.frombuffer(row, np.int32) for row in pc.binary_join(ids, b"").to_pylist()]
 
     memo = IdMemo(word_ids)
-    return lambda text: memo.ids(text.split())
+    return word_by_word

@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,7 +90,7 @@ def test_encoding_word_by_word_changes_no_id():
     weights = [40] * 15 + [1] * (len(signs) - 15)
     texts = ["".join(draw.choices(signs, weights, k=40)) for _ in range(5000)]
     encode = text_encoder(queries.vocabulary_file("word_bpe_49k.json").read_text(), by_word=True)
-    by_word = [[*encode(text.encode()), 1] for text in texts]
+    by_word = [[*ids, 1] for ids in encode(pa.array(texts))]
     assert by_word == whole_text_ids("word_bpe_49k.json", texts)
 
 
