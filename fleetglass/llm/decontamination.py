@@ -26,8 +26,9 @@ from fleetglass.llm.documents import (
 from fleetglass.operators.skew import lookup_join, many_to_many_join
 from fleetglass.sources.scratch import materialize, materialize_and_count
 
-# A run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Every ASCII character but letters and digits. Java looks listed characters up in a table, which
+# is much faster than its test of ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,12 @@ class Overlap:
         return F.ceil(shingles * self.containment - 1e-9)
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+    return _split(ascii_lower(text))
 
 
 def _runs(words: Column, length: int | Column) -> Column:
@@ -202,7 +207,7 @@ def measure_contamination(
     found = materialize_and_count(hits.join(items, "key"), "contamination", F.size("item_ids") + 1)
     return attach(docs, *found).withColumns(
         {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
+            "n_words": F.size(_split(whole_text())).cast("long"),
             "n_hit": F.coalesce("n_hit", F.lit(0)),
             "item_ids": F.coalesce("item_ids", F.array()),
         }
