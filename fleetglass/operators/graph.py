@@ -50,6 +50,9 @@ def _contract(edges: DataFrame, size: int, tasks: int, attempt: int, ordered: bo
     merge = partial(
         merge_locally, limit=setting(edges.sparkSession, EDGES_PER_TASK), ordered=ordered
     )
+    if ordered:
+        # Places then depend on the graph alone, and not on the order in which its edges arrive.
+        spread = spread.sortWithinPartitions("a", "b")
     roots = spread.drop(PIECE).withColumns(ranks)
     roots = roots.mapInArrow(merge, columns(node=kind, root=kind, at_home=BOOLEAN, place=BIGINT))
     # A node has at most one row per share of the edges here, however many edges it has.
@@ -117,7 +120,7 @@ def _in_cells(edges: DataFrame) -> tuple[DataFrame, int]:
         placed.select("a", "b", F.greatest("to_a", "to_b").alias("route")), "edges"
     )
     cell = F.floor((F.col("rn") - 1) / limit).alias("cell")
-    return number_rows(placed, ["route"]).select("a", "b", cell), size
+    return number_rows(placed, ["route", "a", "b"]).select("a", "b", cell), size
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:

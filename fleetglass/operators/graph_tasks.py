@@ -29,14 +29,29 @@ def _adjacency(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np
 
 
 def _walking_order(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-    """Each node's place in a depth-first walk, in which neighbours mostly follow each other."""
+    """Each node's place in an order in which neighbours mostly follow each other.
+
+    The order walks a breadth-first tree, small branches first, so that no twig is left for later.
+    """
     neighbours, bounds = (values.tolist() for values in _adjacency(a, b, nodes))
-    places, pending = {}, list(range(nodes))
+    sizes, branches, roots = [0] * nodes, [[] for _ in range(nodes)], []
+    for root in range(nodes):
+        if not sizes[root]:
+            sizes[root], found = 1, [root]
+            roots.append(root)
+            for node in found:
+                for other in neighbours[bounds[node] : bounds[node + 1]]:
+                    if not sizes[other]:
+                        sizes[other] = 1
+                        branches[node].append(other)
+                found += branches[node]
+            for node in reversed(found):
+                sizes[node] += sum(sizes[other] for other in branches[node])
+    walked, pending = [], roots
     while pending:
-        if (node := pending.pop()) not in places:
-            places[node] = len(places)
-            pending += neighbours[bounds[node] : bounds[node + 1]]
-    return np.argsort(list(places))
+        walked.append(pending.pop())
+        pending += sorted(branches[walked[-1]], key=sizes.__getitem__, reverse=True)
+    return np.argsort(walked)
 
 
 def _shares(batches: Batches, limit: int) -> Iterator[pa.Table]:
