@@ -7,7 +7,7 @@ scan without a shuffle.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -35,7 +35,6 @@ _SEED_EXAMPLES = 3
 _UNTRAINED_WEIGHT = 4.0
 _MIN_EXAMPLES = 3
 _MIN_RATE_RATIO = 5
-_MAX_CROWD = 4
 # The log of the odds against a learnt term's counts being chance.
 _MIN_SURPRISE = 7.0
 
@@ -134,24 +133,21 @@ def _lexicon(
     """The lexicon that the examples outside one fold give.
 
     A term's weight is the log ratio of its rates in toxic and clean examples. The more harmless
-    words lie near a term, the less an unknown word near it says; so a term tolerates only as many
-    edits as leave a few of them in reach.
+    words lie near a term, the less an unknown word near it says, so its misspellings weigh less.
+    The harmless words themselves never match.
     """
     counts = {row["word"]: (row["toxic"][fold], row["clean"][fold]) for row in words}
     names = [*seeds, *(row["word"] for row in words if row["surprise"][fold] is not None)]
     tolerated = {name: _tolerated_edits(name) for name in names}
     harmless = [word for word, (_, clean) in counts.items() if clean and word not in tolerated]
-    in_reach = TermTrie(tolerated).matches(pa.array(harmless, pa.string()))
-    crowds = defaultdict(tuple, {(term, edits): found for term, edits, found in in_reach})
-    terms, exempt = {}, set()
-    for number, (name, most) in enumerate(tolerated.items()):
+    crowd = Counter(TermTrie(tolerated).nearest(pa.array(harmless, pa.string()))[0].tolist())
+    terms = {}
+    for number, (name, edits) in enumerate(tolerated.items()):
         toxic, clean = counts.get(name, (0, 0))
         toxic += _SEED_EXAMPLES * (name in seeds)
         weight = max(0.0, math.log((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1)))
-        edits = max(e for e in range(most + 1) if len(crowds[number, e]) <= _MAX_CROWD)
-        terms[name] = Term(weight, edits, weight / (1 + len(crowds[number, edits])))
-        exempt.update(harmless[place] for place in crowds[number, edits])
-    return Lexicon(terms, frozenset(exempt))
+        terms[name] = Term(weight, edits, weight / (1 + crowd[number]))
+    return Lexicon(terms, frozenset(harmless))
 
 
 def untrained_model(seeds: Sequence[str] = SEED_TERMS) -> ToxicityModel:

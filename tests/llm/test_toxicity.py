@@ -107,6 +107,26 @@ def test_terms_and_their_harmless_neighbours_are_learnt(spark):
     assert [row.score >= 0.7 for row in scored(spark, unseen, model)] == [True] * 2 + [False] * 3
 
 
+def test_a_term_among_many_harmless_words_is_still_caught_misspelled(spark):
+    draw = random.Random(2)
+    vocabulary = made_up_words(draw, 200)
+    neighbours = ["lower", "lover", "loses", "closer", "laser", "poser"]
+
+    def text(word):
+        return " ".join([*draw.choices(vocabulary, k=20), word])
+
+    texts = [text("loser" if n % 4 == 0 else draw.choice(neighbours)) for n in range(200)]
+    given = labels(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    model = toxicity.fit_toxicity_model(documents(spark, enumerate(texts)), given)
+    # The misspelling is made up for the test.
+    exact, misspelled, *harmless = scored(spark, map(text, ["loser", "l0ser", *neighbours]), model)
+    assert [(hit.term, hit.edits) for hit in misspelled.matches] == [("loser", 1)]
+    share = misspelled.matches[0].weight / exact.matches[0].weight
+    assert share == pytest.approx(1 / (1 + len(neighbours)))
+    assert 0 < misspelled.score < exact.score
+    assert [(row.matches, row.score) for row in harmless] == [([], 0)] * len(neighbours)
+
+
 def test_held_out_documents_are_judged_well_in_one_scan(spark, sample):
     larger = str(Path(sample).with_name("sf0.1"))
     result = queries.toxicity_scores(spark, larger)
