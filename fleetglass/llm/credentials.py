@@ -2,8 +2,8 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some parts are plain to
 see and are always reported. Others, such as a user name, a URL or forty random characters, are
-mostly harmless, and are reported only where a complementary part stands close by in the same scope.
-The texts are scanned once; only the parts found are shuffled, for an interval join.
+mostly harmless, and are reported only where a complementary part stands in the same scope.
+The texts are scanned once; only the parts found are shuffled, to be joined scope by scope.
 """
 
 import re
@@ -107,15 +107,19 @@ def _of_detector(field: str) -> Column:
     return F.lit([getattr(detector, field) for detector in DETECTORS])[F.col("detector")]
 
 
-def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
-    """The uncertain parts with a complementary part at most ``max_gap`` characters away.
+def _linked(parts: DataFrame, max_gap: int | None) -> DataFrame:
+    """The uncertain parts with a complementary part in their scope, within ``max_gap`` if given.
 
-    A secret complements identifiers and endpoints, and they complement it. The join is on
-    stretches of ``max_gap`` characters. The parts on each side of that pairing are first merged
-    into one interval per stretch, whose holes are too narrow to hide a part and its reach. So a
-    part meets a few rows, however many parts its document has.
+    A secret complements identifiers and endpoints, and they complement it. The parts on each side
+    of that pairing are first merged into one row per scope. With ``max_gap`` they are merged into
+    one interval per stretch of so many characters, whose holes are too narrow to hide a part and
+    its reach. So a part meets a few rows, however many parts its document has.
     """
     is_secret = _of_detector("role") == SECRET
+    asking = parts.where(~_of_detector("is_certain")).withColumn("side", ~is_secret)
+    if max_gap is None:
+        sides = parts.select("key", "scope", is_secret.alias("side")).distinct()
+        return asking.join(sides, sides.columns, "left_semi").select(*parts.columns)
 
     def stretches(first: Column, last: Column) -> Column:
         return F.explode(F.sequence(F.floor(first / max_gap), F.floor(last / max_gap)))
@@ -124,13 +128,12 @@ def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
     place = ["key", "scope", "stretch", "side"]
     offered = parts.withColumn("stretch", stretches(start, end)).withColumn("side", is_secret)
     hulls = offered.groupBy(*place).agg(F.min(start).alias("first"), F.max(end).alias("last"))
-    asking = parts.where(~_of_detector("is_certain")).withColumn("side", ~is_secret)
     reach = asking.withColumn("stretch", stretches(start - max_gap, end + max_gap))
     overlaps = (F.col("first") <= end + max_gap) & (F.col("last") >= start - max_gap)
     return reach.join(hulls, place).where(overlaps).select(*parts.columns)
 
 
-def scan_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
     """Add ``secrets``: the spans in each whole text, by start and then in the order of DETECTORS.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and ``linked``,
@@ -139,8 +142,11 @@ def scan_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
     an earlier detector's is left out. Null and empty texts have no spans. Repeated rows each get
     theirs, and parts in different rows are never linked. An empty table stays empty, and other
     columns pass through unless one is named ``secrets``.
+
+    Parts link across their whole scope, which ends at an empty line or a ``[heading]``. Give
+    ``max_gap`` to link only those that are at most so many characters apart.
     """
-    if max_gap < 1:
+    if max_gap is not None and max_gap < 1:
         raise ValueError(f"max_gap must be at least 1, got {max_gap}")
     use_small_batches(docs.sparkSession)
     found = F.arrow_udf(_credential_parts, _PARTS)(whole_text())

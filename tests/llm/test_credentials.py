@@ -75,6 +75,20 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     assert found(spark, expected) == list(expected.values())
 
 
+@pytest.mark.usefixtures("at_each_scale")
+def test_parts_are_linked_across_their_whole_scope(spark):
+    # The settings and credentials are made up for the test.
+    settings = "retries=3\n" * 500
+    expected = {
+        f"user=kim\n{settings}pwd=abc": [("account", "kim"), ("passphrase", "abc")],
+        f"{OPAQUE}\n{settings}{ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
+        f"user=kim\n{settings}\npwd=abc": [],
+        f"user=kim\n{settings}[test]\npwd=abc": [],
+        f"user=kim\n{settings}host=db.example.com": [],
+    }
+    assert found(spark, expected) == list(expected.values())
+
+
 @pytest.mark.usefixtures("at_each_scale")
 @pytest.mark.parametrize("max_gap", [7, 30])
 def test_the_interval_join_equals_comparing_all_parts(spark, max_gap):
