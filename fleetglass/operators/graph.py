@@ -89,25 +89,32 @@ def _hand_down(levels: list[Level], label: Callable[[Column], Column]) -> DataFr
     return materialize(labels, "labels") if len(levels) > 1 else labels
 
 
+def _components(edges: DataFrame, size: int) -> DataFrame:
+    labels = _hand_down(_levels(edges, size), lambda above: F.coalesce(above, "parent"))
+    return labels.toDF("node", "component")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with its ``component``, which is named after one member.
 
     The number of passes grows with the logarithm of the graph's size, whatever its shape.
     """
-    levels = _levels(*materialize_and_count(edges.select("a", "b"), "edges"))
-    return _hand_down(levels, lambda above: F.coalesce(above, "parent")).toDF("node", "component")
+    return _components(*materialize_and_count(edges.select("a", "b"), "edges"))
 
 
 def _in_cells(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each edge with its ``cell``, a run of neighbouring edges that fits a task; and their number.
 
-    A node's places in the passes that contract the graph sort it beside its neighbours.
+    A graph within the limit is dealt over all cores in whole components, so its cells share no
+    node. In a larger one, a node's places in the contracting passes sort it beside its neighbours.
     """
     limit = setting(edges.sparkSession, EDGES_PER_TASK)
-    in_one_cell = edges.select("a", "b", F.lit(0).cast("long").alias("cell"))
-    edges, size = materialize_and_count(in_one_cell, "edges")
+    edges, size = materialize_and_count(edges.select("a", "b"), "edges")
     if size <= limit:
-        return edges, size
+        components = _components(edges, size).toDF("a", "component")
+        placed = lookup_join(edges, components, ["a"], hot=HotKeys(edges, ["a"], size))
+        cell = F.pmod(F.xxhash64("component"), F.lit(_all_cores_for(edges, size))).cast("int")
+        return materialize(placed.select("a", "b", cell.alias("cell")), "edges"), size
 
     def route(above: Column) -> Column:
         return F.array_append(F.coalesce(above, F.array(F.xxhash64("parent"))), F.col("place"))
@@ -146,6 +153,11 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
         active = cells.join(seeds.select("cell").distinct(), "cell", "left_semi")
         # Both sides stem from one table, and renaming gives each columns of its own.
         active, seeds = active.withColumnRenamed("cell", "home"), seeds.toDF(*seeds.columns)
+        if not is_cut:
+            # Spark would otherwise merge small cells back into one task.
+            tasks = _all_cores_for(edges, size)
+            active = active.repartitionById(tasks, "home")
+            seeds = seeds.repartitionById(tasks, "cell")
         searched = active.groupBy("home").cogroup(seeds.groupBy("cell"))
         reached = materialize(
             searched.applyInArrow(search_locally, seeds.schema.toNullable()), "reached"

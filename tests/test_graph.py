@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetglass.operators import graph, graph_tasks
 from fleetglass.schemas import STRING, columns
-from fleetglass.session import small_table
+from fleetglass.session import small_table, temporarily
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -92,6 +93,25 @@ def test_a_long_chain_is_searched_cell_by_cell_within_the_limit(spark, monkeypat
     assert max(row["count"] for row in cells.groupBy("cell").count().collect()) == 150
 
 
+def test_a_graph_within_the_limit_is_searched_by_component_in_several_tasks(spark, monkeypatch):
+    searches, materialize = [], graph.materialize
+
+    def watched(df, why):
+        if why == "reached":
+            searches.append(set(df.select("cell", F.spark_partition_id()).collect()))
+        return materialize(df, why)
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    monkeypatch.setattr(graph, "_all_cores_for", lambda *_: 4)
+    nodes = spark.range(180)
+    chains = nodes.where("id % 3 < 2").selectExpr("id AS a", "id + 1 AS b")
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        found = graph.nearest_source(chains, nodes.where("id % 3 = 0").toDF("node"))
+    assert_same_rows(found, nodes.selectExpr("id", "id - id % 3", "id % 3"))
+    (search,) = searches
+    assert len(search) == len({task for _, task in search}) == 4
+
+
 def test_a_task_merges_no_more_edges_at_once_than_the_limit():
     batches = [pa.record_batch({"n": range(size)}) for size in (3, 11, 1, 2)]
     assert [len(share) for share in graph_tasks._shares(iter(batches), 5)] == [5, 5, 5, 2]
