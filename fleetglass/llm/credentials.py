@@ -71,7 +71,7 @@ DETECTORS = (
 
 # A scope ends at an empty line, and before a heading such as ``[staging]``.
 _SCOPE_BREAK = r"\n[ \t\r]*(?:\n|\[[^\]\n]{1,80}\])"
-_PARTS = "array<struct<start: int, end: int, detector: int, scope: int>>"
+_PARTS = "array<struct<match_start: int, start: int, end: int, detector: int, scope: int>>"
 _SPANS = "array<struct<kind: string, start: int, end: int, linked: boolean>>"
 
 
@@ -80,13 +80,13 @@ def _looks_random(value: str) -> bool:
     return is_mixed and len(set(value)) > 16
 
 
-def _spans_in(text: str, detector: Detector) -> Iterator[tuple[int, int]]:
+def _spans_in(text: str, detector: Detector) -> Iterator[tuple[int, int, int]]:
     pattern = re.compile(detector.pattern, re.ASCII)
     for match in pattern.finditer(text):
         value = match[pattern.groups]
         is_plausible = detector.kind != "opaque" or _looks_random(value)
         if is_plausible and len(value) >= detector.min_length:
-            yield match.span(pattern.groups)
+            yield match.start(), *match.span(pattern.groups)
 
 
 def _credential_parts(texts: pa.Array) -> pa.Array:
@@ -97,9 +97,9 @@ def _credential_parts(texts: pa.Array) -> pa.Array:
         for row in pc.indices_nonzero(has_match).to_pylist():
             text = texts[row].as_py()
             breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, text)]
-            for start, end in _spans_in(text, detector):
-                found[row].append((start, end, number, bisect_right(breaks, start)))
-    fields = [(name, pa.int32()) for name in ("start", "end", "detector", "scope")]
+            for match_start, start, end in _spans_in(text, detector):
+                found[row].append((match_start, start, end, number, bisect_right(breaks, start)))
+    fields = [(name, pa.int32()) for name in ("match_start", "start", "end", "detector", "scope")]
     return pa.array(found, pa.list_(pa.struct(fields)))
 
 
@@ -133,7 +133,9 @@ def _linked(parts: DataFrame, max_gap: int | None) -> DataFrame:
     return reach.join(hulls, place).where(overlaps).select(*parts.columns)
 
 
-def scan_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, max_gap: int | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the spans in each whole text, by start and then in the order of DETECTORS.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and ``linked``,
@@ -145,6 +147,10 @@ def scan_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
 
     Parts link across their whole scope, which ends at an empty line or a ``[heading]``. Give
     ``max_gap`` to link only those that are at most so many characters apart.
+
+    The span of an assignment such as ``token = value`` is its value, which is what a mask must
+    hide. With ``whole_matches`` a certain part is reported, and ordered, from the start of its
+    match, so an assignment includes its keyword. The linked spans are the same either way.
     """
     if max_gap is not None and max_gap < 1:
         raise ValueError(f"max_gap must be at least 1, got {max_gap}")
@@ -156,7 +162,9 @@ def scan_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
     is_certain = _of_detector("is_certain")
     reported = parts.where(is_certain).union(_linked(parts, max_gap))
     first_at_span = reported.groupBy("key", "start", "end").agg(F.min("detector").alias("detector"))
-    spans = parts.where(is_certain).drop("scope").union(first_at_span.where(~is_certain))
+    start = F.col("match_start" if whole_matches else "start").alias("start")
+    certain = parts.where(is_certain).select("key", start, "end", "detector")
+    spans = certain.union(first_at_span.where(~is_certain))
     span = F.struct(
         _of_detector("kind").alias("kind"), "start", "end", (~is_certain).alias("linked")
     )

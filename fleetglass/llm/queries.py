@@ -112,7 +112,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the certain ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the certain ones.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
 
     def described(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -121,7 +124,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
     certain = F.filter("secrets", lambda span: ~span["linked"])
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         _joined_sha256(described(certain)).alias("base_sha256"),

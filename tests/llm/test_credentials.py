@@ -32,7 +32,7 @@ def found(spark, texts, **options):
 def certain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": [m.span(2) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
@@ -56,6 +56,26 @@ def test_the_query_has_exactly_the_certain_spans(spark, sample, tmp_path):
     assert_same_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans"), expected)
 
 
+@pytest.mark.usefixtures("at_each_scale")
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test. Each text has its certain spans, then all spans.
+    cases = {
+        "é😀 my_Token = 'abcdef' token=short": ("assign:6:21", "assign:6:21"),
+        f'token = "{HEX}"': ("assign:0:41,hex:9:41", "assign:0:41,hex:9:41"),
+        f"{ACCESS}TOKEN=abcdef": ("access:0:25,assign:20:32", "access:0:25,assign:20:32"),
+        "user=kim password=abcdef": ("assign:9:24", "account:5:8,assign:9:24"),
+        "user=token=abcdef": ("assign:5:17", "assign:5:17,account:5:10"),
+    }
+    table = pa.table({"doc_id": range(len(cases)), "text": list(cases)})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    expected = [
+        (n, sha256(certain.encode()).hexdigest(), spans)
+        for n, (certain, spans) in enumerate(cases.values())
+    ]
+    reported = queries.secret_spans(spark, str(tmp_path))
+    assert_same_rows(reported.select("doc_id", "base_sha256", "spans"), expected)
+
+
 def test_weak_parts_are_reported_only_beside_a_complement(spark):
     expected = {
         f"checksum {OPAQUE}": [],
